@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,4)"
 MONEY_TOTAL = "decimal(28,4)"
 
-_HALF_OF_LAST_PLACE = "0.00005"
+# Many times the relative error of a few floating-point operations.
+_DOUBT = 1e-14
 
 
 def extended(quantity: str, unit_amount: str) -> Column:
@@ -27,13 +28,13 @@ def net_amount(quantity: str, unit_price: str, discount: str) -> Column:
 
 def prorated(amount: str, part: str, whole: str) -> Column:
     """The share of ``amount`` that falls to ``part`` of ``whole``; 0 if any is null or ``whole`` is 0."""
-    return F.expr(f"coalesce({_quotient(f'{part} * {amount}', whole)}, 0)")
+    return F.expr(f"coalesce({_scaled(part, f'coalesce({amount}, 0)', whole)}, 0)")
 
 
 def with_prorated(part: str, whole: str, *amounts: str) -> Column:
     """``part`` plus its unrounded shares of ``amounts``. Null amounts count 0."""
     gross = " + ".join([whole, *(f"coalesce({amount}, 0)" for amount in amounts)])
-    return F.expr(f"coalesce({_quotient(f'{part} * CAST({gross} AS decimal(19,4))', whole)}, {part})")
+    return F.expr(f"coalesce({_scaled(part, f'CAST({gross} AS decimal(19,4))', whole)}, {part})")
 
 
 def total(amount: str) -> Column:
@@ -52,7 +53,14 @@ def ratio_sql(numerator: str, denominator: str, otherwise: float | None = None)
     return f"if({denominator} > 0, double({numerator}) / double({denominator}), {fallback})"
 
 
-def _quotient(dividend: str, divisor: str) -> str:
-    """Divide as whole halves of the last place, which is all the precision that rounding looks at."""
-    halves = f"({dividend}) div (nullif({divisor}, 0) * {_HALF_OF_LAST_PLACE})"
-    return f"CAST(({halves}) * {_HALF_OF_LAST_PLACE} AS {MONEY})"
+def _scaled(amount: str, factor: str, divisor: str) -> str:
+    """``amount * factor / divisor`` as money, rounded exactly; null if the divisor is null or 0.
+
+    Decimal division is slow, so it runs only where a floating-point estimate is too near a tie to
+    settle the rounding. It counts whole halves of the last place, which is all that rounding looks at.
+    """
+    divisor = f"nullif({divisor}, 0)"
+    estimate = f"double({amount}) * double({factor}) / double({divisor}) * 10000"
+    in_doubt = f"rint({estimate} * {1 - _DOUBT}D) != rint({estimate} * {1 + _DOUBT}D)"
+    exact = f"(({amount} * {factor}) div ({divisor} * 0.00005)) * 0.00005"
+    return f"CAST(if({in_doubt}, {exact}, bigint(rint({estimate})) * 0.0001) AS {MONEY})"

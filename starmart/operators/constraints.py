@@ -34,14 +34,9 @@ def null_violations(rows: DataFrame, required: Sequence[str], key: str) -> DataF
 
 
 def uniqueness_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One violation per non-null value that a key column holds twice. The columns share one type."""
-    return (
-        _stacked(rows, keys)
-        .groupBy("column_name", "value")
-        .count()
-        .where("value IS NOT NULL AND count > 1")
-        .selectExpr("concat('repeated ', column_name) AS rule", "string(value) AS offender")
-    )
+    """One violation per non-null value that an integer key column holds twice."""
+    repeated = _value_counts(rows, keys).where("value IS NOT NULL AND count > 1")
+    return repeated.selectExpr("concat('repeated ', column_name) AS rule", "string(value) AS offender")
 
 
 def history_violations(versions: DataFrame, natural_key: str) -> DataFrame:
@@ -98,16 +93,17 @@ def missing_columns(inputs: Mapping[str, Sequence[str]]) -> Column:
     return F.expr(f"if({' OR '.join(lacks.values())}, concat({names}), NULL)")
 
 
-def _stacked(rows: DataFrame, columns: Sequence[str], cast: str = "") -> DataFrame:
-    pairs = ", ".join(f"'{name}', {cast}({name})" for name in columns)
-    return rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)")
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count the values of several integer columns in one scan. A hot value leaves each task as one row."""
+    values = ", ".join(f"bigint({name})" for name in columns)
+    names = ", ".join(f"'{name}'" for name in columns)
+    counted = rows.selectExpr(f"posexplode(array({values})) AS (position, value)").groupBy("position", "value").count()
+    return counted.selectExpr(f"array({names})[position] AS column_name", "value", "count")
 
 
 def _values_with_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Count every column's values in one scan, so that a hot value meets its parent as a single row."""
-    used = _stacked(rows, list(parents), cast="bigint").groupBy("column_name", "value").count()
     known = union_all(
         keys.selectExpr(f"'{name}' AS column_name", f"bigint({keys.columns[0]}) AS value", "true AS _known")
         for name, keys in parents.items()
     )
-    return used.join(known, ["column_name", "value"], "left")
+    return _value_counts(rows, list(parents)).join(known, ["column_name", "value"], "left")

@@ -7,7 +7,7 @@ before use: a retried task then reads the same slices that were summarised.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,12 +16,18 @@ from starmart.operators.joins import skew_join
 from starmart.runtime import checkpoint
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order_by: Sequence[str | Column],
+    name: str,
+    after: int = 0,
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> DataFrame:
     """Add the column ``name``, counting from ``after + 1`` without gaps in the given order.
 
     The order should tell rows apart, which also keeps the slices even however the values cluster.
     """
-    sliced = checkpoint(
+    sliced = store(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position")

@@ -50,7 +50,8 @@ def repair_late_members(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.table(SALES)
     unresolved = table.read().where("product_key IS NULL OR customer_key IS NULL")
-    traced = unresolved.join(sales.distinct_lines(sources).select(LINE_ID, ORDER_ID, "product_nk"), LINE_ID)
+    their_lines = skew_join(sales.delivered_lines(sources), unresolved, LINE_ID, "left_semi")
+    traced = unresolved.join(their_lines.select(LINE_ID, ORDER_ID, "product_nk").distinct(), LINE_ID)
     traced = lookup(traced, sales.orders(sources), ORDER_ID, "customer_nk")
     traced = skew_join(traced, _earliest_versions(warehouse, PRODUCT, "standard_cost"), "product_nk", "left")
     traced = skew_join(traced, _earliest_versions(warehouse, CUSTOMER), "customer_nk", "left")
@@ -103,7 +104,7 @@ def _rewrite(warehouse: Warehouse, table: StoredTable, corrected: DataFrame) ->
     months = {row.month for row in touched.collect()}
     if months:
         rows = absent_from(table.read(months), corrected, SALES.key).unionByName(corrected.select(*SALES.columns))
-        fan_out = table.marks.get("fan_out", False)
-        batch = stage_valid_facts(warehouse, table, rows.hint("rebalance", "order_month"), fan_out=fan_out)
+        by_month = rows.hint("rebalance", "order_month")
+        batch = stage_valid_facts(warehouse, table, by_month, fan_out=table.marks["fan_out"], dated=corrected)
         table.replace_partitions(batch, months)
     return corrected.drop("stored_month")

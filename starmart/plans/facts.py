@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from starmart.operators.constraints import (
 from starmart.operators.dedup import absent_from
 from starmart.operators.ordering import number_rows
 from starmart.plans.calendar import widen_calendar
-from starmart.runtime import concurrently
+from starmart.runtime import concurrently, spool
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import CALENDAR, Fact
 from starmart.warehouse.storage import Batch, StoredTable
@@ -103,7 +104,7 @@ class FactLoad:
         checked = rows.withColumn("missing_columns", missing_columns(self._mandatory))
         # Rejected rows sort last, so one pass over the sources serves both tables and leaves no gap in the ids.
         order = [F.expr("missing_columns IS NOT NULL"), *self._id_order]
-        numbered = number_rows(checked, order, fact.key, after=last_id).withColumn("load_date", F.lit(self._run_date))
+        numbered = number_rows(checked, order, fact.key, last_id, spool).withColumn("load_date", F.lit(self._run_date))
         tally = numbered.selectExpr(
             "count_if(missing_columns IS NULL)", "count(missing_columns)", f"max({fact.line_id or 'NULL'})"
         )
@@ -129,16 +130,25 @@ class FactLoad:
         return self._quarantine.stage(rejects)
 
 
-def stage_valid_facts(warehouse: Warehouse, table: StoredTable, facts: DataFrame, *, fan_out: bool) -> Batch:
-    """Write fact rows, widen the calendar to their dates and validate what was written, without publishing."""
+def stage_valid_facts(
+    warehouse: Warehouse, table: StoredTable, facts: DataFrame, *, fan_out: bool, dated: DataFrame | None = None
+) -> Batch:
+    """Write fact rows, widen the calendar to their dates and validate what was written, without publishing.
+
+    If only some rows can bring new dates, pass those as ``dated``.
+    """
     fact = table.definition
-    batch = table.stage(facts)
-    written = table.read_batch(batch)
-    keys = f"array({', '.join(fact.date_keys)})"
-    first, last = written.selectExpr(f"min(array_min({keys}))", f"max(array_max({keys}))").first()
-    if first is not None:
-        widen_calendar(warehouse, day_of(first), day_of(last))
-    validate_facts(written, fact, warehouse, fan_out=fan_out)
+
+    def cover_dates(rows: DataFrame) -> None:
+        keys = f"array({', '.join(fact.date_keys)})"
+        first, last = rows.selectExpr(f"min(array_min({keys}))", f"max(array_max({keys}))").first()
+        if first is not None:
+            widen_calendar(warehouse, day_of(first), day_of(last))
+
+    batch, _ = concurrently(
+        warehouse.spark, partial(table.stage, facts), partial(cover_dates, facts if dated is None else dated)
+    )
+    validate_facts(table.read_batch(batch), fact, warehouse, fan_out=fan_out)
     return batch
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, elapsed_days
 from starmart.functions.money import MONEY, extended, net_amount, prorated, with_prorated
-from starmart.operators.dedup import drop_copies
+from starmart.operators.dedup import drop_copies, in_range
 from starmart.operators.joins import lookup, skew_join
 from starmart.sources.extracts import Sources
 
@@ -37,6 +37,16 @@ def lines_above(sources: Sources, watermark: int | None) -> Sources:
     return sources.with_table("salesorderdetail", newer)
 
 
+def only_their_orders(sources: Sources, order_ids: tuple[int, int] | None) -> Sources:
+    """The same sources with only the headers of their lines, given the range of those lines' order ids.
+
+    A small batch then reads few of the header files, and takes only its own orders through the lookups.
+    """
+    used = sources.table("salesorderdetail").select("salesorderid").distinct()
+    nearby = in_range(sources.table("salesorderheader"), "salesorderid", order_ids)
+    return sources.with_table("salesorderheader", nearby.join(used, "salesorderid", "left_semi"))
+
+
 def delivered_lines(sources: Sources) -> DataFrame:
     """Order lines under warehouse names, copies included."""
     return sources.table("salesorderdetail").selectExpr(

@@ -84,9 +84,10 @@ def _match(landing: Landing, warehouse: Warehouse, batch: DataFrame, batch_id: i
     new_lines, new_orders = waiting.conform(sales.delivered_lines(landed)), arrived.conform(sales.orders(landed))
 
     # Waiting lines can only meet new orders, so earlier orders are read for the new lines alone.
-    earlier_orders = in_range(arrived.read(), ORDER_ID, id_ranges(new_lines, ORDER_ID).get(ORDER_ID))
+    ranges = id_ranges(new_lines, LINE_ID, ORDER_ID)
+    earlier_orders = in_range(arrived.read(), ORDER_ID, ranges.get(ORDER_ID))
     orders = drop_copies(new_orders.unionByName(earlier_orders), ORDER_ID).selectExpr("*", "true AS has_order")
-    lines = drop_copies(unseen(new_lines, matched).unionByName(waiting.read()), LINE_ID)
+    lines = drop_copies(unseen(new_lines, matched, ranges.get(LINE_ID)).unionByName(waiting.read()), LINE_ID)
     joined = checkpoint(skew_join(lines, orders, ORDER_ID, "left"))
 
     now_matched, now_arrived, still_waiting = concurrently(

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import key_month, key_year
 from starmart.functions.money import MONEY_TOTAL, ratio
+from starmart.operators.dedup import id_ranges
 from starmart.operators.joins import lookup
 from starmart.runtime import checkpoint, concurrently, union_all
 from starmart.sources.extracts import Sources
@@ -60,10 +61,10 @@ def stream_monthly_revenue(
     """Keep revenue, net sales and margin per order month, with customers and costs as of ``run_date``."""
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        extract = Sources(warehouse.spark, source_folder).with_table("salesorderdetail", batch).on(run_date)
         counted = warehouse.table(_REVENUE_LINES)
-        lines = sales.with_orders(unseen(sales.distinct_lines(extract), counted), extract).where(sales.IS_COMPLETE)
-        priced = sales.with_extract_margin(sales.with_amounts(lines), extract)
+        lines, extract = _new_lines(Sources(warehouse.spark, source_folder).on(run_date), batch, counted)
+        facts = sales.with_orders(lines, extract).where(sales.IS_COMPLETE)
+        priced = sales.with_extract_margin(sales.with_amounts(facts), extract)
         amounts = priced.select(
             LINE_ID,
             key_year("order_date_key"),
@@ -88,9 +89,8 @@ def stream_landing_volume(landing: Landing, source_folder: str, warehouse: Wareh
     """Keep, per day of landing, the rows delivered and the distinct, incomplete, orphaned and late lines."""
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        sources = Sources(warehouse.spark, source_folder).with_table("salesorderdetail", batch)
         counted = warehouse.table(_LANDED_LINES)
-        lines = unseen(sales.distinct_lines(sources), counted)
+        lines, sources = _new_lines(Sources(warehouse.spark, source_folder), batch, counted)
         flags = lookup(lines, sales.orders(sources), ORDER_ID, "ordered_at", "true AS has_order").selectExpr(
             LINE_ID,
             "date(landed_at) AS landing_date",
@@ -107,6 +107,14 @@ def stream_landing_volume(landing: Landing, source_folder: str, warehouse: Wareh
     return landing.start(landing.stream(warehouse.spark, "salesorderdetail"), warehouse, LANDING_VOLUME.name, count)
 
 
+def _new_lines(static: Sources, batch: DataFrame, counted: StoredTable) -> tuple[DataFrame, Sources]:
+    """A batch's distinct lines that weren't counted before, and the sources narrowed to its orders."""
+    sources = static.with_table("salesorderdetail", batch)
+    ranges = id_ranges(sales.delivered_lines(sources), LINE_ID, ORDER_ID)
+    lines = unseen(sales.distinct_lines(sources), counted, ranges.get(LINE_ID))
+    return lines, sales.only_their_orders(sources, ranges.get(ORDER_ID))
+
+
 def _publish(
     totals: StoredTable, increments: DataFrame, keys: Sequence[str], counted: StoredTable, new: DataFrame, batch_id: int
 ) -> None:
