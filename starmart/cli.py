@@ -1,0 +1,261 @@
+"""The command line: one command per job, report and audit."""
+
+from __future__ import annotations
+
+import json
+import logging
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.audits import constraints as constraint_audits
+from starmart.audits import sales as sales_audits
+from starmart.audits import sources as source_audits
+from starmart.audits.watermarks import missed_lines
+from starmart.operators.constraints import ConstraintViolation
+from starmart.plans import runs
+from starmart.plans.calendar import load_calendar
+from starmart.plans.compaction import compact_sales
+from starmart.plans.corrections import repair_late_members, upsert_sales
+from starmart.plans.dimensions import refresh_dimensions
+from starmart.plans.export import export_sales, export_to_database
+from starmart.plans.inventory import load_inventory_snapshots
+from starmart.plans.purchases import append_purchases, load_purchases
+from starmart.plans.sales import load_new_sales, load_sales
+from starmart.plans.summaries import refresh_monthly_sales
+from starmart.reports import channels, customers, delivery, estimates, history, inventory, products, purchasing
+from starmart.reports.kpis import KPIS, publish_kpi_views
+from starmart.reports.star import SourceStar, Star, StoredStar
+from starmart.session import build_session
+from starmart.sources.extracts import SourceError, Sources
+from starmart.sources.jdbc import Database
+from starmart.sources.landing import land_sources
+from starmart.staging.calendar import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
+from starmart.warehouse.catalog import Warehouse
+from starmart.warehouse.schema import FACTS, TABLES
+from starmart.warehouse.storage import ConcurrentWriteError
+
+_FACT_LOADS = {
+    "sales": load_sales,
+    "new-sales": load_new_sales,
+    "purchases": load_purchases,
+    "new-purchases": append_purchases,
+}
+
+_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
+    **{kpi.name: kpi.compute for kpi in KPIS},
+    "kpi_aov_approx": estimates.approximate_order_value,
+    "order_value_percentiles": estimates.order_value_percentiles,
+    "frequent_products": estimates.frequent_products,
+    "sales_category_rollup": products.category_rollup,
+    "revenue_growth": products.revenue_growth,
+    "top_products": products.top_products,
+    "product_abc": products.abc_classes,
+    "product_pairs": products.product_pairs,
+    "product_drill_across": products.drill_across,
+    "sales_channel_cube": channels.channel_cube,
+    "salesperson_ranking": channels.salesperson_ranking,
+    "customer_cohorts": customers.cohorts,
+    "margin_as_of_order": history.margin_as_of_order,
+    "revenue_by_customer_history": history.revenue_by_customer_history,
+    "ship_method_delivery": delivery.ship_method_delivery,
+    "sales_by_date_role": delivery.sales_by_date_role,
+    "vendor_spend": purchasing.vendor_spend,
+    "purchase_price_variance": purchasing.price_variance,
+    "inventory_valuation": inventory.valuation,
+    "inventory_movement": inventory.movements,
+}
+_DATED_REPORTS: dict[str, Callable[[Star, date], DataFrame]] = {
+    "customer_rfm": customers.rfm_scores,
+    "order_backlog_daily": lambda star, day: delivery.daily_backlog(star, day - timedelta(days=365), day),
+}
+
+_AUDITS: dict[str, Callable[[Sources, date], DataFrame]] = {
+    "source_scan": lambda sources, day: source_audits.null_counts(sources),
+    "source_deletes": source_audits.vanished_members,
+    "customer_duplicates": source_audits.duplicate_customers,
+    "check_unique": constraint_audits.check_unique,
+    "check_foreign_keys": constraint_audits.check_foreign_keys,
+    "sales_reconciliation": sales_audits.reconcile_lines,
+    "allocation_residuals": sales_audits.allocation_residuals,
+    "fan_out_inflation": sales_audits.fan_out_inflation,
+    "watermark_missed_lines": lambda sources, day: missed_lines(
+        sources, sources.between(None, day).extract_dates("salescustomer")
+    ),
+}
+
+_TABLES = {table.name: table for table in TABLES}
+
+_OPTIONS = {
+    "--sources": {"required": True, "help": "folder of landed source tables"},
+    "--warehouse": {"required": True, "help": "folder of the warehouse"},
+    "--namespace": {"help": "catalog database in which to keep the tables registered"},
+    "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD; today by default"},
+    "--fan-out": {"action": "store_true", "help": "repeat a line for every offer or stock location of its product"},
+    "--first-day": {"type": date.fromisoformat, "default": DEFAULT_FIRST_DAY},
+    "--last-day": {"type": date.fromisoformat, "default": DEFAULT_LAST_DAY},
+    "--database": {"required": True, "type": Path, "help": "JSON file with 'url' and JDBC options such as 'user'"},
+    "--connections": {"type": int, "default": 8, "help": "parallel database connections"},
+    "--output": {"help": "new folder for the whole result as Parquet; without it the first rows are shown"},
+}
+_WAREHOUSE = ("--warehouse", "--namespace")
+_LOAD = ("--sources", *_WAREHOUSE, "--run-date")
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
+    try:
+        args.command(_Commands(build_session(args.local_cores), args))
+    except (SourceError, ConstraintViolation, ConcurrentWriteError) as refused:
+        print(f"starmart: {refused}", file=sys.stderr)
+        return 1
+    return 0
+
+
+class _Commands:
+    """Each public method is a command, and its docstring is the command's help."""
+
+    def __init__(self, spark: SparkSession, args: Namespace):
+        self._spark = spark
+        self._args = args
+        self._sources = Sources(spark, getattr(args, "sources", None))
+        self._warehouse = Warehouse(spark, getattr(args, "warehouse", None), getattr(args, "namespace", None))
+
+    def full_load(self) -> None:
+        """Build the whole warehouse."""
+        self._run(runs.full_load)
+
+    def daily(self) -> None:
+        """Refresh the dimensions and append new sales."""
+        self._run(runs.daily_incremental)
+
+    def create_tables(self) -> None:
+        """Create the missing tables and, given a namespace, the KPI views."""
+        print("Created:", ", ".join(self._warehouse.create_tables()) or "nothing")
+        if self._warehouse.namespace:
+            publish_kpi_views(self._warehouse)
+
+    def land(self) -> None:
+        """Extract the operational database into a new source folder."""
+        land_sources(self._spark, self._database(), self._args.sources, self._args.run_date, reads=self._args.connections)
+
+    def load_calendar(self) -> None:
+        """Add the missing days of a range to the calendar."""
+        load_calendar(self._warehouse, self._args.first_day, self._args.last_day)
+
+    def load_dimensions(self) -> None:
+        """Merge the run date's extract into all dimensions."""
+        refresh_dimensions(self._checked_sources(), self._warehouse, self._args.run_date)
+
+    def load_facts(self) -> None:
+        """Reload sales or purchases, or append only the new lines."""
+        load = _FACT_LOADS[self._args.name]
+        load(self._checked_sources(), self._warehouse, self._args.run_date, fan_out=self._args.fan_out)
+
+    def load_inventory(self) -> None:
+        """Store the run date's stock snapshot."""
+        load_inventory_snapshots(self._sources, self._warehouse, [self._args.run_date], self._args.run_date)
+
+    def upsert_sales(self) -> None:
+        """Merge late lines and changed orders into the sales fact."""
+        upsert_sales(self._checked_sources(), self._warehouse, self._args.run_date).groupBy("action").count().show()
+
+    def repair_sales(self) -> None:
+        """Resolve the facts whose product or customer arrived late."""
+        print("Repaired facts:", repair_late_members(self._sources, self._warehouse).count())
+
+    def compact_sales(self) -> None:
+        """Merge the sales fact's small files."""
+        print("Compacted months:", len(compact_sales(self._warehouse)))
+
+    def summarise_sales(self) -> None:
+        """Refresh the changed months of the monthly summary."""
+        refresh_monthly_sales(self._warehouse).orderBy("order_month").show()
+
+    def export_sales(self) -> None:
+        """Write the flat sales table into the warehouse."""
+        print("Exported rows:", export_sales(StoredStar(self._warehouse), self._warehouse).count())
+
+    def export_table(self) -> None:
+        """Replace a database table with a warehouse table."""
+        table, writers = _TABLES[self._args.name], self._args.connections
+        export_to_database(self._warehouse, table, self._database(), self._args.target, writers=writers)
+
+    def retired_folders(self) -> None:
+        """List the folders that hold no live rows any more."""
+        for table in (*TABLES, *(fact.quarantine for fact in FACTS)):
+            for path in self._warehouse.table(table).retired_folders():
+                print(path)
+
+    def report(self) -> None:
+        """Run a KPI or report on the warehouse, or straight on the sources."""
+        name, run_date = self._args.name, self._args.run_date
+        star = StoredStar(self._warehouse) if self._args.warehouse else SourceStar(self._checked_sources(), run_date)
+        self._deliver(_REPORTS[name](star) if name in _REPORTS else _DATED_REPORTS[name](star, run_date))
+
+    def audit(self) -> None:
+        """Run a check on the sources."""
+        self._deliver(_AUDITS[self._args.name](self._checked_sources(), self._args.run_date))
+
+    def _run(self, run: Callable[..., Warehouse]) -> None:
+        args = self._args
+        run(self._spark, args.sources, args.warehouse, args.run_date, namespace=args.namespace, fan_out=args.fan_out)
+        runs.table_totals(self._warehouse).show(truncate=False)
+
+    def _checked_sources(self) -> Sources:
+        return runs.checked_sources(self._spark, self._args.sources, self._args.run_date)
+
+    def _database(self) -> Database:
+        options = json.loads(self._args.database.read_text())
+        return Database(options.pop("url"), options)
+
+    def _deliver(self, result: DataFrame) -> None:
+        if self._args.output:
+            result.write.parquet(self._args.output)
+        else:
+            result.orderBy(*result.columns).show(50, truncate=40)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starmart", description="Build, maintain and query the warehouse.")
+    parser.add_argument("--local-cores", type=int, help="run on this many local threads instead of a cluster")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(command: Callable[[_Commands], None], *options: str, names: Sequence[str] = ()) -> ArgumentParser:
+        added = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
+        added.set_defaults(command=command)
+        if names:
+            added.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+        for option in options:
+            added.add_argument(option, **_OPTIONS[option])
+        return added
+
+    add(_Commands.full_load, *_LOAD, "--fan-out")
+    add(_Commands.daily, *_LOAD, "--fan-out")
+    add(_Commands.create_tables, *_WAREHOUSE)
+    add(_Commands.land, "--database", "--sources", "--run-date", "--connections")
+    add(_Commands.load_calendar, *_WAREHOUSE, "--first-day", "--last-day")
+    add(_Commands.load_dimensions, *_LOAD)
+    add(_Commands.load_facts, *_LOAD, "--fan-out", names=list(_FACT_LOADS))
+    add(_Commands.load_inventory, *_LOAD)
+    add(_Commands.upsert_sales, *_LOAD)
+    add(_Commands.repair_sales, "--sources", *_WAREHOUSE)
+    add(_Commands.compact_sales, *_WAREHOUSE)
+    add(_Commands.summarise_sales, *_WAREHOUSE)
+    add(_Commands.export_sales, *_WAREHOUSE)
+    export = add(_Commands.export_table, "--warehouse", "--database", "--connections", names=list(_TABLES))
+    export.add_argument("target", help="the table's name in the database")
+    add(_Commands.retired_folders, "--warehouse")
+    report = add(_Commands.report, "--run-date", "--output", names=[*_REPORTS, *_DATED_REPORTS])
+    origin = report.add_mutually_exclusive_group(required=True)
+    for option in ("--warehouse", "--sources"):
+        origin.add_argument(option, help=_OPTIONS[option]["help"])
+    add(_Commands.audit, "--sources", "--run-date", "--output", names=list(_AUDITS))
+    return parser

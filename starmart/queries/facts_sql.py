@@ -25,9 +25,9 @@ FACT_SALES_FAN_OUT = statement(f"""
 _BOUND_AT_LOAD = """
     SELECT b.*, p.valid_from AS product_from, c.valid_from AS customer_from, p.standard_cost AS unit_cost
     FROM batches b
-    LEFT JOIN product_dim p ON product_nk = productid
+    LEFT JOIN product_runs p ON product_nk = productid
         AND p.valid_from <= run_date AND run_date < coalesce(p.valid_to, 'infinity')
-    LEFT JOIN customer_dim c ON customer_nk = customerid
+    LEFT JOIN customer_runs c ON customer_nk = customerid
         AND c.valid_from <= run_date AND run_date < coalesce(c.valid_to, 'infinity')
     WHERE complete"""
 
@@ -65,8 +65,8 @@ LATE_MEMBER_REPAIR = statement(f"""
                AS standard_cost_amount,
            (net - standard_cost_amount)::DECIMAL(18,4) AS gross_margin_amount
     FROM ({_BOUND_AT_LOAD})
-    LEFT JOIN (SELECT DISTINCT ON (product_nk) * FROM product_dim ORDER BY valid_from) p ON product_nk = productid
-    LEFT JOIN (SELECT DISTINCT ON (customer_nk) * FROM customer_dim ORDER BY valid_from) c ON customer_nk = customerid
+    LEFT JOIN (SELECT DISTINCT ON (product_nk) * FROM product_runs ORDER BY valid_from) p ON product_nk = productid
+    LEFT JOIN (SELECT DISTINCT ON (customer_nk) * FROM customer_runs ORDER BY valid_from) c ON customer_nk = customerid
     WHERE product_repaired OR customer_repaired""")
 
 FACT_PURCHASES = statement(f"""
@@ -88,9 +88,9 @@ FACT_PURCHASES_APPEND = statement("""
            valid_from AS product_valid_from, location_nk, line_total
     FROM dated
     LEFT JOIN places USING (productid, load_date)
-    LEFT JOIN vendor_dim v ON vendor_nk = vendorid AND v.first_loaded <= load_date
-    LEFT JOIN location_dim l ON location_nk = place AND l.first_loaded <= load_date
-    LEFT JOIN product_dim ON product_nk = productid
+    LEFT JOIN vendor_runs v ON vendor_nk = vendorid AND v.first_loaded <= load_date
+    LEFT JOIN location_runs l ON location_nk = place AND l.first_loaded <= load_date
+    LEFT JOIN product_runs ON product_nk = productid
         AND valid_from <= load_date AND load_date < coalesce(valid_to, 'infinity')
     WHERE load_date IS NOT NULL""")
 

@@ -18,22 +18,22 @@ def _money(units: str) -> str:
     return f"(({units})::DECIMAL(30,0) * 0.0001)::DECIMAL(18,4)"
 
 
-def _overwritten(member: str) -> str:
+def _overwritten(member: str, extracts: str) -> str:
     return f"""
         SELECT row_number() OVER (ORDER BY first_loaded, {member}_nk) AS {member}_key, * EXCLUDE (extractdate)
         FROM (SELECT *, min(extractdate) OVER (PARTITION BY {member}_nk) AS first_loaded
-              FROM {member}_input
+              FROM {member}_input WHERE {extracts}
               QUALIFY extractdate = max(extractdate) OVER (PARTITION BY {member}_nk))"""
 
 
-def _versioned(member: str) -> str:
+def _versioned(member: str, extracts: str) -> str:
     return f"""
         SELECT row_number() OVER (ORDER BY extractdate, {member}_nk) AS {member}_key,
                * EXCLUDE (extractdate, compared),
                extractdate AS valid_from,
                lead(extractdate) OVER (PARTITION BY {member}_nk ORDER BY extractdate) AS valid_to,
                valid_to IS NULL AS is_current
-        FROM (SELECT * FROM {member}_input
+        FROM (SELECT * FROM {member}_input WHERE {extracts}
               QUALIFY compared IS DISTINCT FROM lag(compared) OVER (PARTITION BY {member}_nk ORDER BY extractdate))"""
 
 
@@ -96,21 +96,22 @@ _INPUTS = """
         FROM customer_choices
         QUALIFY customer_type = max(customer_type) OVER (PARTITION BY customer_nk, extractdate))"""
 
-_DIMENSIONS = ",".join(
-    [
-        *(f"\n    {member}_dim AS ({_overwritten(member)})" for member in OVERWRITTEN_MEMBERS),
-        *(f"\n    {member}_dim AS ({_versioned(member)})" for member in VERSIONED_MEMBERS),
-        *(
-            f"\n    {member}_now AS (SELECT * EXCLUDE (extractdate) FROM {member}_input WHERE extractdate = '{RUN_DATE}')"
-            for member in (*OVERWRITTEN_MEMBERS, *VERSIONED_MEMBERS)
-        ),
-    ]
-)
 
+def _states(member: str) -> str:
+    """A dimension from the latest extract ('now'), from all extracts ('dim') and from the runs' extracts ('runs')."""
+    merged = _versioned if member in VERSIONED_MEMBERS else _overwritten
+    return f"""
+    {member}_now AS (SELECT * EXCLUDE (extractdate) FROM {member}_input WHERE extractdate = '{RUN_DATE}'),
+    {member}_dim AS ({merged(member, "true")}),
+    {member}_runs AS ({merged(member, f"extractdate IN ({_RUN_DATES})")})"""
+
+
+_RUN_DATES = ", ".join(f"DATE '{day}'" for day in RUN_DATES)
+_DIMENSIONS = ",".join(map(_states, (*OVERWRITTEN_MEMBERS, *VERSIONED_MEMBERS)))
 _EXACT_NET = f"orderqty * {_units('unitprice')} * (1000000 - {_units('unitpricediscount', 6)})"
 
 _FACTS = f"""
-    runs AS (SELECT unnest([{", ".join(f"DATE '{day}'" for day in RUN_DATES)}]) AS run_date),
+    runs AS (SELECT unnest([{_RUN_DATES}]) AS run_date),
     in_units AS (
         SELECT *, {_rounded(_EXACT_NET, "1000000")} AS net_units,
                nullif({_units("subtotal")}, 0) AS whole,

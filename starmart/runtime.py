@@ -65,7 +65,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A handful of rows, such as a run's log, as a DataFrame that needs no Python worker."""
     text = json.dumps(list(rows), default=str)
-    return spark.sql(f"SELECT inline(from_json(:text, 'array<struct<{schema}>>'))", args={"text": text})
+    parsed = f"from_json(:text, 'array<struct<{schema}>>', map('mode', 'FAILFAST'))"
+    return spark.sql(f"SELECT inline({parsed})", args={"text": text})
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import Table
 
 # Only the two latest readings of a pair are kept, newest first.
-_STOCK_READINGS = Table(
+STOCK_READINGS = Table(
     name="stock_levels",
     columns={
         "productid": "bigint",
@@ -26,7 +26,7 @@ def stream_stock_levels(landing: Landing, warehouse: Warehouse) -> StreamingQuer
     """Upsert stock extracts as they land, in any order. Rows without a quantity are ignored."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table = warehouse.table(_STOCK_READINGS)
+        table = warehouse.table(STOCK_READINGS)
         if holds_batch(table, batch_id):
             return
         arrived = batch.where("quantity IS NOT NULL").selectExpr(
@@ -47,12 +47,12 @@ def stream_stock_levels(landing: Landing, warehouse: Warehouse) -> StreamingQuer
         )
         table.replace(table.stage(levels), stream_batch=batch_id)
 
-    return landing.start(landing.stream(warehouse.spark, "productinventory"), warehouse, _STOCK_READINGS.name, upsert)
+    return landing.start(landing.stream(warehouse.spark, "productinventory"), warehouse, STOCK_READINGS.name, upsert)
 
 
 def stock_levels(warehouse: Warehouse) -> DataFrame:
     """Per pair: its latest date and quantity, the quantity before that, and how often it was out of stock."""
-    return warehouse.read(_STOCK_READINGS).selectExpr(
+    return warehouse.read(STOCK_READINGS).selectExpr(
         "productid",
         "locationid",
         "readings[0].extractdate AS last_seen",

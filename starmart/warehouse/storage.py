@@ -66,6 +66,15 @@ class StoredTable:
             grouped.setdefault(_partition_of(folder), []).append(folder)
         return grouped
 
+    def retired_folders(self) -> list[str]:
+        """Paths that no live row is in. They can be deleted while no job or older reader is running."""
+        retired, live = [], set(self.folders)
+        for name in Folder(self.spark, self.path).names(f"{BATCH_COLUMN}=*"):
+            written = self._written(name).folders
+            unused = [folder for folder in written if folder not in live]
+            retired += unused if len(unused) < len(written) else [name]
+        return [f"{self.path}/{folder}" for folder in retired]
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The published rows, or only those of some partitions."""
         if partitions is None:
@@ -85,15 +94,12 @@ class StoredTable:
     def stage(self, rows: DataFrame, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> Batch:
         """Write ``rows`` to a new folder without publishing them."""
         name = f"{BATCH_COLUMN}={self.version + 1:08d}-{uuid4().hex[:12]}"
-        partition, rows = self.definition.partition, self.conform(rows)
+        rows = self.conform(rows)
         if self.definition.sort_by:
             rows = rows.sortWithinPartitions(*self.definition.sort_by)
         writer = rows.write.option("maxRecordsPerFile", max_rows_per_file)
-        writer.parquet(f"{self.path}/{name}", partitionBy=partition)
-        if partition is None:
-            return Batch((name,))
-        written = Folder(self.spark, f"{self.path}/{name}").names(f"{partition}=*")
-        return Batch(tuple(f"{name}/{folder}" for folder in written))
+        writer.parquet(f"{self.path}/{name}", partitionBy=self.definition.partition)
+        return self._written(name)
 
     def append(self, batch: Batch, **marks: Any) -> None:
         """Publish a batch beside the stored rows."""
@@ -119,6 +125,12 @@ class StoredTable:
         if self._on_publish:
             self._on_publish(self)
 
+    def _written(self, name: str) -> Batch:
+        if self.definition.partition is None:
+            return Batch((name,))
+        partitions = Folder(self.spark, f"{self.path}/{name}").names(f"{self.definition.partition}=*")
+        return Batch(tuple(f"{name}/{partition}" for partition in partitions))
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         columns = self.definition.columns
         if not folders:

@@ -1,16 +1,23 @@
-"""Comparing a DataFrame with what a DuckDB statement returns."""
+"""Building small DataFrames, and comparing results with rows or with what a DuckDB statement returns."""
 
 from __future__ import annotations
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from starmart.runtime import literal_rows
 from starmart.sources.schemas import SOURCE_COLUMNS
 
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
+def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    """A DataFrame of a few tuples."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    return literal_rows(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement over a source folder."""
     with duckdb.connect() as database:
