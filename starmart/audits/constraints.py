@@ -36,7 +36,9 @@ def check_unique(sources: Sources, run_date: date) -> DataFrame:
     repeated = {rule: repeated_keys(sources.table(table), key) for rule, (table, key) in _UNIQUE_KEYS.items()}
     repeated["current_customer"] = candidate_counts(sources.on(run_date)).where("row_count > 1")
     return union_all(
-        keys.selectExpr(f"'{rule}' AS rule_name", f"string({keys.columns[0]}) AS key_value", "row_count", "distinct_rows")
+        keys.selectExpr(
+            f"'{rule}' AS rule_name", f"string({keys.columns[0]}) AS key_value", "row_count", "distinct_rows"
+        )
         for rule, keys in repeated.items()
     )
 
@@ -51,7 +53,11 @@ def check_not_null(sources: Sources, quarantine: Warehouse, run_date: date) -> D
     staged = [
         (SALES, sales.order_lines(extract), sales.MANDATORY),
         (PURCHASES, purchases.with_orders(purchases.distinct_lines(extract), extract), purchases.MANDATORY),
-        (INVENTORY, stock.stock_levels(sources).withColumn("snapshot_date_key", date_key("snapshot_date")), stock.MANDATORY),
+        (
+            INVENTORY,
+            stock.stock_levels(sources).withColumn("snapshot_date_key", date_key("snapshot_date")),
+            stock.MANDATORY,
+        ),
     ]
     checks = (partial(_count_missing, quarantine, run_date, *fact_rows) for fact_rows in staged)
     return union_all(concurrently(sources.spark, *checks))
@@ -91,5 +97,9 @@ def _count_missing(
     nulls = ", ".join(f"'{name}', count_if(array_contains(missing_columns, '{name}'))" for name in mandatory)
     counts = table.read().selectExpr(f"map({nulls}) AS nulls").selectExpr("explode(nulls) AS (column_name, null_rows)")
     return counts.selectExpr(
-        f"'{fact.name}' AS table_name", "column_name", f"{checked_rows}L AS checked_rows", "null_rows", "null_rows = 0 AS passed"
+        f"'{fact.name}' AS table_name",
+        "column_name",
+        f"{checked_rows}L AS checked_rows",
+        "null_rows",
+        "null_rows = 0 AS passed",
     )

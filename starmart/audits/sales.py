@@ -79,7 +79,9 @@ def fan_out_inflation(sources: Sources, run_date: date) -> DataFrame:
     """
     extract = sources.on(run_date)
     sold = _inflation(SALES, sales.priced_lines(extract), "line_subtotal", sales.offers(extract))
-    return sold.unionByName(_inflation(PURCHASES, purchases.priced_lines(extract), "line_total", stock.stock_levels(extract)))
+    return sold.unionByName(
+        _inflation(PURCHASES, purchases.priced_lines(extract), "line_total", stock.stock_levels(extract))
+    )
 
 
 def _inflation(fact: Fact, lines: DataFrame, amount: str, partners: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def null_counts(sources: Sources) -> DataFrame:
 
     def profile(table: str) -> DataFrame:
         nulls = ", ".join(f"'{name}', count(*) - count({name})" for name in SOURCE_COLUMNS[table])
-        return sources.table(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count", f"map({nulls}) AS nulls")
+        return sources.table(table).selectExpr(
+            f"'{table}' AS table_name", "count(*) AS row_count", f"map({nulls}) AS nulls"
+        )
 
     columns = union_all(map(profile, SOURCE_COLUMNS)).selectExpr("*", "explode(nulls) AS (column_name, null_count)")
     return columns.select("table_name", "column_name", "row_count", "null_count")
@@ -80,7 +82,9 @@ def duplicate_customers(sources: Sources, run_date: date) -> DataFrame:
         .where("first_holder < last_holder")
     )
     roots = connected_components(skew_join(holders, shared, ["contact", "kind"]).select("node", "first_holder"))
-    grouped = persons.join(roots, "node", "left").selectExpr("personid", "customer_count", "coalesce(root, node) AS group_id")
+    grouped = persons.join(roots, "node", "left").selectExpr(
+        "personid", "customer_count", "coalesce(root, node) AS group_id"
+    )
     sizes = grouped.groupBy("group_id").agg(F.sum("customer_count").alias("group_size"))
     members = skew_join(customers, skew_join(grouped, sizes, "group_id"), "personid")
     return members.selectExpr("customerid AS customer_nk", "group_id", "group_size")

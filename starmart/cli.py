@@ -28,7 +28,7 @@ from starmart.plans.purchases import append_purchases, load_purchases
 from starmart.plans.sales import load_new_sales, load_sales
 from starmart.plans.summaries import refresh_monthly_sales
 from starmart.reports import channels, customers, delivery, estimates, history, inventory, products, purchasing
-from starmart.reports.kpis import KPIS, publish_kpi_views
+from starmart.reports.kpis import KPIS, SALES_SCORECARD, publish_kpi_views
 from starmart.reports.star import SourceStar, Star, StoredStar
 from starmart.session import build_session
 from starmart.sources.extracts import SourceError, Sources
@@ -47,12 +47,13 @@ _FACT_LOADS = {
 }
 
 _REPORTS: dict[str, Callable[[Star], DataFrame]] = {
-    **{kpi.name: kpi.compute for kpi in KPIS},
+    **{kpi.name: kpi.compute for kpi in (*KPIS, SALES_SCORECARD)},
     "kpi_aov_approx": estimates.approximate_order_value,
     "order_value_percentiles": estimates.order_value_percentiles,
     "frequent_products": estimates.frequent_products,
     "sales_category_rollup": products.category_rollup,
     "revenue_growth": products.revenue_growth,
+    "sales_bridge": products.sales_bridge,
     "top_products": products.top_products,
     "product_abc": products.abc_classes,
     "product_pairs": products.product_pairs,
@@ -68,6 +69,8 @@ _REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "purchase_price_variance": purchasing.price_variance,
     "inventory_valuation": inventory.valuation,
     "inventory_movement": inventory.movements,
+    "stockout_spells": inventory.stockout_spells,
+    "inventory_turnover": inventory.turnover,
 }
 _DATED_REPORTS: dict[str, Callable[[Star, date], DataFrame]] = {
     "customer_rfm": customers.rfm_scores,
@@ -144,7 +147,9 @@ class _Commands:
 
     def land(self) -> None:
         """Extract the operational database into a new source folder."""
-        land_sources(self._spark, self._database(), self._args.sources, self._args.run_date, reads=self._args.connections)
+        land_sources(
+            self._spark, self._database(), self._args.sources, self._args.run_date, reads=self._args.connections
+        )
 
     def load_calendar(self) -> None:
         """Add the missing days of a range to the calendar."""

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a local disk, HDFS or an object store."""
+    """A folder on a local disk, HDFS or an object store. ``path`` is its fully qualified name."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._files.makeQualified(given).toString()
 
     def names(self, pattern: str) -> list[str]:
         """Names of the entries that match a glob pattern, in ascending order."""
@@ -50,6 +53,16 @@ class Folder:
         self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def borrowed_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that is removed when the block ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -46,7 +46,7 @@ def through_day(moment: str, day: date) -> Column:
 
 def key_of(day: date) -> int:
     """The ``yyyymmdd`` key of a Python date."""
-    return int(day.strftime("%Y%m%d"))
+    return int(day.isoformat().replace("-", ""))
 
 
 def day_of(key: int) -> date:

@@ -29,8 +29,11 @@ def forecast_demand(star: Star, first_month: date, months: int = 3) -> DataFrame
     """
     if not 1 <= months <= 12:
         raise ValueError("A forecast covers 1 to 12 months")
-    offset = f"(order_date_key div 10000 - {first_month.year}) * 12 + order_date_key div 100 % 100 - {first_month.month}"
-    by_version = star.sales().groupBy("product_key", F.expr(f"{offset} AS offset")).agg(F.sum("order_qty").alias("units"))
+    first_month_number = first_month.year * 12 + first_month.month
+    offset = f"order_date_key div 10000 * 12 + order_date_key div 100 % 100 - {first_month_number}"
+    by_version = star.sales().groupBy("product_key", F.expr(f"{offset} AS offset")).agg(
+        F.sum("order_qty").alias("units")
+    )
     monthly = checkpoint(star.known(by_version, PRODUCT))
 
     totals = dict(monthly.where("offset < 0").groupBy("offset").agg(F.sum("units")).collect())

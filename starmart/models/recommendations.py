@@ -30,7 +30,7 @@ _POSITIONS_PER_ROW = 4096
 
 
 def recommend_products(star: Star, cutoff: date, count: int = 10) -> DataFrame:
-    """For each customer with orders before ``cutoff``, the ``count`` best products that others bought and they didn't."""
+    """From the orders before ``cutoff``, each customer's ``count`` best products that only others have bought."""
     pairs = star.sales().where(f"order_date_key < {key_of(cutoff)}").select("customer_key", "product_key").distinct()
     known = star.known(star.known(pairs, CUSTOMER), PRODUCT).select("customer_nk", "product_nk").distinct()
     bought = checkpoint(lookup(known, star.members(PRODUCT), "product_nk", "xxhash64(subcategory) AS subcategory"))

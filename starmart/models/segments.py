@@ -25,7 +25,8 @@ def learn_segments(profiles: DataFrame, model_path: str, segments: int = 5, seed
         return profiles.withColumn("segment", F.lit(0))
     stages = [
         StandardScaler(inputCol="logged", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment"),
+        # The block solver fails where there are fewer distinct profiles than segments.
+        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="segment"),
     ]
     model = Pipeline(stages=stages).fit(_logged(profiles))
     model.save(model_path)

@@ -44,7 +44,9 @@ def merge_members(
                       ELSE 'absent' END"""
     relevant = (
         stored.unionByName(incoming, allowMissingColumns=True)
-        .selectExpr("*", f"{key} IS NULL AND NOT (struct({values}) <=> lag(struct({values})) OVER ({timeline})) AS _differs")
+        .selectExpr(
+            "*", f"{key} IS NULL AND NOT (struct({values}) <=> lag(struct({values})) OVER ({timeline})) AS _differs"
+        )
         .selectExpr("*", f"{action} AS action")
         .where(f"{key} IS NOT NULL OR _differs")
         .selectExpr("*", f"lead(load_date) OVER ({timeline}) AS _superseded")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from threading import RLock
 
+from starmart.functions.dates import day_of
 from starmart.operators.constraints import enforce, null_violations, uniqueness_violations
 from starmart.operators.dedup import absent_from
 from starmart.staging.calendar import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, calendar_days
@@ -40,3 +41,9 @@ def widen_calendar(warehouse: Warehouse, first: date, last: date) -> None:
         first, last = min(first, stored_first or first), max(last, stored_last or last)
         if stored_days <= (last - first).days:
             load_calendar(warehouse, first, last)
+
+
+def cover_date_keys(warehouse: Warehouse, *date_keys: int | None) -> None:
+    """``widen_calendar`` to some ``yyyymmdd`` keys, ignoring those that are None."""
+    if days := [day_of(key) for key in date_keys if key is not None]:
+        widen_calendar(warehouse, min(days), max(days))

@@ -25,7 +25,9 @@ def compact_sales(warehouse: Warehouse, rows_per_file: int = MAX_ROWS_PER_FILE)
         return []
     stored = table.read(months)
     before = _fingerprint(stored)
-    tasks = max(ceil(before.fact_rows / rows_per_file), min(len(months), warehouse.spark.sparkContext.defaultParallelism))
+    tasks = max(
+        ceil(before.fact_rows / rows_per_file), min(len(months), warehouse.spark.sparkContext.defaultParallelism)
+    )
     # The id splits a day that holds more rows than one file should.
     batch = table.stage(stored.repartitionByRange(tasks, "order_date_key", SALES.key), rows_per_file)
     after = _fingerprint(table.read_batch(batch))

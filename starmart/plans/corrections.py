@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dedup import absent_from
 from starmart.operators.joins import lookup, skew_join
-from starmart.plans.facts import stage_valid_facts
+from starmart.plans.calendar import cover_date_keys
+from starmart.plans.facts import date_key_extremes, validate_facts
 from starmart.plans.sales import append_sales, resolve_lines, with_measures
 from starmart.runtime import spool
 from starmart.sources.extracts import Sources
@@ -94,7 +95,9 @@ def _outdated_facts(stored: DataFrame, extract: Sources, warehouse: Warehouse) -
 def _earliest_versions(warehouse: Warehouse, dimension: Dimension, *attributes: str) -> DataFrame:
     key = dimension.key
     values = (F.expr(f"min_by({name}, {key}) AS {name}") for name in attributes)
-    return warehouse.read(dimension).groupBy(dimension.natural_key).agg(F.expr(f"min({key}) AS earliest_{key}"), *values)
+    return warehouse.read(dimension).groupBy(dimension.natural_key).agg(
+        F.expr(f"min({key}) AS earliest_{key}"), *values
+    )
 
 
 def _rewrite(warehouse: Warehouse, table: StoredTable, corrected: DataFrame) -> DataFrame:
@@ -104,7 +107,8 @@ def _rewrite(warehouse: Warehouse, table: StoredTable, corrected: DataFrame) ->
     months = {row.month for row in touched.collect()}
     if months:
         rows = absent_from(table.read(months), corrected, SALES.key).unionByName(corrected.select(*SALES.columns))
-        by_month = rows.hint("rebalance", "order_month")
-        batch = stage_valid_facts(warehouse, table, by_month, fan_out=table.marks["fan_out"], dated=corrected)
+        batch = table.stage(rows.hint("rebalance", "order_month"))
+        cover_date_keys(warehouse, *corrected.selectExpr(*date_key_extremes(SALES)).first())
+        validate_facts(table.read_batch(batch), SALES, warehouse, fan_out=table.marks["fan_out"])
         table.replace_partitions(batch, months)
     return corrected.drop("stored_month")

@@ -6,12 +6,10 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import day_of
 from starmart.operators.constraints import (
     enforce,
     foreign_key_violations,
@@ -21,14 +19,16 @@ from starmart.operators.constraints import (
 )
 from starmart.operators.dedup import absent_from
 from starmart.operators.ordering import number_rows
-from starmart.plans.calendar import widen_calendar
-from starmart.runtime import concurrently, spool
+from starmart.plans.calendar import cover_date_keys
+from starmart.runtime import concurrently, temporary_spool
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import CALENDAR, Fact
-from starmart.warehouse.storage import Batch, StoredTable
+from starmart.warehouse.storage import Batch
 
 log = logging.getLogger(__name__)
 
+_ACCEPTED = "missing_columns IS NULL"
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -81,7 +81,7 @@ class FactLoad:
         if marks.get("fan_out", self._fan_out) != self._fan_out:
             raise ValueError(f"{self._fact.name} was loaded with fan_out={marks['fan_out']}; appends must match")
         last_id = marks.get("last_id", 0)
-        facts, rejects, counts = self._stage(rows, last_id, known_rejects=self._quarantine.read())
+        facts, rejects, counts = self._stage(rows, last_id, only_new_rejects=True)
         if rejects.folders:
             self._quarantine.append(rejects)
         if facts.folders:
@@ -97,59 +97,48 @@ class FactLoad:
         self.table.replace_partitions(facts, partitions, last_id=last_id + counts.loaded)
         return counts
 
-    def _stage(
-        self, rows: DataFrame, last_id: int, known_rejects: DataFrame | None = None
-    ) -> tuple[Batch, Batch, LoadCounts]:
-        fact = self._fact
-        checked = rows.withColumn("missing_columns", missing_columns(self._mandatory))
-        # Rejected rows sort last, so one pass over the sources serves both tables and leaves no gap in the ids.
-        order = [F.expr("missing_columns IS NOT NULL"), *self._id_order]
-        numbered = number_rows(checked, order, fact.key, last_id, spool).withColumn("load_date", F.lit(self._run_date))
-        tally = numbered.selectExpr(
-            "count_if(missing_columns IS NULL)", "count(missing_columns)", f"max({fact.line_id or 'NULL'})"
-        )
-        counts = LoadCounts(*tally.first())
-        facts, rejects = concurrently(
-            rows.sparkSession,
-            lambda: self._stage_facts(numbered) if counts.loaded else Batch(),
-            lambda: self._stage_rejects(numbered, known_rejects) if counts.rejected else Batch(),
+    def _stage(self, rows: DataFrame, last_id: int, only_new_rejects: bool = False) -> tuple[Batch, Batch, LoadCounts]:
+        fact, spark = self._fact, self._warehouse.spark
+        checked = rows.withColumns(
+            {"missing_columns": missing_columns(self._mandatory), "load_date": F.lit(self._run_date)}
         )
+        # Rejected rows sort last, so one pass over the sources serves both tables and leaves no gap in the ids.
+        order = [F.expr(f"NOT {_ACCEPTED}"), *self._id_order]
+        with temporary_spool(spark) as spool:
+            numbered = number_rows(checked, order, fact.key, last_id, spool)
+            *tally, first_key, last_key = numbered.selectExpr(
+                f"count_if({_ACCEPTED})",
+                f"count_if(NOT {_ACCEPTED})",
+                f"max({fact.line_id or 'NULL'})",
+                *(f"{extreme} FILTER (WHERE {_ACCEPTED})" for extreme in date_key_extremes(fact)),
+            ).first()
+            counts = LoadCounts(*tally)
+            facts, rejects, _ = concurrently(
+                spark,
+                lambda: self.table.stage(self._derive(numbered.where(_ACCEPTED))) if counts.loaded else Batch(),
+                lambda: self._stage_rejects(numbered, only_new_rejects) if counts.rejected else Batch(),
+                lambda: cover_date_keys(self._warehouse, first_key, last_key),
+            )
+        if counts.loaded:
+            validate_facts(self.table.read_batch(facts), fact, self._warehouse, fan_out=self._fan_out)
         log.info("%s: %s", fact.name, counts)
         return facts, rejects, counts
 
-    def _stage_facts(self, numbered: DataFrame) -> Batch:
-        facts = self._derive(numbered.where("missing_columns IS NULL"))
-        return stage_valid_facts(self._warehouse, self.table, facts, fan_out=self._fan_out)
-
-    def _stage_rejects(self, numbered: DataFrame, known: DataFrame | None) -> Batch:
-        rejects = self._quarantine.conform(numbered.where("missing_columns IS NOT NULL")).distinct()
-        if known is not None:
-            rejects = absent_from(rejects, known, self._fact.line_id)
+    def _stage_rejects(self, numbered: DataFrame, only_new: bool) -> Batch:
+        rejects = self._quarantine.conform(numbered.where(f"NOT {_ACCEPTED}"))
+        if self._fan_out:
+            rejects = rejects.distinct()
+        if only_new and self._quarantine.folders:
+            rejects = absent_from(rejects, self._quarantine.read(), self._fact.line_id)
             if rejects.isEmpty():
                 return Batch()
         return self._quarantine.stage(rejects)
 
 
-def stage_valid_facts(
-    warehouse: Warehouse, table: StoredTable, facts: DataFrame, *, fan_out: bool, dated: DataFrame | None = None
-) -> Batch:
-    """Write fact rows, widen the calendar to their dates and validate what was written, without publishing.
-
-    If only some rows can bring new dates, pass those as ``dated``.
-    """
-    fact = table.definition
-
-    def cover_dates(rows: DataFrame) -> None:
-        keys = f"array({', '.join(fact.date_keys)})"
-        first, last = rows.selectExpr(f"min(array_min({keys}))", f"max(array_max({keys}))").first()
-        if first is not None:
-            widen_calendar(warehouse, day_of(first), day_of(last))
-
-    batch, _ = concurrently(
-        warehouse.spark, partial(table.stage, facts), partial(cover_dates, facts if dated is None else dated)
-    )
-    validate_facts(table.read_batch(batch), fact, warehouse, fan_out=fan_out)
-    return batch
+def date_key_extremes(fact: Fact) -> tuple[str, str]:
+    """SQL aggregates for the lowest and the highest of a fact's date keys."""
+    keys = f"array({', '.join(fact.date_keys)})"
+    return f"min(array_min({keys}))", f"max(array_max({keys}))"
 
 
 def validate_facts(rows: DataFrame, fact: Fact, warehouse: Warehouse, *, fan_out: bool = False) -> None:

@@ -54,16 +54,19 @@ def _repeats(rule: str, rows: str, key: str) -> str:
     FROM {rows} checked WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"""
 
 
+_LATEST_CUSTOMER_ROWS = f"(SELECT * FROM ({CUSTOMER_ROWS}) WHERE extract_date = '{RUN_DATE}')"
+
 CHECK_UNIQUE = statement(f"""
     {_repeats("sales_line", "salesorderdetail", "salesorderdetailid")}
     UNION ALL {_repeats("purchase_line", "purchaseorderdetail", "purchaseorderdetailid")}
     UNION ALL {_repeats("order_number", "salesorderheader", "salesordernumber")}
-    UNION ALL {_repeats("current_customer", f"(FROM ({CUSTOMER_ROWS}) WHERE extract_date = '{RUN_DATE}')", "customer_nk")}""")
+    UNION ALL {_repeats("current_customer", _LATEST_CUSTOMER_ROWS, "customer_nk")}""")
 
 CHECK_NOT_NULL = statement("""
     SELECT table_name, column_name, checked_rows, checked_rows - filled AS null_rows, checked_rows = filled AS passed
     FROM (SELECT 'fact_sales',
-                 unnest(['order_date_key', 'order_qty', 'unit_price', 'unit_price_discount', 'line_subtotal']), count(*),
+                 unnest(['order_date_key', 'order_qty', 'unit_price', 'unit_price_discount', 'line_subtotal']),
+                 count(*),
                  unnest([count(orderdate), count(orderqty), count(unitprice), count(unitpricediscount), count(net)])
           FROM staged
           UNION ALL
@@ -88,7 +91,11 @@ def _foreign_key(table: str, rows: str, member: str, source: str) -> str:
 
 
 _FOREIGN_KEYS = [
-    ("fact_sales", "facts", {"order_date": "orderdate", "due_date": "duedate", "ship_date": "shipdate", **SALES_MEMBER_IDS}),
+    (
+        "fact_sales",
+        "facts",
+        {"order_date": "orderdate", "due_date": "duedate", "ship_date": "shipdate", **SALES_MEMBER_IDS},
+    ),
     (
         "fact_purchases",
         "purchases LEFT JOIN first_locations USING (productid)",
@@ -103,7 +110,9 @@ _FOREIGN_KEYS = [
 
 CHECK_FOREIGN_KEYS = statement(
     " UNION ALL ".join(
-        _foreign_key(table, rows, member, source) for table, rows, keys in _FOREIGN_KEYS for member, source in keys.items()
+        _foreign_key(
+            table, rows, member, source
+        ) for table, rows, keys in _FOREIGN_KEYS for member, source in keys.items()
     )
 )
 

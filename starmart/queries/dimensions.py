@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import day_of
+from starmart.functions.dates import key_of
 from starmart.operators.scd import attribute_changes, merge_members
 from starmart.plans import dimensions as loads
-from starmart.plans.calendar import load_calendar, widen_calendar
+from starmart.plans.calendar import cover_date_keys, load_calendar
+from starmart.plans.facts import date_key_extremes
 from starmart.queries.inputs import empty_warehouse, source_star
 from starmart.queries.periods import PREVIOUS_RUN_DATE, RUN_DATE, RUN_DATES
-from starmart.runtime import literal_rows, union_all
+from starmart.runtime import concurrently, literal_rows, union_all
 from starmart.sources.extracts import Sources
 from starmart.staging.members import customer_candidates, members, source_table
 from starmart.warehouse import schema
@@ -23,14 +25,13 @@ from starmart.warehouse.schema import CALENDAR, CUSTOMER, PRODUCT, Dimension
 def dim_date(spark: SparkSession, source_folder: str) -> DataFrame:
     """The default calendar, widened to the run date and to every date of the sales and purchase facts."""
     star, warehouse = source_star(spark, source_folder), empty_warehouse(spark)
-    load_calendar(warehouse)
-    date_keys = union_all(
-        rows.selectExpr(f"explode(array({', '.join(fact.date_keys)})) AS date_key")
-        for fact, rows in ((schema.SALES, star.sales()), (schema.PURCHASES, star.purchases()))
+    _, sold, bought = concurrently(
+        spark,
+        partial(load_calendar, warehouse),
+        star.sales().selectExpr(*date_key_extremes(schema.SALES)).first,
+        star.purchases().selectExpr(*date_key_extremes(schema.PURCHASES)).first,
     )
-    extremes = date_keys.selectExpr("min(date_key)", "max(date_key)").first()
-    needed = [RUN_DATE, *(day_of(key) for key in extremes if key is not None)]
-    widen_calendar(warehouse, min(needed), max(needed))
+    cover_date_keys(warehouse, key_of(RUN_DATE), *sold, *bought)
     return warehouse.read(CALENDAR)
 
 

@@ -7,6 +7,7 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans.corrections import repair_late_members
 from starmart.plans.dimensions import catch_up_dimensions, refresh_dimensions
@@ -57,6 +58,13 @@ def fact_sales(spark: SparkSession, source_folder: str) -> DataFrame:
     )
 
 
+def sales_quarantine(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The lines that a full sales load sets aside, each with the mandatory columns that it lacks."""
+    warehouse = empty_warehouse(spark)
+    load_sales(Sources(spark, source_folder), warehouse, RUN_DATE)
+    return warehouse.read(SALES.quarantine).withColumn("missing_columns", F.array_join("missing_columns", ", "))
+
+
 def fact_sales_fan_out(spark: SparkSession, source_folder: str) -> DataFrame:
     """The sales fact with a row for every offer that covers a line's product."""
     warehouse = _loaded_in_full(spark, source_folder, SALES, load_sales, fan_out=True)

@@ -15,6 +15,16 @@ FACT_SALES = statement(f"""
            shipping_days, on_time_delivery
     FROM facts""")
 
+SALES_QUARANTINE = statement(f"""
+    SELECT sales_order_line_id, salesorderid AS sales_order_id, order_date_key, productid AS product_nk,
+           orderqty AS order_qty, unitprice AS unit_price, unitpricediscount AS unit_price_discount,
+           concat_ws(', ', if(orderdate IS NULL, 'order_date_key', NULL), if(orderqty IS NULL, 'order_qty', NULL),
+                     if(unitprice IS NULL, 'unit_price', NULL),
+                     if(unitpricediscount IS NULL, 'unit_price_discount', NULL),
+                     if(net IS NULL, 'line_subtotal', NULL)) AS missing_columns,
+           DATE '{RUN_DATE}' AS load_date
+    FROM staged WHERE NOT complete""")
+
 FACT_SALES_FAN_OUT = statement(f"""
     SELECT row_number() OVER (ORDER BY sales_order_line_id, promotion_nk NULLS FIRST) AS fact_sales_id, *
     FROM (SELECT sales_order_line_id, {known("specialofferid", "promotion")}, order_date_key,
@@ -81,7 +91,8 @@ FACT_PURCHASES_FAN_OUT = statement(f"""
     FROM purchases LEFT JOIN stock_now USING (productid)""")
 
 FACT_PURCHASES_APPEND = statement("""
-    WITH dated AS (SELECT *, (SELECT min(run_date) FROM runs WHERE run_date >= landedat::DATE) AS load_date FROM purchases),
+    WITH dated AS (
+        SELECT *, (SELECT min(run_date) FROM runs WHERE run_date >= landedat::DATE) AS load_date FROM purchases),
     places AS (SELECT productid, extractdate AS load_date, min(locationid) AS place FROM productinventory GROUP BY ALL)
     SELECT row_number() OVER (ORDER BY load_date, purchase_order_line_id) AS fact_purchases_id,
            purchase_order_line_id, load_date, order_date_key, vendor_nk, product_nk,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -22,9 +23,14 @@ def source_star(spark: SparkSession, source_folder: str) -> SourceStar:
     return SourceStar(Sources(spark, source_folder), RUN_DATE)
 
 
-def empty_warehouse(spark: SparkSession, namespace: str | None = None) -> Warehouse:
+def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse in shared scratch space, which lasts until the application ends."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), namespace)
+    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+
+
+def scratch_namespace() -> str:
+    """A catalog namespace that no real warehouse uses."""
+    return f"starmart_scratch_{uuid4().hex}"
 
 
 def warehouse_with(sources: Sources, dimensions: Sequence[Dimension]) -> Warehouse:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.purchases import load_purchases
 from starmart.plans.sales import append_sales, load_sales
 from starmart.plans.summaries import refresh_monthly_sales
-from starmart.queries.inputs import empty_warehouse, source_star, warehouse_with
+from starmart.queries.inputs import empty_warehouse, scratch_namespace, source_star, warehouse_with
 from starmart.queries.periods import RUN_DATE, RUN_DATES
 from starmart.reports import estimates, kpis
 from starmart.runtime import concurrently, union_all
@@ -59,12 +58,17 @@ def kpi_total_purchases(spark: SparkSession, source_folder: str) -> DataFrame:
     return kpis.TOTAL_PURCHASES.compute(source_star(spark, source_folder))
 
 
+def kpi_sales_scorecard(spark: SparkSession, source_folder: str) -> DataFrame:
+    """All nine monthly sales measures from one pass over the sales."""
+    return kpis.SALES_SCORECARD.compute(source_star(spark, source_folder))
+
+
 def kpi_sql_views(spark: SparkSession, source_folder: str) -> DataFrame:
     """Load the tables that the KPIs read, publish the eight views over them, and read the monthly scorecard."""
     sources = Sources(spark, source_folder)
     loaded = warehouse_with(sources, [PRODUCT, TERRITORY])
     concurrently(spark, *(partial(load, sources, loaded, RUN_DATE) for load in (load_sales, load_purchases)))
-    warehouse = Warehouse(spark, loaded.location, namespace=f"dw_{uuid4().hex}")
+    warehouse = Warehouse(spark, loaded.location, scratch_namespace())
     kpis.publish_kpi_views(warehouse)
     return kpis.monthly_scorecard(spark, warehouse.namespace)
 

@@ -31,6 +31,7 @@ KPI_AOV = _monthly("avg_order_value")
 KPI_AVG_DISCOUNT = _monthly("avg_discount_pct")
 KPI_SHIPPING_DAYS = _monthly("avg_shipping_days")
 KPI_ON_TIME_DELIVERY = _monthly("on_time_rate")
+KPI_SALES_SCORECARD = statement(_MONTHLY_SALES)
 KPI_REVENUE_BY_TERRITORY = statement(_BY_TERRITORY)
 KPI_TOTAL_PURCHASES = statement(_MONTHLY_PURCHASES)
 

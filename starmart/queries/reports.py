@@ -21,6 +21,11 @@ def revenue_growth(spark: SparkSession, source_folder: str) -> DataFrame:
     return products.revenue_growth(source_star(spark, source_folder))
 
 
+def sales_bridge(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Each category's change in monthly net sales on the year before, split into volume, price and range."""
+    return products.sales_bridge(source_star(spark, source_folder))
+
+
 def top_products(spark: SparkSession, source_folder: str) -> DataFrame:
     """The ten best-selling products of each month and category."""
     return products.top_products(source_star(spark, source_folder))
@@ -110,3 +115,13 @@ def inventory_valuation(spark: SparkSession, source_folder: str) -> DataFrame:
 def inventory_movement(spark: SparkSession, source_folder: str) -> DataFrame:
     """Stock movements between consecutive snapshots."""
     return inventory.movements(source_star(spark, source_folder))
+
+
+def stockout_spells(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Every unbroken run of snapshots in which a product was out of stock at a location."""
+    return inventory.stockout_spells(source_star(spark, source_folder))
+
+
+def inventory_turnover(spark: SparkSession, source_folder: str) -> DataFrame:
+    """How often each category's stock turned over in each month."""
+    return inventory.turnover(source_star(spark, source_folder))

@@ -24,6 +24,22 @@ REVENUE_GROWTH = statement("""
     FROM monthly this JOIN monthly past USING (product_nk) WHERE past.n <= this.n
     GROUP BY product_nk, this.year, this.month, this.amount""")
 
+SALES_BRIDGE = statement("""
+    WITH paired AS (
+        SELECT product_nk, category, make_date(year + back, month, 1) AS month_start,
+               sum(if(back = 0, net, 0)) AS sales_now, sum(if(back = 0, orderqty, 0)) AS units_now,
+               sum(if(back = 1, net, 0)) AS sales_then, sum(if(back = 1, orderqty, 0)) AS units_then,
+               units_now > 0 AND units_then > 0 AS in_both,
+               if(in_both, ((units_now - units_then) * (sales_then * 10000)::HUGEINT // units_then)::BIGINT * 0.0001, 0)
+                   AS volume
+        FROM (SELECT *, unnest([0, 1]) AS back FROM product_facts) GROUP BY product_nk, category, month_start)
+    SELECT month_start, category, sum(sales_then)::DECIMAL(28,4) AS previous_sales,
+           sum(volume)::DECIMAL(28,4) AS volume_effect,
+           sum(if(in_both, sales_now - sales_then - volume, 0))::DECIMAL(28,4) AS price_effect,
+           sum(if(in_both, 0, sales_now - sales_then))::DECIMAL(28,4) AS range_effect,
+           sum(sales_now)::DECIMAL(28,4) AS net_sales
+    FROM paired WHERE month_start <= (SELECT max(orderdate) FROM product_facts) GROUP BY ALL""")
+
 TOP_PRODUCTS = statement("""
     SELECT year, month, category,
            (row_number() OVER (PARTITION BY year, month, category ORDER BY sum(net) DESC, product_nk))::INT AS place,
@@ -200,3 +216,28 @@ INVENTORY_MOVEMENT = statement("""
                 WHEN quantity_change > 0 THEN 'up' ELSE 'down' END AS movement
     FROM productinventory JOIN steps ON extractdate IN (earlier, snapshot_date)
     GROUP BY snapshot_date, productid, locationid HAVING quantity_before IS DISTINCT FROM quantity_after""")
+
+STOCKOUT_SPELLS = statement("""
+    WITH numbered AS (SELECT *, dense_rank() OVER (ORDER BY extractdate) AS n FROM productinventory),
+    spells AS (
+        SELECT productid, locationid, min(extractdate) AS first_date, max(extractdate) AS last_date,
+               count(*) AS snapshots, max(n) + 1 AS n
+        FROM (SELECT *, n - row_number() OVER (PARTITION BY productid, locationid ORDER BY n) AS island
+              FROM numbered WHERE quantity <= 0)
+        GROUP BY productid, locationid, island)
+    SELECT productid AS product_nk, locationid AS location_nk, first_date, last_date, snapshots,
+           if(quantity > 0, extractdate, NULL) AS restocked_on
+    FROM spells LEFT JOIN numbered USING (productid, locationid, n)""")
+
+INVENTORY_TURNOVER = statement("""
+    WITH flows AS (
+        SELECT productid, make_date(year, month, 1) AS month_start, orderqty AS sold, 0 AS held FROM facts
+        UNION ALL SELECT productid, date_trunc('month', extractdate)::DATE, 0, quantity FROM productinventory)
+    SELECT month_start, category, coalesce(sum(sold * standard_cost), 0)::DECIMAL(28,4) AS cost_of_sales,
+           coalesce(sum(held * standard_cost), 0)::DOUBLE / snapshots AS mean_stock_value,
+           if(mean_stock_value > 0, cost_of_sales / mean_stock_value, NULL) AS turns
+    FROM flows
+    JOIN (SELECT date_trunc('month', extractdate)::DATE AS month_start, count(DISTINCT extractdate) AS snapshots
+          FROM productinventory GROUP BY ALL) USING (month_start)
+    LEFT JOIN product_now ON product_nk = productid
+    GROUP BY month_start, category, snapshots""")

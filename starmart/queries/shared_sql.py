@@ -37,7 +37,16 @@ def _versioned(member: str, extracts: str) -> str:
               QUALIFY compared IS DISTINCT FROM lag(compared) OVER (PARTITION BY {member}_nk ORDER BY extractdate))"""
 
 
-OVERWRITTEN_MEMBERS = ("territory", "employee", "store", "ship_method", "promotion", "vendor", "credit_card", "location")
+OVERWRITTEN_MEMBERS = (
+    "territory",
+    "employee",
+    "store",
+    "ship_method",
+    "promotion",
+    "vendor",
+    "credit_card",
+    "location",
+)
 VERSIONED_MEMBERS = ("product", "customer")
 
 _INPUTS = """

@@ -92,7 +92,10 @@ def daily_backlog(star: Star, first: date, last: date) -> DataFrame:
     days = calendar_days(daily.sparkSession, first, last).join(daily, "full_date", "left")
     return days.selectExpr(
         "full_date",
-        *(f"CAST(sum(coalesce({name}, 0)) OVER (ORDER BY full_date) AS {kind}) AS {name}" for name, kind in measures.items()),
+        *(
+            f"CAST(sum(coalesce({name}, 0)) OVER (ORDER BY full_date) AS {kind}) AS {name}"
+            for name, kind in measures.items()
+        ),
     )
 
 

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import total
+from starmart.functions.dates import key_month_start
+from starmart.functions.money import ratio, total
 from starmart.operators.joins import lookup, lookup_as_of
 from starmart.reports.star import Star
-from starmart.runtime import literal_rows
+from starmart.runtime import literal_rows, union_all
 from starmart.warehouse.schema import LOCATION, PRODUCT
 
+# Holds at most one row per snapshot date.
+_PAIR_TIMELINE = "PARTITION BY product_nk, location_nk ORDER BY snapshot_date"
+
 
 def valuation(star: Star) -> DataFrame:
     """Units and their value at the standard cost then in force, per snapshot date and location.
@@ -48,19 +52,8 @@ def movements(star: Star) -> DataFrame:
     A pair 'appeared' or 'vanished' if only one of the two snapshots has a quantity for it, and went
     'up' or 'down' otherwise. Unchanged pairs are left out.
     """
-    stock = star.stock()
-    days = sorted(row.snapshot_date for row in stock.select("snapshot_date").distinct().collect())
-    neighbours = literal_rows(
-        stock.sparkSession,
-        [
-            {"snapshot_date": day, "day_before": before, "day_after": after}
-            for before, day, after in zip([None, *days], days, [*days[1:], None])
-        ],
-        "snapshot_date date, day_before date, day_after date",
-    )
-    # The broadcast side and each window hold one row per snapshot date.
-    pair = "OVER (PARTITION BY product_nk, location_nk ORDER BY snapshot_date)"
-    held = stock.dropna().join(F.broadcast(neighbours), "snapshot_date")
+    pair = f"OVER ({_PAIR_TIMELINE})"
+    held = _with_neighbouring_dates(star.stock())
     sequenced = held.selectExpr(
         "*",
         f"if(lag(snapshot_date) {pair} = day_before, lag(quantity_on_hand) {pair}, NULL) AS held_before",
@@ -84,3 +77,72 @@ def movements(star: Star) -> DataFrame:
                 WHEN quantity_after > quantity_before THEN 'up'
                 ELSE 'down' END AS movement""",
     )
+
+
+def stockout_spells(star: Star) -> DataFrame:
+    """Each unbroken run of snapshots in which a product had nothing on hand at a location.
+
+    ``restocked_on`` is the next snapshot date if that shows stock again. It is null while the spell
+    lasts, or if the pair then went unreported.
+    """
+    pair = f"OVER ({_PAIR_TIMELINE})"
+    flagged = _with_neighbouring_dates(star.stock()).selectExpr(
+        "*",
+        f"lag(snapshot_date) {pair} = day_before AND lag(quantity_on_hand) {pair} <= 0 AS continues",
+        f"lead(snapshot_date) {pair} = day_after AND lead(quantity_on_hand) {pair} > 0 AS recovers",
+    )
+    return (
+        flagged.where("quantity_on_hand <= 0")
+        .selectExpr("*", f"max(if(continues, NULL, snapshot_date)) {pair} AS first_date")
+        .groupBy("product_nk", "location_nk", "first_date")
+        .agg(
+            F.max("snapshot_date").alias("last_date"),
+            F.count("*").alias("snapshots"),
+            F.expr("max(if(recovers, day_after, NULL)) AS restocked_on"),
+        )
+    )
+
+
+def turnover(star: Star) -> DataFrame:
+    """Per category and month with a snapshot: the cost of goods sold, the mean stock value, and their ratio.
+
+    Both are valued at each product's current standard cost, so ``turns`` reflects units and not
+    changes in cost. Products without a cost count 0.
+    """
+    stock = star.stock().selectExpr("*", "trunc(snapshot_date, 'month') AS month_start")
+    snapshots = stock.groupBy("month_start").agg(F.expr("int(count(DISTINCT snapshot_date)) AS snapshots"))
+    held = stock.groupBy("product_nk", "month_start").agg(F.sum("quantity_on_hand").alias("units_held"))
+    sold = star.sales().groupBy("product_key", key_month_start("order_date_key")).agg(
+        F.sum("order_qty").alias("units_sold")
+    )
+    units = union_all([held, star.identify(sold, PRODUCT)])
+    valued = (
+        lookup(units, star.members(PRODUCT), "product_nk", "category", "standard_cost")
+        .groupBy("month_start", "category")
+        .agg(
+            total("units_sold * standard_cost").alias("cost_of_sales"),
+            total("units_held * standard_cost").alias("held"),
+        )
+    )
+    return valued.join(snapshots, "month_start").select(
+        "month_start",
+        "category",
+        "cost_of_sales",
+        ratio("held", "snapshots").alias("mean_stock_value"),
+        ratio("cost_of_sales * snapshots", "held").alias("turns"),
+    )
+
+
+def _with_neighbouring_dates(stock: DataFrame) -> DataFrame:
+    """The rows with a quantity, each with the table's snapshot dates just before and after its own."""
+    days = sorted(row.snapshot_date for row in stock.select("snapshot_date").distinct().collect())
+    neighbours = literal_rows(
+        stock.sparkSession,
+        [
+            {"snapshot_date": day, "day_before": before, "day_after": after}
+            for before, day, after in zip([None, *days], days, [*days[1:], None])
+        ],
+        "snapshot_date date, day_before date, day_after date",
+    )
+    # One row per snapshot date, whatever the size of the stock table.
+    return stock.dropna().join(F.broadcast(neighbours), "snapshot_date")

@@ -92,6 +92,18 @@ KPIS = (
     TOTAL_PURCHASES,
 )
 
+# Every sales measure by month from a single scan, where reading the views takes one scan each.
+SALES_SCORECARD = Kpi(
+    "kpi_sales_scorecard",
+    SALES,
+    {
+        name: measure
+        for kpi in KPIS
+        if kpi.fact is SALES and not kpi.by_territory
+        for name, measure in kpi.measures.items()
+    },
+)
+
 
 def publish_kpi_views(warehouse: Warehouse) -> None:
     """Create or replace the eight views in the warehouse's namespace. They hold no rows of their own."""

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import key_month, key_year
+from starmart.functions.dates import key_month, key_month_start, key_year
 from starmart.functions.money import ratio, total
 from starmart.operators.cooccurrence import frequent_pairs
 from starmart.operators.joins import lookup, skew_join
 from starmart.operators.ordering import running_totals
 from starmart.reports.star import Star
-from starmart.runtime import spool, union_all
+from starmart.runtime import checkpoint, spool, union_all
 from starmart.warehouse.schema import PRODUCT
 
 # Cumulative percentages of net sales at which the classes A and B end.
@@ -70,6 +70,43 @@ def revenue_growth(star: Star) -> DataFrame:
     ).withColumn("yearly_growth", ratio("net_sales - previous_year", "previous_year"))
 
 
+def sales_bridge(star: Star) -> DataFrame:
+    """Why each category's monthly net sales differ from the same month a year earlier.
+
+    A product that sold units in both months adds a ``volume_effect``, its change in units at the
+    earlier mean price, and a ``price_effect``, the rest of its change. Any other product's change
+    is a ``range_effect``. The three add up to the difference exactly. Months after the latest sale
+    are left out.
+    """
+    monthly = checkpoint(_product_sales(star, month_start=key_month_start("order_date_key")))
+    (latest,) = monthly.agg(F.max("month_start")).first()
+    year_before = monthly.selectExpr(
+        "product_nk",
+        "add_months(month_start, 12) AS month_start",
+        "net_sales AS sales_then",
+        "units_sold AS units_then",
+    )
+    compared = monthly.join(year_before, ["product_nk", "month_start"], "full").selectExpr(
+        "*",
+        "coalesce(net_sales, 0) - coalesce(sales_then, 0) AS change",
+        "coalesce(units_sold > 0 AND units_then > 0, false) AS comparable",
+    )
+    # Truncating each product's effect to whole ten-thousandths keeps the sums exact.
+    volume = "if(comparable, ((units_sold - units_then) * ticks_then div units_then) * 0.0001, 0)"
+    return (
+        lookup(compared.where(F.col("month_start") <= F.lit(latest)), star.members(PRODUCT), "product_nk", "category")
+        .withColumn("ticks_then", F.expr("CAST(sales_then * 10000 AS decimal(28,0))"))
+        .groupBy("month_start", "category")
+        .agg(
+            total("sales_then").alias("previous_sales"),
+            total(volume).alias("volume_effect"),
+            total(f"if(comparable, change, 0) - {volume}").alias("price_effect"),
+            total("if(comparable, 0, change)").alias("range_effect"),
+            total("net_sales").alias("net_sales"),
+        )
+    )
+
+
 def top_products(star: Star, places: int = 10) -> DataFrame:
     """The best-selling products of each month and category by net sales, ties going to the smaller id.
 

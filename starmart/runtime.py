@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import json
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from contextlib import contextmanager
+from functools import partial, reduce
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +51,14 @@ def spool(rows: DataFrame) -> DataFrame:
     This takes longer to write than a checkpoint, but later plans see the true size, and read only
     the columns and row groups that they need.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'spool')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _spool_into(scratch_folder(rows.sparkSession, "spool"), rows)
+
+
+@contextmanager
+def temporary_spool(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``spool`` function whose tables are removed when the block ends."""
+    with Folder(spark, shared_folder(spark)).borrowed_subfolder("starmart-spool") as folder:
+        yield partial(_spool_into, folder)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -72,3 +78,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)
+
+
+def _spool_into(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

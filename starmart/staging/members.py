@@ -29,7 +29,9 @@ def members(sources: Sources, dimension: Dimension) -> DataFrame:
     feed = _FEEDS[dimension]
     rows = feed.enrich(sources.table(feed.table, feed.kind), sources)
     names = (dimension.natural_key, *dimension.attributes)
-    return rows.selectExpr(*(f"{feed.columns.get(name, name)} AS {name}" for name in names), "extractdate AS extract_date")
+    return rows.selectExpr(
+        *(f"{feed.columns.get(name, name)} AS {name}" for name in names), "extractdate AS extract_date"
+    )
 
 
 def source_table(dimension: Dimension) -> str:
@@ -45,7 +47,9 @@ def customer_candidates(sources: Sources) -> DataFrame:
     customers = sources.table("salescustomer")
     individuals = skew_join(customers, _persons(sources), ["personid", "extractdate"])
     for kind, column in (("email", "email_address"), ("phone", "phone")):
-        contacts = _contacts(sources).where(f"kind = '{kind}'").selectExpr("personid", "extractdate", f"contact AS {column}")
+        contacts = _contacts(sources).where(f"kind = '{kind}'").selectExpr(
+            "personid", "extractdate", f"contact AS {column}"
+        )
         individuals = skew_join(individuals, contacts, ["personid", "extractdate"], "left")
     stores = skew_join(customers, _stores(sources), ["storeid", "extractdate"])
     shared = ("extractdate AS extract_date", "customerid AS customer_nk", "territoryid AS territory_nk")
@@ -71,16 +75,22 @@ def candidate_counts(sources: Sources) -> DataFrame:
         .count()
         .groupBy("personid", "extractdate")
         .agg(
-            F.expr("greatest(sum(if(kind = 'email', count, 0)), 1) * greatest(sum(if(kind = 'phone', count, 0)), 1) AS ways"),
-            F.expr("greatest(count_if(kind = 'email'), 1) * greatest(count_if(kind = 'phone'), 1) AS distinct_ways"),
+            *(F.expr(f"sum(count) FILTER (WHERE kind = '{kind}') AS {kind}_rows") for kind in ("email", "phone")),
+            *(F.expr(f"count_if(kind = '{kind}') AS {kind}_values") for kind in ("email", "phone")),
         )
         .join(_persons(sources), ["personid", "extractdate"], "right")
+        .selectExpr(
+            "personid",
+            "extractdate",
+            "greatest(email_rows, 1) * greatest(phone_rows, 1) AS combinations",
+            "greatest(email_values, 1) * greatest(phone_values, 1) AS distinct_combinations",
+        )
     )
     with_store = skew_join(sources.table("salescustomer"), _stores(sources), ["storeid", "extractdate"], "left")
     return skew_join(with_store, persons, ["personid", "extractdate"], "left").selectExpr(
         "customerid AS customer_nk",
-        "if(person_name IS NULL, 0, coalesce(ways, 1)) + if(is_store, 1, 0) AS row_count",
-        "if(person_name IS NULL, 0, coalesce(distinct_ways, 1)) + if(is_store, 1, 0) AS distinct_rows",
+        "coalesce(combinations, 0) + if(is_store, 1, 0) AS row_count",
+        "coalesce(distinct_combinations, 0) + if(is_store, 1, 0) AS distinct_rows",
     )
 
 

@@ -6,13 +6,17 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.files import Folder
 from starmart.runtime import concurrently
 from starmart.warehouse.schema import TABLES, Dimension, Table
 from starmart.warehouse.storage import BATCH_COLUMN, Batch, StoredTable
 
+_OWNER_PROPERTY = "starmart.table"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -62,9 +66,12 @@ class Warehouse:
 
     def _register(self, table: StoredTable) -> None:
         """Make the catalog table's partitions the stored table's live folders."""
-        name = f"{self.namespace}.{table.definition.name}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.location)}")
-        self.spark.sql(_create_statement(name, table))
+        name, path = f"{self.namespace}.{table.definition.name}", Folder(self.spark, table.path).path
+        # Dropping a database deletes its folder, so that folder must not hold the tables.
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_quoted(f'{self.location}/catalog')}")
+        self.spark.sql(_create_statement(name, table.definition, path))
+        if dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_OWNER_PROPERTY) != _fingerprint(path):
+            raise ValueError(f"The catalog's {name} isn't the table stored in {path}; choose another namespace")
         known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         if retired := known - set(table.folders):
             self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition_clause, sorted(retired)))}")
@@ -72,8 +79,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, sorted(added)))}")
 
 
-def _create_statement(name: str, table: StoredTable) -> str:
-    definition = table.definition
+def _create_statement(name: str, definition: Table, path: str) -> str:
     columns = [
         f"{column} {kind}" + (f" DEFAULT {definition.defaults[column]}" if column in definition.defaults else "")
         for column, kind in definition.columns.items()
@@ -81,10 +87,16 @@ def _create_statement(name: str, table: StoredTable) -> str:
     layout = [BATCH_COLUMN, definition.partition] if definition.partition else [BATCH_COLUMN]
     return (
         f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}, {BATCH_COLUMN} string) "
-        f"USING parquet PARTITIONED BY ({', '.join(layout)}) LOCATION {_quoted(table.path)}"
+        f"USING parquet PARTITIONED BY ({', '.join(layout)}) LOCATION {_quoted(path)} "
+        f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{_fingerprint(path)}')"
     )
 
 
+def _fingerprint(path: str) -> str:
+    """Spark redacts property values that look like secrets, which a path might."""
+    return sha256(path.encode()).hexdigest()
+
+
 def _partition_clause(folder: str) -> str:
     levels = (level.partition("=") for level in folder.split("/"))
     return f"PARTITION ({', '.join(f'{column} = {_quoted(value)}' for column, _, value in levels)})"

@@ -23,11 +23,9 @@ pytest.register_assert_rewrite("tests.comparison")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
-    # Queries this small end before the optimising compiler would pay off.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch}/derby.log"
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
         "spark.sql.warehouse.dir": f"{scratch}/catalog",
     }
     session = build_session(local_cores=8, settings=settings)

@@ -84,7 +84,9 @@ def test_a_customer_is_its_store_or_else_its_person(make_sources, warehouse):
             {"customerid": 3, "personid": 99},
         ),
         businessentity=extract(JANUARY, entity("person", 7, firstname="Ann", lastname="Lee"), entity("store", 8)),
-        personcontact=extract(JANUARY, *(entity("email", 7, contact=c) for c in (None, "b@example.com", "a@example.com"))),
+        personcontact=extract(
+            JANUARY, *(entity("email", 7, contact=c) for c in (None, "b@example.com", "a@example.com"))
+        ),
     )
     refresh_dimensions(sources, warehouse, JANUARY, [CUSTOMER])
     assert rows_of(warehouse.read(CUSTOMER), "customer_nk", *CUSTOMER.attributes) == [
@@ -116,7 +118,9 @@ def test_catching_up_resumes_after_the_last_extract_and_keeps_same_day_versions(
 
 
 def test_blanks_can_be_told_from_null(spark, warehouse):
-    incoming = frame(spark, INCOMING, (1, None, None, JANUARY), (1, "", 0, FEBRUARY)).selectExpr("*", "extract_date AS load_date")
+    incoming = frame(spark, INCOMING, (1, None, None, JANUARY), (1, "", 0, FEBRUARY)).selectExpr(
+        "*", "extract_date AS load_date"
+    )
     assert merge_members(warehouse.read(TRACKED), incoming, TRACKED).count() == 1
     assert merge_members(warehouse.read(TRACKED), incoming, TRACKED, blank_is_null=False).count() == 2
 

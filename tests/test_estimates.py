@@ -23,7 +23,9 @@ def is_close(estimate: int, truth: int) -> bool:
 
 
 def test_order_counts(spark, folder):
-    truth = exact(folder, 2, "SELECT year, month, sum(total_due), count(DISTINCT salesordernumber) FROM facts GROUP BY ALL")
+    truth = exact(
+        folder, 2, "SELECT year, month, sum(total_due), count(DISTINCT salesordernumber) FROM facts GROUP BY ALL"
+    )
     for year, month, revenue, orders, average in kpis.kpi_aov_approx(spark, folder).collect():
         true_revenue, true_orders = truth.pop((year, month))
         assert revenue == true_revenue and is_close(orders, true_orders)

@@ -31,7 +31,9 @@ def random_decimal(random: Random, places: int, max_digits: int) -> Decimal:
 def test_net_amount_is_rounded_once_at_every_magnitude(spark):
     random = Random(1)
     cases = [(1, Decimal("0.0001"), Decimal("0.500001")), (-1, Decimal("0.0001"), Decimal("0.5"))]
-    cases += [(random.randint(-999, 999), random_decimal(random, 4, 15), random_decimal(random, 6, 7)) for _ in range(3000)]
+    cases += [
+        (random.randint(-999, 999), random_decimal(random, 4, 15), random_decimal(random, 6, 7)) for _ in range(3000)
+    ]
     exact = {case: case[0] * Fraction(case[1]) * (1 - Fraction(case[2])) for case in cases}
     fitting = [case for case in cases if abs(exact[case]) < LARGEST_AMOUNT]
     rows = frame(spark, "q int, p decimal(18,4), d decimal(18,6)", *fitting)
@@ -55,7 +57,13 @@ def test_shares_are_exact_on_ties_beside_ties_and_at_every_magnitude(spark):
 
 @pytest.mark.parametrize(
     ("amount", "whole", "share", "gross"),
-    [("1", "20001", "0", "1"), ("1", "20000", "0.0001", "1.0001"), ("5", "0", "0", "1"), ("5", None, "0", "1"), (None, "4", "0", "1")],
+    [
+        ("1", "20001", "0", "1"),
+        ("1", "20000", "0.0001", "1.0001"),
+        ("5", "0", "0", "1"),
+        ("5", None, "0", "1"),
+        (None, "4", "0", "1"),
+    ],
 )
 def test_share_of_one_unit(spark, amount, whole, share, gross):
     rows = frame(spark, "part decimal(18,4), amount decimal(18,4), whole decimal(18,4)", ("1", amount, whole))

@@ -76,9 +76,17 @@ def test_a_repair_fills_only_the_missing_keys_and_then_finds_nothing(load_januar
     lines = [line(1), *[line(2, productid=2, orderqty=2)] * 2, line(3, 2), line(4, productid=99)]
     sources = load_january([order(1), order(2, customerid=2)], lines)
     repaired = repair_late_members(sources, warehouse)
-    assert rows_of(repaired, "fact_sales_id", "product_repaired", "customer_repaired") == [(2, True, False), (3, False, True)]
+    assert rows_of(repaired, "fact_sales_id", "product_repaired", "customer_repaired") == [
+        (2, True, False),
+        (3, False, True),
+    ]
     columns = ("fact_sales_id", "product_key", "customer_key", "standard_cost_amount", "gross_margin_amount")
-    assert rows_of(warehouse.read(SALES), *columns) == [(1, 1, 1, 1, 9), (2, 3, 1, 6, 14), (3, 1, 3, 1, 9), (4, None, 1, 0, 10)]
+    assert rows_of(warehouse.read(SALES), *columns) == [
+        (1, 1, 1, 1, 9),
+        (2, 3, 1, 6, 14),
+        (3, 1, 3, 1, 9),
+        (4, None, 1, 0, 10),
+    ]
     assert repair_late_members(sources, warehouse).isEmpty()
 
 
@@ -110,7 +118,11 @@ def test_compaction_that_changes_a_value_is_not_published(fragmented, warehouse,
 
 def test_the_summary_recomputes_only_changed_months(load_january, make_sources, warehouse):
     load_january()
-    assert rows_of(refresh_monthly_sales(warehouse), "order_month", "new_lines") == [(201011, 1), (201012, 1), (201101, 2)]
+    assert rows_of(refresh_monthly_sales(warehouse), "order_month", "new_lines") == [
+        (201011, 1),
+        (201012, 1),
+        (201101, 2),
+    ]
     untouched = warehouse.table(MONTHLY_SALES).partitions()[201011]
     append_sales(make_sources(**MEMBERS, salesorderheader=ORDERS, salesorderdetail=[line(1, 3)]), warehouse, FEBRUARY)
     refreshed = refresh_monthly_sales(warehouse)

@@ -38,14 +38,21 @@ def star_without_orders_from(sources: Sources, cutoff: date) -> SourceStar:
 
 
 @pytest.mark.parametrize(
-    "model", [models.late_shipment_model, models.demand_forecast, models.customer_segments, models.product_recommendations]
+    "model", [
+        models.late_shipment_model,
+        models.demand_forecast,
+        models.customer_segments,
+        models.product_recommendations,
+    ]
 )
 def test_no_orders_give_no_rows(spark, empty_folder, model):
     assert model(spark, empty_folder).collect() == []
 
 
 def test_late_shipments_are_ranked_well_on_later_orders(spark, large_folder):
-    scored = pd.DataFrame(rows_of(models.late_shipment_model(spark, large_folder).dropna()), columns=["id", "late", "p"])
+    scored = pd.DataFrame(
+        rows_of(models.late_shipment_model(spark, large_folder).dropna()), columns=["id", "late", "p"]
+    )
     late, on_time = scored.late.sum(), (~scored.late).sum()
     area_under_curve = (scored.p.rank()[scored.late].sum() - late * (late + 1) / 2) / (late * on_time)
     assert area_under_curve >= 0.8
@@ -53,7 +60,9 @@ def test_late_shipments_are_ranked_well_on_later_orders(spark, large_folder):
 
 def test_every_dated_order_is_scored_whatever_its_ship_date(spark, awkward_folder, tmp_path):
     headers = Sources(spark, awkward_folder).table("salesorderheader")
-    hidden = headers.withColumn("shipdate", F.expr(f"if(date(orderdate) < DATE '{LATE_SHIPMENT_CUTOFF}', shipdate, NULL)"))
+    hidden = headers.withColumn(
+        "shipdate", F.expr(f"if(date(orderdate) < DATE '{LATE_SHIPMENT_CUTOFF}', shipdate, NULL)")
+    )
     scores = []
     for name, orders in (("seen", headers), ("hidden", hidden)):
         train_late_shipment_model(orders, LATE_SHIPMENT_CUTOFF, str(tmp_path / name))
@@ -140,12 +149,16 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark, a
     buyers, in_group = Counter((p, g) for _, p, g in bought), Counter(g for _, _, g in bought)
     tastes, totals = Counter((c, g) for c, _, g in bought), Counter(c for c, _, _ in bought)
     found = defaultdict(list)
-    for customer, *ranked in rows_of(recommend_products(SourceStar(Sources(spark, folder), RUN_DATE), RECOMMENDATION_CUTOFF)):
+    for customer, *ranked in rows_of(
+        recommend_products(SourceStar(Sources(spark, folder), RUN_DATE), RECOMMENDATION_CUTOFF)
+    ):
         found[customer].append(ranked)
     assert set(found) <= set(totals)
     for customer, total in totals.items():
         scores = {
-            product: count * (tastes[customer, g] / in_group[g] + PRIOR_PURCHASES / len(bought)) / (total + PRIOR_PURCHASES)
+            product: count * (tastes[customer, g] / in_group[g] + PRIOR_PURCHASES / len(bought)) / (
+                total + PRIOR_PURCHASES
+            )
             for (product, g), count in buyers.items()
             if (customer, product, g) not in bought
         }

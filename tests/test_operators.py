@@ -127,7 +127,9 @@ def test_frequent_pairs_are_exact_for_any_block_size(spark, min_support, block_s
     items = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     rows = frame(spark, "basket int, item int", *((b, item) for b, basket in enumerate(baskets) for item in basket))
-    found = rows_of(frequent_pairs(rows, min_support, block_size), "item_a", "item_b", "support", "support_a", "support_b")
+    found = rows_of(
+        frequent_pairs(rows, min_support, block_size), "item_a", "item_b", "support", "support_a", "support_b"
+    )
     assert found == sorted((a, b, n, items[a], items[b]) for (a, b), n in pairs.items() if n >= min_support)
 
 

@@ -71,7 +71,9 @@ def test_a_full_load_that_stopped_twice_ends_like_an_unbroken_one(spark, folder,
 
 def test_views_follow_a_daily_run_and_repeating_it_publishes_nothing(spark, folder, tmp_path):
     namespace = f"test_{uuid4().hex}"
-    warehouse = full_load(spark, folder, str(tmp_path), PREVIOUS_RUN_DATE, landed_through=PREVIOUS_RUN_DATE, namespace=namespace)
+    warehouse = full_load(
+        spark, folder, str(tmp_path), PREVIOUS_RUN_DATE, landed_through=PREVIOUS_RUN_DATE, namespace=namespace
+    )
     publish_kpi_views(warehouse)
     before = rows_of(spark.table(f"{namespace}.{UNITS_SOLD.view}"))
     daily_incremental(spark, folder, str(tmp_path), RUN_DATE, namespace=namespace)

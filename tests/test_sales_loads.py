@@ -96,7 +96,9 @@ def test_a_line_takes_its_smallest_listed_offer_or_all_of_them(worked_example, w
 def two_months(make_sources):
     return make_sources(
         salescustomer=CUSTOMERS,
-        product=extract(JANUARY, {"productid": 1, "standardcost": 1}) + extract(FEBRUARY, {"productid": 1, "standardcost": 2}),
+        product=extract(JANUARY, {"productid": 1, "standardcost": 1}) + extract(
+            FEBRUARY, {"productid": 1, "standardcost": 2}
+        ),
         salesorderheader=[order()],
         salesorderdetail=[
             line(1),
@@ -118,7 +120,9 @@ def test_increments_bind_current_versions_pass_late_lines_and_leave_stored_files
     run(two_months, warehouse, JANUARY)
     first_folders = warehouse.table(SALES).folders
     run(two_months, warehouse, FEBRUARY)
-    stored = rows_of(warehouse.read(SALES), "fact_sales_id", "sales_order_line_id", "product_key", "standard_cost_amount")
+    stored = rows_of(
+        warehouse.read(SALES), "fact_sales_id", "sales_order_line_id", "product_key", "standard_cost_amount"
+    )
     assert stored == [(1, 1, 1, 1), (2, 9, 1, 1), (3, 10, 2, 2)]
     assert warehouse.table(SALES).folders[:1] == first_folders
     assert read_watermark(warehouse, SALES.name) == 11

@@ -9,7 +9,7 @@ from uuid import uuid4
 import pytest
 
 from starmart.operators.constraints import ConstraintViolation
-from starmart.plans.facts import stage_valid_facts
+from starmart.plans.facts import validate_facts
 from starmart.runtime import concurrently, scratch_folder, shared_folder
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import INVENTORY, PRODUCT, SALES, TABLES, Table
@@ -55,9 +55,11 @@ def test_a_second_writer_is_refused(spark, warehouse):
 
 def test_invalid_facts_are_refused(spark, warehouse):
     columns = "fact_inventory_snapshot_id int, snapshot_date_key int, product_key int, location_key int"
-    rows = frame(spark, f"{columns}, quantity_on_hand int, load_date date", *[(1, 20110131, 5, None, None, JANUARY)] * 2)
-    with pytest.raises(ConstraintViolation, match="null quantity_on_hand.*repeated fact_inv.*unknown product_key"):
-        stage_valid_facts(warehouse, warehouse.table(INVENTORY), rows, fan_out=False)
+    rows = frame(
+        spark, f"{columns}, quantity_on_hand int, load_date date", *[(1, 20110131, 5, None, None, JANUARY)] * 2
+    )
+    with pytest.raises(ConstraintViolation, match="null quantity.*repeated fact.*unknown product.*unknown snapshot"):
+        validate_facts(warehouse.table(INVENTORY).conform(rows), INVENTORY, warehouse)
 
 
 def test_catalog_tables_follow_every_publish(spark, tmp_path):
@@ -84,13 +86,23 @@ def test_missing_tables_are_created_with_their_types_and_defaults(spark, tmp_pat
     assert {field.name: field.metadata["CURRENT_DEFAULT"] for field in fields if field.metadata} == SALES.defaults
 
 
+def test_a_catalog_table_that_belongs_to_another_location_is_left_alone(spark, tmp_path):
+    namespace = f"test_{uuid4().hex}"
+    table = Warehouse(spark, str(tmp_path / "first"), namespace).table(NOTES)
+    table.append(table.stage(notes(spark, (1, 1))))
+    with pytest.raises(ValueError, match="isn't the table stored in"):
+        Warehouse(spark, str(tmp_path / "second"), namespace).create_tables([NOTES])
+    assert Warehouse(spark, f"file:{tmp_path}/first/", namespace).create_tables([NOTES]) == []
+    assert spark.table(f"{namespace}.notes").count() == 1
+
+
 def test_a_namespace_must_be_a_plain_name(spark):
     with pytest.raises(ValueError, match="namespace"):
         Warehouse(spark, "anywhere", "dw; DROP")
 
 
 def test_scratch_space_lies_in_the_shared_folder_which_a_cluster_must_name(spark):
-    assert scratch_folder(spark, "test").startswith(shared_folder(spark))
+    assert shared_folder(spark) in scratch_folder(spark, "test")
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -65,7 +65,9 @@ def test_sales_load_once_across_batches_and_a_replay(landing, land, static, ware
     assert rows_of(warehouse.read(SALES.quarantine), "sales_order_line_id") == [(6,)]
 
 
-def test_revenue_counts_a_line_once_across_batches_and_a_replay(landing, land, static, warehouse, stop_after_publishing):
+def test_revenue_counts_a_line_once_across_batches_and_a_replay(
+    landing, land, static, warehouse, stop_after_publishing
+):
     land(salesorderdetail=FIRST_LINES)
     with stop_after_publishing(MONTHLY_REVENUE):
         stream_monthly_revenue(landing, static, warehouse, JANUARY).awaitTermination()
@@ -81,7 +83,10 @@ def test_landing_volume_counts_copies_and_takes_old_days_file_by_file(landing, l
     query = stream_landing_volume(Landing(landing.folder, max_files=1), static, warehouse)
     query.awaitTermination()
     assert query.lastProgress["batchId"] == 2
-    assert rows_of(warehouse.read(LANDING_VOLUME)) == [(date(2011, 1, 2), 1, 1, 0, 1, 0), (date(2011, 1, 10), 7, 4, 1, 0, 1)]
+    assert rows_of(warehouse.read(LANDING_VOLUME)) == [
+        (date(2011, 1, 2), 1, 1, 0, 1, 0),
+        (date(2011, 1, 10), 7, 4, 1, 0, 1),
+    ]
 
 
 def test_a_replayed_backlog_of_customers_opens_no_version(landing, land, static, warehouse, stop_after_publishing):
@@ -93,7 +98,8 @@ def test_a_replayed_backlog_of_customers_opens_no_version(landing, land, static,
         stream_customers(landing, static, warehouse).awaitTermination()
     land(salescustomer=[customer(2, FEBRUARY, 1), customer(1, MARCH, 1)])
     stream_customers(landing, static, warehouse).awaitTermination()
-    assert rows_of(warehouse.read(CUSTOMER), "customer_key", "customer_nk", "territory_nk", "valid_from", "valid_to") == [
+    columns = ("customer_key", "customer_nk", "territory_nk", "valid_from", "valid_to")
+    assert rows_of(warehouse.read(CUSTOMER), *columns) == [
         (1, 1, 1, JANUARY, FEBRUARY),
         (2, 2, 1, JANUARY, None),
         (3, 1, 2, FEBRUARY, MARCH),
