@@ -82,7 +82,12 @@ def check_foreign_keys(sources: Sources, run_date: date) -> DataFrame:
         parents = dict.fromkeys(fact.date_keys, days) | {each.key: keys[each] for each in fact.dimensions}
         return foreign_key_report(rows, parents).selectExpr(f"'{fact.name}' AS table_name", "*")
 
-    return union_all([report(SALES, star.sales()), report(PURCHASES, star.purchases()), report(INVENTORY, snapshot)])
+    facts = {
+        SALES: star.sales("promotion_key", "store_key"),
+        PURCHASES: star.purchases("location_key"),
+        INVENTORY: snapshot,
+    }
+    return union_all(report(fact, rows) for fact, rows in facts.items())
 
 
 def _count_missing(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
-from threading import RLock
+from threading import Lock
+
+from pyspark.sql import DataFrame
 
 from starmart.functions.dates import day_of
 from starmart.operators.constraints import enforce, null_violations, uniqueness_violations
@@ -13,24 +15,15 @@ from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import CALENDAR
 
 # Facts load side by side, and each may need to widen the one calendar.
-_writing = RLock()
+_writing = Lock()
 
 
 def load_calendar(warehouse: Warehouse, first: date = DEFAULT_FIRST_DAY, last: date = DEFAULT_LAST_DAY) -> None:
     """Insert the days from ``first`` through ``last`` that the calendar lacks. Reversed bounds add nothing."""
     with _writing:
-        table = warehouse.table(CALENDAR)
-        missing = absent_from(calendar_days(warehouse.spark, first, last), table.read(), CALENDAR.key)
-        if missing.isEmpty():
-            return
-        batch = table.stage(missing)
-        written = table.read_batch(batch)
-        enforce(
-            CALENDAR.name,
-            null_violations(written, CALENDAR.required, CALENDAR.key),
-            uniqueness_violations(written, [CALENDAR.key]),
-        )
-        table.append(batch)
+        missing = _missing_days(warehouse, first, last)
+        if not missing.isEmpty():
+            _append_days(warehouse, missing)
 
 
 def widen_calendar(warehouse: Warehouse, first: date, last: date) -> None:
@@ -40,10 +33,26 @@ def widen_calendar(warehouse: Warehouse, first: date, last: date) -> None:
         stored_first, stored_last, stored_days = stored.first()
         first, last = min(first, stored_first or first), max(last, stored_last or last)
         if stored_days <= (last - first).days:
-            load_calendar(warehouse, first, last)
+            _append_days(warehouse, _missing_days(warehouse, first, last))
 
 
 def cover_date_keys(warehouse: Warehouse, *date_keys: int | None) -> None:
     """``widen_calendar`` to some ``yyyymmdd`` keys, ignoring those that are None."""
     if days := [day_of(key) for key in date_keys if key is not None]:
         widen_calendar(warehouse, min(days), max(days))
+
+
+def _missing_days(warehouse: Warehouse, first: date, last: date) -> DataFrame:
+    return absent_from(calendar_days(warehouse.spark, first, last), warehouse.read(CALENDAR), CALENDAR.key)
+
+
+def _append_days(warehouse: Warehouse, days: DataFrame) -> None:
+    table = warehouse.table(CALENDAR)
+    batch = table.stage(days)
+    written = table.read_batch(batch)
+    enforce(
+        CALENDAR.name,
+        null_violations(written, CALENDAR.required, CALENDAR.key),
+        uniqueness_violations(written, [CALENDAR.key]),
+    )
+    table.append(batch)

@@ -63,7 +63,7 @@ def surrogate_keys(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def line_measures(spark: SparkSession, source_folder: str) -> DataFrame:
     """Each sales line's net amount, total due, cost and margin."""
-    lines = source_star(spark, source_folder).sales()
+    lines = source_star(spark, source_folder).sales("gross_margin_amount")
     return lines.select(sales.LINE_ID, "line_subtotal", "total_due_line", "standard_cost_amount", "gross_margin_amount")
 
 

@@ -40,7 +40,7 @@ def channel_cube(star: Star) -> DataFrame:
 
 def salesperson_ranking(star: Star) -> DataFrame:
     """Salespeople by quarterly net sales, with their orders, stores, place (shared by ties) and share."""
-    sold = star.known(star.sales().where("employee_key IS NOT NULL"), EMPLOYEE)
+    sold = star.known(star.sales("store_key").where("employee_key IS NOT NULL"), EMPLOYEE)
     quarterly = (
         star.describe(sold, STORE, "store_nk")
         .groupBy(key_year("order_date_key"), F.quarter(key_date("order_date_key")).alias("quarter"), "employee_nk")

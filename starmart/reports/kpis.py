@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_month, key_year
 from starmart.functions.money import ratio_sql
-from starmart.reports.star import Star
+from starmart.reports.star import SALES_EXTRAS, Star
 from starmart.runtime import union_all
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import CALENDAR, PURCHASES, SALES, TERRITORY, Fact
@@ -36,7 +36,8 @@ class Kpi:
 
     def compute(self, star: Star) -> DataFrame:
         """The KPI's rows. Months come from the date key itself, so no calendar is needed."""
-        facts = star.sales() if self.fact is SALES else star.purchases()
+        extras = [name for name in SALES_EXTRAS if any(name in measure for measure in self.measures.values())]
+        facts = star.sales(*extras) if self.fact is SALES else star.purchases()
         groups = [key_year("order_date_key"), key_month("order_date_key")]
         if self.by_territory:
             facts = star.describe(facts, TERRITORY, "name AS territory")

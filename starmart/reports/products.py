@@ -25,7 +25,7 @@ def category_rollup(star: Star) -> DataFrame:
     ``depth`` counts the columns that a row is grouped by, which tells a subtotal from a null name.
     """
     by_product = (
-        star.sales()
+        star.sales("gross_margin_amount")
         .groupBy(key_year("order_date_key"), "product_key")
         .agg(
             F.sum("order_qty").alias("units_sold"),

@@ -22,17 +22,19 @@ from starmart.staging.members import members
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import INVENTORY, LOCATION, PRODUCT, PURCHASES, SALES, Dimension, Fact
 
+SALES_EXTRAS = ("gross_margin_amount", "promotion_key", "store_key")
+
 
 class Star(ABC):
     """What a report may read."""
 
     @abstractmethod
-    def sales(self) -> DataFrame:
-        """The sales fact's keys and measures."""
+    def sales(self, *extras: str) -> DataFrame:
+        """The sales fact's keys and measures. ``SALES_EXTRAS`` may cost a join, so name those that are needed."""
 
     @abstractmethod
-    def purchases(self) -> DataFrame:
-        """The purchases fact's keys and measures."""
+    def purchases(self, *extras: str) -> DataFrame:
+        """The purchases fact's keys and measures. ``location_key`` may cost a join, so name it if it is needed."""
 
     @abstractmethod
     def stock(self) -> DataFrame:
@@ -66,10 +68,10 @@ class StoredStar(Star):
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
-    def sales(self) -> DataFrame:
+    def sales(self, *extras: str) -> DataFrame:
         return self._warehouse.read(SALES)
 
-    def purchases(self) -> DataFrame:
+    def purchases(self, *extras: str) -> DataFrame:
         return self._warehouse.read(PURCHASES)
 
     def stock(self) -> DataFrame:
@@ -92,20 +94,26 @@ class SourceStar(Star):
     """What a first full load on ``run_date`` would store, computed on the fly.
 
     Source ids serve as keys, so no dimension is joined until a report asks for it, and a key may
-    point to no member. Spark prunes the measures and lookups that a report doesn't use.
+    point to no member.
     """
 
     def __init__(self, sources: Sources, run_date: date):
         self._sources = sources
         self._extract = sources.on(run_date)
 
-    def sales(self) -> DataFrame:
-        lines = sales.with_extract_margin(sales.priced_lines(self._extract), self._extract)
-        return _ids_as_keys(skew_join(lines, sales.first_offers(self._extract), "product_nk", "left"), SALES)
+    def sales(self, *extras: str) -> DataFrame:
+        lines = sales.priced_lines(self._extract, with_store="store_key" in extras)
+        if "gross_margin_amount" in extras:
+            lines = sales.with_extract_margin(lines, self._extract)
+        if "promotion_key" in extras:
+            lines = skew_join(lines, sales.first_offers(self._extract), "product_nk", "left")
+        return _ids_as_keys(lines, SALES)
 
-    def purchases(self) -> DataFrame:
+    def purchases(self, *extras: str) -> DataFrame:
         lines = purchases.priced_lines(self._extract)
-        return _ids_as_keys(skew_join(lines, stock.first_locations(self._extract), "product_nk", "left"), PURCHASES)
+        if "location_key" in extras:
+            lines = skew_join(lines, stock.first_locations(self._extract), "product_nk", "left")
+        return _ids_as_keys(lines, PURCHASES)
 
     def stock(self) -> DataFrame:
         return stock.stock_levels(self._sources)

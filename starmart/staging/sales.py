@@ -97,9 +97,10 @@ def customers(sources: Sources) -> DataFrame:
     return sources.table("salescustomer").selectExpr("customerid AS customer_nk", "storeid AS store_nk")
 
 
-def with_orders(lines: DataFrame, sources: Sources) -> DataFrame:
+def with_orders(lines: DataFrame, sources: Sources, *, with_store: bool = False) -> DataFrame:
     """The lines that have an order whose customer is in the extract, with that order's columns."""
-    return skew_join(lines, skew_join(orders(sources), customers(sources), "customer_nk"), ORDER_ID)
+    known_orders = skew_join(orders(sources), customers(sources), "customer_nk", "inner" if with_store else "left_semi")
+    return skew_join(lines, known_orders, ORDER_ID)
 
 
 def order_lines(sources: Sources) -> DataFrame:
@@ -107,9 +108,9 @@ def order_lines(sources: Sources) -> DataFrame:
     return with_orders(distinct_lines(sources), sources)
 
 
-def priced_lines(sources: Sources) -> DataFrame:
-    """The lines that make up the sales fact, with their amounts."""
-    return with_amounts(order_lines(sources).where(IS_COMPLETE))
+def priced_lines(sources: Sources, *, with_store: bool = False) -> DataFrame:
+    """The lines that make up the sales fact, with their amounts and optionally their customer's store."""
+    return with_amounts(with_orders(distinct_lines(sources), sources, with_store=with_store).where(IS_COMPLETE))
 
 
 def offers(sources: Sources) -> DataFrame:
@@ -147,6 +148,6 @@ def with_margin(lines: DataFrame) -> DataFrame:
 
 
 def with_extract_margin(lines: DataFrame, sources: Sources) -> DataFrame:
-    """``with_margin`` at the extract's costs. Known to be unique, the lookup is dropped where it isn't used."""
+    """``with_margin`` at the extract's costs."""
     costs = sources.table("product").selectExpr("productid AS product_nk", "standardcost AS standard_cost")
-    return with_margin(skew_join(lines, drop_copies(costs, "product_nk"), "product_nk", "left"))
+    return with_margin(skew_join(lines, costs, "product_nk", "left"))
