@@ -16,8 +16,9 @@ from starmart.warehouse.schema import CREDIT_CARD, CUSTOMER, EMPLOYEE, STORE, TE
 def channel_cube(star: Star) -> DataFrame:
     """Net sales and distinct orders for every combination of territory group, customer type and card type.
 
-    ``rolled_up`` adds 4, 2 and 1 for those columns where they are left out. Lines are summed per
-    order first, so it is orders that are looked up and repeated eight times.
+    ``rolled_up`` adds 4, 2 and 1 for those columns where they are left out. An order number that
+    occurs in one cell only, as nearly all do, simply adds 1 wherever that cell does. Just the others
+    are carried through the eight groupings to be counted distinctly.
     """
     orders = (
         star.sales()
@@ -27,14 +28,26 @@ def channel_cube(star: Star) -> DataFrame:
     channels = {TERRITORY: "territory_group", CUSTOMER: "customer_type", CREDIT_CARD: "card_type"}
     for dimension, attribute in channels.items():
         orders = star.describe(orders, dimension, attribute)
+    cell = list(channels.values())
+    # The window holds one row per cell, however many orders share the number.
+    cells = (
+        orders.groupBy(*cell, "sales_order_number")
+        .agg(F.sum("net_sales").alias("net_sales"))
+        .selectExpr("*", "count(*) OVER (PARTITION BY sales_order_number) = 1 AS in_one_cell")
+        .groupBy(*cell, F.expr("if(in_one_cell, NULL, sales_order_number) AS shared_number"))
+        .agg(
+            F.sum("net_sales").alias("net_sales"),
+            F.expr("count(sales_order_number) FILTER (WHERE in_one_cell) AS own_numbers"),
+        )
+    )
     return (
-        orders.cube(*channels.values())
+        cells.cube(*cell)
         .agg(
             F.expr("int(grouping_id()) AS rolled_up"),
             total("net_sales").alias("net_sales"),
-            F.count_distinct("sales_order_number").alias("order_count"),
+            F.expr("sum(own_numbers) + count(DISTINCT shared_number) AS order_count"),
         )
-        .select("rolled_up", *channels.values(), "net_sales", "order_count")
+        .select("rolled_up", *cell, "net_sales", "order_count")
     )
 
 
