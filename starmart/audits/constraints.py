@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key
 from starmart.operators.constraints import foreign_key_report, missing_columns, repeated_keys
 from starmart.reports.star import SourceStar
-from starmart.runtime import concurrently, union_all
+from starmart.runtime import checkpoint, concurrently, union_all
 from starmart.sources.extracts import Sources
 from starmart.staging import purchases, sales, stock
 from starmart.staging.calendar import calendar_days
@@ -46,8 +46,8 @@ def check_unique(sources: Sources, run_date: date) -> DataFrame:
 def check_not_null(sources: Sources, quarantine: Warehouse, run_date: date) -> DataFrame:
     """Per fact and mandatory column, the staged rows that lack it.
 
-    Each failing row replaces the earlier contents of its fact's table in ``quarantine``, once, with
-    all its missing columns.
+    The failing rows, each once with all its missing columns, replace the contents of the quarantine
+    tables in ``quarantine``.
     """
     extract = sources.on(run_date)
     staged = [
@@ -95,16 +95,13 @@ def _count_missing(
 ) -> DataFrame:
     table = quarantine.table(fact.quarantine)
     checked = rows.withColumns({"missing_columns": missing_columns(mandatory), "load_date": F.lit(run_date)})
-    batch, checked_rows = concurrently(
-        rows.sparkSession, partial(table.stage, checked.where("missing_columns IS NOT NULL")), rows.count
-    )
-    table.replace(batch)
-    nulls = ", ".join(f"'{name}', count_if(array_contains(missing_columns, '{name}'))" for name in mandatory)
-    counts = table.read().selectExpr(f"map({nulls}) AS nulls").selectExpr("explode(nulls) AS (column_name, null_rows)")
-    return counts.selectExpr(
-        f"'{fact.name}' AS table_name",
-        "column_name",
-        f"{checked_rows}L AS checked_rows",
-        "null_rows",
-        "null_rows = 0 AS passed",
+    # Complete rows collapse into a single count, so the sources are joined only once.
+    failing = F.expr(f"if(missing_columns IS NULL, NULL, struct({', '.join(fact.quarantine.columns)})) AS failing")
+    outcomes = checkpoint(checked.select(failing).groupBy("failing").count())
+    table.replace(table.stage(outcomes.where("failing IS NOT NULL").select("failing.*")))
+    nulls = ", ".join(f"'{name}', count_if(array_contains(failing.missing_columns, '{name}'))" for name in mandatory)
+    return (
+        outcomes.selectExpr("coalesce(sum(count), 0) AS checked_rows", f"map({nulls}) AS nulls")
+        .selectExpr(f"'{fact.name}' AS table_name", "checked_rows", "explode(nulls) AS (column_name, null_rows)")
+        .selectExpr("table_name", "column_name", "checked_rows", "null_rows", "null_rows = 0 AS passed")
     )

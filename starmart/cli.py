@@ -1,4 +1,4 @@
-"""The command line: one command per job, report and audit."""
+"""The command line: commands for the loads, streams, reports, audits and models."""
 
 from __future__ import annotations
 
@@ -11,11 +11,16 @@ from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from starmart.audits import constraints as constraint_audits
 from starmart.audits import sales as sales_audits
 from starmart.audits import sources as source_audits
 from starmart.audits.watermarks import missed_lines
+from starmart.models.demand import forecast_demand
+from starmart.models.late_shipments import score_late_shipments, train_late_shipment_model
+from starmart.models.recommendations import recommend_products
+from starmart.models.segments import learn_segments
 from starmart.operators.constraints import ConstraintViolation
 from starmart.plans import runs
 from starmart.plans.calendar import load_calendar
@@ -33,8 +38,13 @@ from starmart.reports.star import SourceStar, Star, StoredStar
 from starmart.session import build_session
 from starmart.sources.extracts import SourceError, Sources
 from starmart.sources.jdbc import Database
-from starmart.sources.landing import land_sources
+from starmart.sources.operational import land_sources
 from starmart.staging.calendar import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
+from starmart.streaming.landing import Landing
+from starmart.streaming.loads import stream_customers, stream_sales
+from starmart.streaming.order_join import stream_order_lines
+from starmart.streaming.stock import stream_stock_levels
+from starmart.streaming.totals import stream_landing_volume, stream_monthly_revenue
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import FACTS, TABLES
 from starmart.warehouse.storage import ConcurrentWriteError
@@ -75,6 +85,8 @@ _REPORTS: dict[str, Callable[[Star], DataFrame]] = {
 _DATED_REPORTS: dict[str, Callable[[Star, date], DataFrame]] = {
     "customer_rfm": customers.rfm_scores,
     "order_backlog_daily": lambda star, day: delivery.daily_backlog(star, day - timedelta(days=365), day),
+    "demand_forecast": lambda star, day: forecast_demand(star, day + timedelta(days=1)),
+    "product_recommendations": lambda star, day: recommend_products(star, day + timedelta(days=1)),
 }
 
 _AUDITS: dict[str, Callable[[Sources, date], DataFrame]] = {
@@ -91,6 +103,15 @@ _AUDITS: dict[str, Callable[[Sources, date], DataFrame]] = {
     ),
 }
 
+_STREAMS: dict[str, Callable[[Landing, str, Warehouse, date], StreamingQuery]] = {
+    "sales": stream_sales,
+    "monthly-revenue": stream_monthly_revenue,
+    "customers": lambda landing, sources, warehouse, day: stream_customers(landing, sources, warehouse),
+    "landing-volume": lambda landing, sources, warehouse, day: stream_landing_volume(landing, sources, warehouse),
+    "order-lines": lambda landing, sources, warehouse, day: stream_order_lines(landing, warehouse),
+    "stock-levels": lambda landing, sources, warehouse, day: stream_stock_levels(landing, warehouse),
+}
+
 _TABLES = {table.name: table for table in TABLES}
 
 _OPTIONS = {
@@ -103,6 +124,9 @@ _OPTIONS = {
     "--last-day": {"type": date.fromisoformat, "default": DEFAULT_LAST_DAY},
     "--database": {"required": True, "type": Path, "help": "JSON file with 'url' and JDBC options such as 'user'"},
     "--connections": {"type": int, "default": 8, "help": "parallel database connections"},
+    "--landing": {"required": True, "help": "folder in which files arrive"},
+    "--poll-interval": {"help": "keep running, and look for files this often, such as '1 minute'"},
+    "--model": {"required": True, "help": "folder of the saved model"},
     "--output": {"help": "new folder for the whole result as Parquet; without it the first rows are shown"},
 }
 _WAREHOUSE = ("--warehouse", "--namespace")
@@ -209,6 +233,26 @@ class _Commands:
         """Run a check on the sources."""
         self._deliver(_AUDITS[self._args.name](self._checked_sources(), self._args.run_date))
 
+    def stream(self) -> None:
+        """Process the files that have landed since the job last ran."""
+        landing = Landing(self._args.landing, poll_interval=self._args.poll_interval)
+        sources, warehouse, run_date = self._args.sources, self._warehouse, self._args.run_date
+        _STREAMS[self._args.name](landing, sources, warehouse, run_date).awaitTermination()
+
+    def train_late_shipments(self) -> None:
+        """Learn from the orders shipped before the run date which ones ship late."""
+        train_late_shipment_model(self._sources.table("salesorderheader"), self._args.run_date, self._args.model)
+
+    def score_late_shipments(self) -> None:
+        """Estimate how likely the orders from the run date on are to ship late."""
+        headers = self._sources.table("salesorderheader")
+        self._deliver(score_late_shipments(headers, self._args.run_date, self._args.model))
+
+    def segment_customers(self) -> None:
+        """Learn customer segments from the warehouse's sales."""
+        profiles = customers.buying_profiles(StoredStar(self._warehouse), self._args.run_date)
+        self._deliver(learn_segments(profiles, self._args.model))
+
     def _run(self, run: Callable[..., Warehouse]) -> None:
         args = self._args
         run(self._spark, args.sources, args.warehouse, args.run_date, namespace=args.namespace, fan_out=args.fan_out)
@@ -263,4 +307,8 @@ def _parser() -> ArgumentParser:
     for option in ("--warehouse", "--sources"):
         origin.add_argument(option, help=_OPTIONS[option]["help"])
     add(_Commands.audit, "--sources", "--run-date", "--output", names=list(_AUDITS))
+    add(_Commands.stream, "--landing", *_LOAD, "--poll-interval", names=list(_STREAMS))
+    add(_Commands.train_late_shipments, "--sources", "--run-date", "--model")
+    add(_Commands.score_late_shipments, "--sources", "--run-date", "--model", "--output")
+    add(_Commands.segment_customers, "--warehouse", "--run-date", "--model", "--output")
     return parser

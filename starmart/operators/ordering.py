@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import skew_join
@@ -52,27 +52,26 @@ def running_totals(
     They are its sums over all earlier rows and over all rows of the same ``within`` group. The order
     must tell a group's rows apart. ``within`` columns may not be null; a group may have any size.
     """
-    sliced = checkpoint(rows.repartitionByRange(*within, *order_by).withColumn("_slice", F.spark_partition_id()))
-    group = Window.partitionBy(*within)
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = (
-        Window.partitionBy("_slice", *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    ranged = rows.repartitionByRange(*within, *order_by)
+    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    group, own_slice = Window.partitionBy(*within), Window.partitionBy("_slice", *within)
     carried = (
         sliced.groupBy("_slice", *within)
         .agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()))
         .select(
             "_slice",
             *within,
-            *(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(f"{name}_before") for name in amounts),
+            *(_sum_before(name, group.orderBy("_slice")).alias(f"_{name}_carried") for name in amounts),
             *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
         )
     )
-    before = {
-        f"{name}_before": F.col(f"{name}_before") + F.zeroifnull(F.sum(F.expr(amount)).over(earlier_rows))
-        for name, amount in amounts.items()
-    }
-    return sliced.join(carried, ["_slice", *within]).withColumns(before).drop("_slice")
+    local = {f"_{name}_local": _sum_before(amount, own_slice.orderBy(*order_by)) for name, amount in amounts.items()}
+    joined = sliced.withColumns(local).join(carried, ["_slice", *within])
+    return joined.selectExpr(
+        *rows.columns,
+        *(f"_{name}_carried + _{name}_local AS {name}_before" for name in amounts),
+        *(f"{name}_total" for name in amounts),
+    )
 
 
 def rank_and_total(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
@@ -84,3 +83,7 @@ def rank_and_total(rows: DataFrame, value: str, within: Sequence[str]) -> DataFr
     ranked = running_totals(levels, [F.desc(value)], {"_rows": "_tied", "_sum": f"{value} * _tied"}, within)
     places = ranked.selectExpr(*within, value, "_rows_before + 1 AS place", f"_sum_total AS {value}_total")
     return skew_join(rows, places, [*within, value])
+
+
+def _sum_before(amount: str, ordered: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(F.expr(amount)).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))

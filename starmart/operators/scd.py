@@ -33,45 +33,10 @@ def merge_members(
 
     Each member's current row has one of ``ACTIONS`` in the column ``action``.
     """
-    key = dimension.key
-    member = f"PARTITION BY {dimension.natural_key}"
-    timeline = f"{member} ORDER BY extract_date NULLS FIRST, {key}"
-    lenient = blank_is_null and dimension.keeps_history
-    values = ", ".join(_comparable(dimension, name, name) if lenient else name for name in dimension.attributes)
-    action = f"""CASE WHEN count({key}) OVER ({member}) = 0 THEN 'inserted'
-                      WHEN bool_or(_differs) OVER ({member}) THEN 'changed'
-                      WHEN count(extract_date) OVER ({member}) > 0 THEN 'unchanged'
-                      ELSE 'absent' END"""
-    relevant = (
-        stored.unionByName(incoming, allowMissingColumns=True)
-        .selectExpr(
-            "*", f"{key} IS NULL AND NOT (struct({values}) <=> lag(struct({values})) OVER ({timeline})) AS _differs"
-        )
-        .selectExpr("*", f"{action} AS action")
-        .where(f"{key} IS NOT NULL OR _differs")
-        .selectExpr("*", f"lead(load_date) OVER ({timeline}) AS _superseded")
-    )
+    lined_up = stored.unionByName(incoming, allowMissingColumns=True)
     if dimension.keeps_history:
-        return relevant.selectExpr(
-            key,
-            dimension.natural_key,
-            *dimension.attributes,
-            "coalesce(valid_from, load_date) AS valid_from",
-            "coalesce(valid_to, _superseded) AS valid_to",
-            "coalesce(valid_to, _superseded) IS NULL AS is_current",
-            "extract_date",
-            "if(coalesce(valid_to, _superseded) IS NULL, action, NULL) AS action",
-        )
-    latest = relevant.selectExpr(
-        f"max({key}) OVER ({member}) AS {key}",
-        dimension.natural_key,
-        *dimension.attributes,
-        f"min(coalesce(first_loaded, load_date)) OVER ({member}) AS first_loaded",
-        f"min(extract_date) OVER ({member}) AS extract_date",
-        "action",
-        "_superseded",
-    )
-    return latest.where("_superseded IS NULL").drop("_superseded")
+        return _as_versions(_without_repeats(lined_up, dimension, blank_is_null), dimension)
+    return _latest_only(_without_repeats(lined_up, dimension, blank_is_null=False), dimension)
 
 
 def assign_keys(merged: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
@@ -98,6 +63,49 @@ def attribute_changes(versions: DataFrame, dimension: Dimension) -> DataFrame:
     return compared.where("NOT _same").drop("_same")
 
 
+def _windows(dimension: Dimension) -> tuple[str, str]:
+    """SQL windows over a member's rows: all of them, and in order with the stored ones first."""
+    member = f"PARTITION BY {dimension.natural_key}"
+    return f"({member})", f"({member} ORDER BY extract_date NULLS FIRST, {dimension.key})"
+
+
+def _without_repeats(lined_up: DataFrame, dimension: Dimension, blank_is_null: bool) -> DataFrame:
+    """Drop the incoming rows that equal the row before them, and note each member's ``action``."""
+    key, (member, timeline) = dimension.key, _windows(dimension)
+    compared = (_comparable(dimension, name, name) if blank_is_null else name for name in dimension.attributes)
+    values = f"struct({', '.join(compared)})"
+    action = f"""CASE WHEN count({key}) OVER {member} = 0 THEN 'inserted'
+                      WHEN bool_or(_differs) OVER {member} THEN 'changed'
+                      WHEN count(extract_date) OVER {member} > 0 THEN 'unchanged'
+                      ELSE 'absent' END"""
+    return (
+        lined_up.selectExpr("*", f"{key} IS NULL AND NOT {values} <=> lag({values}) OVER {timeline} AS _differs")
+        .selectExpr("*", f"{action} AS action")
+        .where(f"{key} IS NOT NULL OR _differs")
+    )
+
+
+def _as_versions(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    _, timeline = _windows(dimension)
+    periods = {
+        "valid_from": F.expr("coalesce(valid_from, load_date)"),
+        "valid_to": F.expr(f"coalesce(valid_to, lead(load_date) OVER {timeline})"),
+    }
+    status = {"is_current": F.expr("valid_to IS NULL"), "action": F.expr("if(valid_to IS NULL, action, NULL)")}
+    return rows.withColumns(periods).withColumns(status).selectExpr(*dimension.columns, "extract_date", "action")
+
+
+def _latest_only(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    member, timeline = _windows(dimension)
+    carried = {
+        dimension.key: F.expr(f"max({dimension.key}) OVER {member}"),
+        "first_loaded": F.expr(f"min(coalesce(first_loaded, load_date)) OVER {member}"),
+        "extract_date": F.expr(f"min(extract_date) OVER {member}"),
+        "_is_latest": F.expr(f"lead(load_date) OVER {timeline} IS NULL"),
+    }
+    return rows.withColumns(carried).where("_is_latest").selectExpr(*dimension.columns, "extract_date", "action")
+
+
 def _comparable(dimension: Dimension, attribute: str, value: str) -> str:
     blank = _BLANKS.get(dimension.columns[attribute])
     return f"coalesce({value}, {blank})" if blank else value

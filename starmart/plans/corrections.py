@@ -21,16 +21,26 @@ from starmart.warehouse.schema import CUSTOMER, PRODUCT, SALES, Dimension
 from starmart.warehouse.storage import StoredTable
 
 # What a fact keeps from its own load, whatever the sources and dimensions say later.
-_BOUND_AT_LOAD = (SALES.key, "product_key", "standard_cost_amount", "gross_margin_amount", "load_date", "created_at")
+_BOUND_AT_LOAD = (
+    SALES.key,
+    "product_key",
+    "promotion_key",
+    "standard_cost_amount",
+    "gross_margin_amount",
+    "load_date",
+    "created_at",
+)
+# What it keeps as long as its order names the same customer.
+_BOUND_TO_CUSTOMER = ("customer_key", "store_key")
 
 
 def upsert_sales(sources: Sources, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Merge all source lines into the stored fact, and return ``fact_sales_id`` and ``action`` of each change.
 
     Stored lines whose order has changed, typically by shipping, are 'updated'. They keep their id,
-    their product version with its cost, and their customer version unless the order now names
-    another customer. Lines that the fact lacks are 'inserted', whatever their id. Updates and
-    inserts are published in turn, and a rerun finds only what is still to do.
+    their product version with its cost and offer, and their customer version and store unless the
+    order now names another customer. Lines that the fact lacks are 'inserted', whatever their id.
+    Updates and inserts are published in turn, and a rerun finds only what is still to do.
     """
     table = warehouse.table(SALES)
     if table.marks.get("fan_out"):
@@ -76,9 +86,9 @@ def repair_late_members(sources: Sources, warehouse: Warehouse) -> DataFrame:
 
 def _outdated_facts(stored: DataFrame, extract: Sources, warehouse: Warehouse) -> DataFrame:
     """The stored facts that differ from their source line, with the new values."""
-    follows = [name for name in SALES.columns if name not in (*_BOUND_AT_LOAD, LINE_ID, "customer_key")]
+    follows = [name for name in SALES.columns if name not in (LINE_ID, *_BOUND_AT_LOAD, *_BOUND_TO_CUSTOMER)]
     fresh = resolve_lines(sales.distinct_lines(extract), extract, warehouse).where(sales.IS_COMPLETE)
-    fresh = with_measures(fresh).selectExpr(LINE_ID, f"struct(customer_key, {', '.join(follows)}) AS fresh")
+    fresh = with_measures(fresh).selectExpr(LINE_ID, f"struct({', '.join([*_BOUND_TO_CUSTOMER, *follows])}) AS fresh")
     current_key = "max(customer_key) OVER (PARTITION BY customer_nk) AS current_customer_key"
     compared = lookup(stored, warehouse.read(CUSTOMER), "customer_key", current_key).join(fresh, LINE_ID)
     same_customer = "current_customer_key <=> fresh.customer_key"
@@ -87,17 +97,15 @@ def _outdated_facts(stored: DataFrame, extract: Sources, warehouse: Warehouse) -
         LINE_ID,
         *_BOUND_AT_LOAD,
         *(f"fresh.{name} AS {name}" for name in follows),
-        f"if({same_customer}, customer_key, fresh.customer_key) AS customer_key",
+        *(f"if({same_customer}, {name}, fresh.{name}) AS {name}" for name in _BOUND_TO_CUSTOMER),
         "order_month AS stored_month",
     )
 
 
 def _earliest_versions(warehouse: Warehouse, dimension: Dimension, *attributes: str) -> DataFrame:
     key = dimension.key
-    values = (F.expr(f"min_by({name}, {key}) AS {name}") for name in attributes)
-    return warehouse.read(dimension).groupBy(dimension.natural_key).agg(
-        F.expr(f"min({key}) AS earliest_{key}"), *values
-    )
+    values = [F.min(key).alias(f"earliest_{key}"), *(F.min_by(name, key).alias(name) for name in attributes)]
+    return warehouse.read(dimension).groupBy(dimension.natural_key).agg(*values)
 
 
 def _rewrite(warehouse: Warehouse, table: StoredTable, corrected: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from starmart.queries.inputs import empty_warehouse, source_star
 from starmart.queries.periods import PREVIOUS_RUN_DATE, RUN_DATE, RUN_DATES
 from starmart.runtime import concurrently, literal_rows, union_all
 from starmart.sources.extracts import Sources
+from starmart.staging import purchases, sales
 from starmart.staging.members import customer_candidates, members, source_table
 from starmart.warehouse import schema
 from starmart.warehouse.schema import CALENDAR, CUSTOMER, PRODUCT, Dimension
@@ -24,12 +25,14 @@ from starmart.warehouse.schema import CALENDAR, CUSTOMER, PRODUCT, Dimension
 
 def dim_date(spark: SparkSession, source_folder: str) -> DataFrame:
     """The default calendar, widened to the run date and to every date of the sales and purchase facts."""
-    star, warehouse = source_star(spark, source_folder), empty_warehouse(spark)
+    extract, warehouse = Sources(spark, source_folder).on(RUN_DATE), empty_warehouse(spark)
+    # Copies of a line can't move a first or last date, so they aren't worth a shuffle to remove.
+    sales_lines = sales.with_orders(sales.delivered_lines(extract), extract).where(sales.IS_COMPLETE)
     _, sold, bought = concurrently(
         spark,
         partial(load_calendar, warehouse),
-        star.sales().selectExpr(*date_key_extremes(schema.SALES)).first,
-        star.purchases().selectExpr(*date_key_extremes(schema.PURCHASES)).first,
+        sales_lines.selectExpr(*date_key_extremes(schema.SALES)).first,
+        purchases.priced_lines(extract).selectExpr(*date_key_extremes(schema.PURCHASES)).first,
     )
     cover_date_keys(warehouse, key_of(RUN_DATE), *sold, *bought)
     return warehouse.read(CALENDAR)

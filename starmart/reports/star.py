@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import key_date
 from starmart.operators.joins import lookup, skew_join
 from starmart.operators.scd import merge_members
-from starmart.runtime import literal_rows
+from starmart.runtime import no_rows
 from starmart.sources.extracts import Sources
 from starmart.staging import purchases, sales, stock
 from starmart.staging.members import members
@@ -123,7 +123,7 @@ class SourceStar(Star):
 
     def history(self, dimension: Dimension) -> DataFrame:
         extracts = members(self._sources, dimension).withColumn("load_date", F.col("extract_date"))
-        nothing_stored = literal_rows(self._sources.spark, [], dimension.schema).limit(0)
+        nothing_stored = no_rows(self._sources.spark, dimension.columns)
         return merge_members(nothing_stored, extracts, dimension).selectExpr(*dimension.columns)
 
     def describe(self, rows: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:

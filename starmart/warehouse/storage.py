@@ -17,6 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.files import Folder
+from starmart.runtime import no_rows
 from starmart.warehouse.schema import Table
 
 BATCH_COLUMN = "load_batch"
@@ -134,8 +135,7 @@ class StoredTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         columns = self.definition.columns
         if not folders:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
+            return no_rows(self.spark, columns)
         reader = self.spark.read.schema(f"{self.definition.schema}, {BATCH_COLUMN} string")
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.option("basePath", self.path).parquet(*paths).selectExpr(*columns)
