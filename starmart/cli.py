@@ -8,6 +8,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,7 +141,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:
         args.command(_Commands(build_session(args.local_cores), args))
-    except (SourceError, ConstraintViolation, ConcurrentWriteError) as refused:
+    except (SourceError, ConstraintViolation, ConcurrentWriteError, FileNotFoundError) as refused:
         print(f"starmart: {refused}", file=sys.stderr)
         return 1
     return 0
@@ -156,8 +157,8 @@ class _Commands:
         self._warehouse = Warehouse(spark, getattr(args, "warehouse", None), getattr(args, "namespace", None))
 
     def full_load(self) -> None:
-        """Build the whole warehouse."""
-        self._run(runs.full_load)
+        """Build the whole warehouse from what had landed by the run date."""
+        self._run(partial(runs.full_load, landed_through=self._args.run_date))
 
     def daily(self) -> None:
         """Refresh the dimensions and append new sales."""
@@ -194,28 +195,29 @@ class _Commands:
 
     def upsert_sales(self) -> None:
         """Merge late lines and changed orders into the sales fact."""
-        upsert_sales(self._checked_sources(), self._warehouse, self._args.run_date).groupBy("action").count().show()
+        changes = upsert_sales(self._checked_sources(), self._loaded_warehouse(), self._args.run_date)
+        changes.groupBy("action").count().show()
 
     def repair_sales(self) -> None:
         """Resolve the facts whose product or customer arrived late."""
-        print("Repaired facts:", repair_late_members(self._sources, self._warehouse).count())
+        print("Repaired facts:", repair_late_members(self._sources, self._loaded_warehouse()).count())
 
     def compact_sales(self) -> None:
         """Merge the sales fact's small files."""
-        print("Compacted months:", len(compact_sales(self._warehouse)))
+        print("Compacted months:", len(compact_sales(self._loaded_warehouse())))
 
     def summarise_sales(self) -> None:
         """Refresh the changed months of the monthly summary."""
-        refresh_monthly_sales(self._warehouse).orderBy("order_month").show()
+        refresh_monthly_sales(self._loaded_warehouse()).orderBy("order_month").show()
 
     def export_sales(self) -> None:
         """Write the flat sales table into the warehouse."""
-        print("Exported rows:", export_sales(StoredStar(self._warehouse), self._warehouse).count())
+        print("Exported rows:", export_sales(StoredStar(self._loaded_warehouse()), self._warehouse).count())
 
     def export_table(self) -> None:
         """Replace a database table with a warehouse table."""
         table, writers = _TABLES[self._args.name], self._args.connections
-        export_to_database(self._warehouse, table, self._database(), self._args.target, writers=writers)
+        export_to_database(self._loaded_warehouse(), table, self._database(), self._args.target, writers=writers)
 
     def retired_folders(self) -> None:
         """List the folders that hold no live rows any more."""
@@ -226,7 +228,10 @@ class _Commands:
     def report(self) -> None:
         """Run a KPI or report on the warehouse, or straight on the sources."""
         name, run_date = self._args.name, self._args.run_date
-        star = StoredStar(self._warehouse) if self._args.warehouse else SourceStar(self._checked_sources(), run_date)
+        if self._args.warehouse:
+            star = StoredStar(self._loaded_warehouse())
+        else:
+            star = SourceStar(self._checked_sources(), run_date)
         self._deliver(_REPORTS[name](star) if name in _REPORTS else _DATED_REPORTS[name](star, run_date))
 
     def audit(self) -> None:
@@ -250,7 +255,7 @@ class _Commands:
 
     def segment_customers(self) -> None:
         """Learn customer segments from the warehouse's sales."""
-        profiles = customers.buying_profiles(StoredStar(self._warehouse), self._args.run_date)
+        profiles = customers.buying_profiles(StoredStar(self._loaded_warehouse()), self._args.run_date)
         self._deliver(learn_segments(profiles, self._args.model))
 
     def _run(self, run: Callable[..., Warehouse]) -> None:
@@ -259,7 +264,14 @@ class _Commands:
         runs.table_totals(self._warehouse).show(truncate=False)
 
     def _checked_sources(self) -> Sources:
-        return runs.checked_sources(self._spark, self._args.sources, self._args.run_date)
+        run_date = self._args.run_date
+        return runs.checked_sources(self._spark, self._args.sources, run_date).landed_through(run_date)
+
+    def _loaded_warehouse(self) -> Warehouse:
+        """The warehouse, for commands that would find a mistyped location merely empty."""
+        if not any(self._warehouse.table(table).version for table in TABLES):
+            raise FileNotFoundError(f"{self._warehouse.location} holds no warehouse")
+        return self._warehouse
 
     def _database(self) -> Database:
         options = json.loads(self._args.database.read_text())

@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.files import Folder
 from starmart.functions.dates import through_day
 from starmart.runtime import concurrently, union_all
 from starmart.sources.schemas import SOURCE_COLUMNS, source_schema
@@ -73,7 +74,7 @@ class Sources:
         return sorted(row.extractdate for row in days.collect())
 
     def verify(self) -> None:
-        """Raise ``SourceError`` naming each declared column that the files lack or hold in another type.
+        """Raise ``SourceError`` naming each table or column that is missing, or a column of another type.
 
         Reading under a declared schema would otherwise turn a missing column into nulls.
         """
@@ -83,6 +84,8 @@ class Sources:
             raise SourceError("; ".join(problems))
 
     def _mismatches(self, name: str) -> list[str]:
+        if not Folder(self.spark, self.folder).names(f"{name}.parquet"):
+            return [f"{name} is missing"]
         actual = {column.lower(): kind for column, kind in self.spark.read.parquet(self.path(name)).dtypes}
         return [
             f"{name}.{column} should be {kind} but is {actual.get(column, 'missing')}"
