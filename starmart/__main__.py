@@ -1,6 +1,6 @@
 """Runs the command line, for ``python -m starmart`` and ``spark-submit``."""
 
-from starmart.cli import main
+from starmart.cli.main import main
 
 if __name__ == "__main__":
     raise SystemExit(main())

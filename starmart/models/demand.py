@@ -31,8 +31,8 @@ def forecast_demand(star: Star, first_month: date, months: int = 3) -> DataFrame
         raise ValueError("A forecast covers 1 to 12 months")
     first_month_number = first_month.year * 12 + first_month.month
     offset = f"order_date_key div 10000 * 12 + order_date_key div 100 % 100 - {first_month_number}"
-    by_version = star.sales().groupBy("product_key", F.expr(f"{offset} AS offset")).agg(
-        F.sum("order_qty").alias("units")
+    by_version = (
+        star.sales().groupBy("product_key", F.expr(f"{offset} AS offset")).agg(F.sum("order_qty").alias("units"))
     )
     monthly = checkpoint(star.known(by_version, PRODUCT))
 

@@ -47,8 +47,8 @@ def frequent_pairs(baskets: DataFrame, min_support: int, block_size: int = 128)
 
 def _pairs_in_blocks(small: DataFrame, large: DataFrame) -> DataFrame:
     """One row per basket and pair, from lists of about one block's size each."""
-    whole = small.groupBy("basket").agg(F.collect_list("item").alias("items_a")).selectExpr(
-        "items_a", "items_a AS items_b"
+    whole = (
+        small.groupBy("basket").agg(F.collect_list("item").alias("items_a")).selectExpr("items_a", "items_a AS items_b")
     )
     parts = large.groupBy("basket", F.expr("pmod(xxhash64(item), blocks) AS block")).agg(
         F.collect_list("item").alias("items")

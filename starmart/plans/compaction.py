@@ -1,4 +1,4 @@
-"""Merging the small files that many appends leave in the sales fact."""
+"""Merging the small files that many appends leave in a table."""
 
 from __future__ import annotations
 
@@ -6,38 +6,36 @@ from math import ceil
 
 from pyspark.sql import DataFrame, Row
 
+from starmart.functions.money import MONEY
 from starmart.operators.constraints import ConstraintViolation
-from starmart.warehouse.catalog import Warehouse
-from starmart.warehouse.schema import SALES
-from starmart.warehouse.storage import MAX_ROWS_PER_FILE
+from starmart.warehouse.storage import MAX_ROWS_PER_FILE, Batch, StoredTable
 
 
-def compact_sales(warehouse: Warehouse, rows_per_file: int = MAX_ROWS_PER_FILE) -> list[int]:
-    """Rewrite the order months that several batches wrote to, and return them as ``yyyymm``.
+def compact(table: StoredTable, rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
+    """Rewrite the partitions that several batches wrote to, and return how many folders were merged.
 
-    Each becomes one folder of files that cover consecutive order dates and hold at most
-    ``rows_per_file`` rows. Readers are switched over only if row count, total and a checksum of all
-    values are unchanged; until then they see the old files.
+    Each becomes one folder of files that hold at most ``rows_per_file`` rows, in the table's sort
+    order; for sales, an order month laid out by order date. Readers are switched over only if the
+    row count, all money totals and a checksum of all values are unchanged.
     """
-    table = warehouse.table(SALES)
-    months = sorted(month for month, folders in table.partitions().items() if len(folders) > 1)
-    if not months:
-        return []
-    stored = table.read(months)
+    fragmented = {partition: folders for partition, folders in table.partitions().items() if len(folders) > 1}
+    if not fragmented:
+        return 0
+    pieces = Batch(tuple(folder for folders in fragmented.values() for folder in folders))
+    stored = table.read_batch(pieces)
     before = _fingerprint(stored)
-    tasks = max(
-        ceil(before.fact_rows / rows_per_file), min(len(months), warehouse.spark.sparkContext.defaultParallelism)
-    )
-    # The id splits a day that holds more rows than one file should.
-    batch = table.stage(stored.repartitionByRange(tasks, "order_date_key", SALES.key), rows_per_file)
+    cores = table.spark.sparkContext.defaultParallelism
+    tasks = max(ceil(before.row_count / rows_per_file), min(len(fragmented), cores))
+    # A sort order ends with the table's key, which splits a day that is too large for one file.
+    order = table.definition.sort_by or (table.definition.key,)
+    batch = table.stage(stored.repartitionByRange(tasks, *order), rows_per_file)
     after = _fingerprint(table.read_batch(batch))
     if after != before:
-        raise ConstraintViolation(f"{SALES.name} was not compacted: {before} became {after}")
-    table.replace_partitions(batch, months)
-    return months
+        raise ConstraintViolation(f"{table.definition.name} was not compacted: {before} became {after}")
+    table.replace_partitions(batch, fragmented)
+    return len(pieces.folders)
 
 
-def _fingerprint(facts: DataFrame) -> Row:
-    return facts.selectExpr(
-        "count(*) AS fact_rows", "sum(total_due_line) AS total_due", "bit_xor(xxhash64(*)) AS checksum"
-    ).first()
+def _fingerprint(rows: DataFrame) -> Row:
+    totals = (f"sum({name}) AS {name}" for name, kind in rows.dtypes if kind == MONEY)
+    return rows.selectExpr("count(*) AS row_count", *totals, "bit_xor(xxhash64(*)) AS checksum").first()

@@ -112,8 +112,10 @@ def turnover(star: Star) -> DataFrame:
     stock = star.stock().selectExpr("*", "trunc(snapshot_date, 'month') AS month_start")
     snapshots = stock.groupBy("month_start").agg(F.expr("int(count(DISTINCT snapshot_date)) AS snapshots"))
     held = stock.groupBy("product_nk", "month_start").agg(F.sum("quantity_on_hand").alias("units_held"))
-    sold = star.sales().groupBy("product_key", key_month_start("order_date_key")).agg(
-        F.sum("order_qty").alias("units_sold")
+    sold = (
+        star.sales()
+        .groupBy("product_key", key_month_start("order_date_key"))
+        .agg(F.sum("order_qty").alias("units_sold"))
     )
     units = union_all([held, star.identify(sold, PRODUCT)])
     valued = (

@@ -47,8 +47,8 @@ def customer_candidates(sources: Sources) -> DataFrame:
     customers = sources.table("salescustomer")
     individuals = skew_join(customers, _persons(sources), ["personid", "extractdate"])
     for kind, column in (("email", "email_address"), ("phone", "phone")):
-        contacts = _contacts(sources).where(f"kind = '{kind}'").selectExpr(
-            "personid", "extractdate", f"contact AS {column}"
+        contacts = (
+            _contacts(sources).where(f"kind = '{kind}'").selectExpr("personid", "extractdate", f"contact AS {column}")
         )
         individuals = skew_join(individuals, contacts, ["personid", "extractdate"], "left")
     stores = skew_join(customers, _stores(sources), ["storeid", "extractdate"])

@@ -43,7 +43,7 @@ WAITING_LINES = Table(
         "unit_price_discount": "decimal(18,6)",
     },
 )
-_ARRIVED_ORDERS = Table(
+ARRIVED_ORDERS = Table(
     name="arrived_orders",
     columns={
         ORDER_ID: "bigint",
@@ -75,7 +75,7 @@ def line_status(warehouse: Warehouse) -> DataFrame:
 
 
 def _match(landing: Landing, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    matched, waiting, arrived = map(warehouse.table, (MATCHED_LINES, WAITING_LINES, _ARRIVED_ORDERS))
+    matched, waiting, arrived = map(warehouse.table, (MATCHED_LINES, WAITING_LINES, ARRIVED_ORDERS))
     landed = (
         Sources(warehouse.spark, landing.folder)
         .with_table("salesorderdetail", batch.where("salesorderdetailid IS NOT NULL"))

@@ -51,8 +51,8 @@ LANDING_VOLUME = Table(
         "late_lines": "bigint",
     },
 )
-_REVENUE_LINES = Table(name="monthly_revenue_lines", columns={LINE_ID: "bigint"}, sort_by=(LINE_ID,))
-_LANDED_LINES = Table(name="landing_volume_lines", columns={LINE_ID: "bigint"}, sort_by=(LINE_ID,))
+REVENUE_LINES = Table(name="monthly_revenue_lines", columns={LINE_ID: "bigint"}, sort_by=(LINE_ID,))
+LANDED_LINES = Table(name="landing_volume_lines", columns={LINE_ID: "bigint"}, sort_by=(LINE_ID,))
 
 
 def stream_monthly_revenue(
@@ -61,7 +61,7 @@ def stream_monthly_revenue(
     """Keep revenue, net sales and margin per order month, with customers and costs as of ``run_date``."""
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        counted = warehouse.table(_REVENUE_LINES)
+        counted = warehouse.table(REVENUE_LINES)
         lines, extract = _new_lines(Sources(warehouse.spark, source_folder).on(run_date), batch, counted)
         facts = sales.with_orders(lines, extract).where(sales.IS_COMPLETE)
         priced = sales.with_extract_margin(sales.with_amounts(facts), extract)
@@ -89,7 +89,7 @@ def stream_landing_volume(landing: Landing, source_folder: str, warehouse: Wareh
     """Keep, per day of landing, the rows delivered and the distinct, incomplete, orphaned and late lines."""
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        counted = warehouse.table(_LANDED_LINES)
+        counted = warehouse.table(LANDED_LINES)
         lines, sources = _new_lines(Sources(warehouse.spark, source_folder), batch, counted)
         flags = lookup(lines, sales.orders(sources), ORDER_ID, "ordered_at", "true AS has_order").selectExpr(
             LINE_ID,

@@ -228,6 +228,7 @@ PURCHASES = Fact(
     },
     required=("fact_purchases_id", "order_date_key", "order_qty", "unit_price", "line_total", *_LOAD_STAMPS),
     defaults={"created_at": _NOW},
+    sort_by=("order_date_key", "fact_purchases_id"),
     date_keys=("order_date_key",),
     dimensions=(VENDOR, PRODUCT, LOCATION),
     line_id="purchase_order_line_id",

@@ -60,9 +60,9 @@ class StoredTable:
         self.folders: list[str] = state.get("folders", [])
         self.marks: dict[str, Any] = state.get("marks", {})
 
-    def partitions(self) -> dict[int, list[str]]:
-        """The live folders of each partition."""
-        grouped: dict[int, list[str]] = {}
+    def partitions(self) -> dict[int | None, list[str]]:
+        """The live folders of each partition. An unpartitioned table has them all under None."""
+        grouped: dict[int | None, list[str]] = {}
         for folder in self.folders:
             grouped.setdefault(_partition_of(folder), []).append(folder)
         return grouped
@@ -83,7 +83,7 @@ class StoredTable:
         return self._scan([folder for folder in self.folders if _partition_of(folder) in partitions])
 
     def read_batch(self, batch: Batch) -> DataFrame:
-        """The rows of a staged batch, as they were written."""
+        """The rows in a batch's folders, published or not."""
         return self._scan(batch.folders)
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ class StoredTable:
         """Publish a batch in place of all stored rows."""
         self._publish(list(batch.folders), marks)
 
-    def replace_partitions(self, batch: Batch, partitions: Collection[int], **marks: Any) -> None:
+    def replace_partitions(self, batch: Batch, partitions: Collection[int | None], **marks: Any) -> None:
         """Publish a batch in place of the stored rows of some partitions."""
         kept = [folder for folder in self.folders if _partition_of(folder) not in partitions]
         self._publish([*kept, *batch.folders], marks)
@@ -141,5 +141,5 @@ class StoredTable:
         return reader.option("basePath", self.path).parquet(*paths).selectExpr(*columns)
 
 
-def _partition_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _partition_of(folder: str) -> int | None:
+    return int(folder.rpartition("=")[2]) if "/" in folder else None

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 import pytest
 
-from starmart.cli import main
+from starmart.cli.main import main
 from starmart.streaming.totals import monthly_revenue
 from starmart.warehouse.schema import CALENDAR, INVENTORY, SALES
 from tests.builders import JANUARY, extract, line, order, stock, write_table
@@ -30,7 +30,7 @@ def test_single_steps_build_and_maintain_a_warehouse(load_options, warehouse, ca
     for command in (["load-dimensions"], ["load-facts", "sales"], ["load-inventory"], ["upsert-sales"]):
         assert main([*command, *load_options]) == 0
     assert main(["repair-sales", *load_options[:4]]) == 0
-    for command in ("create-tables", "compact-sales", "summarise-sales", "export-sales", "retired-folders"):
+    for command in ("create-tables", "compact", "summarise-sales", "export-sales", "retired-folders"):
         assert main([command, "--warehouse", warehouse.location]) == 0
     assert rows_of(warehouse.read(SALES), "sales_order_line_id") == [(1,)]
     assert rows_of(warehouse.read(INVENTORY), "quantity_on_hand") == [(5,)]
@@ -57,7 +57,7 @@ def test_a_table_is_exported_with_the_settings_in_a_file(spark, warehouse, tmp_p
     ("command", "complaint"),
     [
         (["report", "kpi_aov", "--warehouse"], "holds no warehouse"),
-        (["compact-sales", "--warehouse"], "holds no warehouse"),
+        (["compact", "--warehouse"], "holds no warehouse"),
         (["audit", "source_scan", "--sources"], "salesorderdetail is missing"),
     ],
 )

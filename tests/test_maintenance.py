@@ -9,14 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.operators.constraints import ConstraintViolation
-from starmart.plans.compaction import compact_sales
+from starmart.plans.compaction import compact
 from starmart.plans.corrections import repair_late_members, upsert_sales
 from starmart.plans.dimensions import refresh_dimensions
 from starmart.plans.export import SALES_EXPORT, export_sales
 from starmart.plans.sales import append_sales, load_sales
 from starmart.plans.summaries import MONTHLY_SALES, refresh_monthly_sales
 from starmart.reports.star import StoredStar
-from starmart.warehouse.schema import CUSTOMER, PRODUCT, SALES
+from starmart.warehouse.schema import CUSTOMER, PRODUCT, SALES, Table
 from starmart.warehouse.storage import StoredTable
 from tests.builders import FEBRUARY, JANUARY, entity, extract, line, order
 from tests.comparison import rows_of
@@ -99,23 +99,31 @@ def fragmented(load_january, make_sources, warehouse):
 
 def test_compaction_rewrites_only_fragmented_months_into_bounded_files(fragmented, warehouse):
     before = warehouse.table(SALES)
-    assert compact_sales(warehouse, rows_per_file=4) == [201011]
+    assert compact(warehouse.table(SALES), rows_per_file=4) == 2
     after = warehouse.table(SALES)
     assert rows_of(after.read()) == rows_of(before.read())
     assert after.partitions()[201012] == before.partitions()[201012]
     (november,) = after.partitions()[201011]
     assert [pq.read_metadata(file).num_rows for file in Path(after.path, november).glob("*.parquet")] == [4, 4]
-    assert compact_sales(warehouse) == []
+    assert compact(after) == 0
 
 
 def test_compaction_that_changes_a_value_is_not_published(fragmented, warehouse, monkeypatch):
     stage, folders = StoredTable.stage, warehouse.table(SALES).folders
     monkeypatch.setattr(StoredTable, "stage", lambda table, rows, size: stage(table, rows.fillna({"shipping_days": 1})))
     with pytest.raises(ConstraintViolation, match="not compacted"):
-        compact_sales(warehouse)
+        compact(warehouse.table(SALES))
     assert warehouse.table(SALES).folders == folders
 
 
+def test_an_unpartitioned_table_is_compacted_whole_and_keeps_its_marks(spark, warehouse):
+    table = warehouse.table(Table(name="ids", columns={"id": "bigint"}))
+    for start in (0, 3, 6):
+        table.append(table.stage(spark.range(start, start + 3)), last_id=start + 2)
+    assert compact(table) == 3
+    assert (len(table.folders), table.marks, table.read().count()) == (1, {"last_id": 8}, 9)
+
+
 def test_the_summary_recomputes_only_changed_months(load_january, make_sources, warehouse):
     load_january()
     assert rows_of(refresh_monthly_sales(warehouse), "order_month", "new_lines") == [

@@ -9,16 +9,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.cli import main
+from starmart.cli.main import main
+from starmart.plans.dimensions import catch_up_dimensions
 from starmart.plans.export import flatten_sales
+from starmart.plans.inventory import load_inventory_snapshots
+from starmart.plans.purchases import load_purchases
 from starmart.plans.runs import daily_incremental, full_load, table_totals
+from starmart.plans.sales import load_sales
 from starmart.queries import kpis_sql, reports_sql, runs_sql
 from starmart.queries.periods import PREVIOUS_RUN_DATE, RUN_DATE
+from starmart.reports import history, inventory, purchasing
 from starmart.reports.kpis import KPIS, UNITS_SOLD, publish_kpi_views
 from starmart.reports.star import StoredStar
-from starmart.sources.extracts import SourceError
+from starmart.sources.extracts import SourceError, Sources
 from starmart.warehouse.catalog import Warehouse
-from starmart.warehouse.schema import RUN_CONTROL, STORE
+from starmart.warehouse.schema import CUSTOMER, LOCATION, PRODUCT, RUN_CONTROL, STORE
 from tests.comparison import assert_matches_sql, rows_of
 
 # The reports whose result doesn't depend on extracts before the run date.
@@ -35,7 +40,14 @@ SINGLE_EXTRACT_REPORTS = [
     "ship_method_delivery",
     "sales_by_date_role",
     "vendor_spend",
+    "sales_bridge",
 ]
+HISTORY_REPORTS = {
+    history.margin_as_of_order: reports_sql.MARGIN_AS_OF_ORDER,
+    history.revenue_by_customer_history: reports_sql.REVENUE_BY_CUSTOMER_HISTORY,
+    purchasing.price_variance: reports_sql.PURCHASE_PRICE_VARIANCE,
+    inventory.valuation: reports_sql.INVENTORY_VALUATION,
+}
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +111,18 @@ def test_sources_with_another_schema_are_refused_by_table_and_column(spark, make
     assert str(raised.value) == (
         "creditcard.creditcardid should be bigint but is string; creditcard.cardtype should be string but is missing"
     )
+
+
+@pytest.fixture(scope="module")
+def with_history(spark, folder, tmp_path_factory):
+    sources, warehouse = Sources(spark, folder), Warehouse(spark, str(tmp_path_factory.mktemp("history")))
+    catch_up_dimensions(sources, warehouse, [PRODUCT, CUSTOMER, LOCATION])
+    load_sales(sources, warehouse, RUN_DATE)
+    load_purchases(sources, warehouse, RUN_DATE)
+    load_inventory_snapshots(sources, warehouse, sources.extract_dates("productinventory"), RUN_DATE)
+    return StoredStar(warehouse)
+
+
+@pytest.mark.parametrize("report", HISTORY_REPORTS)
+def test_history_reports_on_the_stored_warehouse_equal_those_on_the_sources(folder, with_history, report):
+    assert_matches_sql(report(with_history), folder, HISTORY_REPORTS[report])
