@@ -16,29 +16,57 @@ from starmart.operators.joins import skew_join
 from starmart.runtime import checkpoint
 
 
+class Slices:
+    """Rows that are range-partitioned in the order ``order_by``, stored and ready to be numbered.
+
+    They are numbered by the integer expression ``tier`` first, and not at all where that is null.
+    The order should tell rows apart, which also keeps the slices even however the values cluster.
+    Named aggregates in ``figures`` are computed in the same pass that sizes the slices.
+    """
+
+    def __init__(
+        self,
+        ranged: DataFrame,
+        order_by: Sequence[str],
+        *,
+        tier: str = "0",
+        figures: Mapping[str, str] | None = None,
+        store: Callable[[DataFrame], DataFrame] = checkpoint,
+    ):
+        self._rows = store(
+            ranged.selectExpr("*", f"{tier} AS _tier")
+            .sortWithinPartitions("_tier", *order_by)
+            .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position")
+        )
+        aggregates = {"_first": "min(_position)", "_size": "count(*)", **(figures or {})}
+        summary = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+        self._parts = self._rows.groupBy("_tier", "_slice").agg(*summary).collect()
+
+    def figure(self, name: str) -> list:
+        """A figure's non-null values, one per slice and tier, for the caller to sum or compare."""
+        return [part[name] for part in self._parts if part[name] is not None]
+
+    def numbered(self, name: str, after: int = 0) -> DataFrame:
+        """The rows with the column ``name`` counting from ``after + 1`` without gaps."""
+        slice_count = max(self.figure("_slice"), default=0) + 1
+        shifts: dict[int, list[int]] = {}
+        for tier, index, first_position, size in sorted(part[:4] for part in self._parts if part[0] is not None):
+            shifts.setdefault(tier, [0] * slice_count)[index] = after + 1 - first_position
+            after += size
+        by_tier = ", ".join(f"{tier}, array({', '.join(map(str, by_slice))})" for tier, by_slice in shifts.items())
+        number = F.expr(f"_position + CAST(map({by_tier}) AS map<int, array<bigint>>)[_tier][_slice]")
+        return self._rows.withColumn(name, number).drop("_tier", "_slice", "_position")
+
+
 def number_rows(
     rows: DataFrame,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     name: str,
     after: int = 0,
     store: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
-    """Add the column ``name``, counting from ``after + 1`` without gaps in the given order.
-
-    The order should tell rows apart, which also keeps the slices even however the values cluster.
-    """
-    sliced = store(
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position")
-    )
-    slices = sorted(sliced.groupBy("_slice").agg(F.min("_position"), F.count("*")).collect())
-    shifts = [0] * (slices[-1]["_slice"] + 1 if slices else 1)
-    for index, first_position, size in slices:
-        shifts[index] = after + 1 - first_position
-        after += size
-    number = F.expr(f"_position + array({', '.join(f'{shift}L' for shift in shifts)})[_slice]")
-    return sliced.withColumn(name, number).drop("_slice", "_position")
+    """Add the column ``name``, counting from ``after + 1`` without gaps in the given order."""
+    return Slices(rows.repartitionByRange(*order_by), order_by, store=store).numbered(name, after)
 
 
 def running_totals(

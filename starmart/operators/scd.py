@@ -7,10 +7,13 @@ same computation. A member has one row per stored version and extract, which bou
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.ordering import number_rows
+from starmart.operators.ordering import Slices
 from starmart.warehouse.schema import Dimension
 
 ACTIONS = ("inserted", "changed", "unchanged", "absent")
@@ -19,6 +22,26 @@ ACTIONS = ("inserted", "changed", "unchanged", "absent")
 _BLANKS = {"string": "''", "bigint": "0"}
 
 
+@dataclass(frozen=True)
+class MergeCounts:
+    """How many members a merge inserted, changed, left unchanged and didn't see, and the rows after it."""
+
+    inserted: int
+    changed: int
+    unchanged: int
+    absent: int
+    row_count: int
+
+
+@dataclass(frozen=True)
+class Merge:
+    """A computed merge. ``last_change`` is the latest extract that brought a new or changed member, if any did."""
+
+    rows: DataFrame
+    counts: MergeCounts
+    last_change: date | None
+
+
 def merge_members(
     stored: DataFrame, incoming: DataFrame, dimension: Dimension, *, blank_is_null: bool = True
 ) -> DataFrame:
@@ -33,17 +56,30 @@ def merge_members(
 
     Each member's current row has one of ``ACTIONS`` in the column ``action``.
     """
-    lined_up = stored.unionByName(incoming, allowMissingColumns=True)
-    if dimension.keeps_history:
-        return _as_versions(_without_repeats(lined_up, dimension, blank_is_null), dimension)
-    return _latest_only(_without_repeats(lined_up, dimension, blank_is_null=False), dimension)
+    return _merged(stored.unionByName(incoming, allowMissingColumns=True), dimension, blank_is_null)
 
 
-def assign_keys(merged: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
-    """Key the new rows of a merge from ``last_key + 1``, by extract and then by natural key."""
-    new = merged.where(f"{dimension.key} IS NULL")
-    keyed = number_rows(new, ["extract_date", dimension.natural_key], dimension.key, after=last_key)
-    return merged.where(f"{dimension.key} IS NOT NULL").unionByName(keyed)
+def merge_with_keys(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> Merge:
+    """Run ``merge_members`` and give the new rows the next keys, by date and then by natural key.
+
+    Partitioning the members by range lets the merge's one shuffle serve the numbering too.
+    """
+    key, natural_key = dimension.key, dimension.natural_key
+    ranged = stored.unionByName(incoming, allowMissingColumns=True).repartitionByRange(natural_key)
+    tally = {**{action: f"count_if(action = '{action}')" for action in ACTIONS}, "row_count": "count(*)"}
+    opened = "extract_date" if dimension.keeps_history else "first_loaded"
+    slices = Slices(
+        _merged(ranged, dimension, blank_is_null=True),
+        [natural_key],
+        tier=f"if({key} IS NULL, unix_date({opened}), NULL)",
+        figures={**tally, "last_key": f"max({key})", "last_change": "max(extract_date)"},
+    )
+    numbered = slices.numbered("_new_key", after=max(slices.figure("last_key"), default=0))
+    return Merge(
+        rows=numbered.withColumn(key, F.expr(f"coalesce({key}, _new_key)")).drop("_new_key"),
+        counts=MergeCounts(**{name: sum(slices.figure(name)) for name in tally}),
+        last_change=max(slices.figure("last_change"), default=None),
+    )
 
 
 def attribute_changes(versions: DataFrame, dimension: Dimension) -> DataFrame:
@@ -63,45 +99,45 @@ def attribute_changes(versions: DataFrame, dimension: Dimension) -> DataFrame:
     return compared.where("NOT _same").drop("_same")
 
 
-def _windows(dimension: Dimension) -> tuple[str, str]:
-    """SQL windows over a member's rows: all of them, and in order with the stored ones first."""
-    member = f"PARTITION BY {dimension.natural_key}"
-    return f"({member})", f"({member} ORDER BY extract_date NULLS FIRST, {dimension.key})"
+def _merged(lined_up: DataFrame, dimension: Dimension, blank_is_null: bool) -> DataFrame:
+    if dimension.keeps_history:
+        return _as_versions(_without_repeats(lined_up, dimension, blank_is_null), dimension)
+    return _latest_only(_without_repeats(lined_up, dimension, blank_is_null=False), dimension)
+
+
+def _timeline(dimension: Dimension) -> str:
+    """A SQL window over a member's rows in order, the stored ones first."""
+    return f"OVER (PARTITION BY {dimension.natural_key} ORDER BY extract_date NULLS FIRST, {dimension.key})"
 
 
 def _without_repeats(lined_up: DataFrame, dimension: Dimension, blank_is_null: bool) -> DataFrame:
-    """Drop the incoming rows that equal the row before them, and note each member's ``action``."""
-    key, (member, timeline) = dimension.key, _windows(dimension)
+    """Drop the incoming rows that equal the row before them. ``action`` holds for a member's last row."""
+    key, timeline = dimension.key, _timeline(dimension)
     compared = (_comparable(dimension, name, name) if blank_is_null else name for name in dimension.attributes)
     values = f"struct({', '.join(compared)})"
-    action = f"""CASE WHEN count({key}) OVER {member} = 0 THEN 'inserted'
-                      WHEN bool_or(_differs) OVER {member} THEN 'changed'
-                      WHEN count(extract_date) OVER {member} > 0 THEN 'unchanged'
-                      ELSE 'absent' END"""
-    return (
-        lined_up.selectExpr("*", f"{key} IS NULL AND NOT {values} <=> lag({values}) OVER {timeline} AS _differs")
-        .selectExpr("*", f"{action} AS action")
-        .where(f"{key} IS NOT NULL OR _differs")
-    )
+    action = f"""CASE WHEN first({key}) {timeline} IS NULL THEN 'inserted'
+                      WHEN {key} IS NULL THEN 'changed'
+                      WHEN lead(extract_date) {timeline} IS NULL THEN 'absent'
+                      ELSE 'unchanged' END"""
+    judged = lined_up.selectExpr("*", f"{action} AS action", f"{values} <=> lag({values}) {timeline} AS _repeats")
+    return judged.where(f"{key} IS NOT NULL OR NOT _repeats")
 
 
 def _as_versions(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    _, timeline = _windows(dimension)
     periods = {
         "valid_from": F.expr("coalesce(valid_from, load_date)"),
-        "valid_to": F.expr(f"coalesce(valid_to, lead(load_date) OVER {timeline})"),
+        "valid_to": F.expr(f"coalesce(valid_to, lead(load_date) {_timeline(dimension)})"),
     }
     status = {"is_current": F.expr("valid_to IS NULL"), "action": F.expr("if(valid_to IS NULL, action, NULL)")}
     return rows.withColumns(periods).withColumns(status).selectExpr(*dimension.columns, "extract_date", "action")
 
 
 def _latest_only(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    member, timeline = _windows(dimension)
+    timeline = _timeline(dimension)
     carried = {
-        dimension.key: F.expr(f"max({dimension.key}) OVER {member}"),
-        "first_loaded": F.expr(f"min(coalesce(first_loaded, load_date)) OVER {member}"),
-        "extract_date": F.expr(f"min(extract_date) OVER {member}"),
-        "_is_latest": F.expr(f"lead(load_date) OVER {timeline} IS NULL"),
+        dimension.key: F.expr(f"first({dimension.key}) {timeline}"),
+        "first_loaded": F.expr(f"first(coalesce(first_loaded, load_date)) {timeline}"),
+        "_is_latest": F.expr(f"lead(load_date) {timeline} IS NULL"),
     }
     return rows.withColumns(carried).where("_is_latest").selectExpr(*dimension.columns, "extract_date", "action")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators.dedup import absent_from
 from starmart.operators.joins import lookup, skew_join
 from starmart.plans.calendar import cover_date_keys
-from starmart.plans.facts import date_key_extremes, validate_facts
+from starmart.plans.facts import date_key_extremes, parent_keys, validate_facts
 from starmart.plans.sales import append_sales, resolve_lines, with_measures
 from starmart.runtime import spool
 from starmart.sources.extracts import Sources
@@ -117,6 +117,6 @@ def _rewrite(warehouse: Warehouse, table: StoredTable, corrected: DataFrame) ->
         rows = absent_from(table.read(months), corrected, SALES.key).unionByName(corrected.select(*SALES.columns))
         batch = table.stage(rows.hint("rebalance", "order_month"))
         cover_date_keys(warehouse, *corrected.selectExpr(*date_key_extremes(SALES)).first())
-        validate_facts(table.read_batch(batch), SALES, warehouse, fan_out=table.marks["fan_out"])
+        validate_facts(table.read_batch(batch), SALES, parent_keys(warehouse, SALES), fan_out=table.marks["fan_out"])
         table.replace_partitions(batch, months)
     return corrected.drop("stored_month")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 from typing import Any
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import enforce, history_violations, null_violations, uniqueness_violations
-from starmart.operators.scd import ACTIONS, assign_keys, merge_members
-from starmart.runtime import checkpoint, concurrently
+from starmart.operators.scd import MergeCounts, merge_with_keys
+from starmart.runtime import concurrently
 from starmart.sources.extracts import SourceError, Sources
 from starmart.staging.members import members
 from starmart.warehouse.catalog import Warehouse
@@ -24,17 +23,6 @@ from starmart.warehouse.storage import StoredTable
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class MergeCounts:
-    """How many members a merge inserted, changed, left unchanged and didn't see, and the rows stored after it."""
-
-    inserted: int
-    changed: int
-    unchanged: int
-    absent: int
-    row_count: int
-
-
 def refresh_dimensions(
     sources: Sources, warehouse: Warehouse, run_date: date, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> dict[str, MergeCounts]:
@@ -84,20 +72,13 @@ def merge_into(table: StoredTable, incoming: DataFrame, load_date: date | None =
     """
     dimension = table.definition
     dated = incoming.withColumn("load_date", F.lit(load_date) if load_date else F.col("extract_date"))
-    merged = checkpoint(merge_members(table.read(), dated, dimension))
-    *tally, last_key, last_extract = merged.selectExpr(
-        *(f"count_if(action = '{action}')" for action in ACTIONS),
-        "count(*)",
-        f"max({dimension.key})",
-        "max(extract_date)",
-    ).first()
-    counts = MergeCounts(*tally)
-    if counts.inserted or counts.changed:
-        batch = table.stage(assign_keys(merged, dimension, last_key or 0))
+    merge = merge_with_keys(table.read(), dated, dimension)
+    if merge.last_change:
+        batch = table.stage(merge.rows)
         validate_dimension(table.read_batch(batch), dimension)
-        table.replace(batch, last_extract=str(last_extract), **marks)
-    log.info("%s: %s", dimension.name, counts)
-    return counts
+        table.replace(batch, last_extract=str(merge.last_change), **marks)
+    log.info("%s: %s", dimension.name, merge.counts)
+    return merge.counts
 
 
 def validate_dimension(rows: DataFrame, dimension: Dimension) -> None:

@@ -18,7 +18,7 @@ from starmart.operators.constraints import (
     uniqueness_violations,
 )
 from starmart.operators.dedup import absent_from
-from starmart.operators.ordering import number_rows
+from starmart.operators.ordering import Slices
 from starmart.plans.calendar import cover_date_keys
 from starmart.runtime import concurrently, temporary_spool
 from starmart.warehouse.catalog import Warehouse
@@ -99,28 +99,35 @@ class FactLoad:
 
     def _stage(self, rows: DataFrame, last_id: int, only_new_rejects: bool = False) -> tuple[Batch, Batch, LoadCounts]:
         fact, spark = self._fact, self._warehouse.spark
-        checked = rows.withColumns(
-            {"missing_columns": missing_columns(self._mandatory), "load_date": F.lit(self._run_date)}
-        )
-        # Rejected rows sort last, so one pass over the sources serves both tables and leaves no gap in the ids.
-        order = [F.expr(f"NOT {_ACCEPTED}"), *self._id_order]
+        added = {"missing_columns": missing_columns(self._mandatory), "load_date": F.lit(self._run_date)}
+        ranged = rows.withColumns(added).repartitionByRange(*self._id_order)
+        first_date, last_date = date_key_extremes(fact)
+        figures = {
+            "loaded": f"count_if({_ACCEPTED})",
+            "rejected": f"count_if(NOT {_ACCEPTED})",
+            "line_id": f"max({fact.line_id or 'NULL'})",
+            "first_date": f"{first_date} FILTER (WHERE {_ACCEPTED})",
+            "last_date": f"{last_date} FILTER (WHERE {_ACCEPTED})",
+        }
         with temporary_spool(spark) as spool:
-            numbered = number_rows(checked, order, fact.key, last_id, spool)
-            *tally, first_key, last_key = numbered.selectExpr(
-                f"count_if({_ACCEPTED})",
-                f"count_if(NOT {_ACCEPTED})",
-                f"max({fact.line_id or 'NULL'})",
-                *(f"{extreme} FILTER (WHERE {_ACCEPTED})" for extreme in date_key_extremes(fact)),
-            ).first()
-            counts = LoadCounts(*tally)
-            facts, rejects, _ = concurrently(
+            # Rejected rows are stored unnumbered, so one pass over the sources serves both tables.
+            slices = Slices(ranged, self._id_order, tier=f"if({_ACCEPTED}, 0, NULL)", figures=figures, store=spool)
+            loaded, rejected = sum(slices.figure("loaded")), sum(slices.figure("rejected"))
+            numbered = slices.numbered(fact.key, after=last_id)
+
+            def prepare_parents() -> dict[str, DataFrame]:
+                cover_date_keys(self._warehouse, *slices.figure("first_date"), *slices.figure("last_date"))
+                return parent_keys(self._warehouse, fact)
+
+            facts, rejects, parents = concurrently(
                 spark,
-                lambda: self.table.stage(self._derive(numbered.where(_ACCEPTED))) if counts.loaded else Batch(),
-                lambda: self._stage_rejects(numbered, only_new_rejects) if counts.rejected else Batch(),
-                lambda: cover_date_keys(self._warehouse, first_key, last_key),
+                lambda: self.table.stage(self._derive(numbered.where(_ACCEPTED))) if loaded else Batch(),
+                lambda: self._stage_rejects(numbered, only_new_rejects) if rejected else Batch(),
+                prepare_parents,
             )
-        if counts.loaded:
-            validate_facts(self.table.read_batch(facts), fact, self._warehouse, fan_out=self._fan_out)
+        if loaded:
+            validate_facts(self.table.read_batch(facts), fact, parents, fan_out=self._fan_out)
+        counts = LoadCounts(loaded, rejected, max(slices.figure("line_id"), default=None))
         log.info("%s: %s", fact.name, counts)
         return facts, rejects, counts
 
@@ -141,11 +148,15 @@ def date_key_extremes(fact: Fact) -> tuple[str, str]:
     return f"min(array_min({keys}))", f"max(array_max({keys}))"
 
 
-def validate_facts(rows: DataFrame, fact: Fact, warehouse: Warehouse, *, fan_out: bool = False) -> None:
-    """Raise unless ids are unique, mandatory columns are filled and every foreign key has its member."""
+def parent_keys(warehouse: Warehouse, fact: Fact) -> dict[str, DataFrame]:
+    """The stored keys that each of a fact's foreign keys may hold."""
+    days = dict.fromkeys(fact.date_keys, warehouse.read(CALENDAR).selectExpr(CALENDAR.key))
+    return days | {dimension.key: warehouse.read(dimension).selectExpr(dimension.key) for dimension in fact.dimensions}
+
+
+def validate_facts(rows: DataFrame, fact: Fact, parents: Mapping[str, DataFrame], *, fan_out: bool = False) -> None:
+    """Raise unless ids are unique, mandatory columns are filled and every foreign key is among its ``parents``."""
     unique = [fact.key] if fan_out or fact.line_id is None else [fact.key, fact.line_id]
-    parents = dict.fromkeys(fact.date_keys, warehouse.read(CALENDAR).select(CALENDAR.key))
-    parents.update({dimension.key: warehouse.read(dimension).select(dimension.key) for dimension in fact.dimensions})
     enforce(
         fact.name,
         null_violations(rows, fact.required, fact.key),

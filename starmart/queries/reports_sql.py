@@ -67,7 +67,8 @@ PRODUCT_PAIRS = statement("""
 
 PROMOTION_SALES = statement("""
     SELECT year, promotion_nk, count(*) AS line_count, count(*) FILTER (unitpricediscount > 0) AS discounted_lines,
-           sum(net)::DECIMAL(28,4) AS covered_sales, sum(net::DOUBLE / offers) AS split_sales
+           sum(net)::DECIMAL(28,4) AS covered_sales,
+           (sum((net::DECIMAL(38,4) * 1e18::BIGINT)::HUGEINT // offers) || 'e-18')::DOUBLE AS split_sales
     FROM (SELECT *, count(*) OVER (PARTITION BY sales_order_line_id) AS offers
           FROM facts LEFT JOIN listed_offers USING (productid))
     GROUP BY ALL""")

@@ -178,7 +178,7 @@ def promotion_sales(star: Star, offers: DataFrame) -> DataFrame:
             F.sum("line_count").alias("line_count"),
             F.sum("discounted_lines").alias("discounted_lines"),
             total("net_sales").alias("covered_sales"),
-            F.expr("double(sum(net_sales / coalesce(offer_count, 1))) AS split_sales"),
+            F.expr("double(sum(CAST(net_sales AS decimal(38,18)) / coalesce(offer_count, 1))) AS split_sales"),
         )
     )
 

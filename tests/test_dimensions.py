@@ -9,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starmart.operators.scd import merge_members
+from starmart.operators.scd import MergeCounts, merge_members
 from starmart.plans.calendar import load_calendar, widen_calendar
-from starmart.plans.dimensions import MergeCounts, catch_up_dimensions, merge_into, refresh_dimensions
+from starmart.plans.dimensions import catch_up_dimensions, merge_into, refresh_dimensions
 from starmart.sources.extracts import SourceError
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import CALENDAR, CUSTOMER, PRODUCT, STORE, dimension
@@ -155,6 +155,15 @@ def test_one_merge_per_extract_and_one_for_all_give_the_row_by_row_history(spark
         assert rows_of(table.read()) == row_by_row_history(backlog)
 
 
+def test_keys_follow_the_natural_keys_however_the_members_are_partitioned(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    backlog = [(member, "a", 1, JANUARY) for member in range(0, 200, 2)]
+    backlog += [(member, "a", member % 3, day) for member in range(200) for day in (FEBRUARY, MARCH)]
+    table = warehouse.table(TRACKED)
+    merge_into(table, frame(spark, INCOMING, *backlog).repartition(5))
+    assert rows_of(table.read()) == row_by_row_history(backlog)
+
+
 def test_the_calendar_gains_only_missing_days_and_widens_without_gaps(warehouse):
     load_calendar(warehouse, FEBRUARY, JANUARY)
     assert warehouse.read(CALENDAR).isEmpty()

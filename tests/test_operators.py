@@ -24,7 +24,7 @@ from starmart.operators.constraints import (
 from starmart.operators.cooccurrence import frequent_pairs
 from starmart.operators.dedup import absent_from, drop_copies, id_ranges, in_range
 from starmart.operators.joins import lookup, lookup_as_of, skew_join
-from starmart.operators.ordering import number_rows, rank_and_total, running_totals
+from starmart.operators.ordering import Slices, number_rows, rank_and_total, running_totals
 from starmart.runtime import checkpoint, spool
 from tests.builders import FEBRUARY, JANUARY, MARCH
 from tests.comparison import frame, rows_of
@@ -79,6 +79,14 @@ def test_rows_are_numbered_without_gaps_across_slices(spark, many_slices, store,
     assert rows_of(number_rows(rows, ["id"], "n", 2**40, store), "n", "id") == list(enumerate(ids, start=2**40 + 1))
 
 
+def test_tiers_are_numbered_in_turn_and_rows_without_one_are_skipped(spark, many_slices):
+    ranged = spark.range(300).repartitionByRange("id")
+    slices = Slices(ranged, ["id"], tier="nullif(int(id % 3), 1)", figures={"total": "sum(id)"})
+    assert sum(slices.figure("total")) == sum(range(300))
+    skipped, in_turn = range(1, 300, 3), [*range(0, 300, 3), *range(2, 300, 3)]
+    assert rows_of(slices.numbered("n"), "n", "id") == [*((None, n) for n in skipped), *enumerate(in_turn, start=1)]
+
+
 def test_running_totals_carry_across_slices_within_each_group(spark, many_slices):
     random = Random(2)
     data = [(random.choice("aaaaaaabc"), position, random.randint(-9, 9)) for position in range(400)]

@@ -9,7 +9,7 @@ from uuid import uuid4
 import pytest
 
 from starmart.operators.constraints import ConstraintViolation
-from starmart.plans.facts import validate_facts
+from starmart.plans.facts import parent_keys, validate_facts
 from starmart.runtime import concurrently, scratch_folder, shared_folder
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import INVENTORY, PRODUCT, SALES, TABLES, Table
@@ -59,7 +59,7 @@ def test_invalid_facts_are_refused(spark, warehouse):
         spark, f"{columns}, quantity_on_hand int, load_date date", *[(1, 20110131, 5, None, None, JANUARY)] * 2
     )
     with pytest.raises(ConstraintViolation, match="null quantity.*repeated fact.*unknown product.*unknown snapshot"):
-        validate_facts(warehouse.table(INVENTORY).conform(rows), INVENTORY, warehouse)
+        validate_facts(warehouse.table(INVENTORY).conform(rows), INVENTORY, parent_keys(warehouse, INVENTORY))
 
 
 def test_catalog_tables_follow_every_publish(spark, tmp_path):
