@@ -1,6 +1,6 @@
 """Exact counts of the item pairs that share many baskets, without pairing up the largest baskets.
 
-Three things keep the work near the size of the answer:
+A small basket costs at most ``block_size`` rows per item. Three things contain the others:
 
 * Items in fewer than ``min_support`` baskets are in no frequent pair.
 * Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): each item sets aside its ``min_support - 1``
@@ -47,12 +47,9 @@ def frequent_pairs(baskets: DataFrame, min_support: int, block_size: int = 128)
 
 def _pairs_in_blocks(small: DataFrame, large: DataFrame) -> DataFrame:
     """One row per basket and pair, from lists of about one block's size each."""
-    whole = (
-        small.groupBy("basket").agg(F.collect_list("item").alias("items_a")).selectExpr("items_a", "items_a AS items_b")
-    )
-    parts = large.groupBy("basket", F.expr("pmod(xxhash64(item), blocks) AS block")).agg(
-        F.collect_list("item").alias("items")
-    )
+    items = F.collect_list("item").alias("items")
+    whole = small.groupBy("basket").agg(items).selectExpr("items AS items_a", "items AS items_b")
+    parts = large.groupBy("basket", F.expr("pmod(xxhash64(item), blocks) AS block")).agg(items)
     tiles = (
         skew_join(
             parts.selectExpr("basket", "block AS block_a", "items AS items_a"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_month, key_month_start, key_year
-from starmart.functions.money import ratio, total
+from starmart.functions.money import MONEY_TOTAL, ratio, total
 from starmart.operators.cooccurrence import frequent_pairs
 from starmart.operators.joins import lookup, skew_join
 from starmart.operators.ordering import running_totals
@@ -55,9 +55,9 @@ def revenue_growth(star: Star) -> DataFrame:
 
     def months_back(first: int, last: int, *within: str) -> Column:
         months = Window.partitionBy("product_nk", *within).orderBy(F.expr("year * 12 + month"))
-        return F.zeroifnull(F.sum("net_sales").over(months.rangeBetween(-first, -last))).cast("decimal(28,4)")
+        return F.zeroifnull(F.sum("net_sales").over(months.rangeBetween(-first, -last))).cast(MONEY_TOTAL)
 
-    monthly = _product_sales(star, year=key_year("order_date_key"), month=key_month("order_date_key"))
+    monthly = _product_sales(star, key_year("order_date_key"), key_month("order_date_key"))
     return monthly.select(
         "product_nk",
         "year",
@@ -78,7 +78,7 @@ def sales_bridge(star: Star) -> DataFrame:
     is a ``range_effect``. The three add up to the difference exactly. Months after the latest sale
     are left out.
     """
-    monthly = checkpoint(_product_sales(star, month_start=key_month_start("order_date_key")))
+    monthly = checkpoint(_product_sales(star, key_month_start("order_date_key")))
     (latest,) = monthly.agg(F.max("month_start")).first()
     year_before = monthly.selectExpr(
         "product_nk",
@@ -92,10 +92,9 @@ def sales_bridge(star: Star) -> DataFrame:
         "coalesce(units_sold > 0 AND units_then > 0, false) AS comparable",
     )
     # Truncating each product's effect to whole ten-thousandths keeps the sums exact.
-    volume = "if(comparable, ((units_sold - units_then) * ticks_then div units_then) * 0.0001, 0)"
+    volume = "if(comparable, ((units_sold - units_then) * sales_then div (units_then * 0.0001)) * 0.0001, 0)"
     return (
         lookup(compared.where(F.col("month_start") <= F.lit(latest)), star.members(PRODUCT), "product_nk", "category")
-        .withColumn("ticks_then", F.expr("CAST(sales_then * 10000 AS decimal(28,0))"))
         .groupBy("month_start", "category")
         .agg(
             total("sales_then").alias("previous_sales"),
@@ -112,7 +111,7 @@ def top_products(star: Star, places: int = 10) -> DataFrame:
 
     Spark applies the limit in every task before the shuffle, so a large category isn't gathered whole.
     """
-    monthly = _product_sales(star, year=key_year("order_date_key"), month=key_month("order_date_key"))
+    monthly = _product_sales(star, key_year("order_date_key"), key_month("order_date_key"))
     best_first = Window.partitionBy("year", "month", "category").orderBy(F.desc("net_sales"), "product_nk")
     return (
         lookup(monthly, star.members(PRODUCT), "product_nk", "product_name", "category")
@@ -195,9 +194,8 @@ def drill_across(star: Star) -> DataFrame:
 
     traded = union_all([units(star.sales(), "units_sold"), units(star.purchases(), "units_bought")])
     stock = star.stock()
-    closing_days = stock.groupBy(F.year("snapshot_date").alias("year"), F.month("snapshot_date").alias("month")).agg(
-        F.max("snapshot_date").alias("snapshot_date")
-    )
+    months = stock.groupBy(F.year("snapshot_date").alias("year"), F.month("snapshot_date").alias("month"))
+    closing_days = months.agg(F.max("snapshot_date").alias("snapshot_date"))
     # One row per calendar month, whatever the size of the stock table.
     closing = stock.where("quantity_on_hand IS NOT NULL").join(F.broadcast(closing_days), "snapshot_date")
     return (
@@ -213,15 +211,16 @@ def drill_across(star: Star) -> DataFrame:
     )
 
 
-def _product_sales(star: Star, **periods: Column) -> DataFrame:
+def _product_sales(star: Star, *periods: Column) -> DataFrame:
     """Net sales and units per known product and period, all versions of a product together."""
     by_version = (
         star.sales()
-        .groupBy("product_key", *periods.values())
+        .groupBy("product_key", *periods)
         .agg(F.sum("line_subtotal").alias("net_sales"), F.sum("order_qty").alias("units_sold"))
     )
+    period_names = by_version.drop("product_key", "net_sales", "units_sold").columns
     return (
         star.known(by_version, PRODUCT)
-        .groupBy("product_nk", *periods)
+        .groupBy("product_nk", *period_names)
         .agg(total("net_sales").alias("net_sales"), F.sum("units_sold").alias("units_sold"))
     )

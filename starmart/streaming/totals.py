@@ -12,6 +12,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import key_month, key_year
@@ -69,11 +70,11 @@ def stream_monthly_revenue(
             LINE_ID,
             key_year("order_date_key"),
             key_month("order_date_key"),
-            "total_due_line",
-            "line_subtotal",
-            "gross_margin_amount",
+            F.col("total_due_line").alias("total_revenue"),
+            F.col("line_subtotal").alias("net_sales"),
+            F.col("gross_margin_amount").alias("gross_margin"),
         )
-        new = checkpoint(amounts.toDF(LINE_ID, *MONTHLY_REVENUE.columns))
+        new = checkpoint(amounts)
         _publish(warehouse.table(MONTHLY_REVENUE), new.drop(LINE_ID), ["year", "month"], counted, new, batch_id)
 
     return landing.start(landing.stream(warehouse.spark, "salesorderdetail"), warehouse, MONTHLY_REVENUE.name, count)
