@@ -28,7 +28,7 @@ def net_amount(quantity: str, unit_price: str, discount: str) -> Column:
 
 def prorated(amount: str, part: str, whole: str) -> Column:
     """The share of ``amount`` that falls to ``part`` of ``whole``; 0 if any is null or ``whole`` is 0."""
-    return F.expr(f"coalesce({_scaled(part, f'coalesce({amount}, 0)', whole)}, 0)")
+    return F.expr(f"coalesce({_scaled(part, amount, whole)}, 0)")
 
 
 def with_prorated(part: str, whole: str, *amounts: str) -> Column:
@@ -59,8 +59,7 @@ def _scaled(amount: str, factor: str, divisor: str) -> str:
     Decimal division is slow, so it runs only where a floating-point estimate is too near a tie to
     settle the rounding. It counts whole halves of the last place, which is all that rounding looks at.
     """
-    divisor = f"nullif({divisor}, 0)"
-    estimate = f"double({amount}) * double({factor}) / double({divisor}) * 10000"
+    estimate = f"try_divide(double({amount}) * double({factor}) * 10000, double({divisor}))"
     in_doubt = f"rint({estimate} * {1 - _DOUBT}D) != rint({estimate} * {1 + _DOUBT}D)"
-    exact = f"(({amount} * {factor}) div ({divisor} * 0.00005)) * 0.00005"
-    return f"CAST(if({in_doubt}, {exact}, bigint(rint({estimate})) * 0.0001) AS {MONEY})"
+    exact = f"CAST((({amount} * {factor}) div ({divisor} * 0.00005)) * 0.00005 AS {MONEY})"
+    return f"if({in_doubt}, {exact}, CAST(bigint(rint({estimate})) * 0.0001 AS {MONEY}))"

@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load runs a few hundred distinct generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Pricing fused with the fact write makes one method that the JVM is slow to compile.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
+    # Recording the Python line behind every column operation costs several milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
