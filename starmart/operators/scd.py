@@ -119,8 +119,8 @@ def _without_repeats(lined_up: DataFrame, dimension: Dimension, blank_is_null: b
                       WHEN {key} IS NULL THEN 'changed'
                       WHEN lead(extract_date) {timeline} IS NULL THEN 'absent'
                       ELSE 'unchanged' END"""
-    judged = lined_up.selectExpr("*", f"{action} AS action", f"{values} <=> lag({values}) {timeline} AS _repeats")
-    return judged.where(f"{key} IS NOT NULL OR NOT _repeats")
+    flagged = lined_up.selectExpr("*", f"{action} AS action", f"{values} <=> lag({values}) {timeline} AS _repeats")
+    return flagged.where(f"{key} IS NOT NULL OR NOT _repeats")
 
 
 def _as_versions(rows: DataFrame, dimension: Dimension) -> DataFrame:

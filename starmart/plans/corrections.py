@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from starmart.operators.dedup import absent_from
 from starmart.operators.joins import lookup, skew_join
 from starmart.plans.calendar import cover_date_keys
-from starmart.plans.facts import date_key_extremes, parent_keys, validate_facts
-from starmart.plans.sales import append_sales, resolve_lines, with_measures
-from starmart.runtime import spool
+from starmart.plans.facts import FactLoad, date_key_extremes, parent_keys, validate_facts
+from starmart.plans.sales import resolve_lines, with_measures
+from starmart.runtime import spool, union_all
 from starmart.sources.extracts import Sources
 from starmart.staging import sales
 from starmart.staging.sales import LINE_ID, ORDER_ID
@@ -45,12 +45,15 @@ def upsert_sales(sources: Sources, warehouse: Warehouse, run_date: date) -> Data
     table = warehouse.table(SALES)
     if table.marks.get("fan_out"):
         raise ValueError("A fact loaded with fan_out has several rows per line and can't be merged by line id")
-    updated = _rewrite(warehouse, table, _outdated_facts(table.read(), sources.on(run_date), warehouse))
-    append_sales(sources, warehouse, run_date)
-    inserted = warehouse.read(SALES).where(f"{SALES.key} > {table.marks.get('last_id', 0)}")
-    return updated.selectExpr(SALES.key, "'updated' AS action").unionByName(
-        inserted.selectExpr(SALES.key, "'inserted' AS action")
-    )
+    last_id = table.marks.get("last_id", 0)
+    differences = spool(_differences(table.read(), sources.on(run_date), warehouse))
+    updated = _updated_facts(differences.where("stored IS NOT NULL"))
+    _rewrite(warehouse, table, updated)
+    load = FactLoad(warehouse, SALES, run_date, mandatory=sales.MANDATORY, id_order=[LINE_ID])
+    load.append(differences.where("stored IS NULL").drop("stored", "same_customer"))
+    inserted = load.table.read().where(f"{SALES.key} > {last_id}")
+    changes = {"updated": updated, "inserted": inserted}
+    return union_all(rows.selectExpr(SALES.key, f"'{action}' AS action") for action, rows in changes.items())
 
 
 def repair_late_members(sources: Sources, warehouse: Warehouse) -> DataFrame:
@@ -81,36 +84,41 @@ def repair_late_members(sources: Sources, warehouse: Warehouse) -> DataFrame:
         }
     )
     flags = ("product_repaired", "customer_repaired")
-    return _rewrite(warehouse, table, repaired.selectExpr(*SALES.columns, *flags, "order_month AS stored_month"))
+    repairs = spool(repaired.selectExpr(*SALES.columns, *flags, "order_month AS stored_month"))
+    _rewrite(warehouse, table, repairs)
+    return repairs.drop("stored_month")
 
 
-def _outdated_facts(stored: DataFrame, extract: Sources, warehouse: Warehouse) -> DataFrame:
-    """The stored facts that differ from their source line, with the new values."""
-    follows = [name for name in SALES.columns if name not in (LINE_ID, *_BOUND_AT_LOAD, *_BOUND_TO_CUSTOMER)]
-    fresh = resolve_lines(sales.distinct_lines(extract), extract, warehouse).where(sales.IS_COMPLETE)
-    fresh = with_measures(fresh).selectExpr(LINE_ID, f"struct({', '.join([*_BOUND_TO_CUSTOMER, *follows])}) AS fresh")
+def _differences(facts: DataFrame, extract: Sources, warehouse: Warehouse) -> DataFrame:
+    """The source lines that would load differently today, each with its ``stored`` fact, or null if it has none."""
+    fresh = with_measures(resolve_lines(sales.distinct_lines(extract), extract, warehouse))
     current_key = "max(customer_key) OVER (PARTITION BY customer_nk) AS current_customer_key"
-    compared = lookup(stored, warehouse.read(CUSTOMER), "customer_key", current_key).join(fresh, LINE_ID)
-    same_customer = "current_customer_key <=> fresh.customer_key"
-    unchanged = " AND ".join([same_customer, *(f"{name} <=> fresh.{name}" for name in follows)])
-    return compared.where(f"NOT ({unchanged})").selectExpr(
-        LINE_ID,
-        *_BOUND_AT_LOAD,
-        *(f"fresh.{name} AS {name}" for name in follows),
-        *(f"if({same_customer}, {name}, fresh.{name}) AS {name}" for name in _BOUND_TO_CUSTOMER),
-        "order_month AS stored_month",
+    stored = lookup(facts, warehouse.read(CUSTOMER), "customer_key", current_key)
+    follows = [name for name in SALES.columns if name not in (*_BOUND_AT_LOAD, *_BOUND_TO_CUSTOMER)]
+    unchanged = " AND ".join(["same_customer", *(f"{name} <=> stored.{name}" for name in follows)])
+    return (
+        fresh.join(stored.selectExpr(LINE_ID, "struct(*) AS stored"), LINE_ID, "left")
+        .selectExpr("*", "customer_key <=> stored.current_customer_key AS same_customer")
+        .where(f"stored IS NULL OR ({sales.IS_COMPLETE}) AND NOT ({unchanged})")
     )
 
 
+def _updated_facts(changed: DataFrame) -> DataFrame:
+    values = {name: name for name in SALES.columns}
+    values |= {name: f"stored.{name}" for name in _BOUND_AT_LOAD}
+    values |= {name: f"if(same_customer, stored.{name}, {name})" for name in _BOUND_TO_CUSTOMER}
+    values["stored_month"] = "stored.order_month"
+    return changed.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+
+
 def _earliest_versions(warehouse: Warehouse, dimension: Dimension, *attributes: str) -> DataFrame:
     key = dimension.key
     values = [F.min(key).alias(f"earliest_{key}"), *(F.min_by(name, key).alias(name) for name in attributes)]
     return warehouse.read(dimension).groupBy(dimension.natural_key).agg(*values)
 
 
-def _rewrite(warehouse: Warehouse, table: StoredTable, corrected: DataFrame) -> DataFrame:
+def _rewrite(warehouse: Warehouse, table: StoredTable, corrected: DataFrame) -> None:
     """Publish corrected facts in place of those with the same ids, which lie in their ``stored_month``."""
-    corrected = spool(corrected)
     touched = corrected.selectExpr("explode(array(stored_month, order_month)) AS month").distinct()
     months = {row.month for row in touched.collect()}
     if months:
@@ -119,4 +127,3 @@ def _rewrite(warehouse: Warehouse, table: StoredTable, corrected: DataFrame) ->
         cover_date_keys(warehouse, *corrected.selectExpr(*date_key_extremes(SALES)).first())
         validate_facts(table.read_batch(batch), SALES, parent_keys(warehouse, SALES), fan_out=table.marks["fan_out"])
         table.replace_partitions(batch, months)
-    return corrected.drop("stored_month")

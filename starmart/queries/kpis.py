@@ -74,7 +74,10 @@ def kpi_sql_views(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 def kpi_incremental_refresh(spark: SparkSession, source_folder: str) -> DataFrame:
-    """The months of the stored summary that each run's newly landed lines changed, with their values afterwards."""
+    """The months of the stored summary that each run's newly landed lines changed, with their values afterwards.
+
+    The summary uses no dimension, so none is loaded.
+    """
     sources, warehouse = Sources(spark, source_folder), empty_warehouse(spark)
     refreshes = []
     for load_date in RUN_DATES:

@@ -23,7 +23,10 @@ STOCK_READINGS = Table(
 
 
 def stream_stock_levels(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
-    """Upsert stock extracts as they land, in any order. Rows without a quantity are ignored."""
+    """Upsert stock extracts as they land, in any order. Rows without a quantity are ignored.
+
+    An extract lists nearly every pair, so the table is rewritten whole instead of file by file.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table = warehouse.table(STOCK_READINGS)
