@@ -56,8 +56,11 @@ def missed_lines(sources: Sources, run_dates: Sequence[date]) -> DataFrame:
         .agg(F.collect_set("extractdate").alias("known_on"))
     )
     orders = skew_join(sales.orders(sources), customers, "customer_nk")
-    lines = sales.delivered_lines(sources)
-    deliveries = lines.groupBy(ORDER_ID, F.expr("date(landed_at) AS landed_on")).agg(F.max(LINE_ID).alias(LINE_ID))
+    deliveries = (
+        sales.delivered_lines(sources)
+        .groupBy(ORDER_ID, F.expr("date(landed_at) AS landed_on"))
+        .agg(F.max(LINE_ID).alias(LINE_ID))
+    )
     reached = (
         skew_join(deliveries, orders, ORDER_ID)
         .selectExpr(LINE_ID, "landed_on", "explode(known_on) AS run_date")
@@ -70,10 +73,9 @@ def missed_lines(sources: Sources, run_dates: Sequence[date]) -> DataFrame:
     reason = """CASE WHEN date(landed_at) > passed_on THEN 'late'
                      WHEN NOT array_contains(known_on, passed_on) THEN 'no_customer' END"""
     return (
-        skew_join(lines, orders, ORDER_ID)
+        skew_join(sales.distinct_lines(sources), orders, ORDER_ID)
         .where(f"{sales.IS_COMPLETE} AND array_contains(known_on, DATE '{max(run_dates)}')")
         .selectExpr("*", f"CASE {passes} END AS passed_on" if passes else "date(NULL) AS passed_on")
         .selectExpr(LINE_ID, "passed_on", f"{reason} AS reason", "landed_at", "order_qty", "unit_price")
         .where("reason IS NOT NULL")
-        .distinct()
     )

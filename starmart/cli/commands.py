@@ -109,10 +109,10 @@ class Commands:
         table, writers = STORED_TABLES[self._args.name], self._args.connections
         export_to_database(self._loaded_warehouse(), table, self._database(), self._args.target, writers=writers)
 
-    def retired_folders(self) -> None:
-        """List the folders that hold no live rows any more."""
+    def retired_paths(self) -> None:
+        """List the files and folders that the warehouse no longer needs."""
         for table in STORED_TABLES.values():
-            for path in self._warehouse.table(table).retired_folders():
+            for path in self._warehouse.table(table).retired_paths():
                 print(path)
 
     def report(self) -> None:

@@ -81,7 +81,7 @@ def _parser() -> ArgumentParser:
     add(Commands.export_sales, *_WAREHOUSE)
     export = add(Commands.export_table, "--warehouse", "--database", "--connections", names=list(STORED_TABLES))
     export.add_argument("target", help="the table's name in the database")
-    add(Commands.retired_folders, "--warehouse")
+    add(Commands.retired_paths, "--warehouse")
     report = add(Commands.report, "--run-date", "--output", names=[*REPORTS, *DATED_REPORTS])
     origin = report.add_mutually_exclusive_group(required=True)
     for option in ("--warehouse", "--sources"):

@@ -26,12 +26,13 @@ from starmart.warehouse.schema import CALENDAR, CUSTOMER, PRODUCT, Dimension
 def dim_date(spark: SparkSession, source_folder: str) -> DataFrame:
     """The default calendar, widened to the run date and to every date of the sales and purchase facts."""
     extract, warehouse = Sources(spark, source_folder).on(RUN_DATE), empty_warehouse(spark)
-    # Copies of a line can't move a first or last date, so they aren't worth a shuffle to remove.
-    sales_lines = sales.with_orders(sales.delivered_lines(extract), extract).where(sales.IS_COMPLETE)
+    # A line's dates are its order's, so one row per order that has a loadable line is enough.
+    priced_orders = sales.delivered_lines(extract).where(sales.IS_PRICED).select(sales.ORDER_ID).distinct()
+    loaded_orders = sales.with_orders(priced_orders, extract).where("order_date_key IS NOT NULL")
     _, sold, bought = concurrently(
         spark,
         partial(load_calendar, warehouse),
-        sales_lines.selectExpr(*date_key_extremes(schema.SALES)).first,
+        loaded_orders.selectExpr(*date_key_extremes(schema.SALES)).first,
         purchases.priced_lines(extract).selectExpr(*date_key_extremes(schema.PURCHASES)).first,
     )
     cover_date_keys(warehouse, key_of(RUN_DATE), *sold, *bought)

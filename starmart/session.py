@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The default factor of 5 leaves a key with a third of all rows unsplit on up to 8 partitions.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load runs a few hundred distinct generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -76,7 +76,8 @@ class Sources:
     def verify(self) -> None:
         """Raise ``SourceError`` naming each table or column that is missing, or a column of another type.
 
-        Reading under a declared schema would otherwise turn a missing column into nulls.
+        Reading under a declared schema would otherwise turn a missing column into nulls. One file
+        speaks for each table.
         """
         found = concurrently(self.spark, *(partial(self._mismatches, name) for name in SOURCE_COLUMNS))
         problems = [problem for table in found for problem in table]

@@ -22,7 +22,7 @@ from starmart.warehouse.storage import StoredTable
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which Parquet files arrive under ``<table>.parquet/``, at any depth.
+    """A folder in which complete Parquet files arrive under ``<table>.parquet/``, at any depth.
 
     A job processes what has arrived, in batches of at most ``max_files`` files, and then stops. With
     a ``poll_interval`` such as ``"1 minute"`` it keeps running instead.

@@ -23,6 +23,8 @@ from starmart.warehouse.schema import Table
 BATCH_COLUMN = "load_batch"
 MAX_ROWS_PER_FILE = 5_000_000
 
+_VERSION_FILES = "[0-9]*.json"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published the table after this one opened it."""
@@ -54,7 +56,7 @@ class StoredTable:
         self.definition = definition
         self._on_publish = on_publish
         self._versions = Folder(spark, f"{path}/_versions")
-        latest = self._versions.last_name("[0-9]*.json")
+        latest = self._versions.last_name(_VERSION_FILES)
         state = json.loads(self._versions.read_text(latest)) if latest else {}
         self.version: int = state.get("version", 0)
         self.folders: list[str] = state.get("folders", [])
@@ -67,14 +69,15 @@ class StoredTable:
             grouped.setdefault(_partition_of(folder), []).append(folder)
         return grouped
 
-    def retired_folders(self) -> list[str]:
-        """Paths that no live row is in. They can be deleted while no job or older reader is running."""
+    def retired_paths(self) -> list[str]:
+        """Folders without live rows, and earlier versions' files. They can be deleted while nothing is running."""
         retired, live = [], set(self.folders)
         for name in Folder(self.spark, self.path).names(f"{BATCH_COLUMN}=*"):
             written = self._written(name).folders
             unused = [folder for folder in written if folder not in live]
             retired += unused if len(unused) < len(written) else [name]
-        return [f"{self.path}/{folder}" for folder in retired]
+        retired += [f"_versions/{name}" for name in self._versions.names(_VERSION_FILES)[:-1]]
+        return [f"{self.path}/{name}" for name in retired]
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The published rows, or only those of some partitions."""

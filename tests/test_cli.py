@@ -30,7 +30,7 @@ def test_single_steps_build_and_maintain_a_warehouse(load_options, warehouse, ca
     for command in (["load-dimensions"], ["load-facts", "sales"], ["load-inventory"], ["upsert-sales"]):
         assert main([*command, *load_options]) == 0
     assert main(["repair-sales", *load_options[:4]]) == 0
-    for command in ("create-tables", "compact", "summarise-sales", "export-sales", "retired-folders"):
+    for command in ("create-tables", "compact", "summarise-sales", "export-sales", "retired-paths"):
         assert main([command, "--warehouse", warehouse.location]) == 0
     assert rows_of(warehouse.read(SALES), "sales_order_line_id") == [(1,)]
     assert rows_of(warehouse.read(INVENTORY), "quantity_on_hand") == [(5,)]

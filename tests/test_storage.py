@@ -35,14 +35,14 @@ def test_staged_rows_are_invisible_until_published_and_open_readers_keep_theirs(
     assert rows_of(earlier) == [(1, 1, 7), (2, 2, 7)]
 
 
-def test_retired_folders_are_those_without_live_rows(spark, warehouse):
+def test_retired_paths_are_those_without_live_rows(spark, warehouse):
     table = warehouse.table(NOTES)
     first = table.stage(notes(spark, (1, 1), (2, 2)))
     table.append(first)
     table.replace_partitions(table.stage(notes(spark, (3, 2))), {2})
     abandoned = table.stage(notes(spark, (4, 1)))
     expected = [Path(table.path, first.folders[1]), Path(table.path, abandoned.folders[0]).parent]
-    assert list(map(Path, table.retired_folders())) == expected
+    assert list(map(Path, table.retired_paths())) == [*expected, Path(table.path, "_versions/00000001.json")]
 
 
 def test_a_second_writer_is_refused(spark, warehouse):

@@ -36,7 +36,9 @@ def land(landing):
 
     def deliver(**tables: list[dict]) -> None:
         for table, rows in tables.items():
-            write_table(Path(landing.folder, f"{table}.parquet", f"{next(numbers)}.parquet"), table, rows)
+            hidden = Path(landing.folder, f"{table}.parquet", f"_{next(numbers)}.parquet")
+            write_table(hidden, table, rows)
+            hidden.rename(hidden.with_name(hidden.name.removeprefix("_")))
 
     return deliver
 
@@ -134,3 +136,15 @@ def test_an_older_stock_reading_never_overwrites_a_newer_one(landing, land, ware
     land(productinventory=extract(FEBRUARY, stock(1, 1, 8), stock(1, 2, 3)))
     stream_stock_levels(landing, warehouse).awaitTermination()
     assert rows_of(stock_levels(warehouse)) == [(1, 1, MARCH, 0, 8, 2), (1, 2, FEBRUARY, 3, None, 0)]
+
+
+def test_a_polling_job_picks_up_files_without_a_restart(landing, land, warehouse):
+    land(productinventory=extract(JANUARY, stock(1, 1, 4)))
+    query = stream_stock_levels(Landing(landing.folder, poll_interval="100 milliseconds"), warehouse)
+    try:
+        query.processAllAvailable()
+        land(productinventory=extract(FEBRUARY, stock(1, 1, 6)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(stock_levels(warehouse)) == [(1, 1, FEBRUARY, 6, 4, 0)]
