@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import shuffled, skew_join
 from starmart.runtime import literal_rows
 from starmart.sources.extracts import Sources
 from starmart.staging import sales
@@ -55,7 +55,7 @@ def missed_lines(sources: Sources, run_dates: Sequence[date]) -> DataFrame:
         .groupBy(F.expr("customerid AS customer_nk"))
         .agg(F.collect_set("extractdate").alias("known_on"))
     )
-    orders = skew_join(sales.orders(sources), customers, "customer_nk")
+    orders = shuffled(skew_join(sales.orders(sources), customers, "customer_nk"))
     deliveries = (
         sales.delivered_lines(sources)
         .groupBy(ORDER_ID, F.expr("date(landed_at) AS landed_on"))

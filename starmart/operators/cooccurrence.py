@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import lookup, skew_join
 from starmart.runtime import spool
 
 
@@ -27,7 +27,7 @@ def frequent_pairs(baskets: DataFrame, min_support: int, block_size: int = 128)
     supports = baskets.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
     frequent = skew_join(baskets, supports, "item", "left_semi")
     blocks = frequent.groupBy("basket").agg(F.expr(f"ceil(count(*) / {block_size:d}) AS blocks"))
-    sized = spool(skew_join(frequent, blocks, "basket"))
+    sized = spool(lookup(frequent, blocks, "basket", "blocks"))
     large = sized.where("blocks > 1")
 
     largest_first = Window.partitionBy("item").orderBy(F.desc("blocks"), "basket")

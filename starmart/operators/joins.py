@@ -27,6 +27,15 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return rows.withColumn(_TAG, tag).join(other.withColumn(_TAG, tag), [*keys, _TAG], how).drop(_TAG)
 
 
+def shuffled(joined: DataFrame) -> DataFrame:
+    """Have a join's result, and whatever it is joined to next, shuffled.
+
+    Spark takes a join's size to be the product of its inputs' sizes, and so would sooner broadcast
+    the other side, even if that is the largest table of all.
+    """
+    return joined.hint("merge")
+
+
 def lookup(rows: DataFrame, members: DataFrame, key: str, *columns: str) -> DataFrame:
     """Add ``columns`` (names or SQL expressions) of the member with each row's ``key``; null on a miss."""
     return skew_join(rows, members.selectExpr(key, *columns), key, "left")

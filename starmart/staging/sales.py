@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key, elapsed_days
 from starmart.functions.money import MONEY, extended, net_amount, prorated, with_prorated
 from starmart.operators.dedup import drop_copies, in_range
-from starmart.operators.joins import lookup, skew_join
+from starmart.operators.joins import lookup, shuffled, skew_join
 from starmart.sources.extracts import Sources
 
 LINE_ID = "sales_order_line_id"
@@ -99,7 +99,10 @@ def customers(sources: Sources) -> DataFrame:
 
 def with_orders(lines: DataFrame, sources: Sources, *, with_store: bool = False) -> DataFrame:
     """The lines that have an order whose customer is in the extract, with that order's columns."""
-    known_orders = skew_join(orders(sources), customers(sources), "customer_nk", "inner" if with_store else "left_semi")
+    if with_store:
+        known_orders = shuffled(skew_join(orders(sources), customers(sources), "customer_nk"))
+    else:
+        known_orders = skew_join(orders(sources), customers(sources), "customer_nk", "left_semi")
     return skew_join(lines, known_orders, ORDER_ID)
 
 

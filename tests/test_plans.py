@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import skew_join
 from starmart.operators.ordering import number_rows
 from starmart.queries import kpis, reports
+from starmart.queries.periods import RUN_DATE
 from starmart.sources.extracts import Sources
 from starmart.staging import sales
 
@@ -64,6 +65,14 @@ def test_a_kpi_reads_only_the_tables_and_columns_that_it_needs(spark, awkward_fo
     assert "GreaterThanOrEqual(extractdate,2016-01-31)" in units
 
 
+@pytest.mark.parametrize("with_store", [False, True])
+def test_order_lines_are_never_the_broadcast_side(spark, data_folder, configure, with_store):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    extract = Sources(spark, f"{data_folder}/sf0.1").on(RUN_DATE)
+    lines = sales.priced_lines(extract, with_store=with_store).select("order_date_key", "total_due_line")
+    assert not re.search("BroadcastHashJoin .sales_order_id.*BuildLeft", plan(lines))
+
+
 def test_the_watermark_reaches_the_scan(spark, awkward_folder):
     lines = sales.distinct_lines(sales.lines_above(Sources(spark, awkward_folder), 42))
     assert "GreaterThan(salesorderdetailid,42)" in plan(lines)
