@@ -50,14 +50,11 @@ def check_not_null(sources: Sources, quarantine: Warehouse, run_date: date) -> D
     tables in ``quarantine``.
     """
     extract = sources.on(run_date)
+    snapshots = stock.stock_levels(sources).withColumn("snapshot_date_key", date_key("snapshot_date"))
     staged = [
         (SALES, sales.order_lines(extract), sales.MANDATORY),
         (PURCHASES, purchases.with_orders(purchases.distinct_lines(extract), extract), purchases.MANDATORY),
-        (
-            INVENTORY,
-            stock.stock_levels(sources).withColumn("snapshot_date_key", date_key("snapshot_date")),
-            stock.MANDATORY,
-        ),
+        (INVENTORY, snapshots, stock.MANDATORY),
     ]
     checks = (partial(_count_missing, quarantine, run_date, *fact_rows) for fact_rows in staged)
     return union_all(concurrently(sources.spark, *checks))

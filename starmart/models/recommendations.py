@@ -25,6 +25,7 @@ from starmart.warehouse.schema import CUSTOMER, PRODUCT
 # Everyone's taste weighs as much as this many of a customer's own purchases.
 PRIOR_PURCHASES = 5
 
+# A list's id is the hash of its subcategory, or this for the list of all products.
 _ALL_PRODUCTS = "0L"
 _POSITIONS_PER_ROW = 4096
 

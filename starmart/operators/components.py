@@ -46,6 +46,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that links downwards has that one link and no other."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (id, links_down)")
-    return ends.groupBy("id").agg(
-        F.expr("bool_or(links_down) AND count(*) > 1 AS unsettled")
-    ).where("unsettled").isEmpty()
+    nodes = ends.groupBy("id").agg(F.expr("bool_or(links_down) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()

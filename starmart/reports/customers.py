@@ -46,9 +46,8 @@ def rfm_scores(star: Star, as_of: date) -> DataFrame:
     """
     profiles = checkpoint(buying_profiles(star, as_of))
     merits = ", ".join(f"'{score}', CAST({merit} AS {MONEY_TOTAL})" for score, merit in _MERITS.items())
-    counted = profiles.selectExpr(f"stack({len(_MERITS)}, {merits}) AS (score, merit)").groupBy(
-        "score", "merit"
-    ).count()
+    stacked = profiles.selectExpr(f"stack({len(_MERITS)}, {merits}) AS (score, merit)")
+    counted = stacked.groupBy("score", "merit").count()
     thresholds = (
         running_totals(counted, ["merit"], {"customers": "count"}, within=["score"])
         .groupBy("score", F.expr(f"1 + {SCORE_LEVELS} * customers_before div customers_total AS level"))

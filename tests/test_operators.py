@@ -79,6 +79,17 @@ def test_rows_are_numbered_without_gaps_across_slices(spark, many_slices, store,
     assert rows_of(number_rows(rows, ["id"], "n", 2**40, store), "n", "id") == list(enumerate(ids, start=2**40 + 1))
 
 
+def test_numbering_survives_the_loss_of_all_shuffle_files(spark, many_slices):
+    def store_after_a_loss(rows):
+        rows._jdf.queryExecution().toRdd()
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return checkpoint(rows)
+
+    numbered = number_rows(spark.range(500).repartition(7).distinct(), ["id"], "n", store=store_after_a_loss)
+    assert rows_of(numbered) == [(number, number + 1) for number in range(500)]
+
+
 def test_tiers_are_numbered_in_turn_and_rows_without_one_are_skipped(spark, many_slices):
     ranged = spark.range(300).repartitionByRange("id")
     slices = Slices(ranged, ["id"], tier="nullif(int(id % 3), 1)", figures={"total": "sum(id)"})
