@@ -20,10 +20,11 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     Adaptive execution splits an oversized join partition over many tasks, but only if both inputs
     come straight from a shuffle and the next step doesn't rely on the join's partitioning. Joining
     to an aggregate on the same key, or grouping by that key afterwards, silently turns it off. A
-    redundant join column gives the join a partitioning of its own, so a hot key is always split.
+    redundant join column, one bit of the key's hash, gives the join a partitioning of its own that
+    the optimizer can't fold away, so a hot key can be split whatever comes before or after.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    tag = F.expr(f"{keys[0]} IS NULL")
+    tag = F.expr(f"xxhash64({keys[0]}) < 0")
     return rows.withColumn(_TAG, tag).join(other.withColumn(_TAG, tag), [*keys, _TAG], how).drop(_TAG)
 
 
