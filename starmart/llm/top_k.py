@@ -29,6 +29,7 @@ from starmart.runtime import union_all
 
 _ENTRIES = "query bigint, slice bigint, candidate bigint, partial bigint"
 _ABSENT = np.iinfo(np.int64).min
+_NO_CUTOFF = (_ABSENT + 1, 0)
 _SCORES_AT_ONCE = 1 << 21
 
 
@@ -107,7 +108,7 @@ def _search(asked: DataFrame, pool: DataFrame, width: int, k: int, slices: int)
     heads = pool.mapInArrow(partial(_list_heads, shared, slices, k), _ENTRIES)
     nominees = resolve(_best(heads, ["query", "slice"], [F.desc("partial")], 8 * k))
     found = {row.query: (row.score, row.vec_id) for row in nominees.where(F.col("rank") == k).collect()}
-    cutoffs = np.array([found.get(number, (_ABSENT, 0)) for number in numbers.tolist()], np.int64).reshape(-1, 2)
+    cutoffs = np.array([found.get(number, _NO_CUTOFF) for number in numbers.tolist()], np.int64).reshape(-1, 2)
     entries = pool.mapInArrow(partial(_entries_above, shared, context.broadcast(cutoffs), slices), _ENTRIES)
     return resolve(entries).select("query_id", "rank", "vec_id", "score")
 
