@@ -46,6 +46,19 @@ def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.Rec
         yield unfinished, np.zeros(1, np.int64)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs between ASCII white space of all texts, and the offsets of each text's first one."""
+    pieces = pc.ascii_split_whitespace(texts)
+    words = pieces.flatten()
+    is_word = pc.binary_length(words).to_numpy() > 0
+    return words.filter(is_word), offsets_of(is_word)[offsets_of(pieces.value_lengths().to_numpy())]
+
+
+def join_words(words: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """One text per range of ``offsets``: its words with a space between them."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, words.cast(pa.string())), " ")
+
+
 def group_numbers(starts: np.ndarray, rows: int) -> np.ndarray:
     """The number of each row's group, from the rows at which the groups start."""
     return np.repeat(np.arange(len(starts)), np.diff(starts, append=rows))

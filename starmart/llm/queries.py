@@ -5,11 +5,13 @@ Where an operator returns texts or token ids, its run returns their digests, whi
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
 from itertools import groupby, islice
 from operator import itemgetter
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.llm.batches import Batches, text_blocks
+from starmart.llm.bpe import Vocabulary, decode, encode
 from starmart.llm.chat import Template, format_conversations
 from starmart.llm.corpus import settle
+from starmart.llm.decontamination import find_leaks
+from starmart.llm.lines import dedup_lines
 from starmart.llm.main_text import extract_main_text
 from starmart.llm.near_duplicates import near_duplicate_groups
+from starmart.llm.sentence_svm import ToxicityModel
 from starmart.llm.sharding import assign_shards, even_layout, shard_of
+from starmart.llm.substrings import dedup_substrings
 from starmart.llm.top_k import quantize, top_k
+from starmart.llm.toxicity import score_toxicity, train_toxicity_model
 
 SHARDS = 8
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+# The fifth of all ids whose labels are kept out of training, so that they can measure the model.
+_HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 
 _CHAT_DIGESTS = pa.schema(
     {
@@ -43,6 +55,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def token_digests(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Encode and decode documents with the tokenizer in the given folder, or in ``$TOKENIZER_DIR``."""
+    vocabulary = Vocabulary.load(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    encoded = encode(docs, vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "ids",
+    )
+    return decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count, and digests of its ids and of the text that they decode to."""
+    return token_digests(read_table(spark, folder, "documents"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     extracted = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
@@ -58,6 +87,17 @@ def chat_digests(turns: DataFrame, template: Template = Template(), turns_per_pa
     return formatted.where("n_parts = 1").mapInArrow(digest, schema).union(split.mapInArrow(digest, schema))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, and which."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps when runs of 13 or more words from earlier documents are removed."""
+    cleaned = dedup_substrings(read_table(spark, folder, "documents"), min_words=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place among eight shards in two regions, and its shard once a ninth opens a third."""
     docs = read_table(spark, folder, "documents")
@@ -86,6 +126,24 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
 
 
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that came before, exactly or nearly."""
+    return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model learnt from the labelled documents that aren't held out."""
+    labels = read_table(spark, folder, "labels").where(f"NOT {_HELD_OUT}")
+    return train_toxicity_model(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, toxicity_model(spark, folder))
+    return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")
+
+
 def _digest_chats(template: Template, batches: Batches) -> Iterator[pa.RecordBatch]:
     parts = (part for block in text_blocks(batches) for part in block.to_pylist())
     digests = (_digest_chat(template, *conversation) for conversation in groupby(parts, itemgetter("conv_id")))

@@ -1,0 +1,46 @@
+"""SQL expressions for the SimHash of a run of words.
+
+A word votes for the bits that its XXH64 sets. Several counters share one ``bigint``, called a lane,
+so a vote on 63 bits takes as many additions as a counter has bits. The sign bit is never used.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+WORD_PATTERN = r"r'[\p{L}\p{N}\p{M}]+'"
+
+_BITS = 63
+
+
+def normalised_words(text: str) -> str:
+    """The runs of letters and digits of a text, in upper case, which also makes ß and SS alike."""
+    return f"regexp_extract_all(upper({text}), {WORD_PATTERN}, 0)"
+
+
+@dataclass(frozen=True)
+class Lanes:
+    """Counters of ``width`` bits. Lane ``n`` counts the bits ``n``, ``n + width``, ``n + 2 * width`` and so on."""
+
+    width: int
+
+    @classmethod
+    def holding(cls, votes: int) -> Lanes:
+        """The fewest lanes whose counters hold so many votes."""
+        return cls(next(width for width in range(3, _BITS + 1) if _BITS % width == 0 and votes < 1 << width))
+
+    @property
+    def _ones(self) -> int:
+        return sum(1 << bit for bit in range(0, _BITS, self.width))
+
+    def votes(self, word_hash: str) -> list[str]:
+        """What a word adds to each lane."""
+        return [f"(shiftrightunsigned({word_hash}, {lane}) & {self._ones}L)" for lane in range(self.width)]
+
+    def fingerprint(self, sums: Sequence[str], voters: str) -> str:
+        """The bits that over half of the voters set: a bias makes just those counters reach their top bit."""
+        top = self.width - 1
+        bias = f"({(1 << top) - 1}L - ({voters}) DIV 2) * {self._ones}L"
+        won = (f"shiftrightunsigned({total} + {bias}, {top}) & {self._ones}L" for total in sums)
+        return " | ".join(f"shiftleft({bits}, {lane})" for lane, bits in enumerate(won))
