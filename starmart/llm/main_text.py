@@ -27,14 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.llm.batches import Batches, text_blocks
-from starmart.llm.page_blocks import DIVISIONS, HEADINGS, Block, Element, read_page
+from starmart.llm.page_blocks import ARTICLE_WORDS, DIVISIONS, HEADINGS, Block, Element, read_page
 
 # Sentence punctuation of Latin, CJK, Arabic and Indic scripts.
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؛؟।]")
 
-# Words in a class, id or role that announce the article.
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-
 # How much more a path counts inside a declared article, inside the main area, and beside the headline.
 _ARTICLE_WEIGHT, _MAIN_WEIGHT, _HEADLINE_WEIGHT = 12, 3, 6
 
@@ -95,13 +92,14 @@ def _extract_batches(threshold: float, batches: Batches) -> Iterator[pa.RecordBa
 
 def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
     """The path of each element that could hold main text, parents first."""
-    held, chars, headlines = Counter(), Counter(), Counter()
+    held, chars, link_chars, headlines = Counter(), Counter(), Counter(), Counter()
     for block in blocks:
         held[block.holder] += 1
         chars[block.holder] += len(block.text)
+        link_chars[block.holder] += block.link_chars
     for element in reversed(elements[1:]):
         headlines[element] += element.tag in ("h1", "main")
-        for figure in (held, chars, headlines):
+        for figure in (held, chars, link_chars, headlines):
             figure[element.parent] += figure[element]
 
     root = elements[0]
@@ -113,8 +111,9 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
             parent = path_of[element.parent]
             is_panel = element.tag in ("div", "td") and held[element] > 1
             divides = element.tag in DIVISIONS or is_panel
+            is_menu = held[element] > 1 and element.tag != "tr" and 2 * link_chars[element] > chars[element]
             # Names tell divisions apart. A panel without any is told from its siblings by its position.
-            step = (parent, element.tag, divides and element.names, is_panel and not element.names and element)
+            step = (parent, element.tag, is_menu, divides and element.names, is_panel and not element.names and element)
             if step not in known:
                 known[step] = _extended(parent, element, divides)
             path_of[element] = known[step]
@@ -123,11 +122,9 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
 
 
 def _extended(parent: _Path, element: Element, divides: bool) -> _Path:
-    in_article = parent.in_article or element.tag == "article" or not _ARTICLE_WORDS.isdisjoint(element.names)
-    in_main = parent.in_main or element.tag == "main" or "main" in element.names
-    if not divides:
-        in_article, in_main = parent.in_article, parent.in_main
-    return _Path(element.tag, parent, divides, in_article, in_main)
+    declared = {element.tag, *element.names} if divides else set()
+    in_article = parent.in_article or bool(declared & ARTICLE_WORDS)
+    return _Path(element.tag, parent, divides, in_article, parent.in_main or bool(declared & {"content", "main"}))
 
 
 def _aggregate(paths: list[_Path], placed: list[tuple[Block, _Path]]) -> None:
@@ -162,18 +159,16 @@ def _smooth(paths: list[_Path]) -> None:
         # A division that repeats wraps single paragraphs or sections, and so separates nothing.
         leaves = path.divides and path.elements == 1 and not path.parent.in_article
         path.parent.score = max(path.parent.score, path.score * (_OUTWARDS if leaves else 1))
+    # The headline nearest to the prose may stand just outside its division.
+    if headline := max((path for path in paths if path.tag == "h1"), key=lambda path: path.parent.score, default=None):
+        headline.score = min(headline.parent.score / _OUTWARDS, max(path.score for path in paths))
     for path in paths[1:]:
         share = 1 if path.tag in HEADINGS else _prose_share(path)
         if path.divides and not path.parent.in_article:
             share *= _INWARDS if path.parent.parent else _INWARDS_FROM_TOP
         path.score = max(path.score, path.parent.score * share)
-    best = max(path.score for path in paths)
-    for path in paths:
-        # The headline often stands just outside the division that holds the prose.
-        if path.tag == "h1":
-            path.score = min(path.score / _OUTWARDS, best)
 
 
 def _prose_share(path: _Path) -> float:
     """1 while at most half of the text below a path is links, falling to 0 when all of it is."""
-    return min(1.0, 2 * (1 - path.link_chars_below / path.chars_below))
+    return min(1.0, 2 * (1 - path.link_chars_below / max(path.chars_below, 1)))

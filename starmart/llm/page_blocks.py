@@ -41,7 +41,12 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words that announce the article.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# Names such as "has-sidebar" or "tag-cookies", which say nothing about what the element itself is.
+_INCIDENTAL_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A number that is far beyond Unicode and too long for Python to convert.
@@ -142,14 +147,16 @@ class _Reader(HTMLParser):
         outer = self._open[-1]
         element = Element(tag, self._holder(), linked=outer.linked or tag == "a" and "href" in attributes)
         element.hidden = outer.hidden or tag in _NOT_PROSE or tag in _FURNITURE
-        element.suspect = tag == "form" or tag == "header" and not self._open_tags["article"]
+        element.suspect = tag == "form"
         if attributes:
             label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-            element.names = tuple(word.lower() for word in _NAME_WORD.findall(label))
+            element.names = tuple(word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", label)))
             element.suspect |= tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(element.names)
             element.hidden |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             element.hidden |= bool(_INVISIBLE.search(attributes.get("style") or ""))
             # Highlighted source code calls some of its own spans comments.
             in_code = self._open_tags["pre"] or self._open_tags["code"]
             element.hidden |= element.suspect and tag not in _BLOCKS and not in_code
+        if (tag == "header" or tag == "div" and "header" in element.names) and not self._open_tags["article"]:
+            element.suspect |= ARTICLE_WORDS.isdisjoint((*element.names, *element.parent.names))
         return element

@@ -37,6 +37,8 @@ LAYOUTS = {
     "clutter inside": f"<article><div class='share'>Share this.</div>{ARTICLE}<div class='ad'>{CHATTER}</div>{LINKS}"
     f"<form>{CHATTER}</form><p hidden>No.</p><script>a = '</p>x'</script><button>Go</button></article>",
     "split article": f"<div class='x'><h1>Flood</h1><div class='y'>{ARTICLE.removeprefix('<h1>Flood</h1>')}</div></div>",
+    "wrapped": f"<div class='wrap with-ads'><div class='top'><h1>Site</h1></div><div class='header'>{CHATTER}</div>"
+    f"<div class='text tag-cookies'>{ARTICLE}</div><div class='end'>{CHATTER * 9}</div></div>",
     "bare": f"<title>Tab</title>{LINKS}{ARTICLE}",
 }
 
