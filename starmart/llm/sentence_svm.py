@@ -1,8 +1,8 @@
 """A support vector machine over sentences, with a subsequence kernel and Nyström landmarks.
 
-The kernel of two sentences is the sum of the subsequence kernel over all pairs of their words.
-Landmarks are single words, so a sentence's margin is a sum over its words, and scoring a corpus
-needs the kernel only once per distinct word.
+The kernel of two sentences is the sum of the subsequence kernel over all pairs of their distinct
+words. Landmarks are single words, so a sentence's margin is a sum over its words, and scoring a
+corpus needs the kernel only once per distinct word.
 
 Labels are given for whole texts, and a toxic text is mostly harmless sentences. As in
 multiple-instance learning (Andrews et al., 2002), its most suspect sentences are labelled toxic,
@@ -25,7 +25,7 @@ from starmart.llm.batches import group_numbers
 from starmart.llm.sentences import Sentences
 from starmart.llm.string_kernel import SubsequenceKernel
 
-_ROUNDS = 2
+_USUAL_SUSPICION = 0.75
 _SUSPECTS_PER_TEXT = 2
 _STEM_LENGTHS = (4, 5, 6, 7, None)
 
@@ -50,7 +50,7 @@ class ToxicityModel:
 
     def evidence(self, sentences: Sentences, word_values: np.ndarray) -> np.ndarray:
         """Per text: its worst sentence, how many offend, and how many per word."""
-        offence = np.clip((sentences.sums(word_values) + self.bias + 1) / 2, 0, 1) ** 2
+        offence = np.clip(sentences.sums(word_values) + self.bias + 0.5, 0, 1)
         worst, total = (combine.reduceat(offence, sentences.text_offsets[:-1]) for combine in (np.maximum, np.add))
         density = total / np.diff(sentences.text_token_offsets)
         return np.column_stack([worst, np.tanh(total / 2), np.tanh(100 * density)])
@@ -61,20 +61,23 @@ class ToxicityModel:
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, seed: int = 0) -> ToxicityModel:
-    """Learn from texts and their boolean labels. Without words in both classes there is nothing to learn."""
+    """Learn from texts and their boolean labels. Without words in both classes there is nothing to learn.
+
+    Half of the clean texts are kept from the sentence machine, so that the verdict on whole texts is
+    fitted to false alarms as they occur in unseen ones.
+    """
     if toxic.all() or not toxic.any():
         return ToxicityModel.harmless()
     random = np.random.default_rng(seed)
-    sentences = Sentences.of(texts)
-    suspicion = _stem_precision(sentences, toxic)
-    for _ in range(_ROUNDS):
-        suspects = _suspects(sentences, suspicion)
-        guilty = toxic[np.searchsorted(sentences.text_token_offsets, suspects, side="right") - 1]
-        if guilty.all() or not guilty.any():
-            return ToxicityModel.harmless()
-        model = _fit_sentences(sentences, toxic, suspects[guilty], suspects[~guilty], landmarks, random)
-        suspicion = model.word_values(sentences.words)
-    return replace(model, verdict=linear_svm(model.evidence(sentences, suspicion), toxic, cost=1.0))
+    shown = toxic | (np.cumsum(~toxic) % 2 == 1)
+    sentences = Sentences.of(texts.filter(shown))
+    model = _fit_sentences(sentences, toxic[shown], _stem_precision(sentences, toxic[shown]), landmarks, random)
+    model = _fit_sentences(sentences, toxic[shown], model.word_values(sentences.words), landmarks, random)
+    if not model.kernel.landmarks:
+        return model
+    everything = Sentences.of(texts)
+    evidence = model.evidence(everything, model.word_values(everything.words))
+    return replace(model, verdict=linear_svm(evidence, toxic, cost=1.0))
 
 
 def linear_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarray:
@@ -117,17 +120,21 @@ def _suspects(sentences: Sentences, suspicion: np.ndarray) -> np.ndarray:
 
 
 def _fit_sentences(
-    sentences: Sentences,
-    toxic: np.ndarray,
-    insults: np.ndarray,
-    lookalikes: np.ndarray,
-    landmarks: int,
-    random: np.random.Generator,
+    sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray, landmarks: int, random: np.random.Generator
 ) -> ToxicityModel:
     """Train on the sentences around the suspects of toxic and of clean texts, and on other clean ones.
 
     Each toxic sentence is shown a second time with a letter inserted into its suspect.
     """
+    suspects = _suspects(sentences, suspicion)
+    guilty = toxic[np.searchsorted(sentences.text_token_offsets, suspects, side="right") - 1]
+    level = suspicion[sentences.tokens[suspects]]
+    # A text may be mislabelled, so its suspects count only if they stand out from those of most clean texts.
+    usual = np.inf if guilty.all() else np.quantile(level[~guilty], _USUAL_SUSPICION)
+    insults, lookalikes = suspects[guilty & (level > usual)], suspects[~guilty]
+    if not len(insults):
+        return ToxicityModel.harmless()
+
     clean_places = np.flatnonzero(np.repeat(~toxic, np.diff(sentences.text_token_offsets)))
     harmless = np.concatenate([lookalikes, random.choice(clean_places, 2 * len(lookalikes))])
     examples = [_sentence_at(sentences, place) for place in insults]
@@ -139,7 +146,7 @@ def _fit_sentences(
     projection = kernel.nystrom_map()
     features = _summed_rows(kernel, examples) @ projection.astype(np.float32)
     weights = linear_svm(features, np.arange(len(examples)) < 2 * len(insults), cost=1.0)
-    return replace(ToxicityModel.harmless(), kernel=kernel, landmark_weights=projection @ weights[:-1], bias=weights[-1])
+    return ToxicityModel(kernel, projection @ weights[:-1], weights[-1], ToxicityModel.harmless().verdict)
 
 
 def _sentence_at(sentences: Sentences, place: int, disguise: np.random.Generator | None = None) -> list[str]:
@@ -160,10 +167,15 @@ def _commonest(sentences: Sentences, places: np.ndarray) -> list[str]:
 
 def _summed_rows(kernel: SubsequenceKernel, examples: list[list[str]]) -> np.ndarray:
     """The kernel between each sentence and each landmark."""
-    owners = np.repeat(np.arange(len(examples)), [len(words) for words in examples])
+    words = [word for example in examples for word in example]
+    distinct = pa.array(words, pa.string()).dictionary_encode()
+    codes = distinct.indices.to_numpy()
+    order = np.argsort(codes, kind="stable")
+    owners, codes = np.repeat(np.arange(len(examples)), list(map(len, examples)))[order], codes[order]
     sums, done = np.zeros((len(examples), len(kernel.landmarks)), np.float32), 0
-    for rows in kernel.rows([word for words in examples for word in words]):
-        numbers, starts = np.unique(owners[done : done + len(rows)], return_index=True)
-        sums[numbers] += np.add.reduceat(rows, starts)
+    for rows in kernel.rows(distinct.dictionary.to_pylist()):
+        uses = slice(*np.searchsorted(codes, np.array([done, done + len(rows)], codes.dtype)))
+        for owner, code in zip(owners[uses].tolist(), codes[uses].tolist()):
+            sums[owner] += rows[code - done]
         done += len(rows)
     return sums

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.batches import split_words
+from starmart.llm.batches import group_numbers, offsets_of, split_words
 
 # This many single characters in a row are read as one word that has been s p a c e d out.
 _SPACED_LETTERS = 4
@@ -27,7 +27,8 @@ class Sentences:
     def of(cls, texts: pa.Array) -> Sentences:
         """Split at line ends and after ``.``, ``!`` and ``?``. Every text, even an empty one, has a sentence.
 
-        Words are lower-cased and keep only their letters and digits, so "I.d.i.o.t" is "idiot".
+        Words are lower-cased and keep only their letters and digits, so "I.d.i.o.t" is "idiot". A
+        sentence holds each of its words once, so that a harmless word can't add up by being repeated.
         """
         closed = pc.binary_join_element_wise(texts.cast(pa.string()), "\n", "")
         raw, text_starts = split_words(pc.replace_substring(closed, "\n", " . "))
@@ -37,7 +38,10 @@ class Sentences:
         spellings = coded.indices.to_numpy()
         words, tokens = _unspaced(cleaned.dictionary, cleaned.indices.to_numpy()[spellings])
         sentence_offsets = np.append(0, np.flatnonzero(ends.to_numpy(zero_copy_only=False)[spellings]) + 1)
-        return cls(words, tokens, sentence_offsets, np.searchsorted(sentence_offsets, text_starts))
+        uses = np.sort(group_numbers(sentence_offsets[:-1], len(tokens)) << 32 | tokens)
+        is_first = np.diff(uses, prepend=-1) > 0
+        text_offsets = np.searchsorted(sentence_offsets, text_starts)
+        return cls(words, uses[is_first] & 0xFFFFFFFF, offsets_of(is_first)[sentence_offsets], text_offsets)
 
     @property
     def text_token_offsets(self) -> np.ndarray:

@@ -9,6 +9,7 @@ length. The kernel is normalised, and raised to a power so that chance likenesse
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,14 @@ _STEPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 
 # An occurrence is sorted as one integer: the word's number, three UTF-16 code units, the characters skipped.
 _SUBSEQUENCE_BITS, _SKIP_BITS = 48, 2
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 2048
+
+# Few enough rows of the kernel matrix to stay in the processor's cache.
+_ROWS_AT_ONCE = 128
 
 
 class SubsequenceKernel:
-    """Kernel values against landmarks, through an inverted index of the landmarks' subsequences."""
+    """Kernel values against landmarks, through an inverted index of their subsequences. Words hold no spaces."""
 
     def __init__(self, landmarks: Sequence[str], decay: float = 0.8, degree: int = 3):
         self.landmarks, self._decay, self._degree = list(landmarks), decay, degree
@@ -36,22 +40,17 @@ class SubsequenceKernel:
 
     def rows(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """The kernel matrix with a row per word and a column per landmark, a block of rows at a time."""
-        width, known = len(self.landmarks), pa.array(self._subsequences)
+        known = pa.array(self._subsequences)
         for start in range(0, len(words), _WORDS_AT_ONCE):
             block = words[start : start + _WORDS_AT_ONCE]
             owners, subsequences, weights = self._features(block)
             entries = pc.index_in(subsequences, known).fill_null(-1).to_numpy()
             shared = np.flatnonzero(entries >= 0)
-            first = self._postings[entries[shared]]
-            counts = self._postings[entries[shared] + 1] - first
-            postings = ranges(first, counts)
-            cells = np.repeat(owners[shared] * width, counts) + self._owners[postings]
-            products = np.repeat(weights[shared], counts) * self._weights[postings]
-            cosines = np.bincount(cells, products, len(block) * width).astype(np.float32).reshape(len(block), width)
-            raised = cosines.copy()
-            for _ in range(self._degree - 1):
-                raised *= cosines
-            yield raised
+            owners, entries, weights = owners[shared], entries[shared], weights[shared]
+            for first in range(0, len(block), _ROWS_AT_ONCE):
+                own = slice(*np.searchsorted(owners, [first, first + _ROWS_AT_ONCE]))
+                height = min(_ROWS_AT_ONCE, len(block) - first)
+                yield self._matrix(height, owners[own] - first, entries[own], weights[own])
 
     def nystrom_map(self) -> np.ndarray:
         """The matrix that turns kernel rows into features whose inner products approximate the kernel."""
@@ -59,23 +58,34 @@ class SubsequenceKernel:
         independent = values > 1e-5
         return vectors[:, independent] / np.sqrt(values[independent])
 
+    def _matrix(self, height: int, rows: np.ndarray, entries: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Multiply sparse rows by the landmarks, following the postings of each entry."""
+        width, first = len(self.landmarks), self._postings[entries]
+        counts = self._postings[entries + 1] - first
+        postings = ranges(first, counts)
+        cells = np.repeat(rows * width, counts) + self._owners[postings]
+        cosines = np.bincount(cells, np.repeat(weights, counts) * self._weights[postings], height * width)
+        return reduce(np.multiply, [cosines.astype(np.float32)] * self._degree).reshape(height, width)
+
     def _features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words' unit vectors in sparse form: word number, subsequence and weight."""
         if len(words) >> (64 - _SUBSEQUENCE_BITS - _SKIP_BITS):
             raise ValueError("Too many landmarks.")
-        marked = [f" {word} ".encode("utf-16-le") for word in words]
-        units = np.frombuffer(b"".join(marked), "<u2").astype(np.uint64)
-        owner = np.repeat(np.arange(len(words), dtype=np.uint64), [len(word) // 2 for word in marked])
+        units = np.frombuffer("  ".join(["", *words, ""])[1:-1].encode("utf-16-le"), "<u2").astype(np.uint64)
+        # Each word stands between two spaces of its own.
+        owner = (np.cumsum(units == ord(" "), dtype=np.uint64) - 1) // 2
+        firsts = (owner << _SUBSEQUENCE_BITS | units << 32) << _SKIP_BITS
+        seconds, thirds = units << 16 + _SKIP_BITS, units << _SKIP_BITS
         occurrences = []
         for second, third in _STEPS:
-            at = np.flatnonzero(owner[:-third] == owner[third:])
-            subsequence = units[at] << 32 | units[at + second] << 16 | units[at + third]
-            occurrences.append((owner[at] << _SUBSEQUENCE_BITS | subsequence) << _SKIP_BITS | third - 2)
+            codes = firsts[:-third] | seconds[second : second - third] | thirds[third:] | third - 2
+            occurrences.append(codes[owner[:-third] == owner[third:]])
         ordered = np.sort(np.concatenate(occurrences))
-        keys, skipped = ordered >> _SKIP_BITS, (ordered % (1 << _SKIP_BITS)).astype(np.int64)
+        keys, skipped = ordered >> _SKIP_BITS, ordered.view(np.int64) & (1 << _SKIP_BITS) - 1
         is_new = np.ones(len(keys), bool)
         is_new[1:] = keys[1:] != keys[:-1]
-        weights = np.bincount(np.cumsum(is_new) - 1, (self._decay ** np.arange(1 << _SKIP_BITS))[skipped])
-        owners = (keys[is_new] >> _SUBSEQUENCE_BITS).astype(np.int64)
+        weights = np.bincount(np.cumsum(is_new), (self._decay ** np.arange(1 << _SKIP_BITS))[skipped])[1:]
+        keys = keys[is_new]
+        owners = (keys >> _SUBSEQUENCE_BITS).view(np.int64)
         lengths = np.sqrt(np.bincount(owners, weights**2))
-        return owners, keys[is_new] & (1 << _SUBSEQUENCE_BITS) - 1, weights / lengths[owners]
+        return owners, keys & (1 << _SUBSEQUENCE_BITS) - 1, weights / lengths[owners]
