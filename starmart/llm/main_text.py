@@ -32,8 +32,11 @@ from starmart.llm.page_blocks import ARTICLE_WORDS, DIVISIONS, HEADINGS, Block,
 # Sentence punctuation of Latin, CJK, Arabic and Indic scripts.
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؛؟।]")
 
-# How much more a path counts inside a declared article, inside the main area, and beside the headline.
-_ARTICLE_WEIGHT, _MAIN_WEIGHT, _HEADLINE_WEIGHT = 12, 3, 6
+# How much more a path counts inside a declared article and inside the main area.
+_ARTICLE_WEIGHT, _MAIN_WEIGHT = 12, 3
+
+# The division around the headline counts like a declared article once it has this many blocks.
+_ARTICLE_BLOCKS = 4
 
 # The share of a score that passes out of a division, into one, and into one at the top of the page.
 _OUTWARDS, _INWARDS, _INWARDS_FROM_TOP = 0.25, 0.65, 0.3
@@ -41,18 +44,19 @@ _OUTWARDS, _INWARDS, _INWARDS_FROM_TOP = 0.25, 0.65, 0.3
 
 @dataclass(eq=False)
 class _Path:
-    """A tag path, with the figures of the blocks that end on it and, for links, of all blocks below it."""
+    """A tag path, with the figures of the blocks that end on it and of all blocks below it."""
 
     tag: str
     parent: _Path | None = None
     divides: bool = False
     in_article: bool = False
     in_main: bool = False
-    by_headline: bool = False
+    headline_weight: float = 1.0
     elements: int = 0
     blocks: int = 0
     length: int = 0
     punctuation: int = 0
+    blocks_below: int = 0
     chars_below: int = 0
     link_chars_below: int = 0
     score: float = 0.0
@@ -113,7 +117,8 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
             divides = element.tag in DIVISIONS or is_panel
             is_menu = held[element] > 1 and element.tag != "tr" and 2 * link_chars[element] > chars[element]
             # Names tell divisions apart. A panel without any is told from its siblings by its position.
-            step = (parent, element.tag, is_menu, divides and element.names, is_panel and not element.names and element)
+            identity = element if is_panel and not element.names else divides and element.names
+            step = (parent, element.tag, is_menu, identity)
             if step not in known:
                 known[step] = _extended(parent, element, divides)
             path_of[element] = known[step]
@@ -132,9 +137,11 @@ def _aggregate(paths: list[_Path], placed: list[tuple[Block, _Path]]) -> None:
         path.blocks += 1
         path.length += len(block.text) - block.link_chars
         path.punctuation += len(_PUNCTUATION.findall(block.text))
+        path.blocks_below += 1
         path.chars_below += len(block.text)
         path.link_chars_below += block.link_chars
     for path in reversed(paths[1:]):
+        path.parent.blocks_below += path.blocks_below
         path.parent.chars_below += path.chars_below
         path.parent.link_chars_below += path.link_chars_below
 
@@ -143,13 +150,13 @@ def _fuse(paths: list[_Path]) -> None:
     """Score each path by the geometric mean of its length, its punctuation and their ratios per block."""
     for path in paths[1:]:
         if path.tag == "h1" and path.parent.parent and path.parent.chars_below > 2 * path.chars_below:
-            path.parent.by_headline = True
+            path.parent.headline_weight = _ARTICLE_WEIGHT * min(path.parent.blocks_below / _ARTICLE_BLOCKS, 1)
     for path in paths:
-        path.by_headline |= bool(path.parent and path.parent.by_headline)
+        path.headline_weight = max(path.headline_weight, (path.parent or path).headline_weight)
         if path.blocks:
             marks = path.punctuation + 1
             figures = (path.length, path.length / path.blocks, marks, marks / path.blocks)
-            weight = _ARTICLE_WEIGHT**path.in_article * _MAIN_WEIGHT**path.in_main * _HEADLINE_WEIGHT**path.by_headline
+            weight = _ARTICLE_WEIGHT**path.in_article * _MAIN_WEIGHT**path.in_main * path.headline_weight
             path.score = weight * math.prod(figures) ** (1 / len(figures)) * (_prose_share(path) > 0.5)
 
 
