@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.files import Folder
 from starmart.functions.dates import through_day
 from starmart.runtime import concurrently, union_all
+from starmart.sources.drift import drifted_columns
 from starmart.sources.schemas import SOURCE_COLUMNS, source_schema
 
 
@@ -76,8 +77,8 @@ class Sources:
     def verify(self) -> None:
         """Raise ``SourceError`` naming each table or column that is missing, or a column of another type.
 
-        Reading under a declared schema would otherwise turn a missing column into nulls. One file
-        speaks for each table.
+        Reading under a declared schema would otherwise turn a missing column into nulls. Every
+        file of every table is checked.
         """
         found = concurrently(self.spark, *(partial(self._mismatches, name) for name in SOURCE_COLUMNS))
         problems = [problem for table in found for problem in table]
@@ -87,9 +88,6 @@ class Sources:
     def _mismatches(self, name: str) -> list[str]:
         if not Folder(self.spark, self.folder).names(f"{name}.parquet"):
             return [f"{name} is missing"]
-        actual = {column.lower(): kind for column, kind in self.spark.read.parquet(self.path(name)).dtypes}
-        return [
-            f"{name}.{column} should be {kind} but is {actual.get(column, 'missing')}"
-            for column, kind in SOURCE_COLUMNS[name].items()
-            if actual.get(column) != kind
-        ]
+        declared = SOURCE_COLUMNS[name]
+        drifted = drifted_columns(self.spark, self.path(name), declared)
+        return [f"{name}.{column} should be {declared[column]} but is {found}" for column, found in drifted.items()]
