@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 
 from starmart.runtime import literal_rows, union_all
 
-# Placeholder dates make some orders seem to allow years, which would swamp the ordinary range.
-_DAYS_ALLOWED = "least(greatest(datediff(duedate, orderdate), 0), 60)"
+_DAYS_ALLOWED = "datediff(duedate, orderdate)"
 
 # Text features are categories. Hashing them needs no vocabulary, so null and unseen values just work.
 _FEATURES = {
@@ -22,7 +21,9 @@ _FEATURES = {
     "order_month": "string(month(orderdate))",
     "order_weekday": "string(weekday(orderdate))",
     "channel": "if(salespersonid IS NULL, 'web', 'trade')",
-    "log_days_allowed": f"log1p({_DAYS_ALLOWED})",
+    "log_days_allowed": f"sign({_DAYS_ALLOWED}) * log1p(abs({_DAYS_ALLOWED}))",
+    # Placeholder dates make some orders seem to allow years. Their own weight keeps them from bending the slope.
+    "allows_years": f"string({_DAYS_ALLOWED} > 365)",
     "log_subtotal": "log1p(abs(subtotal))",
     "has_subtotal": "string(coalesce(subtotal != 0, false))",
 }

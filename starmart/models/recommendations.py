@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_of
-from starmart.operators.joins import lookup, skew_join
+from starmart.operators.joins import lookup, shuffled, skew_join
 from starmart.operators.ordering import running_totals
 from starmart.reports.star import Star
 from starmart.runtime import checkpoint
@@ -64,6 +64,8 @@ def _list_heads(tastes: DataFrame, count: int) -> DataFrame:
         "max(owned) OVER (PARTITION BY customer_nk) AS purchases",
         f"owned + {count:d} - 1 AS last",
     ).selectExpr("*", f"explode(sequence(0, last, {_POSITIONS_PER_ROW})) AS first")
-    return chunks.repartition("customer_nk", "list", "first").selectExpr(
+    positions = chunks.repartition("customer_nk", "list", "first").selectExpr(
         "*", f"explode(sequence(first, least(first + {_POSITIONS_PER_ROW} - 1, last))) AS position"
     )
+    # Spark would size these rows as the chunks that they come from, and broadcast them.
+    return shuffled(positions)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+IdRanges = list[tuple[int, int]]
+
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, where rows with equal keys are equal throughout.
@@ -20,15 +22,37 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.join(stored.select(key), key, "left_anti")
 
 
-def id_ranges(rows: DataFrame, *columns: str) -> dict[str, tuple[int, int]]:
-    """The lowest and highest value of each id column; nothing for a column without values."""
-    bounds = rows.selectExpr(*(f"struct(min({name}), max({name})) AS {name}" for name in columns)).first()
-    return {name: tuple(bounds[name]) for name in columns if bounds[name][0] is not None}
+def id_ranges(rows: DataFrame, *columns: str, most: int = 128) -> dict[str, IdRanges]:
+    """Per id column with values, up to ``most`` ascending ranges that cover them all and as little else as possible.
 
+    A batch's ids lie close together, but for a few stragglers. They are put into buckets that widen
+    with the distance from their median, of which there are at most a few thousand, and the widest
+    gaps between buckets are left out. So one old id adds one narrow range, not all history since.
+    """
+    medians = rows.selectExpr(*(f"approx_percentile(double({name}), 0.5, 100)" for name in columns)).first()
+    bucketed = [
+        f"struct('{name}' AS name, int(64 * asinh({name} - {median}D)) AS bucket, bigint({name}) AS id)"
+        for name, median in zip(columns, medians)
+        if median is not None
+    ]
+    if not bucketed:
+        return {}
+    ids = rows.selectExpr(f"inline(array({', '.join(bucketed)}))").where("id IS NOT NULL")
+    buckets: dict[str, IdRanges] = {}
+    for name, _, lowest, highest in sorted(ids.groupBy("name", "bucket").agg(F.min("id"), F.max("id")).collect()):
+        buckets.setdefault(name, []).append((lowest, highest))
+    return {name: _merged(ranges, most) for name, ranges in buckets.items()}
+
+
+def in_range(stored: DataFrame, key: str, ranges: IdRanges | None) -> DataFrame:
+    """The stored rows with an id inside one of the ranges; none if there are no ranges.
+
+    Ids rise over time, so Parquet statistics let a small batch skip most row groups of a large table.
+    """
+    return stored.where(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in ranges or ()) or "false")
 
-def in_range(stored: DataFrame, key: str, bounds: tuple[int, int] | None) -> DataFrame:
-    """The stored rows with an id inside ``bounds``; none if there are no bounds.
 
-    Ids rise over time, so Parquet statistics let a small batch skip most files of a large table.
-    """
-    return stored.where(f"{key} >= {bounds[0]} AND {key} <= {bounds[1]}" if bounds else "false")
+def _merged(ranges: IdRanges, most: int) -> IdRanges:
+    by_gap = sorted(range(1, len(ranges)), key=lambda after: ranges[after - 1][1] - ranges[after][0])
+    cuts = [0, *sorted(by_gap[: most - 1]), len(ranges)]
+    return [(ranges[first][0], ranges[end - 1][1]) for first, end in zip(cuts, cuts[1:])]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from math import ceil
 
 from pyspark.sql import DataFrame, Row
@@ -12,20 +13,19 @@ from starmart.warehouse.storage import MAX_ROWS_PER_FILE, Batch, StoredTable
 
 
 def compact(table: StoredTable, rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
-    """Rewrite the partitions that several batches wrote to, and return how many folders were merged.
+    """Rewrite the partitions that lie in several folders or many small files, and count the folders replaced.
 
     Each becomes one folder of files that hold at most ``rows_per_file`` rows, in the table's sort
     order; for sales, an order month laid out by order date. Readers are switched over only if the
     row count, all money totals and a checksum of all values are unchanged.
     """
-    fragmented = {partition: folders for partition, folders in table.partitions().items() if len(folders) > 1}
+    fragmented = _fragmented(table, rows_per_file)
     if not fragmented:
         return 0
     pieces = Batch(tuple(folder for folders in fragmented.values() for folder in folders))
     stored = table.read_batch(pieces)
     before = _fingerprint(stored)
-    cores = table.spark.sparkContext.defaultParallelism
-    tasks = max(ceil(before.row_count / rows_per_file), min(len(fragmented), cores))
+    tasks = max(ceil(before.row_count / rows_per_file), 1)
     # A sort order ends with the table's key, which splits a day that is too large for one file.
     order = table.definition.sort_by or (table.definition.key,)
     batch = table.stage(stored.repartitionByRange(tasks, *order), rows_per_file)
@@ -36,6 +36,23 @@ def compact(table: StoredTable, rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
     return len(pieces.folders)
 
 
+def _fragmented(table: StoredTable, rows_per_file: int) -> dict[int | None, list[str]]:
+    """The folders of the partitions that several batches wrote to, or that have too many files.
+
+    Twice as many files as the rows need are not too many, as compaction itself can leave that.
+    """
+    rows, column = table.read(), table.definition.partition
+    files = Counter(int(path.split("/")[-2].rpartition("=")[2]) if column else None for path in rows.inputFiles())
+    if max(files.values(), default=0) <= 1:
+        return {}
+    sizes = dict(rows.selectExpr(f"int({column or 'NULL'}) AS partition").groupBy("partition").count().collect())
+    return {
+        partition: folders
+        for partition, folders in table.partitions().items()
+        if len(folders) > 1 or files[partition] > 2 * ceil(sizes.get(partition, 1) / rows_per_file)
+    }
+
+
 def _fingerprint(rows: DataFrame) -> Row:
     totals = (f"sum({name}) AS {name}" for name, kind in rows.dtypes if kind == MONEY)
     return rows.selectExpr("count(*) AS row_count", *totals, "bit_xor(xxhash64(*)) AS checksum").first()

@@ -13,21 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_month, key_year
-from starmart.functions.money import ratio_sql
+from starmart.functions.money import MONEY_TOTAL, ratio_sql
 from starmart.reports.star import SALES_EXTRAS, Star
 from starmart.runtime import union_all
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import CALENDAR, PURCHASES, SALES, TERRITORY, Fact
+from starmart.warehouse.views import define_view
 
 
 @dataclass(frozen=True)
 class Kpi:
-    """Named SQL aggregates over one fact, per month and optionally per territory name."""
+    """Named SQL aggregates over one fact, per month and optionally per territory name.
+
+    One that uses ``only_sums`` of the sales amounts can start from their totals per product and month.
+    """
 
     name: str
     fact: Fact
     measures: Mapping[str, str]
     by_territory: bool = False
+    only_sums: bool = False
 
     @property
     def view(self) -> str:
@@ -37,7 +42,10 @@ class Kpi:
     def compute(self, star: Star) -> DataFrame:
         """The KPI's rows. Months come from the date key itself, so no calendar is needed."""
         extras = [name for name in SALES_EXTRAS if any(name in measure for measure in self.measures.values())]
-        facts = star.sales(*extras) if self.fact is SALES else star.purchases()
+        if self.fact is PURCHASES:
+            facts = star.purchases()
+        else:
+            facts = star.sales_amounts() if self.only_sums else star.sales(*extras)
         groups = [key_year("order_date_key"), key_month("order_date_key")]
         if self.by_territory:
             facts = star.describe(facts, TERRITORY, "name AS territory")
@@ -62,11 +70,12 @@ SALES_REVENUE = Kpi(
     "kpi_sales_revenue",
     SALES,
     {
-        "total_revenue": "sum(total_due_line)",
-        "net_sales": "sum(line_subtotal)",
-        "gross_margin": "sum(gross_margin_amount)",
+        "total_revenue": f"CAST(sum(total_due_line) AS {MONEY_TOTAL})",
+        "net_sales": f"CAST(sum(line_subtotal) AS {MONEY_TOTAL})",
+        "gross_margin": f"CAST(sum(gross_margin_amount) AS {MONEY_TOTAL})",
         "gross_margin_pct": ratio_sql("sum(gross_margin_amount)", "sum(line_subtotal)", otherwise=0),
     },
+    only_sums=True,
 )
 UNITS_SOLD = Kpi("kpi_units_sold", SALES, {"units_sold": "sum(order_qty)"})
 AVERAGE_ORDER_VALUE = Kpi(
@@ -112,8 +121,7 @@ def publish_kpi_views(warehouse: Warehouse) -> None:
         raise ValueError("KPI views need a warehouse with a namespace")
     warehouse.create_tables([CALENDAR, TERRITORY, SALES, PURCHASES])
     for kpi in KPIS:
-        view = f"{warehouse.namespace}.{kpi.view}"
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {kpi.query(warehouse.namespace)}")
+        define_view(warehouse.spark, f"{warehouse.namespace}.{kpi.view}", kpi.query(warehouse.namespace))
 
 
 def monthly_scorecard(spark: SparkSession, namespace: str) -> DataFrame:

@@ -25,7 +25,7 @@ def category_rollup(star: Star) -> DataFrame:
     ``depth`` counts the columns that a row is grouped by, which tells a subtotal from a null name.
     """
     by_product = (
-        star.sales("gross_margin_amount")
+        star.sales_amounts()
         .groupBy(key_year("order_date_key"), "product_key")
         .agg(
             F.sum("order_qty").alias("units_sold"),
@@ -75,10 +75,10 @@ def sales_bridge(star: Star) -> DataFrame:
 
     A product that sold units in both months adds a ``volume_effect``, its change in units at the
     earlier mean price, and a ``price_effect``, the rest of its change. Any other product's change
-    is a ``range_effect``. The three add up to the difference exactly. Months after the latest sale
-    are left out.
+    is a ``range_effect``, as are the sales of unknown products, whose category is null. The three add
+    up to the difference exactly, and the categories to all sales. Months after the latest sale are left out.
     """
-    monthly = checkpoint(_product_sales(star, key_month_start("order_date_key")))
+    monthly = checkpoint(_sales_by_product(star, key_month_start("order_date_key")))
     (latest,) = monthly.agg(F.max("month_start")).first()
     year_before = monthly.selectExpr(
         "product_nk",
@@ -213,6 +213,11 @@ def drill_across(star: Star) -> DataFrame:
 
 def _product_sales(star: Star, *periods: Column) -> DataFrame:
     """Net sales and units per known product and period, all versions of a product together."""
+    return _sales_by_product(star, *periods).where("product_nk IS NOT NULL")
+
+
+def _sales_by_product(star: Star, *periods: Column) -> DataFrame:
+    """``_product_sales``, plus those of all unknown products under null."""
     by_version = (
         star.sales()
         .groupBy("product_key", *periods)
@@ -220,7 +225,7 @@ def _product_sales(star: Star, *periods: Column) -> DataFrame:
     )
     period_names = by_version.drop("product_key", "net_sales", "units_sold").columns
     return (
-        star.known(by_version, PRODUCT)
+        star.describe(by_version, PRODUCT, "product_nk")
         .groupBy("product_nk", *period_names)
         .agg(total("net_sales").alias("net_sales"), F.sum("units_sold").alias("units_sold"))
     )

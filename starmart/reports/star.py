@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_date
+from starmart.functions.money import MONEY_TOTAL
 from starmart.operators.joins import lookup, skew_join
 from starmart.operators.scd import merge_members
-from starmart.runtime import no_rows
+from starmart.runtime import no_rows, union_all
 from starmart.sources.extracts import Sources
 from starmart.staging import purchases, sales, stock
 from starmart.staging.members import members
 from starmart.warehouse.catalog import Warehouse
-from starmart.warehouse.schema import INVENTORY, LOCATION, PRODUCT, PURCHASES, SALES, Dimension, Fact
+from starmart.warehouse.schema import INVENTORY, PURCHASES, SALES, Dimension, Fact
 
 SALES_EXTRAS = ("gross_margin_amount", "promotion_key", "store_key")
 
@@ -32,6 +33,10 @@ class Star(ABC):
     def sales(self, *extras: str) -> DataFrame:
         """The sales fact's keys and measures. ``SALES_EXTRAS`` may cost a join, so name those that are needed."""
 
+    def sales_amounts(self) -> DataFrame:
+        """Rows whose quantity, net amount, total due and margin add up to the facts' per product and order month."""
+        return self.sales("gross_margin_amount")
+
     @abstractmethod
     def purchases(self, *extras: str) -> DataFrame:
         """The purchases fact's keys and measures. ``location_key`` may cost a join, so name it if it is needed."""
@@ -75,7 +80,9 @@ class StoredStar(Star):
         return self._warehouse.read(PURCHASES)
 
     def stock(self) -> DataFrame:
-        levels = self.identify(self.identify(self._warehouse.read(INVENTORY), PRODUCT), LOCATION)
+        ids = {"source_product_id": "product_nk", "source_location_id": "location_nk"}
+        counted = self._warehouse.read(INVENTORY).withColumnsRenamed(ids)
+        levels = union_all([counted, self._warehouse.read(INVENTORY.quarantine)])
         return levels.select(
             key_date("snapshot_date_key").alias("snapshot_date"), "product_nk", "location_nk", "quantity_on_hand"
         )
@@ -109,6 +116,17 @@ class SourceStar(Star):
             lines = skew_join(lines, sales.first_offers(self._extract), "product_nk", "left")
         return _ids_as_keys(lines, SALES)
 
+    def sales_amounts(self) -> DataFrame:
+        """Quantity times cost needs no rounding, so lines are summed before they meet their product's cost."""
+        monthly = (
+            sales.priced_lines(self._extract)
+            .groupBy("product_nk", F.expr("order_date_key - order_date_key % 100 + 1 AS order_date_key"))
+            .agg(*(F.sum(name).alias(name) for name in ("order_qty", "line_subtotal", "total_due_line")))
+        )
+        costed = skew_join(monthly, sales.unit_costs(self._extract), "product_nk", "left")
+        margin = F.expr(f"line_subtotal - CAST(order_qty * coalesce(standard_cost, 0) AS {MONEY_TOTAL})")
+        return _ids_as_keys(costed.withColumn("gross_margin_amount", margin), SALES)
+
     def purchases(self, *extras: str) -> DataFrame:
         lines = purchases.priced_lines(self._extract)
         if "location_key" in extras:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, elapsed_days
 from starmart.functions.money import MONEY, extended, net_amount, prorated, with_prorated
-from starmart.operators.dedup import drop_copies, in_range
+from starmart.operators.dedup import IdRanges, drop_copies, in_range
 from starmart.operators.joins import lookup, shuffled, skew_join
 from starmart.sources.extracts import Sources
 
@@ -37,8 +37,8 @@ def lines_above(sources: Sources, watermark: int | None) -> Sources:
     return sources.with_table("salesorderdetail", newer)
 
 
-def only_their_orders(sources: Sources, order_ids: tuple[int, int] | None) -> Sources:
-    """The same sources with only the headers of their lines, given the range of those lines' order ids.
+def only_their_orders(sources: Sources, order_ids: IdRanges | None) -> Sources:
+    """The same sources with only the headers of their lines, given the ranges of those lines' order ids.
 
     A small batch then reads few of the header files, and takes only its own orders through the lookups.
     """
@@ -150,7 +150,11 @@ def with_margin(lines: DataFrame) -> DataFrame:
     return costed.withColumn("gross_margin_amount", F.expr(f"CAST(line_subtotal - standard_cost_amount AS {MONEY})"))
 
 
+def unit_costs(sources: Sources) -> DataFrame:
+    """The extract's ``standard_cost`` per ``product_nk``."""
+    return sources.table("product").selectExpr("productid AS product_nk", "standardcost AS standard_cost")
+
+
 def with_extract_margin(lines: DataFrame, sources: Sources) -> DataFrame:
     """``with_margin`` at the extract's costs."""
-    costs = sources.table("product").selectExpr("productid AS product_nk", "standardcost AS standard_cost")
-    return with_margin(skew_join(lines, costs, "product_nk", "left"))
+    return with_margin(skew_join(lines, unit_costs(sources), "product_nk", "left"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.dedup import absent_from, in_range
+from starmart.operators.dedup import IdRanges, absent_from, in_range
 from starmart.sources.schemas import source_schema
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.storage import StoredTable
@@ -53,10 +53,10 @@ def holds_batch(table: StoredTable, batch_id: int) -> bool:
     return table.marks.get("stream_batch") == batch_id
 
 
-def unseen(rows: DataFrame, seen: StoredTable, bounds: tuple[int, int] | None) -> DataFrame:
-    """The rows whose key the table lacks, reading only the part of it within their keys' ``bounds``."""
+def unseen(rows: DataFrame, seen: StoredTable, ranges: IdRanges | None) -> DataFrame:
+    """The rows whose key the table lacks, reading only the part of it within their keys' ``ranges``."""
     key = seen.definition.key
-    return absent_from(rows, in_range(seen.read(), key, bounds), key)
+    return absent_from(rows, in_range(seen.read(), key, ranges), key)
 
 
 def add_to_totals(table: StoredTable, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:

@@ -18,37 +18,44 @@ STOCK_READINGS = Table(
         "locationid": "bigint",
         "readings": "array<struct<extractdate: date, quantity: int>>",
         "stockout_count": "bigint",
+        "bucket": "int",
     },
+    partition="bucket",
 )
 
 
-def stream_stock_levels(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
+def stream_stock_levels(landing: Landing, warehouse: Warehouse, buckets: int = 32) -> StreamingQuery:
     """Upsert stock extracts as they land, in any order. Rows without a quantity are ignored.
 
-    An extract lists nearly every pair, so the table is rewritten whole instead of file by file.
+    Products are hashed into ``buckets`` folders, and a batch reads and rewrites only those that it
+    touches. A table keeps the number that it was started with.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table = warehouse.table(STOCK_READINGS)
         if holds_batch(table, batch_id):
             return
+        layout = table.marks.get("buckets", buckets)
         arrived = batch.where("quantity IS NOT NULL").selectExpr(
             "productid",
             "locationid",
             "array(struct(extractdate, quantity)) AS readings",
             "if(quantity <= 0, 1L, 0L) AS stockout_count",
+            f"int(pmod(xxhash64(productid), {layout:d})) AS bucket",
         )
+        touched = {row.bucket for row in arrived.select("bucket").distinct().collect()}
         # A pair has its stored row and at most one more per extract date in the batch.
         levels = (
-            table.read()
+            table.read(touched)
             .unionByName(arrived)
-            .groupBy("productid", "locationid")
+            .groupBy("bucket", "productid", "locationid")
             .agg(
                 F.expr("slice(sort_array(flatten(collect_list(readings)), false), 1, 2) AS readings"),
                 F.sum("stockout_count").alias("stockout_count"),
             )
         )
-        table.replace(table.stage(levels), stream_batch=batch_id)
+        rewritten = table.stage(levels.hint("rebalance", "bucket"))
+        table.replace_partitions(rewritten, touched, stream_batch=batch_id, buckets=layout)
 
     return landing.start(landing.stream(warehouse.spark, "productinventory"), warehouse, STOCK_READINGS.name, upsert)
 

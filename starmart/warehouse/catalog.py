@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
-from hashlib import sha256
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.files import Folder
 from starmart.runtime import concurrently
 from starmart.warehouse.schema import TABLES, Dimension, Table
-from starmart.warehouse.storage import BATCH_COLUMN, Batch, StoredTable
+from starmart.warehouse.storage import Batch, StoredTable
+from starmart.warehouse.views import TableView
 
-_OWNER_PROPERTY = "starmart.table"
+# Tables are loaded side by side, and each may have to create the one namespace.
+_registering = Lock()
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``location``. All state lives there, so any session can open it.
 
-    With a ``namespace``, each table is also an external catalog table that follows every publish.
+    With a ``namespace``, each table can also be read by name in SQL. The warehouse remembers the
+    namespace, so that later jobs keep it current whether or not they are given it.
     """
 
     spark: SparkSession
@@ -34,13 +38,16 @@ class Warehouse:
             raise ValueError(f"A namespace has only letters, digits and underscores, not {self.namespace!r}")
 
     def table(self, definition: Table) -> StoredTable:
-        """Open a table at its latest version. One that was never published is empty."""
-        on_publish = self._register if self.namespace else None
-        return StoredTable(self.spark, f"{self.location}/{definition.name}", definition, on_publish)
+        """Open a table at its latest version, to write to it. One that was never published is empty.
+
+        If an earlier job stopped before it had switched SQL readers to that version, this does it.
+        """
+        self._register(definition)
+        return self._open(definition, lambda published: self._register(definition))
 
     def read(self, definition: Table) -> DataFrame:
         """A table's present rows."""
-        return self.table(definition).read()
+        return self._open(definition).read()
 
     def current(self, dimension: Dimension) -> DataFrame:
         """One row per member of a dimension: its current version where history is kept."""
@@ -57,50 +64,22 @@ class Warehouse:
 
     def _create(self, definition: Table) -> bool:
         table = self.table(definition)
-        if table.version == 0:
-            table.replace(Batch())
-            return True
-        if self.namespace:
-            self._register(table)
-        return False
-
-    def _register(self, table: StoredTable) -> None:
-        """Make the catalog table's partitions the stored table's live folders."""
-        name, path = f"{self.namespace}.{table.definition.name}", Folder(self.spark, table.path).path
-        # Dropping a database deletes its folder, so that folder must not hold the tables.
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_quoted(f'{self.location}/catalog')}")
-        self.spark.sql(_create_statement(name, table.definition, path))
-        if dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_OWNER_PROPERTY) != _fingerprint(path):
-            raise ValueError(f"The catalog's {name} isn't the table stored in {path}; choose another namespace")
-        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        if retired := known - set(table.folders):
-            self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition_clause, sorted(retired)))}")
-        if added := set(table.folders) - known:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, sorted(added)))}")
-
-
-def _create_statement(name: str, definition: Table, path: str) -> str:
-    columns = [
-        f"{column} {kind}" + (f" DEFAULT {definition.defaults[column]}" if column in definition.defaults else "")
-        for column, kind in definition.columns.items()
-    ]
-    layout = [BATCH_COLUMN, definition.partition] if definition.partition else [BATCH_COLUMN]
-    return (
-        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}, {BATCH_COLUMN} string) "
-        f"USING parquet PARTITIONED BY ({', '.join(layout)}) LOCATION {_quoted(path)} "
-        f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{_fingerprint(path)}')"
-    )
-
-
-def _fingerprint(path: str) -> str:
-    """Spark redacts property values that look like secrets, which a path might."""
-    return sha256(path.encode()).hexdigest()
-
-
-def _partition_clause(folder: str) -> str:
-    levels = (level.partition("=") for level in folder.split("/"))
-    return f"PARTITION ({', '.join(f'{column} = {_quoted(value)}' for column, _, value in levels)})"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        if table.version:
+            return False
+        table.replace(Batch())
+        return True
+
+    def _open(self, definition: Table, on_publish: Callable[[StoredTable], None] | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.location}/{definition.name}", definition, on_publish)
+
+    def _register(self, definition: Table) -> None:
+        """Have the table's name show its latest version in every namespace that the warehouse has used."""
+        folder = Folder(self.spark, f"{self.location}/_namespaces")
+        with _registering:
+            remembered = folder.names("[!.]*")
+            for namespace in {*remembered, self.namespace} - {None}:
+                view = TableView(self._open(definition), namespace, f"{self.location}/catalog")
+                if namespace not in remembered:
+                    with suppress(FileExistsError):
+                        folder.create_text(namespace, "")
+                view.update()

@@ -253,6 +253,8 @@ INVENTORY = Fact(
         "snapshot_date_key": "int",
         "product_key": "bigint",
         "location_key": "bigint",
+        "source_product_id": "bigint",
+        "source_location_id": "bigint",
         "quantity_on_hand": "int",
         **_LOAD_STAMPS,
     },

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 
 from starmart.queries import kpis
 from starmart.queries.shared_sql import statement
+from starmart.reports.estimates import frequent_products
 from tests.comparison import run_sql
 
 
@@ -71,3 +74,11 @@ def test_no_frequent_product_is_missed_and_no_rare_one_is_listed(spark, folder):
         assert month_lines == true_month_lines
         assert true_lines >= 0.008 * month_lines and abs(lines - true_lines) <= 0.002 * month_lines
     assert all(100 * lines < month_lines for lines, month_lines in truth.values())
+
+
+def test_frequent_products_are_found_among_far_more_than_the_sketch_tracks(spark):
+    product = "CASE WHEN id % 100 < 10 THEN -1 WHEN id % 100 = 10 THEN -2 WHEN id % 200 = 11 THEN -3 ELSE id END"
+    lines = spark.range(0, 200_000, numPartitions=4).selectExpr("20110110 AS order_date_key", f"{product} product_nk")
+    star = SimpleNamespace(sales=lambda: lines, known=lambda rows, dimension: rows)
+    found = {row.product_nk: row.line_count for row in frequent_products(star).collect()}
+    assert found == {-1: pytest.approx(20_000, abs=400), -2: pytest.approx(2000, abs=400)}

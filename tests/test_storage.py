@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import SparkSession
 
 from starmart.operators.constraints import ConstraintViolation
+from starmart.plans.compaction import compact
 from starmart.plans.facts import parent_keys, validate_facts
 from starmart.runtime import concurrently, scratch_folder, shared_folder
 from starmart.warehouse.catalog import Warehouse
@@ -58,6 +63,7 @@ def test_invalid_facts_are_refused(spark, warehouse):
     rows = frame(
         spark, f"{columns}, quantity_on_hand int, load_date date", *[(1, 20110131, 5, None, None, JANUARY)] * 2
     )
+    rows = rows.selectExpr("*", "1 AS source_product_id", "1 AS source_location_id")
     with pytest.raises(ConstraintViolation, match="null quantity.*repeated fact.*unknown product.*unknown snapshot"):
         validate_facts(warehouse.table(INVENTORY).conform(rows), INVENTORY, parent_keys(warehouse, INVENTORY))
 
@@ -75,6 +81,45 @@ def test_catalog_tables_follow_every_publish(spark, tmp_path):
     assert len(list(Path(table.path).rglob("*.parquet"))) == 4
 
 
+@pytest.mark.parametrize("job", ["reload", "compaction"])
+def test_sql_readers_see_all_old_or_all_new_rows_wherever_a_job_stops(spark, tmp_path, job):
+    namespace, sql = f"test_{uuid4().hex}", SparkSession.sql
+    Warehouse(spark, str(tmp_path), namespace).create_tables([NOTES])
+    spark.sql(f"CREATE VIEW {namespace}.ids AS SELECT id FROM {namespace}.notes")
+    without_namespace = Warehouse(spark, str(tmp_path))
+    small_files = without_namespace.table(NOTES).stage(notes(spark, (1, 1), (2, 1), (3, 1)), max_rows_per_file=1)
+    old = [(1,), (2,), (3,)]
+    new = old if job == "compaction" else [(4,), (5,)]
+
+    def run() -> None:
+        table = without_namespace.table(NOTES)
+        if job == "compaction":
+            compact(table)
+        else:
+            table.replace(table.stage(notes(spark, (4, 1), (5, 2))))
+
+    for allowed in count():
+        without_namespace.table(NOTES).replace(small_files)
+        changes = []
+
+        def stopping(session, statement, **options):
+            changes.extend(re.findall("^(?:CREATE|ALTER|DROP)", statement))
+            if len(changes) > allowed:
+                raise InterruptedError
+            return sql(session, statement, **options)
+
+        with pytest.MonkeyPatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(SparkSession, "sql", stopping)
+            run()
+        assert rows_of(spark.table(f"{namespace}.ids")) in (old, new)
+        run()
+        assert rows_of(spark.table(f"{namespace}.ids")) == new
+        shown = {f"load_batch={row.load_batch}/part={row.part}" for row in spark.table(f"{namespace}.notes").collect()}
+        assert shown == set(without_namespace.table(NOTES).folders) != set(small_files.folders)
+        if len(changes) <= allowed:
+            break
+
+
 def test_missing_tables_are_created_with_their_types_and_defaults(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), namespace=f"test_{uuid4().hex}")
     assert warehouse.create_tables([PRODUCT]) == ["dim_product"]
