@@ -9,18 +9,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.cli.names import AUDITS, DATED_REPORTS, FACT_LOADS, REPORTS, STORED_TABLES, STREAMS
+from starmart.cli.names import AUDITS, DATED_REPORTS, FACT_LOADS, PERIOD_REPORTS, REPORTS, STORED_TABLES, STREAMS
 from starmart.models.late_shipments import score_late_shipments, train_late_shipment_model
 from starmart.models.segments import learn_segments
 from starmart.plans import runs
+from starmart.plans.backfill import backfill_extract
 from starmart.plans.calendar import load_calendar
 from starmart.plans.compaction import compact
 from starmart.plans.corrections import repair_late_members, upsert_sales
 from starmart.plans.dimensions import refresh_dimensions
+from starmart.plans.erasure import erase_persons
 from starmart.plans.export import export_sales, export_to_database
 from starmart.plans.inventory import load_inventory_snapshots
+from starmart.plans.lifecycle import track_orders
 from starmart.plans.summaries import refresh_monthly_sales
 from starmart.reports import customers
+from starmart.reports.fifo import fifo_costs
 from starmart.reports.kpis import publish_kpi_views
 from starmart.reports.star import SourceStar, StoredStar
 from starmart.sources.extracts import Sources
@@ -46,8 +50,8 @@ class Commands:
         self._run(partial(runs.full_load, landed_through=self._args.run_date))
 
     def daily(self) -> None:
-        """Refresh the dimensions and append new sales."""
-        self._run(runs.daily_incremental)
+        """Refresh the dimensions and bring the chosen facts, by default sales, up to the run date."""
+        self._run(partial(runs.daily_incremental, facts=[STORED_TABLES[name] for name in self._args.facts]))
 
     def create_tables(self) -> None:
         """Create the missing tables and, given a namespace, the KPI views."""
@@ -71,6 +75,15 @@ class Commands:
         """Merge the run date's extract into all dimensions."""
         refresh_dimensions(self._checked_sources(), self._warehouse, self._args.run_date)
 
+    def backfill_extract(self) -> None:
+        """Splice the run date's extract into product and customer histories that have moved past it."""
+        backfill_extract(self._checked_sources(), self._loaded_warehouse(), self._args.run_date)
+
+    def erase_persons(self) -> None:
+        """Erase persons' names and contacts, and list the superseded files that are still to be deleted."""
+        for path in erase_persons(self._loaded_warehouse(), self._spark.read.parquet(self._args.requests)):
+            print(path)
+
     def load_facts(self) -> None:
         """Reload sales or purchases, or append only the new lines."""
         load = FACT_LOADS[self._args.name]
@@ -80,6 +93,10 @@ class Commands:
         """Store the run date's stock snapshot."""
         load_inventory_snapshots(self._sources, self._warehouse, [self._args.run_date], self._args.run_date)
 
+    def track_orders(self) -> None:
+        """Bring each order's totals and status up to the run date."""
+        track_orders(self._checked_sources(), self._warehouse, self._args.run_date, recheck=self._args.recheck)
+
     def upsert_sales(self) -> None:
         """Merge late lines and changed orders into the sales fact."""
         changes = upsert_sales(self._checked_sources(), self._loaded_warehouse(), self._args.run_date)
@@ -106,8 +123,9 @@ class Commands:
 
     def export_table(self) -> None:
         """Replace a database table with a warehouse table."""
-        table, writers = STORED_TABLES[self._args.name], self._args.connections
-        export_to_database(self._loaded_warehouse(), table, self._database(), self._args.target, writers=writers)
+        args, warehouse = self._args, self._loaded_warehouse()
+        options = {"writers": args.connections, "text_length": args.text_length}
+        export_to_database(warehouse, STORED_TABLES[args.name], self._database(), args.target, **options)
 
     def retired_paths(self) -> None:
         """List the files and folders that the warehouse no longer needs."""
@@ -122,7 +140,14 @@ class Commands:
             star = StoredStar(self._loaded_warehouse())
         else:
             star = SourceStar(self._checked_sources(), run_date)
-        self._deliver(REPORTS[name](star) if name in REPORTS else DATED_REPORTS[name](star, run_date))
+        if name in PERIOD_REPORTS:
+            self._deliver(PERIOD_REPORTS[name](star, self._args.first_day, run_date))
+        else:
+            self._deliver(REPORTS[name](star) if name in REPORTS else DATED_REPORTS[name](star, run_date))
+
+    def cost_sales(self) -> None:
+        """Cost every sales line at the prices paid for its units, first in, first out."""
+        self._deliver(fifo_costs(self._checked_sources(), self._args.run_date))
 
     def audit(self) -> None:
         """Run a check on the sources."""

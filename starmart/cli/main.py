@@ -10,11 +10,12 @@ from datetime import date
 from pathlib import Path
 
 from starmart.cli.commands import Commands
-from starmart.cli.names import AUDITS, DATED_REPORTS, FACT_LOADS, REPORTS, STORED_TABLES, STREAMS
+from starmart.cli.names import AUDITS, DATED_REPORTS, FACT_LOADS, PERIOD_REPORTS, REPORTS, STORED_TABLES, STREAMS
 from starmart.operators.constraints import ConstraintViolation
 from starmart.session import build_session
 from starmart.sources.extracts import SourceError
 from starmart.staging.calendar import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
+from starmart.warehouse.schema import FACTS, SALES
 from starmart.warehouse.storage import ConcurrentWriteError
 
 _OPTIONS = {
@@ -64,7 +65,8 @@ def _parser() -> ArgumentParser:
         return added
 
     add(Commands.full_load, *_LOAD, "--fan-out")
-    add(Commands.daily, *_LOAD, "--fan-out")
+    daily = add(Commands.daily, *_LOAD, "--fan-out")
+    daily.add_argument("--facts", nargs="+", choices=[fact.name for fact in FACTS], default=[SALES.name])
     add(Commands.create_tables, *_WAREHOUSE)
     land = add(Commands.land, "--database", "--sources", "--run-date", "--connections")
     land.add_argument(
@@ -72,8 +74,13 @@ def _parser() -> ArgumentParser:
     )
     add(Commands.load_calendar, *_WAREHOUSE, "--first-day", "--last-day")
     add(Commands.load_dimensions, *_LOAD)
+    add(Commands.backfill_extract, *_LOAD)
+    erase = add(Commands.erase_persons, *_WAREHOUSE)
+    erase.add_argument("requests", help="Parquet file or folder with one column of person ids")
     add(Commands.load_facts, *_LOAD, "--fan-out", names=list(FACT_LOADS))
     add(Commands.load_inventory, *_LOAD)
+    track = add(Commands.track_orders, *_LOAD)
+    track.add_argument("--recheck", action="store_true", help="also look for corrections to shipped orders")
     add(Commands.upsert_sales, *_LOAD)
     add(Commands.repair_sales, "--sources", *_WAREHOUSE)
     add(Commands.compact, *_WAREHOUSE)
@@ -81,11 +88,14 @@ def _parser() -> ArgumentParser:
     add(Commands.export_sales, *_WAREHOUSE)
     export = add(Commands.export_table, "--warehouse", "--database", "--connections", names=list(STORED_TABLES))
     export.add_argument("target", help="the table's name in the database")
+    export.add_argument("--text-length", type=int, help="create VARCHAR columns of this length, not unbounded text")
     add(Commands.retired_paths, "--warehouse")
-    report = add(Commands.report, "--run-date", "--output", names=[*REPORTS, *DATED_REPORTS])
+    reports = [*REPORTS, *DATED_REPORTS, *PERIOD_REPORTS]
+    report = add(Commands.report, "--run-date", "--first-day", "--output", names=reports)
     origin = report.add_mutually_exclusive_group(required=True)
     for option in ("--warehouse", "--sources"):
         origin.add_argument(option, help=_OPTIONS[option]["help"])
+    add(Commands.cost_sales, "--sources", "--run-date", "--output")
     add(Commands.audit, "--sources", "--run-date", "--output", names=list(AUDITS))
     stream = add(Commands.stream, "--landing", *_WAREHOUSE, "--run-date", "--poll-interval", names=list(STREAMS))
     stream.add_argument("--sources", help="folder of the tables that aren't streamed; the landing folder by default")

@@ -15,8 +15,9 @@ from starmart.audits.watermarks import missed_lines
 from starmart.models.demand import forecast_demand
 from starmart.models.recommendations import recommend_products
 from starmart.plans.export import SALES_EXPORT
-from starmart.plans.purchases import append_purchases, load_purchases
-from starmart.plans.sales import load_new_sales, load_sales
+from starmart.plans.lifecycle import LIFECYCLE_FEED, ORDER_LIFECYCLE
+from starmart.plans.purchases import PURCHASE_FEED, append_purchases, load_purchases
+from starmart.plans.sales import LANDED_SALES_FEED, append_landed_sales, load_new_sales, load_sales
 from starmart.plans.summaries import MONTHLY_SALES
 from starmart.reports import channels, customers, delivery, estimates, history, inventory, products, purchasing
 from starmart.reports.kpis import KPIS, SALES_SCORECARD
@@ -25,11 +26,13 @@ from starmart.sources.extracts import Sources
 from starmart.streaming import loads, order_join, stock, totals
 from starmart.streaming.landing import Landing
 from starmart.warehouse.catalog import Warehouse
+from starmart.warehouse.privacy import ERASED_PERSONS
 from starmart.warehouse.schema import FACTS, TABLES
 
 FACT_LOADS = {
     "sales": load_sales,
     "new-sales": load_new_sales,
+    "landed-sales": append_landed_sales,
     "purchases": load_purchases,
     "new-purchases": append_purchases,
 }
@@ -62,10 +65,10 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
 }
 DATED_REPORTS: dict[str, Callable[[Star, date], DataFrame]] = {
     "customer_rfm": customers.rfm_scores,
-    "order_backlog_daily": lambda star, day: delivery.daily_backlog(star, day - timedelta(days=365), day),
     "demand_forecast": lambda star, day: forecast_demand(star, day + timedelta(days=1)),
     "product_recommendations": lambda star, day: recommend_products(star, day + timedelta(days=1)),
 }
+PERIOD_REPORTS: dict[str, Callable[[Star, date, date], DataFrame]] = {"order_backlog_daily": delivery.daily_backlog}
 
 AUDITS: dict[str, Callable[[Sources, date], DataFrame]] = {
     "source_scan": lambda sources, day: source_audits.null_counts(sources),
@@ -95,6 +98,9 @@ STORED_TABLES = {
     for table in (
         *TABLES,
         *(fact.quarantine for fact in FACTS),
+        *(feed.pending for feed in (LANDED_SALES_FEED, PURCHASE_FEED, LIFECYCLE_FEED)),
+        ORDER_LIFECYCLE,
+        ERASED_PERSONS,
         MONTHLY_SALES,
         SALES_EXPORT,
         estimates.CUSTOMER_SKETCHES,

@@ -2,12 +2,15 @@
 
 Rows are range-partitioned into slices, each slice is handled by its own task, and only one summary
 row per slice is brought together. Range bounds come from a sample, so the sliced rows are stored
-before use: a retried task then reads the same slices that were summarised.
+before use: a retried task then reads the same slices that were summarised. ``FixedRanges`` has
+bounds that can't change, and so does without the stored copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +19,41 @@ from starmart.operators.joins import skew_join
 from starmart.runtime import checkpoint
 
 
+@dataclass(frozen=True)
+class FixedRanges:
+    """Ranges of an integer column that hold about equally many rows, from one scan of that column alone.
+
+    ``has_hot_value`` says that a single value fills a range.
+    """
+
+    column: str
+    cuts: tuple[int, ...]
+    has_hot_value: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str, min_rows: int = 30_000) -> FixedRanges:
+        """One range per shuffle partition, or fewer if they would hold under ``min_rows`` rows."""
+        most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = ", ".join(f"{part / most}D" for part in range(most + 1))
+        sketch = f"approx_percentile({column}, array({shares}), {max(1000, 10 * most)})"
+        count, quantiles = rows.selectExpr("count(*)", f"coalesce({sketch}, array())").first()
+        step = ceil(most / max(count // min_rows, 1))
+        has_hot_value = count >= min_rows and len(set(quantiles)) < len(quantiles)
+        return cls(column, tuple(sorted(set(quantiles[step:-1:step]))), has_hot_value)
+
+    def partition(self, rows: DataFrame, drop_copies: bool = False) -> DataFrame:
+        """The rows with one partition per range, in order. The same shuffle can keep one row per value."""
+        cuts = f"CAST(array({', '.join(map(str, self.cuts))}) AS array<bigint>)"
+        halvings = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length() + 1)))
+        bisect = f"(low, step) -> if(get({cuts}, low + step - 1) <= {self.column}, low + step, low)"
+        placed = rows.withColumn("_range", F.expr(f"aggregate(array({halvings}), 0, {bisect})"))
+        ranged = placed.repartitionById(len(self.cuts) + 1, "_range")
+        if drop_copies:
+            copy = F.row_number().over(Window.partitionBy(self.column, "_range").orderBy(self.column))
+            ranged = ranged.withColumn("_copy", copy).where("_copy = 1")
+        return ranged.drop("_range", "_copy")
+
+
 class Slices:
     """Rows that are range-partitioned in the order ``order_by``, stored and ready to be numbered.
 

@@ -18,6 +18,8 @@ from starmart.warehouse.schema import Dimension
 
 ACTIONS = ("inserted", "changed", "unchanged", "absent")
 
+_FINDINGS = ("extract_date", "action", "last_extract")
+
 # Values that sources use interchangeably with null, by column type. Money has none: 0 is a price.
 _BLANKS = {"string": "''", "bigint": "0"}
 
@@ -35,11 +37,12 @@ class MergeCounts:
 
 @dataclass(frozen=True)
 class Merge:
-    """A computed merge. ``last_change`` is the latest extract that brought a new or changed member, if any did."""
+    """A computed merge. ``last_extract`` is the latest one that had a member, changed or not."""
 
     rows: DataFrame
     counts: MergeCounts
-    last_change: date | None
+    has_changes: bool
+    last_extract: date | None
 
 
 def merge_members(
@@ -56,7 +59,8 @@ def merge_members(
 
     Each member's current row has one of ``ACTIONS`` in the column ``action``.
     """
-    return _merged(stored.unionByName(incoming, allowMissingColumns=True), dimension, blank_is_null)
+    lined_up = stored.unionByName(incoming, allowMissingColumns=True)
+    return _merged(lined_up, dimension, blank_is_null).drop("last_extract")
 
 
 def merge_with_keys(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> Merge:
@@ -68,17 +72,19 @@ def merge_with_keys(stored: DataFrame, incoming: DataFrame, dimension: Dimension
     ranged = stored.unionByName(incoming, allowMissingColumns=True).repartitionByRange(natural_key)
     tally = {**{action: f"count_if(action = '{action}')" for action in ACTIONS}, "row_count": "count(*)"}
     opened = "extract_date" if dimension.keeps_history else "first_loaded"
+    latest = {"last_key": f"max({key})", "last_change": "max(extract_date)", "last_extract": "max(last_extract)"}
     slices = Slices(
         _merged(ranged, dimension, blank_is_null=True),
         [natural_key],
         tier=f"if({key} IS NULL, unix_date({opened}), NULL)",
-        figures={**tally, "last_key": f"max({key})", "last_change": "max(extract_date)"},
+        figures=tally | latest,
     )
     numbered = slices.numbered("_new_key", after=max(slices.figure("last_key"), default=0))
     return Merge(
         rows=numbered.withColumn(key, F.expr(f"coalesce({key}, _new_key)")).drop("_new_key"),
         counts=MergeCounts(**{name: sum(slices.figure(name)) for name in tally}),
-        last_change=max(slices.figure("last_change"), default=None),
+        has_changes=bool(slices.figure("last_change")),
+        last_extract=max(slices.figure("last_extract"), default=None),
     )
 
 
@@ -105,9 +111,10 @@ def _merged(lined_up: DataFrame, dimension: Dimension, blank_is_null: bool) -> D
     return _latest_only(_without_repeats(lined_up, dimension, blank_is_null=False), dimension)
 
 
-def _timeline(dimension: Dimension) -> str:
+def _timeline(dimension: Dimension, frame: str = "") -> str:
     """A SQL window over a member's rows in order, the stored ones first."""
-    return f"OVER (PARTITION BY {dimension.natural_key} ORDER BY extract_date NULLS FIRST, {dimension.key})"
+    stored_order = f"valid_from, {dimension.key}" if dimension.keeps_history else dimension.key
+    return f"OVER (PARTITION BY {dimension.natural_key} ORDER BY extract_date NULLS FIRST, {stored_order} {frame})"
 
 
 def _without_repeats(lined_up: DataFrame, dimension: Dimension, blank_is_null: bool) -> DataFrame:
@@ -119,7 +126,13 @@ def _without_repeats(lined_up: DataFrame, dimension: Dimension, blank_is_null: b
                       WHEN {key} IS NULL THEN 'changed'
                       WHEN lead(extract_date) {timeline} IS NULL THEN 'absent'
                       ELSE 'unchanged' END"""
-    flagged = lined_up.selectExpr("*", f"{action} AS action", f"{values} <=> lag({values}) {timeline} AS _repeats")
+    all_rows = _timeline(dimension, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    flagged = lined_up.selectExpr(
+        "*",
+        f"{action} AS action",
+        f"max(extract_date) {all_rows} AS last_extract",
+        f"{values} <=> lag({values}) {timeline} AS _repeats",
+    )
     return flagged.where(f"{key} IS NOT NULL OR NOT _repeats")
 
 
@@ -129,7 +142,7 @@ def _as_versions(rows: DataFrame, dimension: Dimension) -> DataFrame:
         "valid_to": F.expr(f"coalesce(valid_to, lead(load_date) {_timeline(dimension)})"),
     }
     status = {"is_current": F.expr("valid_to IS NULL"), "action": F.expr("if(valid_to IS NULL, action, NULL)")}
-    return rows.withColumns(periods).withColumns(status).selectExpr(*dimension.columns, "extract_date", "action")
+    return rows.withColumns(periods).withColumns(status).selectExpr(*dimension.columns, *_FINDINGS)
 
 
 def _latest_only(rows: DataFrame, dimension: Dimension) -> DataFrame:
@@ -139,7 +152,7 @@ def _latest_only(rows: DataFrame, dimension: Dimension) -> DataFrame:
         "first_loaded": F.expr(f"first(coalesce(first_loaded, load_date)) {timeline}"),
         "_is_latest": F.expr(f"lead(load_date) {timeline} IS NULL"),
     }
-    return rows.withColumns(carried).where("_is_latest").selectExpr(*dimension.columns, "extract_date", "action")
+    return rows.withColumns(carried).where("_is_latest").selectExpr(*dimension.columns, *_FINDINGS)
 
 
 def _comparable(dimension: Dimension, attribute: str, value: str) -> str:

@@ -21,25 +21,24 @@ from starmart.warehouse.schema import CUSTOMER, PRODUCT, SALES, Dimension
 from starmart.warehouse.storage import StoredTable
 
 # What a fact keeps from its own load, whatever the sources and dimensions say later.
-_BOUND_AT_LOAD = (
-    SALES.key,
-    "product_key",
-    "promotion_key",
-    "standard_cost_amount",
-    "gross_margin_amount",
-    "load_date",
-    "created_at",
-)
-# What it keeps as long as its order names the same customer.
-_BOUND_TO_CUSTOMER = ("customer_key", "store_key")
+_BOUND_AT_LOAD = (SALES.key, "load_date", "created_at")
+# What it keeps as long as it names the same customer or product.
+_BOUND_WHILE = {
+    "customer_key": "same_customer",
+    "store_key": "same_customer",
+    "product_key": "same_product",
+    "promotion_key": "same_product",
+}
+_AT_BOUND_COST = ("standard_cost_amount", "gross_margin_amount")
 
 
 def upsert_sales(sources: Sources, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Merge all source lines into the stored fact, and return ``fact_sales_id`` and ``action`` of each change.
 
-    Stored lines whose order has changed, typically by shipping, are 'updated'. They keep their id,
-    their product version with its cost and offer, and their customer version and store unless the
-    order now names another customer. Lines that the fact lacks are 'inserted', whatever their id.
+    Stored lines that have changed, typically by shipping, are 'updated'. They keep their id, and their
+    product version with its offer and their customer version with its store unless they now name
+    another product or customer. Cost and margin follow the new quantity and amount at that version's
+    unit cost. Lines that the fact lacks are 'inserted', whatever their id.
     Updates and inserts are published in turn, and a rerun finds only what is still to do.
     """
     table = warehouse.table(SALES)
@@ -47,10 +46,10 @@ def upsert_sales(sources: Sources, warehouse: Warehouse, run_date: date) -> Data
         raise ValueError("A fact loaded with fan_out has several rows per line and can't be merged by line id")
     last_id = table.marks.get("last_id", 0)
     differences = spool(_differences(table.read(), sources.on(run_date), warehouse))
-    updated = _updated_facts(differences.where("stored IS NOT NULL"))
+    updated = _updated_facts(differences.where("stored IS NOT NULL"), warehouse)
     _rewrite(warehouse, table, updated)
     load = FactLoad(warehouse, SALES, run_date, mandatory=sales.MANDATORY, id_order=[LINE_ID])
-    load.append(differences.where("stored IS NULL").drop("stored", "same_customer"))
+    load.append(differences.where("stored IS NULL").drop("stored", *_BOUND_WHILE.values()))
     inserted = load.table.read().where(f"{SALES.key} > {last_id}")
     changes = {"updated": updated, "inserted": inserted}
     return union_all(rows.selectExpr(SALES.key, f"'{action}' AS action") for action, rows in changes.items())
@@ -92,28 +91,35 @@ def repair_late_members(sources: Sources, warehouse: Warehouse) -> DataFrame:
 def _differences(facts: DataFrame, extract: Sources, warehouse: Warehouse) -> DataFrame:
     """The source lines that would load differently today, each with its ``stored`` fact, or null if it has none."""
     fresh = with_measures(resolve_lines(sales.distinct_lines(extract), extract, warehouse))
-    current_key = "max(customer_key) OVER (PARTITION BY customer_nk) AS current_customer_key"
-    stored = lookup(facts, warehouse.read(CUSTOMER), "customer_key", current_key)
-    follows = [name for name in SALES.columns if name not in (*_BOUND_AT_LOAD, *_BOUND_TO_CUSTOMER)]
-    unchanged = " AND ".join(["same_customer", *(f"{name} <=> stored.{name}" for name in follows)])
+    for dimension in (CUSTOMER, PRODUCT):
+        key = dimension.key
+        current_key = f"max(if(is_current, {key}, NULL)) OVER (PARTITION BY {dimension.natural_key}) AS current_{key}"
+        facts = lookup(facts, warehouse.read(dimension), key, current_key)
+    follows = [name for name in SALES.columns if name not in (*_BOUND_AT_LOAD, *_BOUND_WHILE, *_AT_BOUND_COST)]
+    unchanged = " AND ".join(["same_customer", "same_product", *(f"{name} <=> stored.{name}" for name in follows)])
     return (
-        fresh.join(stored.selectExpr(LINE_ID, "struct(*) AS stored"), LINE_ID, "left")
-        .selectExpr("*", "customer_key <=> stored.current_customer_key AS same_customer")
+        fresh.join(facts.selectExpr(LINE_ID, "struct(*) AS stored"), LINE_ID, "left")
+        .selectExpr(
+            "*",
+            "customer_key <=> stored.current_customer_key AS same_customer",
+            "product_key <=> stored.current_product_key AS same_product",
+        )
         .where(f"stored IS NULL OR ({sales.IS_COMPLETE}) AND NOT ({unchanged})")
     )
 
 
-def _updated_facts(changed: DataFrame) -> DataFrame:
+def _updated_facts(changed: DataFrame, warehouse: Warehouse) -> DataFrame:
     values = {name: name for name in SALES.columns}
     values |= {name: f"stored.{name}" for name in _BOUND_AT_LOAD}
-    values |= {name: f"if(same_customer, stored.{name}, {name})" for name in _BOUND_TO_CUSTOMER}
+    values |= {name: f"if({same}, stored.{name}, {name})" for name, same in _BOUND_WHILE.items()}
     values["stored_month"] = "stored.order_month"
-    return changed.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+    bound = changed.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+    return sales.with_margin(lookup(bound, warehouse.read(PRODUCT), "product_key", "standard_cost"))
 
 
 def _earliest_versions(warehouse: Warehouse, dimension: Dimension, *attributes: str) -> DataFrame:
-    key = dimension.key
-    values = [F.min(key).alias(f"earliest_{key}"), *(F.min_by(name, key).alias(name) for name in attributes)]
+    key, age = dimension.key, F.struct("valid_from", dimension.key)
+    values = [F.min_by(key, age).alias(f"earliest_{key}"), *(F.min_by(name, age).alias(name) for name in attributes)]
     return warehouse.read(dimension).groupBy(dimension.natural_key).agg(*values)
 
 

@@ -17,8 +17,9 @@ from starmart.runtime import concurrently
 from starmart.sources.extracts import SourceError, Sources
 from starmart.staging.members import members
 from starmart.warehouse.catalog import Warehouse
+from starmart.warehouse.privacy import without_personal_data
 from starmart.warehouse.schema import DIMENSIONS, Dimension
-from starmart.warehouse.storage import StoredTable
+from starmart.warehouse.storage import Batch, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +29,14 @@ def refresh_dimensions(
 ) -> dict[str, MergeCounts]:
     """Merge the extract of ``run_date`` into the dimensions, side by side, and report on each by name.
 
-    Applying an extract again changes nothing. One older than a dimension's latest change is refused.
+    Applying an extract again changes nothing. One older than the latest that was applied is refused.
     """
 
     def refresh(dimension: Dimension) -> MergeCounts:
         table = warehouse.table(dimension)
-        if (applied := _last_extract(table)) and run_date < applied:
+        if (applied := last_extract(table)) and run_date < applied:
             raise SourceError(f"{dimension.name} already holds the extract of {applied}, which is after {run_date}")
-        return merge_into(table, members(sources.on(run_date), dimension))
+        return merge_into(table, storable_members(sources.on(run_date), warehouse, dimension))
 
     counts = concurrently(warehouse.spark, *(partial(refresh, dimension) for dimension in dimensions))
     return {dimension.name: counted for dimension, counted in zip(dimensions, counts)}
@@ -57,26 +58,35 @@ def catch_up_dimensions(
 
     def catch_up(dimension: Dimension) -> MergeCounts:
         table = warehouse.table(dimension)
-        applied = _last_extract(table)
+        applied = last_extract(table)
         backlog = sources.between(applied and applied + timedelta(days=1), through)
-        return merge_into(table, members(backlog, dimension), load_date)
+        return merge_into(table, storable_members(backlog, warehouse, dimension), load_date)
 
     counts = concurrently(warehouse.spark, *(partial(catch_up, dimension) for dimension in dimensions))
     return {dimension.name: counted for dimension, counted in zip(dimensions, counts)}
 
 
+def storable_members(sources: Sources, warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """A dimension's members in the extracts, without the personal data of the persons that were erased."""
+    return without_personal_data(members(sources, dimension), warehouse, dimension)
+
+
 def merge_into(table: StoredTable, incoming: DataFrame, load_date: date | None = None, **marks: Any) -> MergeCounts:
     """Merge staged members into a stored dimension, validate the result and publish it with ``marks``.
 
-    Nothing is written if no member is new or changed.
+    If no member is new or changed, no rows are written, and only the extract's date is recorded.
     """
     dimension = table.definition
     dated = incoming.withColumn("load_date", F.lit(load_date) if load_date else F.col("extract_date"))
     merge = merge_with_keys(table.read(), dated, dimension)
-    if merge.last_change:
+    applied = last_extract(table)
+    latest = max(filter(None, [applied, merge.last_extract]), default=None)
+    if merge.has_changes:
         batch = table.stage(merge.rows)
         validate_dimension(table.read_batch(batch), dimension)
-        table.replace(batch, last_extract=str(merge.last_change), **marks)
+        table.replace(batch, last_extract=str(latest), **marks)
+    elif latest != applied:
+        table.append(Batch(), last_extract=str(latest), **marks)
     log.info("%s: %s", dimension.name, merge.counts)
     return merge.counts
 
@@ -91,6 +101,7 @@ def validate_dimension(rows: DataFrame, dimension: Dimension) -> None:
     enforce(dimension.name, *checks)
 
 
-def _last_extract(table: StoredTable) -> date | None:
+def last_extract(table: StoredTable) -> date | None:
+    """The date of the latest extract that was merged into a dimension."""
     applied = table.marks.get("last_extract")
     return applied and date.fromisoformat(applied)

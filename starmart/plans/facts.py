@@ -18,9 +18,9 @@ from starmart.operators.constraints import (
     uniqueness_violations,
 )
 from starmart.operators.dedup import absent_from
-from starmart.operators.ordering import Slices
+from starmart.operators.ordering import FixedRanges, Slices
 from starmart.plans.calendar import cover_date_keys
-from starmart.runtime import concurrently, temporary_spool
+from starmart.runtime import concurrently, held_in_memory, temporary_spool
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import CALENDAR, Fact
 from starmart.warehouse.storage import Batch
@@ -45,6 +45,9 @@ class FactLoad:
     Rows that lack a ``mandatory`` value go to the fact's quarantine. The others get consecutive ids
     in the order ``id_order``, pass through ``derive`` for their remaining columns, and are published
     only once the written files are valid. With ``fan_out``, a source line may have several rows.
+
+    Given the ``ranges`` of the first ordering column, rows are written only once, and the shuffle that
+    orders them also drops the copies of a line, except under ``fan_out``.
     """
 
     def __init__(
@@ -57,6 +60,7 @@ class FactLoad:
         id_order: Sequence[str],
         derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         fan_out: bool = False,
+        ranges: FixedRanges | None = None,
     ):
         self.table = warehouse.table(fact)
         self._quarantine = warehouse.table(fact.quarantine)
@@ -67,6 +71,7 @@ class FactLoad:
         self._id_order = id_order
         self._derive = derive
         self._fan_out = fan_out
+        self._ranges = ranges
 
     def replace(self, rows: DataFrame) -> LoadCounts:
         """Store ``rows`` in place of the whole table, restarting its ids at 1."""
@@ -100,7 +105,10 @@ class FactLoad:
     def _stage(self, rows: DataFrame, last_id: int, only_new_rejects: bool = False) -> tuple[Batch, Batch, LoadCounts]:
         fact, spark = self._fact, self._warehouse.spark
         added = {"missing_columns": missing_columns(self._mandatory), "load_date": F.lit(self._run_date)}
-        ranged = rows.withColumns(added).repartitionByRange(*self._id_order)
+        if self._ranges:
+            ranged, storage = self._ranges.partition(rows, drop_copies=not self._fan_out), held_in_memory()
+        else:
+            ranged, storage = rows.repartitionByRange(*self._id_order), temporary_spool(spark)
         first_date, last_date = date_key_extremes(fact)
         figures = {
             "loaded": f"count_if({_ACCEPTED})",
@@ -109,9 +117,10 @@ class FactLoad:
             "first_date": f"{first_date} FILTER (WHERE {_ACCEPTED})",
             "last_date": f"{last_date} FILTER (WHERE {_ACCEPTED})",
         }
-        with temporary_spool(spark) as spool:
-            # Rejected rows are stored unnumbered, so one pass over the sources serves both tables.
-            slices = Slices(ranged, self._id_order, tier=f"if({_ACCEPTED}, 0, NULL)", figures=figures, store=spool)
+        with storage as store:
+            # Rejected rows are kept unnumbered, so one pass over the sources serves both tables.
+            tier = f"if({_ACCEPTED}, 0, NULL)"
+            slices = Slices(ranged.withColumns(added), self._id_order, tier=tier, figures=figures, store=store)
             loaded, rejected = sum(slices.figure("loaded")), sum(slices.figure("rejected"))
             numbered = slices.numbered(fact.key, after=last_id)
 

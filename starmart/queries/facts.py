@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import suppress
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,26 +11,14 @@ from starmart.plans.corrections import repair_late_members
 from starmart.plans.dimensions import catch_up_dimensions, refresh_dimensions
 from starmart.plans.inventory import load_inventory_snapshots
 from starmart.plans.keys import with_natural_keys
+from starmart.plans.lifecycle import ORDER_LIFECYCLE, track_orders
 from starmart.plans.purchases import append_purchases, load_purchases
 from starmart.plans.sales import load_new_sales, load_sales
 from starmart.queries.inputs import empty_warehouse, warehouse_with
 from starmart.queries.periods import PREVIOUS_RUN_DATE, RUN_DATE, RUN_DATES
-from starmart.runtime import union_all
 from starmart.sources.extracts import Sources
 from starmart.warehouse.catalog import Warehouse
-from starmart.warehouse.control import read_watermark
-from starmart.warehouse.schema import (
-    CUSTOMER,
-    INVENTORY,
-    PRODUCT,
-    PROMOTION,
-    PURCHASES,
-    RUN_CONTROL,
-    SALES,
-    Fact,
-    Table,
-)
-from starmart.warehouse.storage import Batch, StoredTable
+from starmart.warehouse.schema import CUSTOMER, INVENTORY, PRODUCT, PROMOTION, PURCHASES, SALES, Fact
 
 
 def fact_sales(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -97,33 +83,12 @@ def fact_sales_incremental(spark: SparkSession, source_folder: str) -> DataFrame
     )
 
 
-def fact_sales_restart(spark: SparkSession, source_folder: str) -> DataFrame:
-    """A recovery drill: the stored state after a whole run, after a stopped run is resumed, and after a repeat."""
+def fact_order_lifecycle(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The order snapshot after four runs, each with the customers of the latest extract."""
     sources, warehouse = Sources(spark, source_folder), empty_warehouse(spark)
-
-    def run(target: Warehouse, run_date: date) -> None:
-        refresh_dimensions(sources, target, run_date, SALES.dimensions)
-        load_new_sales(sources, target, run_date)
-
-    def state(stage: str) -> DataFrame:
-        watermark = read_watermark(warehouse, SALES.name)
-        return warehouse.read(SALES).selectExpr(
-            f"'{stage}' AS stage",
-            "count(*) AS fact_rows",
-            "count(DISTINCT sales_order_line_id) AS distinct_lines",
-            "max(fact_sales_id) AS max_fact_id",
-            "sum(total_due_line) AS total_due",
-            f"bigint({'NULL' if watermark is None else watermark}) AS watermark",
-        )
-
-    run(warehouse, PREVIOUS_RUN_DATE)
-    stages = [state("first_run")]
-    with suppress(_Stopped):
-        run(_FailingControlWarehouse(spark, warehouse.location), RUN_DATE)
-    for stage in ("resumed", "repeated"):
-        run(warehouse, RUN_DATE)
-        stages.append(state(stage))
-    return union_all(stages)
+    for run_date in RUN_DATES:
+        track_orders(sources, warehouse, run_date, extract_date=RUN_DATE)
+    return warehouse.read(ORDER_LIFECYCLE).drop("order_month")
 
 
 def late_member_repair(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -216,20 +181,3 @@ def _loaded_run_by_run(sources: Sources, fact: Fact, load: Callable) -> Warehous
         refresh_dimensions(sources, warehouse, run_date, fact.dimensions)
         load(sources, warehouse, run_date)
     return warehouse
-
-
-class _Stopped(RuntimeError):
-    """Ends a run of the recovery drill."""
-
-
-class _UnwritableTable(StoredTable):
-    def stage(self, rows: DataFrame, max_rows_per_file: int = 0) -> Batch:
-        raise _Stopped(f"stopped before writing {self.definition.name}")
-
-
-class _FailingControlWarehouse(Warehouse):
-    """Lets a run publish its facts and stops it when it goes on to write the watermark."""
-
-    def table(self, definition: Table) -> StoredTable:
-        table = super().table(definition)
-        return _UnwritableTable(self.spark, table.path, definition) if definition is RUN_CONTROL else table

@@ -49,21 +49,23 @@ FACT_SALES_INCREMENTAL = statement(f"""
            (net - standard_cost_amount)::DECIMAL(18,4) AS gross_margin_amount
     FROM ({_BOUND_AT_LOAD})""")
 
-FACT_SALES_RESTART = statement(f"""
-    WITH first_run AS (SELECT * FROM visible WHERE run_date = '{PREVIOUS_RUN_DATE}'),
-    both_runs AS (
-        SELECT * FROM first_run
-        UNION ALL
-        SELECT * FROM visible
-        WHERE run_date = '{RUN_DATE}'
-          AND coalesce(sales_order_line_id > (SELECT max(sales_order_line_id) FROM first_run), true))
-    SELECT stage, count(*) FILTER (complete) AS fact_rows, fact_rows AS distinct_lines,
-           nullif(fact_rows, 0) AS max_fact_id, (sum(b.total_due) FILTER (complete))::DECIMAL(28,4) AS total_due,
-           max(sales_order_line_id) AS watermark
-    FROM (VALUES ('first_run', '{PREVIOUS_RUN_DATE}'), ('resumed', '{RUN_DATE}'), ('repeated', '{RUN_DATE}'))
-         stages(stage, day)
-    LEFT JOIN both_runs b ON run_date <= day::DATE
-    GROUP BY stage""")
+FACT_ORDER_LIFECYCLE = statement(f"""
+    WITH seen AS (
+        SELECT *, shipdate::DATE <= run_date AS shipped,
+               CASE WHEN shipped THEN 'shipped' WHEN duedate::DATE < run_date THEN 'overdue' ELSE 'open' END AS status
+        FROM facts JOIN runs ON landedat::DATE <= run_date),
+    states AS (
+        SELECT run_date, salesorderid, salesordernumber, customerid, order_date_key, due_date_key, ship_date_key,
+               shipping_days, on_time_delivery, shipped, status, count(*) AS line_count, sum(orderqty)::BIGINT AS units,
+               sum(net)::DECIMAL(28,4) AS net_sales, sum(total_due)::DECIMAL(28,4) AS total_due
+        FROM seen GROUP BY ALL)
+    SELECT salesorderid, salesordernumber AS sales_order_number, {known("customerid", "customer")}, order_date_key,
+           due_date_key, if(shipped, ship_date_key, NULL) AS ship_date_key,
+           if(shipped, shipping_days, NULL) AS shipping_days, if(shipped, on_time_delivery, NULL) AS on_time_delivery,
+           line_count, units, net_sales, total_due, status,
+           min(run_date) OVER (PARTITION BY salesorderid) AS first_loaded,
+           min(run_date) OVER (PARTITION BY salesorderid, line_count, status) AS last_changed
+    FROM states QUALIFY run_date = '{RUN_DATE}'""")
 
 LATE_MEMBER_REPAIR = statement(f"""
     SELECT sales_order_line_id,

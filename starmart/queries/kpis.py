@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.purchases import load_purchases
-from starmart.plans.sales import append_sales, load_sales
+from starmart.plans.sales import append_landed_sales, load_sales
 from starmart.plans.summaries import refresh_monthly_sales
 from starmart.queries.inputs import empty_warehouse, scratch_namespace, source_star, warehouse_with
 from starmart.queries.periods import RUN_DATE, RUN_DATES
@@ -81,7 +81,7 @@ def kpi_incremental_refresh(spark: SparkSession, source_folder: str) -> DataFram
     sources, warehouse = Sources(spark, source_folder), empty_warehouse(spark)
     refreshes = []
     for load_date in RUN_DATES:
-        append_sales(sources.landed_through(load_date), warehouse, RUN_DATE)
+        append_landed_sales(sources.landed_through(load_date), warehouse, RUN_DATE)
         refreshes.append(refresh_monthly_sales(warehouse).selectExpr(f"DATE '{load_date}' AS load_date", "*"))
     return union_all(refreshes).selectExpr(
         "load_date",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.queries.inputs import source_star
 from starmart.queries.periods import FIRST_TRADING_DAY, RUN_DATE
-from starmart.reports import channels, customers, delivery, history, inventory, products, purchasing
+from starmart.reports import channels, customers, delivery, fifo, history, inventory, products, purchasing
 from starmart.sources.extracts import Sources
 from starmart.staging.sales import offers
 
@@ -72,6 +72,11 @@ def customer_cohorts(spark: SparkSession, source_folder: str) -> DataFrame:
     return customers.cohorts(source_star(spark, source_folder))
 
 
+def fifo_cost_of_sales(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Each sales line's cost and margin at the prices paid for its units, first in, first out."""
+    return fifo.fifo_costs(Sources(spark, source_folder), RUN_DATE)
+
+
 def margin_as_of_order(spark: SparkSession, source_folder: str) -> DataFrame:
     """Monthly margin at the cost of the order day and at the current cost."""
     return history.margin_as_of_order(source_star(spark, source_folder))

@@ -29,10 +29,11 @@ SALES_BRIDGE = statement("""
         SELECT product_nk, category, make_date(year + back, month, 1) AS month_start,
                sum(if(back = 0, net, 0)) AS sales_now, sum(if(back = 0, orderqty, 0)) AS units_now,
                sum(if(back = 1, net, 0)) AS sales_then, sum(if(back = 1, orderqty, 0)) AS units_then,
-               units_now > 0 AND units_then > 0 AS in_both,
+               product_nk IS NOT NULL AND units_now > 0 AND units_then > 0 AS in_both,
                if(in_both, ((units_now - units_then) * (sales_then * 10000)::HUGEINT // units_then)::BIGINT * 0.0001, 0)
                    AS volume
-        FROM (SELECT *, unnest([0, 1]) AS back FROM product_facts) GROUP BY product_nk, category, month_start)
+        FROM (SELECT *, unnest([0, 1]) AS back FROM facts LEFT JOIN product_now ON product_nk = productid)
+        GROUP BY product_nk, category, month_start)
     SELECT month_start, category, sum(sales_then)::DECIMAL(28,4) AS previous_sales,
            sum(volume)::DECIMAL(28,4) AS volume_effect,
            sum(if(in_both, sales_now - sales_then - volume, 0))::DECIMAL(28,4) AS price_effect,
@@ -40,6 +41,25 @@ SALES_BRIDGE = statement("""
            sum(sales_now)::DECIMAL(28,4) AS net_sales
     FROM paired WHERE month_start <= (SELECT max(orderdate) FROM product_facts) GROUP BY ALL""")
 
+FIFO_COST_OF_SALES = statement("""
+    WITH sold AS (
+        SELECT sales_order_line_id, productid, net, if(orderqty > 0 AND productid IS NOT NULL, orderqty, 0) AS moved,
+               sum(moved) OVER (PARTITION BY productid ORDER BY orderdate, sales_order_line_id)::BIGINT AS sold_through
+        FROM facts),
+    lots AS (
+        SELECT productid, unitprice, orderqty AS bought,
+               sum(orderqty) OVER (PARTITION BY productid ORDER BY orderdate, purchase_order_line_id)::BIGINT
+                   AS bought_through
+        FROM purchases WHERE orderqty > 0),
+    draws AS (
+        SELECT sales_order_line_id, unitprice::DECIMAL(28,4) AS price,
+               least(sold_through, bought_through) - greatest(sold_through - moved, bought_through - bought) AS units
+        FROM sold JOIN lots USING (productid) WHERE units > 0)
+    SELECT sales_order_line_id, coalesce(sum(units), 0)::BIGINT AS costed_units, moved - costed_units AS uncosted_units,
+           count(units) AS lot_count, coalesce(sum(units * price), 0)::DECIMAL(28,4) AS fifo_cost,
+           if(moved > 0 AND uncosted_units = 0, net - fifo_cost, NULL)::DECIMAL(28,4) AS fifo_margin
+    FROM sold LEFT JOIN draws USING (sales_order_line_id) GROUP BY sales_order_line_id, moved, net""")
+
 TOP_PRODUCTS = statement("""
     SELECT year, month, category,
            (row_number() OVER (PARTITION BY year, month, category ORDER BY sum(net) DESC, product_nk))::INT AS place,

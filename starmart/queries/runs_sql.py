@@ -61,6 +61,29 @@ DAILY_INCREMENTAL = statement(f"""
                {_calendar_days("both_runs", "bought", RUN_DATE)}, NULL
         {"".join(map(_growth_of, _MEMBERS))})""")
 
+DAILY_ALL_FACTS = statement("""
+    WITH added AS (
+        SELECT 'fact_sales' AS fact, run_date AS day, productid, total_due AS amount FROM batches WHERE complete
+        UNION ALL
+        SELECT 'fact_purchases', (SELECT min(run_date) FROM runs WHERE run_date >= landedat::DATE), productid,
+               line_total
+        FROM purchases
+        UNION ALL
+        SELECT 'fact_inventory_snapshot', run_date, productid, quantity
+        FROM productinventory JOIN runs ON run_date = extractdate WHERE quantity IS NOT NULL),
+    first_seen AS (SELECT product_nk AS productid, min(valid_from) AS known_from FROM product_runs GROUP BY ALL),
+    reported AS (
+        SELECT *, unnest(['fact_sales', 'fact_purchases', 'fact_inventory_snapshot']) AS table_name,
+               (SELECT max(landedat) FROM purchaseorderdetail WHERE landedat::DATE <= run_date) AS landed
+        FROM watermarks)
+    SELECT run_date, table_name, count(*) FILTER (day = run_date) AS rows_added, count(day) AS row_count,
+           count(*) FILTER (day = run_date AND coalesce(known_from > day, true)) AS unresolved_products,
+           (sum(amount) FILTER (day = run_date))::DECIMAL(28,4) AS control_total,
+           max(mark_after) FILTER (table_name = 'fact_sales') AS id_watermark,
+           max(landed) FILTER (table_name = 'fact_purchases') AS landed_watermark
+    FROM reported LEFT JOIN added ON fact = table_name AND day <= run_date LEFT JOIN first_seen USING (productid)
+    GROUP BY run_date, table_name""")
+
 WAREHOUSE_TABLES = statement(f"""
     SELECT 'dim_product' AS table_name, false AS created, count(*) AS row_count FROM product_now
     UNION ALL SELECT 'dim_customer', false, count(*) FROM customer_now

@@ -26,7 +26,8 @@ def _overwritten(member: str, extracts: str) -> str:
               QUALIFY extractdate = max(extractdate) OVER (PARTITION BY {member}_nk))"""
 
 
-def _versioned(member: str, extracts: str) -> str:
+def versioned(member: str, extracts: str) -> str:
+    """A dimension's history from the extracts that meet a condition."""
     return f"""
         SELECT row_number() OVER (ORDER BY extractdate, {member}_nk) AS {member}_key,
                * EXCLUDE (extractdate, compared),
@@ -108,7 +109,7 @@ _INPUTS = """
 
 def _states(member: str) -> str:
     """A dimension from the latest extract ('now'), from all extracts ('dim') and from the runs' extracts ('runs')."""
-    merged = _versioned if member in VERSIONED_MEMBERS else _overwritten
+    merged = versioned if member in VERSIONED_MEMBERS else _overwritten
     return f"""
     {member}_now AS (SELECT * EXCLUDE (extractdate) FROM {member}_input WHERE extractdate = '{RUN_DATE}'),
     {member}_dim AS ({merged(member, "true")}),

@@ -10,12 +10,12 @@ import json
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.files import Folder
@@ -61,6 +61,22 @@ def temporary_spool(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataF
         yield partial(_spool_into, folder)
 
 
+@contextmanager
+def held_in_memory() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that lets several actions share rows, until the block ends, without writing them.
+
+    What doesn't fit is read again from the last shuffle, and what an executor loses is recomputed,
+    so the rows and their partitioning must come out the same every time.
+    """
+    with ExitStack() as releases:
+
+        def hold(rows: DataFrame) -> DataFrame:
+            releases.callback(rows.unpersist)
+            return rows.persist(StorageLevel.MEMORY_ONLY)
+
+        yield hold
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps side by side, wait for all of them, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

@@ -38,7 +38,11 @@ def with_orders(lines: DataFrame, sources: Sources) -> DataFrame:
     """The lines that have a header, with its number, date and vendor, and their total. Some are incomplete."""
     headers = sources.table("purchaseorderheader").withColumn("order_date_key", date_key("orderdate"))
     orders = headers.selectExpr(
-        "purchaseorderid", "string(purchaseorderid) AS purchase_order_number", "order_date_key", "vendorid AS vendor_nk"
+        "purchaseorderid",
+        "string(purchaseorderid) AS purchase_order_number",
+        "orderdate AS ordered_at",
+        "order_date_key",
+        "vendorid AS vendor_nk",
     )
     return skew_join(lines, orders, "purchaseorderid").withColumn("line_total", extended("order_qty", "unit_price"))
 

@@ -7,10 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.plans.dimensions import merge_into
+from starmart.plans.dimensions import merge_into, storable_members
 from starmart.plans.sales import append_sales
 from starmart.sources.extracts import Sources
-from starmart.staging.members import members
 from starmart.streaming.landing import Landing, holds_batch
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import CUSTOMER, SALES
@@ -42,6 +41,7 @@ def stream_customers(landing: Landing, source_folder: str, warehouse: Warehouse)
         first, last = customers.selectExpr("min(extractdate)", "max(extractdate)").first()
         if first is not None and not holds_batch(table, batch_id):
             sources = Sources(warehouse.spark, source_folder).with_table("salescustomer", customers)
-            merge_into(table, members(sources.between(first, last), CUSTOMER), stream_batch=batch_id)
+            arrived = storable_members(sources.between(first, last), warehouse, CUSTOMER)
+            merge_into(table, arrived, stream_batch=batch_id)
 
     return landing.start(landing.stream(warehouse.spark, "salescustomer"), warehouse, CUSTOMER.name, merge)

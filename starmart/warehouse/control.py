@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from threading import Lock
+
 from pyspark.sql import functions as F
 
 from starmart.runtime import literal_rows
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import RUN_CONTROL
 
+# Facts load side by side, and each stores its mark in the one table.
+_writing = Lock()
+
 
 def read_watermark(warehouse: Warehouse, load_name: str) -> int | None:
     """The highest id that a load has passed. A missing row, null or empty text means none yet."""
-    rows = warehouse.read(RUN_CONTROL).where(F.col("pipeline_name") == load_name)
-    stored = rows.select("last_watermark_value").first()
-    return int(stored[0]) if stored and stored[0] else None
+    stored = _stored_text(warehouse, load_name)
+    return int(stored) if stored else None
+
 
+def read_landing_watermark(warehouse: Warehouse, load_name: str) -> datetime | None:
+    """The latest landing time that a load has passed, for loads that go by time instead of by id."""
+    stored = _stored_text(warehouse, load_name)
+    return datetime.fromisoformat(stored) if stored else None
 
-def store_watermark(warehouse: Warehouse, load_name: str, watermark: int | None) -> None:
+
+def store_watermark(warehouse: Warehouse, load_name: str, watermark: int | datetime | None) -> None:
     """Insert or update one load's row, with the time of the change. Other loads' rows stay as they are."""
-    control = warehouse.table(RUN_CONTROL)
     row = literal_rows(
         warehouse.spark,
         [{"pipeline_name": load_name, "last_watermark_value": None if watermark is None else str(watermark)}],
         "pipeline_name string, last_watermark_value string",
     )
-    others = control.read().where(F.col("pipeline_name") != load_name)
-    control.replace(control.stage(others.unionByName(control.conform(row))))
+    with _writing:
+        control = warehouse.table(RUN_CONTROL)
+        others = control.read().where(F.col("pipeline_name") != load_name)
+        control.replace(control.stage(others.unionByName(control.conform(row))))
 
 
 def advance_watermark(warehouse: Warehouse, load_name: str, highest_id: int | None) -> None:
@@ -35,3 +47,9 @@ def advance_watermark(warehouse: Warehouse, load_name: str, highest_id: int | No
     stored = read_watermark(warehouse, load_name)
     if stored is None or highest_id > stored:
         store_watermark(warehouse, load_name, highest_id)
+
+
+def _stored_text(warehouse: Warehouse, load_name: str) -> str | None:
+    rows = warehouse.read(RUN_CONTROL).where(F.col("pipeline_name") == load_name)
+    stored = rows.select("last_watermark_value").first()
+    return stored[0] if stored else None

@@ -54,7 +54,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 @pytest.fixture(scope="session")
 def data_folder() -> str:
     """The folder that holds the sample data at three scales."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01, sf0.1.")
 
 
 @pytest.fixture(scope="session")

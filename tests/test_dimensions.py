@@ -104,6 +104,16 @@ def test_a_repeated_extract_writes_nothing_and_an_older_one_is_refused(make_sour
     assert warehouse.table(STORE).version == 1
 
 
+def test_a_stale_extract_is_refused_after_an_unchanged_one(make_sources, warehouse):
+    names = stores(JANUARY, {1: "A"}) + stores(FEBRUARY, {1: "B"}) + stores(MARCH, {1: "A"})
+    sources = make_sources(businessentity=names)
+    for day in (JANUARY, MARCH):
+        refresh_dimensions(sources, warehouse, day, [STORE])
+    with pytest.raises(SourceError, match="already holds the extract of 2011-03-31"):
+        refresh_dimensions(sources, warehouse, FEBRUARY, [STORE])
+    assert rows_of(warehouse.read(STORE), "store_name") == [("A",)]
+
+
 def test_catching_up_resumes_after_the_last_extract_and_keeps_same_day_versions(make_sources, warehouse):
     colors = {JANUARY: "Red", FEBRUARY: "Blue", MARCH: "Red"}
     sources = make_sources(product=[{"productid": 1, "color": c, "extractdate": day} for day, c in colors.items()])

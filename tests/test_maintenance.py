@@ -72,6 +72,20 @@ def test_an_upsert_updates_inserts_and_keeps_what_was_bound_at_load(
     assert warehouse.table(SALES).version == table.version
 
 
+def test_an_upsert_costs_new_quantities_at_the_bound_version(load_january, make_sources, warehouse):
+    load_january()
+    edited = [line(10, 1, orderqty=5), line(20, 2, unitprice=7), line(30, 3, productid=2, orderqty=2), LINES[3]]
+    sources = make_sources(**MEMBERS, salesorderheader=ORDERS, salesorderdetail=edited)
+    assert upsert_sales(sources, warehouse, FEBRUARY).count() == 3
+    columns = ("fact_sales_id", "product_key", "line_subtotal", "standard_cost_amount", "gross_margin_amount")
+    assert rows_of(warehouse.read(SALES), *columns) == [
+        (1, 1, 50, 5, 45),
+        (2, 1, 7, 1, 6),
+        (3, 3, 20, 6, 14),
+        (4, 1, 10, 1, 9),
+    ]
+
+
 def test_a_repair_fills_only_the_missing_keys_and_then_finds_nothing(load_january, warehouse):
     lines = [line(1), *[line(2, productid=2, orderqty=2)] * 2, line(3, 2), line(4, productid=99)]
     sources = load_january([order(1), order(2, customerid=2)], lines)
@@ -116,6 +130,13 @@ def test_compaction_that_changes_a_value_is_not_published(fragmented, warehouse,
     assert warehouse.table(SALES).folders == folders
 
 
+def test_many_small_files_in_one_folder_are_compacted(spark, warehouse):
+    table = warehouse.table(Table(name="ids", columns={"id": "bigint", "month": "int"}, partition="month"))
+    table.append(table.stage(spark.range(400).selectExpr("id", "1 AS month"), max_rows_per_file=10))
+    assert (compact(table), compact(table)) == (1, 0)
+    assert (len(table.read().inputFiles()), table.read().count()) == (1, 400)
+
+
 def test_an_unpartitioned_table_is_compacted_whole_and_keeps_its_marks(spark, warehouse):
     table = warehouse.table(Table(name="ids", columns={"id": "bigint"}))
     for start in (0, 3, 6):

@@ -6,15 +6,20 @@ import inspect
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from starmart.operators.dedup import absent_from, id_ranges, in_range
 from starmart.operators.joins import skew_join
-from starmart.operators.ordering import number_rows
-from starmart.queries import kpis, reports
+from starmart.operators.ordering import FixedRanges, number_rows
+from starmart.plans.dimensions import refresh_dimensions
+from starmart.plans.sales import load_sales
+from starmart.queries import kpis, models, reports
 from starmart.queries.periods import RUN_DATE
 from starmart.sources.extracts import Sources
 from starmart.staging import sales
+from starmart.warehouse.schema import PRODUCT
+from tests.comparison import frame, rows_of
 
 REPORTS = [
     query for _, query in inspect.getmembers(reports, inspect.isfunction) if query.__module__ == reports.__name__
@@ -94,6 +99,67 @@ def test_a_hot_key_is_split_even_where_a_plain_join_would_not_be(spark, hot_key)
     assert share(skew_join(rows, totals, "k", "left")) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_that_cannot_be_null_is_split_too(spark, how):
+    rows = spark.range(0, 300_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
+    totals = spark.range(300_000).groupBy(F.expr("abs(id) AS k")).count()
+    joined = skew_join(rows, totals, "k", how)
+    assert not rows.schema["k"].nullable
+    # A filter that can't be pushed below the join keeps all columns in its shuffle.
+    assert largest_task_share(joined.where(F.xxhash64(*joined.columns, F.spark_partition_id()) != 0)) < 0.1
+
+
+def test_exploded_list_heads_are_not_broadcast_at_the_default_threshold(spark, data_folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.shuffle.partitions": "4"})
+    result = models.product_recommendations(spark, f"{data_folder}/sf0.001")
+    result.collect()
+    assert "isFinalPlan=true" in plan(result)
+    assert set(re.findall(r"(\w+Join)\S* \[position", plan(result))) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("query", [kpis.kpi_sales_revenue, reports.sales_category_rollup])
+def test_lines_are_summed_before_they_are_shuffled_by_product(spark, awkward_folder, query):
+    text = plan(query(spark, awkward_folder))
+    above_the_lines = text[: text.index("SortMergeJoin [sales_order_id")]
+    last_shuffle = above_the_lines[above_the_lines.rindex("Exchange hashpartitioning") :].splitlines()
+    assert "product_nk" in last_shuffle[0] and "partial_sum" in last_shuffle[1]
+
+
+def test_the_sales_load_shuffles_lines_three_times_and_writes_them_once(spark, awkward_folder, warehouse, monkeypatch):
+    sources, writes, write = Sources(spark, awkward_folder), {}, DataFrameWriter.parquet
+    refresh_dimensions(sources, warehouse, RUN_DATE, [PRODUCT])
+
+    def recording(writer, path, **options):
+        writes[path.split("/")[-2]] = plan(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    load_sales(sources, warehouse, RUN_DATE)
+    assert set(writes) == {"fact_sales", "quarantine_sales", "dim_date", "etl_run_control"}
+    down_to_the_lines = writes["fact_sales"].partition("salesorderdetail.parquet")[0]
+    assert len(re.findall(r"\bExchange ", down_to_the_lines)) == 3
+
+
+def test_a_batch_with_one_very_old_copy_reads_only_the_stored_ids_near_its_own(spark, tmp_path):
+    spark.range(0, 200_000, 2, numPartitions=20).write.parquet(str(tmp_path / "history"))
+    batch = frame(spark, "id bigint", (10,), (100_001,), *zip(range(199_998, 200_100)))
+    nearby = in_range(spark.read.parquet(str(tmp_path / "history")), "id", id_ranges(batch, "id", most=3)["id"])
+    assert rows_of(nearby) == [(10,), (199_998,)]
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 3 * 5000
+    assert rows_of(absent_from(batch, nearby, "id")) == [(100_001,), *zip(range(199_999, 200_100))]
+
+
+def test_fixed_ranges_are_even_and_ordered_and_notice_a_hot_value(spark):
+    ids = spark.range(0, 100_000, numPartitions=8).selectExpr("if(id < 90000, id div 2, id * id * 1000) AS id")
+    ranges = FixedRanges.of(ids, "id", min_rows=10_000)
+    parts = ranges.partition(ids, drop_copies=True).groupBy(F.spark_partition_id())
+    _, lows, highs, sizes = zip(*rows_of(parts.agg(F.min("id"), F.max("id"), F.count("*"))))
+    assert all(high < low for high, low in zip(highs, lows[1:]))
+    assert sum(sizes) == 55_000 and max(sizes) < 13_000 and not ranges.has_hot_value
+    assert FixedRanges.of(ids.selectExpr("if(id % 3 = 0, 7, id) AS id"), "id").has_hot_value
+
+
 def test_numbering_spreads_clustered_ids_evenly(spark):
     ids = spark.range(0, 100_000, numPartitions=8).selectExpr("if(id < 90000, id, id * id * 1000) AS id")
     assert largest_task_share(number_rows(ids, ["id"], "n")) < 0.1

@@ -6,14 +6,17 @@ from datetime import date
 
 import pytest
 
-from starmart.audits.constraints import check_not_null
+from starmart.audits.constraints import check_foreign_keys, check_not_null, check_unique
 from starmart.audits.sales import reconcile_lines
 from starmart.audits.sources import duplicate_customers
 from starmart.audits.watermarks import missed_lines
-from starmart.reports import channels, customers, delivery, inventory, products
+from starmart.operators.scd import attribute_changes
+from starmart.reports import channels, customers, delivery, history, inventory, products
+from starmart.reports.fifo import fifo_costs
 from starmart.reports.star import SourceStar
-from starmart.warehouse.schema import SALES
-from tests.builders import FEBRUARY, JANUARY, MARCH, entity, extract, line, order, stock
+from starmart.staging.sales import offers
+from starmart.warehouse.schema import PRODUCT, SALES
+from tests.builders import FEBRUARY, JANUARY, MARCH, code, entity, extract, line, order, purchase, stock
 from tests.comparison import rows_of
 
 MEMBERS = {
@@ -25,7 +28,7 @@ MEMBERS = {
 
 @pytest.fixture
 def star(make_sources):
-    return lambda **tables: SourceStar(make_sources(**MEMBERS, **tables), MARCH)
+    return lambda **tables: SourceStar(make_sources(**(MEMBERS | tables)), MARCH)
 
 
 def test_a_class_ends_exactly_at_its_share(star):
@@ -134,3 +137,158 @@ def test_customers_are_linked_through_other_customers_but_not_through_strangers(
         ),
     )
     assert rows_of(duplicate_customers(sources, MARCH)) == [(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4), (5, 5, 1)]
+
+
+def one_line_per_order(*sales: tuple[str, dict]) -> dict[str, list[dict]]:
+    """Source tables from an order date and the line's values, or its ``customerid``, for each sale."""
+    numbered = [(number, day, dict(values)) for number, (day, values) in enumerate(sales)]
+    orders = [order(n, orderdate=day, customerid=values.pop("customerid", 1)) for n, day, values in numbered]
+    return {"salesorderheader": orders, "salesorderdetail": [line(n, n, **values) for n, _, values in numbered]}
+
+
+def test_growth_looks_back_by_calendar_months(star):
+    prices = {"2010-01-05": 10, "2010-02-05": 4, "2010-11-05": 5, "2011-01-05": 15}
+    growth = products.revenue_growth(star(**one_line_per_order(*((day, {"unitprice": p}) for day, p in prices.items()))))
+    assert rows_of(growth) == [
+        (1, 2010, 1, 10, 0, 0, 10, 10, None),
+        (1, 2010, 2, 4, 10, 0, 14, 14, None),
+        (1, 2010, 11, 5, 0, 0, 19, 19, None),
+        (1, 2011, 1, 15, 0, 10, 15, 24, 0.5),
+    ]
+
+
+def test_top_products_break_ties_by_id_and_leave_out_unknown_ones(star):
+    lines = [line(n, productid=p, unitprice=x) for n, (p, x) in enumerate([(3, 4), (3, 5), (2, 9), (1, 8), (99, 50)])]
+    best = products.top_products(star(salesorderheader=[order()], salesorderdetail=lines), places=2)
+    assert rows_of(best, "place", "product_nk", "net_sales", "units_sold") == [(1, 2, 9, 1), (2, 3, 9, 2)]
+
+
+def test_sales_are_split_among_listed_offers_only(make_sources):
+    sources = make_sources(
+        **MEMBERS,
+        codelist=extract(MARCH, code("specialoffer", 1), code("specialoffer", 2)),
+        specialofferproduct=[{"specialofferid": o, "productid": p} for o, p in [(1, 1), (2, 1), (9, 1), (9, 2)]],
+        salesorderheader=[order()],
+        salesorderdetail=[line(1), line(2, unitpricediscount=0.5), line(3, productid=2)],
+    )
+    by_offer = products.promotion_sales(SourceStar(sources, MARCH), offers(sources.on(MARCH)))
+    assert rows_of(by_offer) == [(2011, None, 1, 0, 10, 10), (2011, 1, 2, 1, 15, 7.5), (2011, 2, 2, 1, 15, 7.5)]
+
+
+@pytest.fixture
+def trading(star):
+    return star(
+        product=extract(MARCH, {"productid": 1, "standardcost": 2}),
+        salesorderheader=[order()],
+        salesorderdetail=[line(1, orderqty=3), line(2)],
+        purchaseorderheader=[{"purchaseorderid": 1, "orderdate": "2011-01-05"}],
+        purchaseorderdetail=[purchase(1, orderqty=5), purchase(2, orderqty=6)],
+        productinventory=extract(date(2011, 1, 15), stock(1, 1, 6))
+        + extract(JANUARY, stock(1, 1, 7), stock(1, 2, 3), stock(99, 9, 0))
+        + extract(FEBRUARY, stock(1, 1, 2), stock(1, 2, None), stock(99, 9, 0)),
+    )
+
+
+def test_drilling_across_multiplies_no_fact_and_takes_the_closing_stock(trading):
+    assert rows_of(products.drill_across(trading)) == [(1, 2011, 1, 4, 11, 10, 2.5), (1, 2011, 2, 0, 0, 2, None)]
+
+
+def test_turnover_divides_by_the_mean_of_the_snapshots(trading):
+    assert rows_of(inventory.turnover(trading)) == [(date(2011, 1, 1), None, 8, 16, 0.5), (date(2011, 2, 1), None, 0, 4, 0)]
+
+
+def test_movements_follow_unknown_ids_and_null_quantities(trading):
+    assert rows_of(inventory.movements(trading)) == [
+        (JANUARY, 1, 1, 6, 7, 1, "up"),
+        (JANUARY, 1, 2, None, 3, 3, "appeared"),
+        (JANUARY, 99, 9, None, 0, 0, "appeared"),
+        (FEBRUARY, 1, 1, 7, 2, -5, "down"),
+        (FEBRUARY, 1, 2, 3, None, -3, "vanished"),
+    ]
+
+
+def test_a_cohort_is_followed_by_calendar_month_and_a_return_is_activity(star):
+    sales = one_line_per_order(
+        ("2010-12-31", {}),
+        ("2010-12-01", {"customerid": 2}),
+        ("2011-01-01", {"orderqty": -1}),
+        ("2011-01-20", {"customerid": 3}),
+    )
+    assert rows_of(customers.cohorts(star(**sales))) == [
+        (date(2010, 12, 1), 0, 2, 2, 1, 20),
+        (date(2010, 12, 1), 1, 2, 1, 0.5, -10),
+        (date(2011, 1, 1), 0, 1, 1, 1, 10),
+    ]
+
+
+@pytest.fixture
+def repriced(star):
+    return star(
+        product=extract(JANUARY, {"productid": 1, "standardcost": 1, "color": ""})
+        + extract(FEBRUARY, {"productid": 1, "standardcost": 4, "listprice": 0}),
+        **one_line_per_order(
+            ("2010-06-01", {}), ("2011-02-27 23:00", {}), ("2011-02-28", {}), ("2011-02-28", {"productid": 99})
+        ),
+    )
+
+
+def test_a_new_cost_applies_from_its_first_day_and_the_first_one_before_that(repriced):
+    assert rows_of(history.margin_as_of_order(repriced)) == [(2010, 6, 10, 9, 6, 1), (2011, 2, 30, 25, 22, 1)]
+
+
+def test_a_blank_is_no_change_but_a_price_of_zero_is(repriced):
+    assert rows_of(attribute_changes(repriced.history(PRODUCT), PRODUCT)) == [
+        (1, FEBRUARY, "list_price", None, "0.0000"),
+        (1, FEBRUARY, "standard_cost", "1.0000", "4.0000"),
+    ]
+
+
+def test_shipping_percentiles_are_days_that_occur_and_unshipped_lines_are_late(star):
+    shipped = ["2011-01-09 23:00", "2011-01-11", "2011-01-12", "2011-01-19", None]
+    orders = [order(n, duedate="2011-01-12", shipdate=day, shipmethodid=7) for n, day in enumerate(shipped)]
+    by_method = delivery.ship_method_delivery(star(salesorderheader=orders, salesorderdetail=[line(n, n) for n in range(5)]))
+    assert rows_of(by_method) == [(2011, None, 5, 4, 0.6, 1, 9)]
+
+
+def test_copies_are_told_from_conflicts_and_orphans_from_nulls(make_sources):
+    sources = make_sources(
+        **MEMBERS,
+        salesorderheader=[
+            order(1, duedate="2016-01-01"),
+            *(order(n, salesordernumber=number) for n, number in enumerate(["SO1", "so1", None, None], start=2)),
+        ],
+        salesorderdetail=[*[line(1)] * 3, line(2, productid=None), line(3, productid=99), line(4, 2, productid=99)],
+    )
+    assert rows_of(check_unique(sources, MARCH)) == [("order_number", "SO1", 2, 2), ("sales_line", "1", 3, 1)]
+    keys = {row[:2]: row[2:] for row in rows_of(check_foreign_keys(sources, MARCH))}
+    assert len(keys) == 18 and keys["fact_purchases", "vendor_key"] == (0, 0, 0, 0)
+    assert (keys["fact_sales", "product_key"], keys["fact_sales", "due_date_key"]) == ((1, 1, 2, 1), (1, 0, 3, 1))
+
+
+def test_units_are_costed_in_the_order_in_which_they_were_bought(make_sources):
+    sources = make_sources(
+        **MEMBERS,
+        purchaseorderheader=[{"purchaseorderid": n, "orderdate": f"2011-0{n}-05"} for n in (1, 2)],
+        purchaseorderdetail=[
+            purchase(1, 2, orderqty=4, unitprice=5),
+            *[purchase(2, orderqty=2, unitprice=1)] * 2,
+            purchase(3, orderqty=-9),
+            purchase(4, orderqty=1, unitprice=3),
+        ],
+        salesorderheader=[order(1, orderdate="2011-01-10 09:00"), order(2, orderdate="2011-01-10 08:00")],
+        salesorderdetail=[
+            *(line(n, orderqty=units) for n, units in enumerate([3, -1, 4, 1], start=1)),
+            line(5, 2, orderqty=2),
+            line(6, productid=None),
+            line(7, productid=2),
+        ],
+    )
+    assert rows_of(fifo_costs(sources, MARCH)) == [
+        (1, 3, 0, 2, 13, 17),
+        (2, 0, 0, 0, 0, None),
+        (3, 2, 2, 1, 10, None),
+        (4, 0, 1, 0, 0, None),
+        (5, 2, 0, 1, 2, 18),
+        (6, 0, 0, 0, 0, None),
+        (7, 0, 1, 0, 0, None),
+    ]

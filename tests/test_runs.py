@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from starmart.audits.sources import null_counts
 from starmart.cli.main import main
 from starmart.plans.dimensions import catch_up_dimensions
 from starmart.plans.export import flatten_sales
@@ -18,12 +19,14 @@ from starmart.plans.runs import daily_incremental, full_load, table_totals
 from starmart.plans.sales import load_sales
 from starmart.queries import kpis_sql, reports_sql, runs_sql
 from starmart.queries.periods import PREVIOUS_RUN_DATE, RUN_DATE
-from starmart.reports import history, inventory, purchasing
-from starmart.reports.kpis import KPIS, UNITS_SOLD, publish_kpi_views
-from starmart.reports.star import StoredStar
+from starmart.reports import history, inventory, products, purchasing
+from starmart.reports.kpis import KPIS, SALES_REVENUE, UNITS_SOLD, publish_kpi_views
+from starmart.reports.star import SourceStar, StoredStar
 from starmart.sources.extracts import SourceError, Sources
+from starmart.sources.schemas import SOURCE_COLUMNS
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import CUSTOMER, LOCATION, PRODUCT, RUN_CONTROL, STORE
+from tests.builders import JANUARY, line, write_table
 from tests.comparison import assert_matches_sql, rows_of
 
 # The reports whose result doesn't depend on extracts before the run date.
@@ -47,6 +50,8 @@ HISTORY_REPORTS = {
     history.revenue_by_customer_history: reports_sql.REVENUE_BY_CUSTOMER_HISTORY,
     purchasing.price_variance: reports_sql.PURCHASE_PRICE_VARIANCE,
     inventory.valuation: reports_sql.INVENTORY_VALUATION,
+    inventory.movements: reports_sql.INVENTORY_MOVEMENT,
+    inventory.stockout_spells: reports_sql.STOCKOUT_SPELLS,
 }
 
 
@@ -113,6 +118,27 @@ def test_sources_with_another_schema_are_refused_by_table_and_column(spark, make
     )
 
 
+@pytest.mark.parametrize(("kind", "found"), [(None, "missing"), (pa.string(), "string"), (pa.int32(), "int")])
+def test_one_drifted_file_among_many_is_refused(spark, tmp_path, warehouse, kind, found):
+    folder = tmp_path / "many files"
+    files = [folder / "salesorderdetail.parquet" / f"part-{number}.parquet" for number in range(4)]
+    for table in set(SOURCE_COLUMNS) - {"salesorderdetail"}:
+        write_table(folder / f"{table}.parquet", table, [])
+    for number, file in enumerate(files):
+        write_table(file, "salesorderdetail", [line(number, productid=number or None)])
+    Sources(spark, str(folder)).verify()
+
+    last = pq.read_table(files[-1])
+    without = last.drop_columns("productid")
+    pq.write_table(without.append_column("productid", last["productid"].cast(kind)) if kind else without, files[-1])
+    complaint = f"^salesorderdetail.productid should be bigint but is {found}$"
+    with pytest.raises(SourceError, match=complaint):
+        null_counts(Sources(spark, str(folder)))
+    for run in (full_load, daily_incremental):
+        with pytest.raises(SourceError, match=complaint):
+            run(spark, str(folder), warehouse.location, JANUARY)
+
+
 @pytest.fixture(scope="module")
 def with_history(spark, folder, tmp_path_factory):
     sources, warehouse = Sources(spark, folder), Warehouse(spark, str(tmp_path_factory.mktemp("history")))
@@ -126,3 +152,11 @@ def with_history(spark, folder, tmp_path_factory):
 @pytest.mark.parametrize("report", HISTORY_REPORTS)
 def test_history_reports_on_the_stored_warehouse_equal_those_on_the_sources(folder, with_history, report):
     assert_matches_sql(report(with_history), folder, HISTORY_REPORTS[report])
+
+
+def test_the_bridge_adds_up_to_the_revenue_kpi(spark, folder, with_history):
+    for star in (with_history, SourceStar(Sources(spark, folder), RUN_DATE)):
+        bridged = products.sales_bridge(star).selectExpr(
+            "sum(net_sales)", "sum(previous_sales + volume_effect + price_effect + range_effect)"
+        )
+        assert set(bridged.first()) == set(SALES_REVENUE.compute(star).selectExpr("sum(net_sales)").first())
