@@ -103,6 +103,11 @@ def _with_window_size(items: DataFrame) -> DataFrame:
     return strided.selectExpr("*", f"int(least((size(words) + 1) DIV stride - 1, {max(_SPANS)}) * stride) AS size")
 
 
+def _part(array: str, start: str, end: str) -> str:
+    """SQL for a half-open range of an array. Inside a lambda, ``slice`` would copy the whole array each time."""
+    return f"transform(sequence({start}, {end} - 1), place -> {array}[place])"
+
+
 def _summed(hashes: str, lanes: Lanes) -> str:
     """SQL for a struct ``col1``, ``col2``, ... with each lane's sum over an array of word hashes."""
     zeros = ", ".join(["0L"] * lanes.width)
@@ -120,9 +125,9 @@ def _windows(texts: DataFrame, strides: list[int], lanes: Lanes) -> DataFrame:
     """``doc``, ``start``, ``size`` and ``fingerprint``. Overlapping windows share the sums of their strides."""
     hashed = texts.selectExpr("doc", f"transform({normalised_words('text')}, word -> xxhash64(word)) AS hashes")
     fitting = f"filter(CAST(array({', '.join(map(str, strides))}) AS array<int>), n -> n <= size(hashes))"
-    step_sums = _summed("slice(hashes, first, stride)", lanes)
+    step_sums = _summed(_part("hashes", "first", "first + stride"), lanes)
     steps = hashed.selectExpr("*", f"explode({fitting}) AS stride").selectExpr(
-        "doc", "stride", f"transform(sequence(1, size(hashes) - stride + 1, stride), first -> {step_sums}) AS steps"
+        "doc", "stride", f"transform(sequence(0, size(hashes) - stride, stride), first -> {step_sums}) AS steps"
     )
     following = ", ".join(f"slice(steps, {ahead + 1}, size(steps))" for ahead in range(max(_SPANS)))
     runs = steps.selectExpr("doc", "stride", f"posexplode(arrays_zip({following})) AS (step, run)")
@@ -185,12 +190,14 @@ def _weights(items: DataFrame, matching: LeakMatching) -> DataFrame:
 def _scored(candidates: DataFrame, weights: DataFrame, matching: LeakMatching) -> DataFrame:
     """``doc``, ``item`` and ``similarity`` of the hits that hold. A margin makes room for inserted words."""
     margin = "int(hit.length / 5)"
-    passage = f"slice(words, greatest(hit.start - {margin}, 0) + 1, hit.length + 2 * {margin})"
+    start, end = f"greatest(hit.start - {margin}, 0)", f"least(hit.start + hit.length + {margin}, size(words))"
+    passage = _part("words", start, end)
     passages = candidates.selectExpr("doc", "hits", f"{normalised_words('text')} AS words").selectExpr(
         "doc", f"inline_outer(transform(hits, hit -> struct(hit.item, {passage} AS passage)))"
     )
     shared = f"aggregate({_shingles('passage', matching.shingle_words)}, 0L, (sum, s) -> sum + coalesce(weights[s], 0))"
-    best = skew_join(passages, weights, "item").groupBy("doc", "item").agg(F.expr(f"max({shared} / total) AS similarity"))
+    compared = skew_join(passages, weights, "item")
+    best = compared.groupBy("doc", "item").agg(F.expr(f"max({shared} / total) AS similarity"))
     return best.where(F.col("similarity") >= matching.min_similarity)
 
 
