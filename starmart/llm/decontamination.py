@@ -115,10 +115,9 @@ def _summed(hashes: str, lanes: Lanes) -> str:
     return f"aggregate({hashes}, struct({zeros}), (sums, hash) -> struct({added}))"
 
 
-def _fingerprint(parts: list[str], size: str, lanes: Lanes) -> str:
-    """SQL for the fingerprint of a window that consists of the given ``_summed`` parts."""
-    sums = [" + ".join(f"{part}.col{lane}" for part in parts) for lane in range(1, lanes.width + 1)]
-    return lanes.fingerprint(sums, size)
+def _fingerprint(lane_sum: str, size: str, lanes: Lanes) -> str:
+    """SQL for a window's fingerprint. ``{0}`` in ``lane_sum`` stands for a lane's field in ``_summed``."""
+    return lanes.fingerprint([lane_sum.format(f"col{lane + 1}") for lane in range(lanes.width)], size)
 
 
 def _windows(texts: DataFrame, strides: list[int], lanes: Lanes) -> DataFrame:
@@ -129,15 +128,19 @@ def _windows(texts: DataFrame, strides: list[int], lanes: Lanes) -> DataFrame:
     steps = hashed.selectExpr("*", f"explode({fitting}) AS stride").selectExpr(
         "doc", "stride", f"transform(sequence(0, size(hashes) - stride, stride), first -> {step_sums}) AS steps"
     )
-    following = ", ".join(f"slice(steps, {ahead + 1}, size(steps))" for ahead in range(max(_SPANS)))
-    runs = steps.selectExpr("doc", "stride", f"posexplode(arrays_zip({following})) AS (step, run)")
-    parts = [f"run.`{ahead}`" for ahead in range(max(_SPANS))]
-    windows = ", ".join(
-        f"struct({span} * stride AS size, {_fingerprint(parts[:span], f'{span} * stride', lanes)} AS fingerprint)"
-        for span in _SPANS
+    parts = [f"part{ahead}" for ahead in range(max(_SPANS))]
+    following = ", ".join(f"slice(steps, {ahead + 1}, size(steps))" for ahead in range(len(parts)))
+    zipped = f"inline(arrays_zip(sequence(0, size(steps) - 1), {following})) AS (step, {', '.join(parts)})"
+    spans = (
+        steps.selectExpr("doc", "stride", "size(steps) AS n_steps", zipped)
+        .selectExpr("*", f"explode(array{_SPANS}) AS span")
+        .where("step + span <= n_steps")
     )
-    sized = runs.selectExpr("doc", "step * stride AS start", f"inline(array({windows}))")
-    return sized.where("fingerprint IS NOT NULL")
+    # One expression serves all spans, and it is never null, so no filter repeats it. Otherwise the
+    # generated method outgrows what the JVM will compile.
+    terms = [f"{part}.{{0}}" if n < min(_SPANS) else f"if(span > {n}, {part}.{{0}}, 0)" for n, part in enumerate(parts)]
+    fingerprint = f"coalesce({_fingerprint(' + '.join(terms), 'span * stride', lanes)}, 0) AS fingerprint"
+    return spans.selectExpr("doc", "step * stride AS start", "span * stride AS size", fingerprint)
 
 
 def _blocks(matching: LeakMatching) -> list[int]:
@@ -161,7 +164,7 @@ def _index(items: DataFrame, lanes: Lanes, matching: LeakMatching) -> DataFrame:
     windows = (
         items.selectExpr("*", "size(words) AS length", "explode(sequence(0, size(words) - size)) AS offset")
         .selectExpr("*", f"{sums} AS totals")
-        .selectExpr("item", "length", "offset", "size", f"{_fingerprint(['totals'], 'size', lanes)} AS fingerprint")
+        .selectExpr("item", "length", "offset", "size", _fingerprint("totals.{0}", "size", lanes) + " AS fingerprint")
     )
     variants = [
         (mask, sum(flipped))
