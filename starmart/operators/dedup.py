@@ -30,10 +30,10 @@ def id_ranges(rows: DataFrame, *columns: str, most: int = 128) -> dict[str, IdRa
     gaps between buckets are left out. So one old id adds one narrow range, not all history since.
     """
     medians = rows.selectExpr(*(f"approx_percentile(double({name}), 0.5, 100)" for name in columns)).first()
+    offsets = {name: f"{name} - {median}D" for name, median in zip(columns, medians) if median is not None}
     bucketed = [
-        f"struct('{name}' AS name, int(64 * asinh({name} - {median}D)) AS bucket, bigint({name}) AS id)"
-        for name, median in zip(columns, medians)
-        if median is not None
+        f"struct('{name}' AS name, int(64 * sign({offset}) * log1p(abs({offset}))) AS bucket, bigint({name}) AS id)"
+        for name, offset in offsets.items()
     ]
     if not bucketed:
         return {}

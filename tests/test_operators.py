@@ -71,6 +71,11 @@ def test_copies_and_stored_rows_are_dropped(spark):
     assert id_ranges(rows.limit(0), "id") == {}
 
 
+def test_id_ranges_leave_out_the_widest_gaps(spark):
+    ids = frame(spark, "id bigint", *zip([-(2**62), None, *range(100), 5000, 2**62]))
+    assert id_ranges(ids, "id", most=3) == {"id": [(-(2**62), -(2**62)), (0, 5000), (2**62, 2**62)]}
+
+
 @pytest.mark.parametrize("store", [checkpoint, spool])
 @pytest.mark.parametrize("ids", [[], [5], [-(2**62), *range(700), *(2**40 + 3**power for power in range(30)), 2**62]])
 def test_rows_are_numbered_without_gaps_across_slices(spark, many_slices, store, ids):
