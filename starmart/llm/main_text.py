@@ -17,16 +17,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starmart.llm.batches import Batches, text_blocks
 from starmart.llm.page_blocks import ARTICLE_WORDS, DIVISIONS, HEADINGS, Block, Element, read_page
 
 # Sentence punctuation of Latin, CJK, Arabic and Indic scripts.
@@ -70,9 +66,12 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     empty text. Pages of any length or depth are read whole, broken markup included. Paths that tie
     are kept or dropped together. Other columns and repeated rows pass through, and no rows give no rows.
     """
-    given = pages.drop("text").withColumn("html", F.coalesce("html", F.lit("")))
-    schema = StructType(list(given.drop("html").schema)).add("text", "string")
-    return given.mapInArrow(partial(_extract_batches, threshold), schema)
+
+    @F.arrow_udf("string")
+    def extracted(htmls: pa.Array) -> pa.Array:
+        return pa.array((main_text(html.as_py() or "", threshold) for html in htmls), pa.string(), size=len(htmls))
+
+    return pages.withColumn("text", extracted("html")).drop("html")
 
 
 def main_text(html: str, threshold: float = 0.4) -> str:
@@ -88,12 +87,6 @@ def main_text(html: str, threshold: float = 0.4) -> str:
     return "\n".join(block.text for block, path in placed if path.score > 0 and path.score >= cut)
 
 
-def _extract_batches(threshold: float, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for pages in text_blocks(batches, "html"):
-        texts = [main_text(html, threshold) for html in pages["html"].to_pylist()]
-        yield pages.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
-
-
 def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
     """The path of each element that could hold main text, parents first."""
     held, chars, link_chars, headlines = Counter(), Counter(), Counter(), Counter()

@@ -7,15 +7,13 @@ whose size is fixed by its landmarks, then scores every whole text in one scan w
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starmart.llm.batches import Batches, block_bounds
+from starmart.llm.batches import block_bounds
 from starmart.llm.sentence_svm import ToxicityModel, fit
 from starmart.llm.sentences import Sentences
 
@@ -52,8 +50,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
     Only ``text`` enters the score, and all of it, however long. A null text scores like an empty
     one. Other columns and repeated rows pass through, and no rows give no rows.
     """
-    given = docs.drop(name)
-    return given.mapInArrow(partial(_score_batches, model, name), StructType(list(given.schema)).add(name, "double"))
+
+    @F.arrow_udf("double")
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remembered: dict[str, float] = {}
+        for texts in batches:
+            blocks = (_scores(model, texts[start:end], remembered) for start, end in block_bounds(texts))
+            yield pa.array(np.concatenate([np.zeros(0), *blocks]))
+
+    return docs.withColumn(name, toxicity(F.coalesce("text", F.lit(""))))
 
 
 def _drawn(rows: DataFrame, key: str, count: int) -> DataFrame:
@@ -62,15 +67,12 @@ def _drawn(rows: DataFrame, key: str, count: int) -> DataFrame:
     return clean.union(toxic)
 
 
-def _score_batches(model: ToxicityModel, name: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    remembered: dict[str, float] = {}
-    for batch in batches:
-        texts = batch["text"].fill_null("")
-        for start, end in block_bounds(texts):
-            sentences = Sentences.of(texts[start:end])
-            values = np.array(list(map(remembered.get, sentences.words)), float)
-            new = np.isnan(values)
-            values[new] = model.word_values(sentences.words[new])
-            if len(remembered) < _REMEMBERED_WORDS:
-                remembered.update(zip(sentences.words[new], values[new].tolist()))
-            yield batch.slice(start, end - start).append_column(name, pa.array(model.scores(sentences, values)))
+def _scores(model: ToxicityModel, texts: pa.Array, remembered: dict[str, float]) -> np.ndarray:
+    """Score some texts, computing the kernel only for the words that the task hasn't met."""
+    sentences = Sentences.of(texts)
+    values = np.array(list(map(remembered.get, sentences.words)), float)
+    new = np.isnan(values)
+    values[new] = model.word_values(sentences.words[new])
+    if len(remembered) < _REMEMBERED_WORDS:
+        remembered.update(zip(sentences.words[new], values[new].tolist()))
+    return model.scores(sentences, values)
