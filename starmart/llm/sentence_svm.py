@@ -21,13 +21,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.batches import group_numbers
+from starmart.llm.batches import block_bounds, group_numbers
 from starmart.llm.sentences import Sentences
 from starmart.llm.string_kernel import SubsequenceKernel
 
 _USUAL_SUSPICION = 0.75
 _SUSPECTS_PER_TEXT = 2
 _STEM_LENGTHS = (4, 5, 6, 7, None)
+_REMEMBERED_WORDS = 400_000
 
 
 @dataclass(frozen=True)
@@ -48,17 +49,29 @@ class ToxicityModel:
         """What each word adds to the margin of a sentence."""
         return np.concatenate([np.zeros(0), *(rows @ self.landmark_weights for rows in self.kernel.rows(words))])
 
-    def evidence(self, sentences: Sentences, word_values: np.ndarray) -> np.ndarray:
-        """Per text: its worst sentence, how many offend, and how many per word."""
-        offence = np.clip(sentences.sums(word_values) + self.bias + 0.5, 0, 1)
+    def evidence(self, texts: pa.Array, remembered: dict[str, float]) -> np.ndarray:
+        """Per text: its worst sentence, how many offend, and how many per word.
+
+        ``remembered`` gathers the values of words, so that the kernel is computed for new ones only.
+        """
+        blocks = (self._evidence(Sentences.of(texts[start:end]), remembered) for start, end in block_bounds(texts))
+        return np.vstack([np.zeros((0, len(self.verdict) - 1)), *blocks])
+
+    def scores(self, texts: pa.Array, remembered: dict[str, float]) -> np.ndarray:
+        """Per text, a score from 0 to 1 that passes 0.5 where the text is taken to be toxic."""
+        return (1 + np.tanh(self.evidence(texts, remembered) @ self.verdict[:-1] + self.verdict[-1])) / 2
+
+    def _evidence(self, sentences: Sentences, remembered: dict[str, float]) -> np.ndarray:
+        values = np.array(list(map(remembered.get, sentences.words)), float)
+        new = np.isnan(values)
+        values[new] = self.word_values(sentences.words[new])
+        if len(remembered) < _REMEMBERED_WORDS:
+            remembered.update(zip(sentences.words[new], values[new].tolist()))
+        offence = np.clip(sentences.sums(values) + self.bias + 0.5, 0, 1)
         worst, total = (combine.reduceat(offence, sentences.text_offsets[:-1]) for combine in (np.maximum, np.add))
         density = total / np.diff(sentences.text_token_offsets)
         return np.column_stack([worst, np.tanh(total / 2), np.tanh(100 * density)])
 
-    def scores(self, sentences: Sentences, word_values: np.ndarray) -> np.ndarray:
-        """Per text, a score from 0 to 1 that passes 0.5 where the text is taken to be toxic."""
-        return (1 + np.tanh(self.evidence(sentences, word_values) @ self.verdict[:-1] + self.verdict[-1])) / 2
-
 
 def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, seed: int = 0) -> ToxicityModel:
     """Learn from texts and their boolean labels. Without words in both classes there is nothing to learn.
@@ -75,9 +88,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, seed: int = 0) -> To
     model = _fit_sentences(sentences, toxic[shown], model.word_values(sentences.words), landmarks, random)
     if not model.kernel.landmarks:
         return model
-    everything = Sentences.of(texts)
-    evidence = model.evidence(everything, model.word_values(everything.words))
-    return replace(model, verdict=linear_svm(evidence, toxic, cost=1.0))
+    return replace(model, verdict=linear_svm(model.evidence(texts, {}), toxic, cost=1.0))
 
 
 def linear_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarray:

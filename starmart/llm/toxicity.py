@@ -1,24 +1,24 @@
 """Toxicity scores from a string-kernel support vector machine; ``sentence_svm`` describes the model.
 
-Spark draws a bounded sample of the labelled documents, to which the model is fitted. The model,
-whose size is fixed by its landmarks, then scores every whole text in one scan without a shuffle.
+Spark draws a bounded sample of the labelled documents, to which one executor fits the model. The
+model, whose size is fixed by its landmarks, then scores every whole text in one scan without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import block_bounds
+from starmart.llm.batches import Batches
 from starmart.llm.sentence_svm import ToxicityModel, fit
-from starmart.llm.sentences import Sentences
+from starmart.llm.string_kernel import SubsequenceKernel
 
-# A task remembers the values of about this many words.
-_REMEMBERED_WORDS = 400_000
+_MODEL = "words array<string>, weights array<double>, bias double, verdict array<double>"
 
 
 def train_toxicity_model(
@@ -40,8 +40,12 @@ def train_toxicity_model(
     distinct = _drawn(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "text", texts_per_class)
     size = F.octet_length("text")
     measured = distinct.withColumn("bytes", F.sum(size).over(Window.partitionBy("toxic").orderBy(size, "text")))
-    sample = measured.where(F.col("bytes") <= bytes_per_class).toArrow().sort_by("text")
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), landmarks)
+    sample = measured.where(F.col("bytes") <= bytes_per_class).select("text", "toxic").repartition(1)
+    fitted = sample.mapInArrow(partial(_fit, landmarks), _MODEL).collect()
+    if not fitted:
+        return ToxicityModel.harmless()
+    ((words, weights, bias, verdict),) = fitted
+    return ToxicityModel(SubsequenceKernel(words), np.array(weights), bias, np.array(verdict))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -55,8 +59,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         remembered: dict[str, float] = {}
         for texts in batches:
-            blocks = (_scores(model, texts[start:end], remembered) for start, end in block_bounds(texts))
-            yield pa.array(np.concatenate([np.zeros(0), *blocks]))
+            yield pa.array(model.scores(texts, remembered))
 
     return docs.withColumn(name, toxicity(F.coalesce("text", F.lit(""))))
 
@@ -67,12 +70,11 @@ def _drawn(rows: DataFrame, key: str, count: int) -> DataFrame:
     return clean.union(toxic)
 
 
-def _scores(model: ToxicityModel, texts: pa.Array, remembered: dict[str, float]) -> np.ndarray:
-    """Score some texts, computing the kernel only for the words that the task hasn't met."""
-    sentences = Sentences.of(texts)
-    values = np.array(list(map(remembered.get, sentences.words)), float)
-    new = np.isnan(values)
-    values[new] = model.word_values(sentences.words[new])
-    if len(remembered) < _REMEMBERED_WORDS:
-        remembered.update(zip(sentences.words[new], values[new].tolist()))
-    return model.scores(sentences, values)
+def _fit(landmarks: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    if filled := [batch for batch in batches if batch.num_rows]:
+        sample = pa.concat_batches(filled).sort_by("text")
+        filled.clear()
+        model = fit(sample["text"], sample["toxic"].to_numpy(zero_copy_only=False), landmarks)
+        words = pa.array([model.kernel.landmarks], pa.list_(pa.string()))
+        weights = pa.array([model.landmark_weights], pa.list_(pa.float64()))
+        yield pa.record_batch({"words": words, "weights": weights, "bias": [model.bias], "verdict": [model.verdict]})
