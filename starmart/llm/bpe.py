@@ -36,7 +36,9 @@ from starmart.runtime import literal_rows
 # Other white space stays inside a word, where the tokenizer deals with it.
 _WORDS = r"split(replace(text, '\n', ' '), ' ')"
 
-_BATCHES_AT_ONCE = 32
+# Handing a row to Python costs far more than probing a broadcast table, so a row carries this many positions.
+_RUN = 8
+_BATCHES_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -88,9 +90,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 64 <<
         in_order = rare.groupBy("doc").agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS ids"))
         fillings = settle(in_order.selectExpr("doc", "transform(ids, x -> size(x)) AS sizes", "flatten(ids) AS ids"))
 
-    known = words.join(frequent, "word", "left").selectExpr(
-        "if(position = 0, doc, NULL) AS head", "position", f"coalesce(ids, array({vocabulary.gap})) AS item"
-    )
+    runs = _joined_in_runs(texts.selectExpr("doc AS head", f"{_WORDS} AS keys"), frequent)
+    gap = f"array({vocabulary.gap})"
+    ids = ", ".join(f"coalesce(value{n}, if(key{n} IS NULL, array(), {gap}))" for n in range(_RUN))
+    known = runs.selectExpr("head", "position", f"concat({ids}) AS item")
     drafts = known.mapInArrow(partial(_drafts, vocabulary.gap), f"{DOC}, draft binary")
     filled = partial(_fill_gaps, vocabulary.gap)
     return drafts.join(fillings, "doc", "left").mapInArrow(filled, "doc_id bigint, ids array<int>")
@@ -106,11 +109,28 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     pieces = F.broadcast(settle(literal_rows(encoded.sparkSession, table, "id int, item string")))
     others = encoded.drop("ids", "text").schema
     head = F.struct(*(f"`{name}`" for name in others.names), F.lit("").alias("text")).alias("head")
-    tokens = encoded.select(head, F.posexplode_outer("ids").alias("position", "id")).fillna(0, "position")
-    spelled = tokens.join(pieces, "id", "left").selectExpr("if(position = 0, head, NULL) AS head", "position", "item")
+    runs = _joined_in_runs(encoded.select(head, F.col("ids").alias("keys")), pieces)
+    found = ", ".join(f"value{n}" for n in range(_RUN))
+    text = f"if(coalesce({found}) IS NULL, NULL, concat_ws(' ', {found}))"
+    spelled = runs.selectExpr("head", "position", f"{text} AS item")
     return spelled.mapInArrow(_join_pieces, StructType(list(others)).add("text", "string"))
 
 
+def _joined_in_runs(lists: DataFrame, table: DataFrame) -> DataFrame:
+    """Join every element of the array ``keys`` to a broadcast table of unique keys and their values.
+
+    A list gives at least one row. The row at ``position`` p holds ``key<n>`` and ``value<n>`` for the
+    nth element of its pth run, or nulls beyond the list's end. Only the first row repeats its ``head``.
+    """
+    elements = ", ".join(f"get(keys, first + {n}) AS key{n}" for n in range(_RUN))
+    starts = f"sequence(0, greatest(size(keys) - 1, 0), {_RUN})"
+    runs = lists.selectExpr("head", f"posexplode(transform({starts}, first -> struct({elements}))) AS (position, run)")
+    joined = runs.selectExpr("if(position = 0, head, NULL) AS head", "position", "run.*")
+    for n in range(_RUN):
+        joined = joined.join(table.toDF(f"key{n}", f"value{n}"), f"key{n}", "left")
+    return joined
+
+
 def _frequent(table: DataFrame, broadcast_bytes: int) -> str:
     """A condition for as many of the most frequent words as fit, from a histogram of under 500 levels."""
     level = "floor(8 * log2(count))"
@@ -173,7 +193,7 @@ def _fill_gaps(gap: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         ids = np.repeat(known, sizes)
         ids[ids == gap] = block["ids"].flatten().to_numpy()
         bounds = offsets_of(sizes)[offsets_of(np.array([len(draft) for draft in drafts]))]
-        yield pa.record_batch([block["doc"].field("id"), pa.ListArray.from_arrays(bounds, ids)], names=["doc_id", "ids"])
+        yield pa.record_batch({"doc_id": block["doc"].field("id"), "ids": pa.ListArray.from_arrays(bounds, ids)})
 
 
 def _join_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
