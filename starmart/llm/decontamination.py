@@ -131,13 +131,13 @@ def _windows(texts: DataFrame, strides: list[int], lanes: Lanes) -> DataFrame:
     parts = [f"part{ahead}" for ahead in range(max(_SPANS))]
     following = ", ".join(f"slice(steps, {ahead + 1}, size(steps))" for ahead in range(len(parts)))
     zipped = f"inline(arrays_zip(sequence(0, size(steps) - 1), {following})) AS (step, {', '.join(parts)})"
+    # What a filter or join reads is made non-null, or Spark would compute it a second time to test for null.
     spans = (
-        steps.selectExpr("doc", "stride", "size(steps) AS n_steps", zipped)
+        steps.selectExpr("doc", "stride", "coalesce(size(steps), 0) AS n_steps", zipped)
         .selectExpr("*", f"explode(array{_SPANS}) AS span")
         .where("step + span <= n_steps")
     )
-    # One expression serves all spans, and it is never null, so no filter repeats it. Otherwise the
-    # generated method outgrows what the JVM will compile.
+    # One expression serves all spans. With one each, the generated method outgrows what the JVM will compile.
     terms = [f"{part}.{{0}}" if n < min(_SPANS) else f"if(span > {n}, {part}.{{0}}, 0)" for n, part in enumerate(parts)]
     fingerprint = f"coalesce({_fingerprint(' + '.join(terms), 'span * stride', lanes)}, 0) AS fingerprint"
     return spans.selectExpr("doc", "step * stride AS start", "span * stride AS size", fingerprint)

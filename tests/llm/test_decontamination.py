@@ -24,7 +24,9 @@ def test_copies_of_every_length_are_found_at_every_offset_without_python(spark,
         for offset in range(17)
     ]
     assert leaks_of(spark, docs, items) == {doc_id: ([doc_id // 100], 1.0) for doc_id, _ in docs}
-    assert stored_plans and not any(re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan) for plan in stored_plans)
+    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(stored_plans))
+    (scan,) = (plan for plan in stored_plans if "arrays_zip" in plan)
+    assert len(re.findall(r"\baggregate\(", scan)) == 1
 
 
 def test_edited_copies_are_weighed_and_lookalikes_left_alone(spark, monkeypatch, configure):
