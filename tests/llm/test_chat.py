@@ -66,7 +66,7 @@ def test_no_turns_give_no_rows(spark):
     assert chat_digests(turns(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("marks", [("###", "<b>", "<c>"), ("<a>", "<a>x", "<c>"), ("<\\a>", "<b>", "<c>"), ("<", "[b", "[c")])
+@pytest.mark.parametrize("marks", ["### <b> <c>", "<a> <a>x <c>", "<\\a> <b> <c>", "< [b [c"])
 def test_ambiguous_templates_are_refused(marks):
     with pytest.raises(ValueError):
-        Template(*marks)
+        Template(*marks.split())

@@ -66,7 +66,7 @@ def families() -> list[tuple]:
 def test_kept_lines_match_brute_force_without_python(spark, stored_plans, matching):
     cleaned = dedup_lines(corpus(spark, families()), matching)
     assert in_order(cleaned.select("doc_id", "text").collect()) == by_brute_force(families(), matching)
-    assert stored_plans and not any(re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan) for plan in stored_plans)
+    assert stored_plans and not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(stored_plans))
 
 
 def test_odd_rows_and_a_large_family(spark, monkeypatch):

@@ -20,27 +20,33 @@ SECOND = "Repairs will take a month; until then, the old bridge stays closed, an
 ARTICLE = f"<h1>Flood</h1><p>{FIRST}</p><h2>Next</h2><ul><li>Pumps<li>Sand</ul><p>{SECOND}<p>Yes."
 EXPECTED = f"Flood\n{FIRST}\nNext\nPumps\nSand\n{SECOND}\nYes."
 LINKS = "<ul>" + "<li><a href='/x'>Another story, which is also long and has commas.</a></li>" * 8 + "</ul>"
-CHATTER = "<p>I think, frankly, that this is wrong. And I will explain why, at length, in several sentences. Really!</p>"
+CHATTER = (
+    "<p>I think, frankly, that this is wrong. And I will explain why, at length, in several sentences. Really!</p>"
+)
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{ARTICLE}</article>"
     f"<section id='comments'>{CHATTER * 20}</section></main><aside>{CHATTER}</aside><footer>{CHATTER}</footer>",
-    "named": f"<div class='cookie-notice'>{CHATTER}</div><div class='page has-sidebar'><div id='content'>{ARTICLE}</div>"
+    "named": f"<div class='cookie-notice'>{CHATTER}</div>"
+    f"<div class='page has-sidebar'><div id='content'>{ARTICLE}</div>"
     f"<div class='sideBar widget'>{CHATTER}</div><div class='userComments'>{CHATTER * 20}</div></div>",
     "nameless": f"<div>{LINKS}</div><div><p>We use cookies.</p><p>Agree?</p></div><div>{ARTICLE}</div>"
     f"<div>{f'<div>{CHATTER}</div>' * 4}</div><div>Copyright 2020, all rights reserved.</div>",
     "meaningless names": f"<div class='a'><div class='b'>{LINKS}</div><div class='c'>{ARTICLE}</div>"
     f"<div class='d'>{CHATTER * 3}</div></div>",
-    "numbered names": f"<div class='c1'>{LINKS}</div><div class='c2'>{ARTICLE}</div><div class='c3'>{CHATTER * 3}</div>",
+    "numbered names": f"<div class='c1'>{LINKS}</div><div class='c2'>{ARTICLE}</div>"
+    f"<div class='c3'>{CHATTER * 3}</div>",
     "table": f"<table><tr><td>{LINKS}<p>Call us.<td>{ARTICLE}</table>",
     "form around all": f"<form><div>{ARTICLE}</div><div><form><p>Sign up, it is free.</p></form></div></form>",
     "clutter inside": f"<article><div class='share'>Share this.</div>{ARTICLE}<div class='ad'>{CHATTER}</div>{LINKS}"
     f"<form>{CHATTER}</form><p hidden>No.</p><script>a = '</p>x'</script><button>Go</button></article>",
-    "split article": f"<div class='x'><h1>Flood</h1><div class='y'>{ARTICLE.removeprefix('<h1>Flood</h1>')}</div></div>",
+    "split article": f"<div class='x'><h1>Flood</h1>"
+    f"<div class='y'>{ARTICLE.removeprefix('<h1>Flood</h1>')}</div></div>",
     "wrapped": f"<div class='wrap with-ads'><div class='top'><h1>Site</h1></div><div class='header'>{CHATTER}</div>"
     f"<div class='text tag-cookies'>{ARTICLE}</div><div class='end'>{CHATTER * 9}</div></div>",
     "bare": f"<title>Tab</title>{LINKS}{ARTICLE}",
 }
+MARKUP = [*re.findall("<[^>]*>|[^<]{1,9}", " ".join(LAYOUTS.values())), "<", "&#", "<!", "<!["]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -66,7 +72,7 @@ def test_blocks_by_hand(page, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>|[^<]{1,9}", " ".join(LAYOUTS.values())) + ["<", "&#", "<!", "<!["])))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(block == " ".join(block.split()) for block in main_text("".join(pieces)).split("\n"))
 

@@ -25,7 +25,8 @@ def fingerprint(text: str | None) -> int:
 
 def close_groups(prints: list[int], distance: int) -> list[int]:
     pairs = combinations(range(len(prints)), 2)
-    return groups_of(len(prints), ((a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= distance))
+    close = ((a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= distance)
+    return groups_of(len(prints), close)
 
 
 @pytest.mark.parametrize(("blocks", "unit"), [(4, 1), (5, 1), (7, 2)])
@@ -40,7 +41,8 @@ def test_links_connect_what_all_close_pairs_do(spark, distance, tile_size):
     random = Random(1)
     values = [random.getrandbits(64) for _ in range(20)] + [0, ALL_BITS]
     for _ in range(500):
-        values.append(random.choice(values[-3:] + values[:2]) ^ sum(1 << bit for bit in random.sample(range(64), random.randint(1, 6))))
+        earlier = random.choice(values[-3:] + values[:2])
+        values.append(earlier ^ sum(1 << bit for bit in random.sample(range(64), random.randint(1, 6))))
     signed = sorted({value - 2**64 * (value >> 63) for value in values})
     links = spanning_links(frame(spark, "fingerprint bigint", *zip(signed)), distance, tile_size).collect()
     assert groups_of(len(signed), (map(signed.index, link) for link in links)) == close_groups(signed, distance)

@@ -59,7 +59,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, stag
     given = spark.read.parquet(f"{folder}/documents.parquet")
     assert all(kept.dtypes == given.dtypes for kept in stage_results)
     ids = [{row.doc_id for row in kept.collect()} for kept in (given, *stage_results)]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [set(range(0, 90, 3)), set(), {103, 901, 902}, {104}]
+    removed = [before - after for before, after in zip(ids, ids[1:])]
+    assert removed == [set(range(0, 90, 3)), set(), {103, 901, 902}, {104}]
     shortened = stage_results[-1].where("doc_id = 101").first()
     assert (shortened.text, shortened.n_chars) == (sentences(101), len(sentences(101)))
     assert in_order(result) == in_order(token_digests(stage_results[-1]).collect())

@@ -40,7 +40,7 @@ def test_shares_follow_weights_and_moves_stay_with_the_changed_subtrees(spark, w
 def test_slots_are_gapless_and_stable_and_files_follow_them(spark, tmp_path):
     rows = [*((n, "x" * n) for n in range(300)), *ODD_ROWS, *((None, str(n)) for n in range(150)), (999, "y" * 10**6)]
     docs = corpus(spark, rows).withColumns({"shard": F.lit("old"), "bucket": F.lit("mine"), "offset": F.lit("mine")})
-    assigned, again = (assign_shards(given, "doc_id", even_layout(8), ["text"]) for given in (docs, docs.repartition(3)))
+    assigned, again = (assign_shards(each, "doc_id", even_layout(8), ["text"]) for each in (docs, docs.repartition(3)))
     result = assigned.collect()
     assert in_order(result) == in_order(again.collect())
     assert in_order((row.doc_id, row.text) for row in result) == in_order(rows)

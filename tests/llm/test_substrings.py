@@ -33,7 +33,7 @@ def tangled_rows() -> list[tuple]:
     random, passage = Random(1), words(1, 60)
     texts = [" ".join(random.choices("ab", k=random.randint(0, 60))) for _ in range(80)]
     texts += [" ".join([*words(n, n % 7), *edited(passage, random, n % 3)[n % 11 :]]) for n in range(2, 60)]
-    texts += [f"{prose(n, 5)}\x0b{' '.join(words(99, 14)[:length])}\r\n{prose(-n, 3)}" for n, length in [(70, 12), (71, 13)]]
+    texts += [f"{prose(n, 5)}\x0b{prose(99, length)}\r\n{prose(n, 3)}" for n, length in [(70, 12), (71, 13)]]
     texts += [prose(99, 14), prose(99, 14).upper(), prose(99, 14).replace(" ", " "), prose(99, 14).replace(" ", "\x1c")]
     texts += [f"{prose(80, 20)} " * 3, "la " * 400, "la " * 13, prose(81, 20000), prose(81, 300)]
     rows = list(zip(random.sample(range(-100, 800), len(texts)), texts))

@@ -40,7 +40,8 @@ def test_results_match_brute_force(spark, slices, queries_per_block, peak):
 
 def test_few_candidates_are_all_returned(spark):
     rows = [(-1, [1, 2]), (0, [-3, -4]), (1, [5, 6])]
-    assert in_order(top_k(vectors(spark, rows), vectors(spark, rows), slices=1).collect()) == by_brute_force(rows, rows, 5)
+    found = top_k(vectors(spark, rows), vectors(spark, rows), slices=1)
+    assert in_order(found.collect()) == by_brute_force(rows, rows, 5)
 
 
 def test_empty_tables_give_no_rows(spark):
