@@ -18,7 +18,8 @@ def _money(units: str) -> str:
     return f"(({units})::DECIMAL(30,0) * 0.0001)::DECIMAL(18,4)"
 
 
-def _overwritten(member: str, extracts: str) -> str:
+def overwritten(member: str, extracts: str) -> str:
+    """A dimension's latest values from the extracts that meet a condition."""
     return f"""
         SELECT row_number() OVER (ORDER BY first_loaded, {member}_nk) AS {member}_key, * EXCLUDE (extractdate)
         FROM (SELECT *, min(extractdate) OVER (PARTITION BY {member}_nk) AS first_loaded
@@ -109,7 +110,7 @@ _INPUTS = """
 
 def _states(member: str) -> str:
     """A dimension from the latest extract ('now'), from all extracts ('dim') and from the runs' extracts ('runs')."""
-    merged = versioned if member in VERSIONED_MEMBERS else _overwritten
+    merged = versioned if member in VERSIONED_MEMBERS else overwritten
     return f"""
     {member}_now AS (SELECT * EXCLUDE (extractdate) FROM {member}_input WHERE extractdate = '{RUN_DATE}'),
     {member}_dim AS ({merged(member, "true")}),

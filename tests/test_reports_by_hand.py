@@ -148,8 +148,8 @@ def one_line_per_order(*sales: tuple[str, dict]) -> dict[str, list[dict]]:
 
 def test_growth_looks_back_by_calendar_months(star):
     prices = {"2010-01-05": 10, "2010-02-05": 4, "2010-11-05": 5, "2011-01-05": 15}
-    growth = products.revenue_growth(star(**one_line_per_order(*((day, {"unitprice": p}) for day, p in prices.items()))))
-    assert rows_of(growth) == [
+    sales = one_line_per_order(*((day, {"unitprice": price}) for day, price in prices.items()))
+    assert rows_of(products.revenue_growth(star(**sales))) == [
         (1, 2010, 1, 10, 0, 0, 10, 10, None),
         (1, 2010, 2, 4, 10, 0, 14, 14, None),
         (1, 2010, 11, 5, 0, 0, 19, 19, None),
@@ -194,7 +194,10 @@ def test_drilling_across_multiplies_no_fact_and_takes_the_closing_stock(trading)
 
 
 def test_turnover_divides_by_the_mean_of_the_snapshots(trading):
-    assert rows_of(inventory.turnover(trading)) == [(date(2011, 1, 1), None, 8, 16, 0.5), (date(2011, 2, 1), None, 0, 4, 0)]
+    assert rows_of(inventory.turnover(trading)) == [
+        (date(2011, 1, 1), None, 8, 16, 0.5),
+        (date(2011, 2, 1), None, 0, 4, 0),
+    ]
 
 
 def test_movements_follow_unknown_ids_and_null_quantities(trading):
@@ -246,8 +249,8 @@ def test_a_blank_is_no_change_but_a_price_of_zero_is(repriced):
 def test_shipping_percentiles_are_days_that_occur_and_unshipped_lines_are_late(star):
     shipped = ["2011-01-09 23:00", "2011-01-11", "2011-01-12", "2011-01-19", None]
     orders = [order(n, duedate="2011-01-12", shipdate=day, shipmethodid=7) for n, day in enumerate(shipped)]
-    by_method = delivery.ship_method_delivery(star(salesorderheader=orders, salesorderdetail=[line(n, n) for n in range(5)]))
-    assert rows_of(by_method) == [(2011, None, 5, 4, 0.6, 1, 9)]
+    sales = star(salesorderheader=orders, salesorderdetail=[line(n, n) for n in range(5)])
+    assert rows_of(delivery.ship_method_delivery(sales)) == [(2011, None, 5, 4, 0.6, 1, 9)]
 
 
 def test_copies_are_told_from_conflicts_and_orphans_from_nulls(make_sources):
