@@ -24,7 +24,7 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     the optimizer can't fold away, so a hot key can be split whatever comes before or after.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    tag = F.expr(f"xxhash64({keys[0]}) < 0")
+    tag = F.expr(f"xxhash64({_in_common_type(keys[0], rows, other)}) < 0")
     return rows.withColumn(_TAG, tag).join(other.withColumn(_TAG, tag), [*keys, _TAG], how).drop(_TAG)
 
 
@@ -69,3 +69,11 @@ def lookup_as_of(
     )
     applies = "true" if backdate_first else f"_opens <= {day}"
     return matched.selectExpr(*rows.columns, *(f"if({applies}, _version.{name}, NULL) AS {name}" for name in columns))
+
+
+def _in_common_type(key: str, rows: DataFrame, other: DataFrame) -> str:
+    """SQL for a key in the type that both sides are compared in. Equal values of two types hash differently."""
+    if rows.schema[key].dataType.simpleString() == other.schema[key].dataType.simpleString():
+        return key
+    ((_, common),) = rows.select(key).union(other.select(key)).dtypes
+    return f"CAST({key} AS {common})"
