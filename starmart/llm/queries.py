@@ -138,7 +138,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity score and verdict, and whether its label was held out."""
+    """Every document's toxicity score and prediction, and whether its label was held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     scored = score_toxicity(docs, toxicity_model(spark, folder))
     return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")

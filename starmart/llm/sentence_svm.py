@@ -7,7 +7,7 @@ corpus needs the kernel only once per distinct word.
 Labels are given for whole texts, and a toxic text is mostly harmless sentences. As in
 multiple-instance learning (Andrews et al., 2002), its most suspect sentences are labelled toxic,
 and any sentence of a clean text is clean. Suspicion comes from word statistics at first, and from
-the machine itself in the second round.
+the machine itself in the second pass.
 """
 
 from __future__ import annotations
@@ -33,12 +33,12 @@ _REMEMBERED_WORDS = 400_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its words' values. ``verdict`` weighs a text's margins into a score."""
+    """A sentence's margin is ``bias`` plus its words' values. ``head`` weighs a text's margins into a score."""
 
     kernel: SubsequenceKernel
     landmark_weights: np.ndarray
     bias: float
-    verdict: np.ndarray
+    head: np.ndarray
 
     @classmethod
     def harmless(cls) -> ToxicityModel:
@@ -50,16 +50,18 @@ class ToxicityModel:
         return np.concatenate([np.zeros(0), *(rows @ self.landmark_weights for rows in self.kernel.rows(words))])
 
     def evidence(self, texts: pa.Array, remembered: dict[str, float]) -> np.ndarray:
-        """Per text: its worst sentence, how many offend, and how many per word.
+        """Per text: its worst sentence, how many offend, how many per word, and last its highest margin.
 
         ``remembered`` gathers the values of words, so that the kernel is computed for new ones only.
         """
         blocks = (self._evidence(Sentences.of(texts[start:end]), remembered) for start, end in block_bounds(texts))
-        return np.vstack([np.zeros((0, len(self.verdict) - 1)), *blocks])
+        return np.vstack([np.zeros((0, 4)), *blocks])
 
     def scores(self, texts: pa.Array, remembered: dict[str, float]) -> np.ndarray:
         """Per text, a score from 0 to 1 that passes 0.5 where the text is taken to be toxic."""
-        return (1 + np.tanh(self.evidence(texts, remembered) @ self.verdict[:-1] + self.verdict[-1])) / 2
+        evidence = self.evidence(texts, remembered)
+        # Texts without an offending sentence would all tie, so their highest margin orders them.
+        return (1 + np.tanh(evidence[:, :-1] @ self.head[:-1] + self.head[-1] + 0.01 * np.tanh(evidence[:, -1]))) / 2
 
     def _evidence(self, sentences: Sentences, remembered: dict[str, float]) -> np.ndarray:
         values = np.array(list(map(remembered.get, sentences.words)), float)
@@ -67,16 +69,17 @@ class ToxicityModel:
         values[new] = self.word_values(sentences.words[new])
         if len(remembered) < _REMEMBERED_WORDS:
             remembered.update(zip(sentences.words[new], values[new].tolist()))
-        offence = np.clip(sentences.sums(values) + self.bias + 0.5, 0, 1)
-        worst, total = (combine.reduceat(offence, sentences.text_offsets[:-1]) for combine in (np.maximum, np.add))
-        density = total / np.diff(sentences.text_token_offsets)
-        return np.column_stack([worst, np.tanh(total / 2), np.tanh(100 * density)])
+        margins, firsts = sentences.sums(values) + self.bias, sentences.text_offsets[:-1]
+        offence = np.clip(margins + 0.5, 0, 1)
+        worst, total = np.maximum.reduceat(offence, firsts), np.add.reduceat(offence, firsts)
+        per_word = np.tanh(100 * total / np.diff(sentences.text_token_offsets))
+        return np.column_stack([worst, np.tanh(total / 2), per_word, np.maximum.reduceat(margins, firsts)])
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, seed: int = 0) -> ToxicityModel:
     """Learn from texts and their boolean labels. Without words in both classes there is nothing to learn.
 
-    Half of the clean texts are kept from the sentence machine, so that the verdict on whole texts is
+    Half of the clean texts are kept from the sentence machine, so that the decision on whole texts is
     fitted to false alarms as they occur in unseen ones.
     """
     if toxic.all() or not toxic.any():
@@ -88,7 +91,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, seed: int = 0) -> To
     model = _fit_sentences(sentences, toxic[shown], model.word_values(sentences.words), landmarks, random)
     if not model.kernel.landmarks:
         return model
-    return replace(model, verdict=linear_svm(model.evidence(texts, {}), toxic, cost=1.0))
+    return replace(model, head=linear_svm(model.evidence(texts, {})[:, :-1], toxic, cost=1.0))
 
 
 def linear_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarray:
@@ -157,7 +160,7 @@ def _fit_sentences(
     projection = kernel.nystrom_map()
     features = _summed_rows(kernel, examples) @ projection.astype(np.float32)
     weights = linear_svm(features, np.arange(len(examples)) < 2 * len(insults), cost=1.0)
-    return ToxicityModel(kernel, projection @ weights[:-1], weights[-1], ToxicityModel.harmless().verdict)
+    return ToxicityModel(kernel, projection @ weights[:-1], weights[-1], ToxicityModel.harmless().head)
 
 
 def _sentence_at(sentences: Sentences, place: int, disguise: np.random.Generator | None = None) -> list[str]:

@@ -11,7 +11,7 @@
 4. A document's overlapping matches merge into its maximal repeats, which are cut out.
 
 The seeds of a frequent anchor are salted over many tasks. Those that are the earliest of their
-kind in one task meet those of the other tasks in a second, much smaller round.
+kind in one task meet those of the other tasks in a second, much smaller pass.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def _seed_lists(texts: DataFrame, shape: _Shape, seeds_per_meeting: int) -> Data
     with working_tables(texts.sparkSession) as store:
         ordered = texts.where("doc.id IS NOT NULL")
         anchors = store(ordered.mapInArrow(partial(_anchors, shape), f"{DOC}, position bigint, anchor bigint"))
-        # At the square root, the meetings of the first round and of the second are equally large.
+        # At the square root, the meetings of the first pass and of the second are equally large.
         salts = F.expr(f"ceil(count(*) / greatest({seeds_per_meeting}, sqrt(count(*)))) AS salts")
         spread = anchors.groupBy("anchor").agg(salts, F.expr("min(doc.id) < max(doc.id) AS shared"))
         seeds = skew_join(anchors, store(spread.where("shared").drop("shared")), "anchor")

@@ -18,7 +18,7 @@ from starmart.llm.batches import Batches
 from starmart.llm.sentence_svm import ToxicityModel, fit
 from starmart.llm.string_kernel import SubsequenceKernel
 
-_MODEL = "words array<string>, weights array<double>, bias double, verdict array<double>"
+_MODEL = "words array<string>, weights array<double>, bias double, head array<double>"
 
 
 def train_toxicity_model(
@@ -34,8 +34,8 @@ def train_toxicity_model(
     exceed ``bytes_per_class``, the longest are left out. Null labels and null ids are ignored, and an
     id or text that has both labels is toxic. Without examples of both classes, the model calls nothing toxic.
     """
-    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
-    drawn = _drawn(verdicts.join(docs.select("doc_id"), "doc_id", "semi"), "doc_id", texts_per_class)
+    classes = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
+    drawn = _drawn(classes.join(docs.select("doc_id"), "doc_id", "semi"), "doc_id", texts_per_class)
     labelled = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id")
     distinct = _drawn(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "text", texts_per_class)
     size = F.octet_length("text")
@@ -44,8 +44,8 @@ def train_toxicity_model(
     fitted = sample.mapInArrow(partial(_fit, landmarks), _MODEL).collect()
     if not fitted:
         return ToxicityModel.harmless()
-    ((words, weights, bias, verdict),) = fitted
-    return ToxicityModel(SubsequenceKernel(words), np.array(weights), bias, np.array(verdict))
+    ((words, weights, bias, head),) = fitted
+    return ToxicityModel(SubsequenceKernel(words), np.array(weights), bias, np.array(head))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -77,4 +77,4 @@ def _fit(landmarks: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         model = fit(sample["text"], sample["toxic"].to_numpy(zero_copy_only=False), landmarks)
         words = pa.array([model.kernel.landmarks], pa.list_(pa.string()))
         weights = pa.array([model.landmark_weights], pa.list_(pa.float64()))
-        yield pa.record_batch({"words": words, "weights": weights, "bias": [model.bias], "verdict": [model.verdict]})
+        yield pa.record_batch({"words": words, "weights": weights, "bias": [model.bias], "head": [model.head]})
