@@ -108,11 +108,18 @@ def _part(array: str, start: str, end: str) -> str:
     return f"transform(sequence({start}, {end} - 1), place -> {array}[place])"
 
 
-def _summed(hashes: str, lanes: Lanes) -> str:
-    """SQL for a struct ``col1``, ``col2``, ... with each lane's sum over an array of word hashes."""
-    zeros = ", ".join(["0L"] * lanes.width)
-    added = ", ".join(f"sums.col{lane} + {vote}" for lane, vote in enumerate(lanes.votes("hash"), 1))
-    return f"aggregate({hashes}, struct({zeros}), (sums, hash) -> struct({added}))"
+def _summed(array: str, terms: list[str]) -> str:
+    """SQL for a struct ``col1``, ``col2``, ... with the sum of each term of ``x`` over an array."""
+    zeros = ", ".join(["0L"] * len(terms))
+    added = ", ".join(f"sums.col{lane} + {term}" for lane, term in enumerate(terms, 1))
+    return f"aggregate({array}, struct({zeros}), (sums, x) -> struct({added}))"
+
+
+def _summed_in_runs(array: str, length: str, terms: list[str]) -> str:
+    """SQL for the ``_summed`` of every whole run of ``length`` elements; null if there is none."""
+    sums = _summed(_part(array, "first", f"first + {length}"), terms)
+    runs = f"transform(sequence(0, size({array}) - {length}, {length}), first -> {sums})"
+    return f"if(size({array}) >= {length}, {runs}, NULL)"
 
 
 def _fingerprint(lane_sum: str, size: str, lanes: Lanes) -> str:
@@ -120,14 +127,20 @@ def _fingerprint(lane_sum: str, size: str, lanes: Lanes) -> str:
     return lanes.fingerprint([lane_sum.format(f"col{lane + 1}") for lane in range(lanes.width)], size)
 
 
-def _windows(texts: DataFrame, strides: list[int], lanes: Lanes) -> DataFrame:
-    """``doc``, ``start``, ``size`` and ``fingerprint``. Overlapping windows share the sums of their strides."""
+def _steps(texts: DataFrame, strides: list[int], lanes: Lanes) -> DataFrame:
+    """Per ``doc`` and ``stride``, the lane sums of its ``steps``. Words vote once, at the shortest stride."""
+    unit = min(strides, default=1)
     hashed = texts.selectExpr("doc", f"transform({normalised_words('text')}, word -> xxhash64(word)) AS hashes")
-    fitting = f"filter(CAST(array({', '.join(map(str, strides))}) AS array<int>), n -> n <= size(hashes))"
-    step_sums = _summed(_part("hashes", "first", "first + stride"), lanes)
-    steps = hashed.selectExpr("*", f"explode({fitting}) AS stride").selectExpr(
-        "doc", "stride", f"transform(sequence(0, size(hashes) - stride, stride), first -> {step_sums}) AS steps"
-    )
+    units = hashed.selectExpr("doc", f"{_summed_in_runs('hashes', str(unit), lanes.votes('x'))} AS units")
+    fitting = f"filter(CAST(array({', '.join(map(str, strides))}) AS array<int>), n -> n <= size(units) * {unit})"
+    merged = _summed_in_runs("units", f"int(stride / {unit})", [f"x.col{lane + 1}" for lane in range(lanes.width)])
+    strided = units.selectExpr("*", f"explode({fitting}) AS stride")
+    return strided.selectExpr("doc", "stride", f"if(stride = {unit}, units, {merged}) AS steps")
+
+
+def _windows(texts: DataFrame, strides: list[int], lanes: Lanes) -> DataFrame:
+    """``doc``, ``start``, ``size`` and ``fingerprint``. Overlapping windows share the sums of their steps."""
+    steps = _steps(texts, strides, lanes)
     parts = [f"part{ahead}" for ahead in range(max(_SPANS))]
     following = ", ".join(f"slice(steps, {ahead + 1}, size(steps))" for ahead in range(len(parts)))
     zipped = f"inline(arrays_zip(sequence(0, size(steps) - 1), {following})) AS (step, {', '.join(parts)})"
@@ -160,7 +173,7 @@ def _index(items: DataFrame, lanes: Lanes, matching: LeakMatching) -> DataFrame:
     Fingerprints within the radius differ by at most ``radius // blocks`` bits in some block. The
     index holds each block with all such changes, so a document window probes once per block.
     """
-    sums = _summed("transform(slice(words, offset + 1, size), word -> xxhash64(word))", lanes)
+    sums = _summed("transform(slice(words, offset + 1, size), word -> xxhash64(word))", lanes.votes("x"))
     windows = (
         items.selectExpr("*", "size(words) AS length", "explode(sequence(0, size(words) - size)) AS offset")
         .selectExpr("*", f"{sums} AS totals")

@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, words
 
 
 def leaks_of(spark, docs: list[tuple], items: list[tuple]) -> dict:
-    found = find_leaks(corpus(spark, docs), corpus(spark, items, "item_id")).collect()
+    found = find_leaks(corpus(spark, docs).repartition(2), corpus(spark, items, "item_id")).collect()
     assert in_order((row.doc_id,) for row in found) == in_order(row[:1] for row in docs)
     return {row.doc_id: (row.item_ids, row.similarity) for row in found if row.contaminated}
 
@@ -26,7 +26,8 @@ def test_copies_of_every_length_are_found_at_every_offset_without_python(spark,
     assert leaks_of(spark, docs, items) == {doc_id: ([doc_id // 100], 1.0) for doc_id, _ in docs}
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(stored_plans))
     (scan,) = (plan for plan in stored_plans if "arrays_zip" in plan)
-    assert len(re.findall(r"\baggregate\(", scan)) == 1
+    # One sum of the words' votes and one of the steps, with neither repeated in a filter.
+    assert len(re.findall(r"\baggregate\(", scan)) == 2
 
 
 def test_edited_copies_are_weighed_and_lookalikes_left_alone(spark, monkeypatch, configure):
