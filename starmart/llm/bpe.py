@@ -31,7 +31,6 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 from starmart.llm.batches import Batches, join_words, offsets_of, ranges, text_blocks
 from starmart.llm.corpus import DOC, keyed_texts, settle, working_tables
 from starmart.operators.joins import skew_join
-from starmart.runtime import literal_rows
 
 # Other white space stays inside a word, where the tokenizer deals with it.
 _WORDS = r"split(replace(text, '\n', ' '), ' ')"
@@ -43,10 +42,13 @@ _BATCHES_AT_ONCE = 4
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A BPE tokenizer that drops white space, so that a text's ids are its words' ids one after the other."""
+    """A BPE tokenizer that drops white space, so that a text's ids are its words' ids one after the other.
+
+    ``gap`` is an id that no piece has.
+    """
 
     definition: str
-    pieces: dict[int, str]
+    gap: int
 
     @classmethod
     def load(cls, path: str | os.PathLike) -> Vocabulary:
@@ -55,17 +57,11 @@ class Vocabulary:
         Only the machine that submits the job needs the file.
         """
         settings = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
-        definition = json.dumps(settings)
-        tokenizer = Tokenizer.from_str(definition)
-        keeps_spaces = tokenizer.encode(" \n ", add_special_tokens=False).ids
-        if settings["model"]["type"] != "BPE" or settings["model"]["dropout"] or settings["decoder"] or keeps_spaces:
+        model = settings["model"]
+        if model["type"] != "BPE" or model["dropout"] or settings["decoder"] or _encodes_white_space(settings):
             raise ValueError(f"{path} is not a deterministic BPE that drops white space and has no decoder.")
-        return cls(definition, {number: piece for piece, number in tokenizer.get_vocab().items()})
-
-    @property
-    def gap(self) -> int:
-        """An id that no piece has."""
-        return max(self.pieces) + 1
+        ids = [*model["vocab"].values(), *(token["id"] for token in settings["added_tokens"])]
+        return cls(json.dumps(settings), max(ids) + 1)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 64 << 20) -> DataFrame:
@@ -90,6 +86,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 64 <<
         in_order = rare.groupBy("doc").agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS ids"))
         fillings = settle(in_order.selectExpr("doc", "transform(ids, x -> size(x)) AS sizes", "flatten(ids) AS ids"))
 
+    # Spark frees the anti-join's broadcast only after a collection. Without one it would hold both copies.
+    docs.sparkSession._jvm.System.gc()
     runs = _joined_in_runs(texts.selectExpr("doc AS head", f"{_WORDS} AS keys"), frequent)
     gap = f"array({vocabulary.gap})"
     ids = ", ".join(f"coalesce(value{n}, if(key{n} IS NULL, array(), {gap}))" for n in range(_RUN))
@@ -105,8 +103,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Special tokens are kept. Null and unknown ids are skipped, and a null or empty list gives an empty
     text. Other columns and repeated rows pass through, and no rows give no rows. Nothing is shuffled.
     """
-    table = ({"id": number, "item": piece} for number, piece in vocabulary.pieces.items())
-    pieces = F.broadcast(settle(literal_rows(encoded.sparkSession, table, "id int, item string")))
+    one_task = encoded.sparkSession.range(0, 1, numPartitions=1)
+    pieces = F.broadcast(settle(one_task.mapInArrow(partial(_pieces, vocabulary.definition), "id int, item string")))
     others = encoded.drop("ids", "text").schema
     head = F.struct(*(f"`{name}`" for name in others.names), F.lit("").alias("text")).alias("head")
     runs = _joined_in_runs(encoded.select(head, F.col("ids").alias("keys")), pieces)
@@ -116,6 +114,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return spelled.mapInArrow(_join_pieces, StructType(list(others)).add("text", "string"))
 
 
+def _encodes_white_space(settings: dict) -> bool:
+    """Try the tokenizer's text handling with a model of one piece, which is cheap to load."""
+    model = {"type": "WordLevel", "vocab": {"?": 0}, "unk_token": "?"}
+    probe = Tokenizer.from_str(json.dumps(settings | {"model": model, "added_tokens": []}))
+    return bool(probe.encode(" \n ", add_special_tokens=False).ids)
+
+
+def _pieces(definition: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for _ in batches:
+        ids = Tokenizer.from_str(definition).get_vocab()
+        yield pa.record_batch({"id": pa.array(list(ids.values()), pa.int32()), "item": list(ids)})
+
+
 def _joined_in_runs(lists: DataFrame, table: DataFrame) -> DataFrame:
     """Join every element of the array ``keys`` to a broadcast table of unique keys and their values.
 
