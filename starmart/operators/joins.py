@@ -28,6 +28,28 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return rows.withColumn(_TAG, tag).join(other.withColumn(_TAG, tag), [*keys, _TAG], how).drop(_TAG)
 
 
+def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], part_rows: int = 4096) -> DataFrame:
+    """A left join in which one key may also hold any share of ``other``, the side that Spark never splits.
+
+    A key with over ``part_rows`` rows in ``other`` is dealt into parts of about that size, and its
+    ``rows`` go to each part. Repeated rows travel as runs with a count, so they are dealt out too.
+    """
+    counted = other.groupBy(*other.columns).agg(F.count("*").alias("_copies"))
+    sizes = counted.groupBy(*keys).agg(F.expr(f"ceil(sum(_copies) / {part_rows}) AS _parts"))
+    crowded = sizes.where("_parts > 1")
+    runs = counted.selectExpr("*", f"explode(sequence(0L, _copies - 1, {part_rows})) AS _first")
+    dealt = skew_join(runs, crowded, keys, "left").select(
+        *other.columns,
+        F.pmod(F.xxhash64(*other.columns, "_first"), F.expr("coalesce(_parts, 1)")).alias("_part"),
+        F.expr(f"least(_copies - _first, {part_rows}) AS _run"),
+    )
+    sent = skew_join(rows, crowded, keys, "left").selectExpr("*", "explode(sequence(0L, nvl(_parts, 1) - 1)) AS _part")
+    # A part can stay empty by chance, which doesn't make its key one without a match.
+    joined = skew_join(sent, dealt, [*keys, "_part"], "left").where("_parts IS NULL OR _run IS NOT NULL")
+    repeated = joined.selectExpr("*", "explode(sequence(1L, coalesce(_run, 1))) AS _copy")
+    return repeated.drop("_parts", "_part", "_run", "_copy")
+
+
 def shuffled(joined: DataFrame) -> DataFrame:
     """Have a join's result, and whatever it is joined to next, shuffled.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import full_name
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import fan_out_join, skew_join
 from starmart.runtime import union_all
 from starmart.sources.extracts import Sources
 from starmart.warehouse import schema
@@ -50,7 +50,7 @@ def customer_candidates(sources: Sources) -> DataFrame:
         contacts = (
             _contacts(sources).where(f"kind = '{kind}'").selectExpr("personid", "extractdate", f"contact AS {column}")
         )
-        individuals = skew_join(individuals, contacts, ["personid", "extractdate"], "left")
+        individuals = fan_out_join(individuals, contacts, ["personid", "extractdate"])
     stores = skew_join(customers, _stores(sources), ["storeid", "extractdate"])
     shared = ("extractdate AS extract_date", "customerid AS customer_nk", "territoryid AS territory_nk")
     candidates = [

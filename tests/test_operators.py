@@ -23,7 +23,7 @@ from starmart.operators.constraints import (
 )
 from starmart.operators.cooccurrence import frequent_pairs
 from starmart.operators.dedup import absent_from, drop_copies, id_ranges, in_range
-from starmart.operators.joins import lookup, lookup_as_of, skew_join
+from starmart.operators.joins import fan_out_join, lookup, lookup_as_of, skew_join
 from starmart.operators.ordering import Slices, number_rows, rank_and_total, running_totals
 from starmart.runtime import checkpoint, spool
 from tests.builders import FEBRUARY, JANUARY, MARCH
@@ -35,6 +35,14 @@ def many_slices(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"})
 
 
+@pytest.mark.parametrize("part_rows", [1, 4])
+def test_fan_out_join_returns_what_a_left_join_does(spark, part_rows):
+    rows = frame(spark, "k int, a string", (0, "x"), (0, "x"), (1, "y"), (2, "z"), (3, "miss"), (None, "n"))
+    partners = [*((0, n) for n in range(9)), *[(1, 5)] * 10, (1, None), (2, None), (4, 1), *[(None, 1)] * 5]
+    other = frame(spark, "k int, b int", *partners)
+    assert rows_of(fan_out_join(rows, other, ["k"], part_rows)) == rows_of(rows.join(other, "k", "left"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_returns_what_a_plain_join_does(spark, how):
     rows = frame(spark, "k int, a string", (0, "x"), (0, "y"), (1, "z"), (None, "n"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import absent_from, id_ranges, in_range
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import fan_out_join, skew_join
 from starmart.operators.ordering import FixedRanges, number_rows
 from starmart.plans.dimensions import refresh_dimensions
 from starmart.plans.sales import load_sales
@@ -109,6 +109,14 @@ def test_a_hot_key_that_cannot_be_null_is_split_too(spark, how):
     assert largest_task_share(joined.where(F.xxhash64(*joined.columns, F.spark_partition_id()) != 0)) < 0.1
 
 
+@pytest.mark.parametrize("value", ["id", "0"])
+def test_a_hot_key_on_the_optional_side_is_split_whether_or_not_its_rows_differ(spark, value):
+    keys = spark.range(60_000).toDF("k")
+    partners = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", f"{value} AS v")
+    assert largest_task_share(skew_join(keys, partners, "k", "left")) > 0.25
+    assert largest_task_share(fan_out_join(keys, partners, ["k"], part_rows=256)) < 0.1
+
+
 def test_exploded_list_heads_are_not_broadcast_at_the_default_threshold(spark, data_folder, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.shuffle.partitions": "4"})
     result = models.product_recommendations(spark, f"{data_folder}/sf0.001")
