@@ -37,7 +37,7 @@ def test_edited_copies_are_weighed_and_lookalikes_left_alone(spark, monkeypatch,
     items = [(1, " ".join(item)), (2, " ".join(item)), (3, "Straße eins zwei drei vier"), (4, None), (5, "alone")]
     items += [(10 + n, f"{template} {prose(10 + n, 6)}") for n in range(8)]
     docs = [
-        (1, f"{prose(3, 30000)} {'!!\n'.join(item).upper()}"),
+        (1, f"{prose(3, 30000)} " + "!!\n".join(item).upper()),
         (2, "STRASSE, EINS (ZWEI) DREI-VIER"),
         (3, " ".join(reversed(item))),
         (4, " ".join(item[:40])),
