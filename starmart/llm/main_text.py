@@ -99,11 +99,11 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
         for figure in (held, chars, link_chars, headlines):
             figure[element.parent] += figure[element]
 
-    root = elements[0]
+    root, declared = elements[0], _around_declared_article(elements, headlines)
     path_of, known = {root: _Path(root.tag)}, {}
     for element in elements[1:]:
         # Whatever it is called, an element around the headline and most of the text is only the page's frame.
-        is_frame = headlines[element] and 2 * chars[element] > chars[root]
+        is_frame = element in declared or headlines[element] and 2 * chars[element] > chars[root]
         if held[element] and element.parent in path_of and (is_frame or not element.suspect):
             parent = path_of[element.parent]
             is_panel = element.tag in ("div", "td") and held[element] > 1
@@ -119,6 +119,16 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
     return path_of
 
 
+def _around_declared_article(elements: list[Element], headlines: Counter[Element]) -> set[Element]:
+    """The main area, the page's only article with a headline, and everything that encloses them."""
+    articles = [element for element in elements if element.tag == "article" and headlines[element]]
+    around = {element for element in elements if element.tag == "main" or [element] == articles}
+    for element in reversed(elements[1:]):
+        if element in around:
+            around.add(element.parent)
+    return around
+
+
 def _extended(parent: _Path, element: Element, divides: bool) -> _Path:
     declared = {element.tag, *element.names} if divides else set()
     in_article = parent.in_article or bool(declared & ARTICLE_WORDS)

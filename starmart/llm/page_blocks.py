@@ -33,12 +33,12 @@ _ENDS = {
 }
 
 # Words in a class, id or role that announce something other than the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr "
-    "masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
+    "cookie cookies copyright dialog disqus foot footer gdpr masthead menu menubar modal nav navbar navigation "
+    "newsletter notice pager pagination popup recommended related replies reply respond search share sharing sidebar "
+    "signup social subscribe toolbar topbar widget".split()
 )
 
 # Words that announce the article.
@@ -94,6 +94,7 @@ class _Reader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._inside_sentence = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -121,7 +122,9 @@ class _Reader(HTMLParser):
         innermost = self._open[-1]
         if not innermost.hidden:
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if innermost.linked else 0
+            if words := data.strip():
+                self._link_chars += len(words) if innermost.linked else 0
+                self._inside_sentence = words[-1] not in ".!?。"
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
@@ -130,7 +133,7 @@ class _Reader(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(self._holder(), text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._inside_sentence = [], 0, False
 
     def _boundary(self) -> None:
         if self._pieces and not self._open[-1].hidden:
@@ -147,16 +150,18 @@ class _Reader(HTMLParser):
         outer = self._open[-1]
         element = Element(tag, self._holder(), linked=outer.linked or tag == "a" and "href" in attributes)
         element.hidden = outer.hidden or tag in _NOT_PROSE or tag in _FURNITURE
-        element.suspect = tag == "form"
+        # An article inside another is how HTML marks a reader's comment.
+        element.suspect = tag == "form" or tag == "article" and self._open_tags["article"] > 0
         if attributes:
             label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
             element.names = tuple(word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", label)))
             element.suspect |= tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(element.names)
             element.hidden |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             element.hidden |= bool(_INVISIBLE.search(attributes.get("style") or ""))
-            # Highlighted source code calls some of its own spans comments.
-            in_code = self._open_tags["pre"] or self._open_tags["code"]
-            element.hidden |= element.suspect and tag not in _BLOCKS and not in_code
-        if (tag == "header" or tag == "div" and "header" in element.names) and not self._open_tags["article"]:
+            # Highlighted source code calls some of its own spans comments, and only an advert interrupts a sentence.
+            if element.suspect and tag not in _BLOCKS and not (self._open_tags["pre"] or self._open_tags["code"]):
+                element.hidden |= not (self._inside_sentence and _ADVERT_WORDS.isdisjoint(element.names))
+        is_header = tag == "header" or tag == "div" and "header" in element.names
+        if is_header and not self._open_tags["article"] and element.parent.tag != "main":
             element.suspect |= ARTICLE_WORDS.isdisjoint((*element.names, *element.parent.names))
         return element

@@ -44,6 +44,12 @@ LAYOUTS = {
     f"<div class='y'>{ARTICLE.removeprefix('<h1>Flood</h1>')}</div></div>",
     "wrapped": f"<div class='wrap with-ads'><div class='top'><h1>Site</h1></div><div class='header'>{CHATTER}</div>"
     f"<div class='text tag-cookies'>{ARTICLE}</div><div class='end'>{CHATTER * 9}</div></div>",
+    "header in main": f"<header><p>Site</p></header><main><header><h1>Flood</h1></header>"
+    f"{ARTICLE.removeprefix('<h1>Flood</h1>')}</main>",
+    "misnamed article": f"<article class='comments-enabled'>{ARTICLE}</article><div id='comments'>{CHATTER * 20}</div>",
+    "misnamed frame": f"<div class='layout-sidebar'><main>{ARTICLE}</main></div><div id='replies'>{CHATTER * 20}</div>",
+    "nested comments": f"<article>{ARTICLE}<section>{f'<article>{CHATTER}</article>' * 9}</section>"
+    f"<ol class='commentlist'><li>{CHATTER}</ol><div id='respond'><h3>Leave a reply</h3></div></article>",
     "bare": f"<title>Tab</title>{LINKS}{ARTICLE}",
 }
 MARKUP = [*re.findall("<[^>]*>|[^<]{1,9}", " ".join(LAYOUTS.values())), "<", "&#", "<!", "<!["]
@@ -61,11 +67,12 @@ def test_only_the_article_is_kept(layout):
         ("<div>One, two.<p>Three.</p>Four, five.</div>", "One, two.\nThree.\nFour, five."),
         ("<pre>x = 1 <span class='comment'># one</span></pre>", "x = 1 # one"),
         ("<p>See <a href='/a'>this</a>, please.<p><a href='/b'>Source</a>", "See this, please.\nSource"),
+        ("<p>The <b class='search-hit'>sea</b> <i class='ad'>Buy</i> rose. <a class='share'>Send", "The sea rose."),
         ("just text </b></div><![if x]>", "just text"),
         (f"<nav>{LINKS}</nav>{LINKS}<div class='ad'>Buy, now.</div><footer>Bye.</footer>", ""),
         ("<div>" * 5000 + "Deep.", "Deep."),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_by_hand(page, text):
     assert main_text(page) == text
