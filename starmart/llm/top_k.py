@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def top_k(
         asked, pool = asked.withColumn("vector", padded), pool.withColumn("vector", padded)
         blocks = max(math.ceil(count / queries_per_block), 1)
         return union_all(
-            settle(_search(asked.where(f"pmod(xxhash64(query), {blocks}) = {block}"), pool, width, k, slices))
+            _search(asked.where(f"pmod(xxhash64(query), {blocks}) = {block}"), pool, width, k, slices)
             for block in range(blocks)
         )
 
@@ -89,13 +90,22 @@ def _best(rows: DataFrame, within: list[str], order: list[Column], count: int) -
     return ranked.where(F.col("rank") <= count)
 
 
+@contextmanager
+def _broadcast(context: SparkContext, value: object) -> Iterator[Broadcast]:
+    """A broadcast that is freed everywhere afterwards, so that those of finished blocks don't pile up."""
+    shared = context.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def _search(asked: DataFrame, pool: DataFrame, width: int, k: int, slices: int) -> DataFrame:
-    """The three phases for one block of queries."""
+    """The stored result of the three phases for one block of queries."""
     context = asked.sparkSession.sparkContext
     block = asked.toArrow()
     numbers = block["query"].to_numpy()
     matrix = block["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    shared = context.broadcast((numbers, block["vec_id"].to_numpy(), matrix))
 
     def resolve(entries: DataFrame) -> DataFrame:
         own = F.broadcast(asked.selectExpr("query", "vec_id AS query_id", "vector AS query_vector"))
@@ -104,13 +114,15 @@ def _search(asked: DataFrame, pool: DataFrame, width: int, k: int, slices: int)
         scored = pairs.selectExpr("query", "query_id", "vec_id", score)
         return _best(scored, ["query"], [F.desc("score"), F.col("vec_id")], k)
 
-    # Any k entries give a safe cutoff. Looking a little deeper into the lists gives a much tighter one.
-    heads = pool.mapInArrow(partial(_list_heads, shared, slices, k), _ENTRIES)
-    nominees = resolve(_best(heads, ["query", "slice"], [F.desc("partial")], 8 * k))
-    found = {row.query: (row.score, row.vec_id) for row in nominees.where(F.col("rank") == k).collect()}
-    cutoffs = np.array([found.get(number, _NO_CUTOFF) for number in numbers.tolist()], np.int64).reshape(-1, 2)
-    entries = pool.mapInArrow(partial(_entries_above, shared, context.broadcast(cutoffs), slices), _ENTRIES)
-    return resolve(entries).select("query_id", "rank", "vec_id", "score")
+    with _broadcast(context, (numbers, block["vec_id"].to_numpy(), matrix)) as shared:
+        # Any k entries give a safe cutoff. Looking a little deeper into the lists gives a much tighter one.
+        heads = pool.mapInArrow(partial(_list_heads, shared, slices, k), _ENTRIES)
+        nominees = resolve(_best(heads, ["query", "slice"], [F.desc("partial")], 8 * k))
+        found = {row.query: (row.score, row.vec_id) for row in nominees.where(F.col("rank") == k).collect()}
+        cutoffs = np.array([found.get(number, _NO_CUTOFF) for number in numbers.tolist()], np.int64).reshape(-1, 2)
+        with _broadcast(context, cutoffs) as shared_cutoffs:
+            entries = pool.mapInArrow(partial(_entries_above, shared, shared_cutoffs, slices), _ENTRIES)
+            return settle(resolve(entries).select("query_id", "rank", "vec_id", "score"))
 
 
 def _local_lists(shared: Broadcast, slices: int, batches: Batches) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
