@@ -1,7 +1,7 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words and counts them, and each distinct word is encoded once. The ids
-are then joined back to the words' positions in two parts:
+Spark splits the texts into words and counts them, and each distinct word is encoded once. Its ids,
+packed into bytes, are then joined back to the word's positions in two parts:
 
 - The most frequent words, which are the hot keys and nearly all of the occurrences, form a table
   of bounded size that is broadcast. This gives each document a compressed draft with gaps.
@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,6 +41,9 @@ _WORDS = r"split(replace(text, '\n', ' '), ' ')"
 _RUN = 8
 _BATCHES_AT_ONCE = 4
 
+# A rarer word takes more room in one copy of the broadcast table than all its occurrences take in a shuffle.
+_WORTH_BROADCASTING = 8
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -63,6 +68,11 @@ class Vocabulary:
         ids = [*model["vocab"].values(), *(token["id"] for token in settings["added_tokens"])]
         return cls(json.dumps(settings), max(ids) + 1)
 
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrowest unsigned type that holds every id and the gap."""
+        return np.min_scalar_type(self.gap)
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 64 << 20) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row, with no special tokens added.
@@ -76,25 +86,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 64 <<
     words = texts.selectExpr("doc", f"posexplode({_WORDS}) AS (position, word)")
     with working_tables(docs.sparkSession) as store:
         counted = words.groupBy("word").count()
-        schema = "word string, count bigint, ids array<int>"
-        table = store(counted.mapInArrow(partial(_encode_words, vocabulary.definition), schema))
+        table = store(counted.mapInArrow(partial(_encode_words, vocabulary), "word string, count bigint, ids binary"))
         is_frequent = _frequent(table, broadcast_bytes)
         frequent = F.broadcast(settle(table.where(is_frequent).drop("count")))
 
         rare_words = words.join(frequent, "word", "anti")
         rare = store(skew_join(rare_words, table.where(f"NOT {is_frequent}"), "word").select("doc", "position", "ids"))
-        in_order = rare.groupBy("doc").agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS ids"))
-        fillings = settle(in_order.selectExpr("doc", "transform(ids, x -> size(x)) AS sizes", "flatten(ids) AS ids"))
+        fillings = settle(rare.groupBy("doc").agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS ids")))
 
     # Spark frees the anti-join's broadcast only after a collection. Without one it would hold both copies.
     docs.sparkSession._jvm.System.gc()
     runs = _joined_in_runs(texts.selectExpr("doc AS head", f"{_WORDS} AS keys"), frequent)
-    gap = f"array({vocabulary.gap})"
-    ids = ", ".join(f"coalesce(value{n}, if(key{n} IS NULL, array(), {gap}))" for n in range(_RUN))
+    gap = vocabulary.id_type.type(vocabulary.gap)
+    ids = ", ".join(f"coalesce(value{n}, if(key{n} IS NULL, X'', X'{gap.tobytes().hex()}'))" for n in range(_RUN))
     known = runs.selectExpr("head", "position", f"concat({ids}) AS item")
-    drafts = known.mapInArrow(partial(_drafts, vocabulary.gap), f"{DOC}, draft binary")
-    filled = partial(_fill_gaps, vocabulary.gap)
-    return drafts.join(fillings, "doc", "left").mapInArrow(filled, "doc_id bigint, ids array<int>")
+    drafts = known.mapInArrow(_drafts, f"{DOC}, draft binary")
+    return drafts.join(fillings, "doc", "left").mapInArrow(partial(_fill_gaps, gap), "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -145,20 +152,22 @@ def _joined_in_runs(lists: DataFrame, table: DataFrame) -> DataFrame:
 def _frequent(table: DataFrame, broadcast_bytes: int) -> str:
     """A condition for as many of the most frequent words as fit, from a histogram of under 500 levels."""
     level = "floor(8 * log2(count))"
-    row_bytes = "72 + octet_length(word) + 4 * size(ids)"
+    # A hash table holds the word twice, as key and in the row, beside headers, padding and empty slots.
+    row_bytes = "116 + 2 * octet_length(word) + octet_length(ids)"
     levels = sorted(table.groupBy(F.expr(level)).agg(F.expr(f"sum({row_bytes})")).collect(), reverse=True)
     sizes = accumulate(size for _, size in levels)
     too_many = next((number for (number, _), size in zip(levels, sizes) if size > broadcast_bytes), -1)
-    return f"({level} > {too_many})"
+    return f"({level} > {too_many} AND count >= {_WORTH_BROADCASTING})"
 
 
-def _encode_words(definition: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Iterator[pa.RecordBatch]:
     # Spark has given this task one core, where the library would start a thread for each.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, type_code = Tokenizer.from_str(vocabulary.definition), vocabulary.id_type.char
     for words in text_blocks(batches, "word"):
         encodings = tokenizer.encode_batch_fast(words["word"].to_pylist(), add_special_tokens=False)
-        yield words.append_column("ids", pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
+        packed = [array(type_code, encoding.ids).tobytes() for encoding in encodings]
+        yield words.append_column("ids", pa.array(packed, pa.binary()))
 
 
 def _whole_lists(batches: Batches) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
@@ -185,24 +194,29 @@ def _lists(batches: list[pa.RecordBatch]) -> tuple[pa.Array, pa.Array, np.ndarra
     return rows["head"].take(offsets[:-1]), rows["item"], offsets
 
 
-def _drafts(gap: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _concatenated(items: pa.Array, offsets: np.ndarray) -> list[bytes]:
+    """The bytes of each range of items."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, items.cast(pa.binary())), b"").to_pylist()
+
+
+def _drafts(batches: Batches) -> Iterator[pa.RecordBatch]:
     compressor = ZstdCompressor()
-    for docs, word_ids, offsets in _whole_lists(batches):
-        ids = word_ids.flatten().to_numpy().astype(np.min_scalar_type(gap))
-        bounds = offsets_of(word_ids.value_lengths().to_numpy())[offsets]
-        drafts = [compressor.compress(ids[start:end].tobytes()) for start, end in pairwise(bounds)]
+    for docs, run_ids, offsets in _whole_lists(batches):
+        drafts = [compressor.compress(ids) for ids in _concatenated(run_ids, offsets)]
         yield pa.record_batch([docs, pa.array(drafts, pa.binary())], names=["doc", "draft"])
 
 
-def _fill_gaps(gap: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    decompressor, kind = ZstdDecompressor(), np.min_scalar_type(gap)
+def _fill_gaps(gap: np.unsignedinteger, batches: Batches) -> Iterator[pa.RecordBatch]:
+    decompressor = ZstdDecompressor()
     for block in text_blocks(batches, "draft"):
-        drafts = [np.frombuffer(decompressor.decompress(draft), kind) for draft in block["draft"].to_pylist()]
+        drafts = [np.frombuffer(decompressor.decompress(draft), gap.dtype) for draft in block["draft"].to_pylist()]
         known = np.concatenate(drafts, dtype=np.int32, casting="unsafe")
+        fillings = block["ids"].flatten()
         sizes = np.ones(len(known), np.int32)
-        sizes[known == gap] = block["sizes"].flatten().to_numpy()
+        sizes[known == gap] = pc.binary_length(fillings).to_numpy() // gap.itemsize
         ids = np.repeat(known, sizes)
-        ids[ids == gap] = block["ids"].flatten().to_numpy()
+        (missing,) = _concatenated(fillings, np.array([0, len(fillings)]))
+        ids[ids == gap] = np.frombuffer(missing, gap.dtype)
         bounds = offsets_of(sizes)[offsets_of(np.array([len(draft) for draft in drafts]))]
         yield pa.record_batch({"doc_id": block["doc"].field("id"), "ids": pa.ListArray.from_arrays(bounds, ids)})
 

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.bpe import Vocabulary, decode, encode
@@ -44,6 +46,18 @@ def test_ids_match_the_library_whichever_way_words_are_joined(spark, path, libra
     assert in_order(encoded.collect()) == in_order((doc_id, ids_of(library, text)) for doc_id, text in ROWS)
 
 
+def test_only_words_that_recur_often_are_broadcast(spark, path, monkeypatch):
+    tables, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda table: tables.append(table) or broadcast(table))
+    encode(corpus(spark, [(n, f"often {prose(n // 2, 5)}") for n in range(20)]), Vocabulary.load(path))
+    assert [row.word for table in tables for row in table.collect()] == ["often"]
+
+
+def test_ids_that_need_four_bytes_are_packed_alike(spark, path, library):
+    encoded = encode(corpus(spark, ROWS), replace(Vocabulary.load(path), gap=1 << 16))
+    assert in_order(encoded.collect()) == in_order((doc_id, ids_of(library, text)) for doc_id, text in ROWS)
+
+
 def test_digests_match_the_library(spark, library):
     def expected(doc_id: int | None, text: str | None) -> tuple:
         ids = ids_of(library, text)
