@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +15,21 @@ Batches = Iterable[pa.RecordBatch]
 BLOCK_BYTES = 2 << 20
 
 
+def frees_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Have a task hand its freed memory back to the system when it ends.
+
+    Spark keeps idle Python workers, whose allocators would hold their peak beside the next stage's heap.
+    """
+
+    @wraps(task)
+    def run(*arguments: object) -> Iterator:
+        yield from task(*arguments)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def block_bounds(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Start and end of consecutive runs of texts, each holding at most ``size`` bytes plus one text."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)

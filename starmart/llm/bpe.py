@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from starmart.llm.batches import Batches, join_words, offsets_of, ranges, text_blocks
+from starmart.llm.batches import Batches, frees_memory, join_words, offsets_of, ranges, text_blocks
 from starmart.llm.corpus import DOC, keyed_texts, settle, working_tables
 from starmart.operators.joins import skew_join
 
@@ -128,6 +128,7 @@ def _encodes_white_space(settings: dict) -> bool:
     return bool(probe.encode(" \n ", add_special_tokens=False).ids)
 
 
+@frees_memory
 def _pieces(definition: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     for _ in batches:
         ids = Tokenizer.from_str(definition).get_vocab()
@@ -160,6 +161,7 @@ def _frequent(table: DataFrame, broadcast_bytes: int) -> str:
     return f"({level} > {too_many} AND count >= {_WORTH_BROADCASTING})"
 
 
+@frees_memory
 def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Iterator[pa.RecordBatch]:
     # Spark has given this task one core, where the library would start a thread for each.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -199,6 +201,7 @@ def _concatenated(items: pa.Array, offsets: np.ndarray) -> list[bytes]:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, items.cast(pa.binary())), b"").to_pylist()
 
 
+@frees_memory
 def _drafts(batches: Batches) -> Iterator[pa.RecordBatch]:
     compressor = ZstdCompressor()
     for docs, run_ids, offsets in _whole_lists(batches):
@@ -206,6 +209,7 @@ def _drafts(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([docs, pa.array(drafts, pa.binary())], names=["doc", "draft"])
 
 
+@frees_memory
 def _fill_gaps(gap: np.unsignedinteger, batches: Batches) -> Iterator[pa.RecordBatch]:
     decompressor = ZstdDecompressor()
     for block in text_blocks(batches, "draft"):
@@ -221,6 +225,7 @@ def _fill_gaps(gap: np.unsignedinteger, batches: Batches) -> Iterator[pa.RecordB
         yield pa.record_batch({"doc_id": block["doc"].field("id"), "ids": pa.ListArray.from_arrays(bounds, ids)})
 
 
+@frees_memory
 def _join_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
     for heads, pieces, offsets in _whole_lists(batches):
         known_before = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[offsets]

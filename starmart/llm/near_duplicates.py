@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starmart.llm.batches import Batches, text_blocks
+from starmart.llm.batches import Batches, frees_memory, text_blocks
 from starmart.llm.corpus import DOC, document_key, keyed_texts, settle, unused_name
 from starmart.llm.hamming_join import spanning_links
 from starmart.operators.components import connected_components
@@ -69,6 +69,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return skew_join(prints, roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+@frees_memory
 def _fingerprint_batches(shingle_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         texts = block["text"].cast(pa.large_binary()).to_pylist()

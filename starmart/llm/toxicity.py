@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Batches
+from starmart.llm.batches import Batches, frees_memory
 from starmart.llm.sentence_svm import ToxicityModel, fit
 from starmart.llm.string_kernel import SubsequenceKernel
 
@@ -57,9 +57,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        remembered: dict[str, float] = {}
-        for texts in batches:
-            yield pa.array(model.scores(texts, remembered))
+        yield from _scores(model, batches)
 
     return docs.withColumn(name, toxicity(F.coalesce("text", F.lit(""))))
 
@@ -70,6 +68,14 @@ def _drawn(rows: DataFrame, key: str, count: int) -> DataFrame:
     return clean.union(toxic)
 
 
+@frees_memory
+def _scores(model: ToxicityModel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    remembered: dict[str, float] = {}
+    for texts in batches:
+        yield pa.array(model.scores(texts, remembered))
+
+
+@frees_memory
 def _fit(landmarks: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     if filled := [batch for batch in batches if batch.num_rows]:
         sample = pa.concat_batches(filled).sort_by("text")
