@@ -1,8 +1,10 @@
 """Fuzzy removal of repeated lines, in DataFrame and SQL functions alone.
 
-1. Lines are normalised to their words. Equal lines collapse into their first occurrence, which gets
-   the SimHash of its distinct words. Only numbers are shuffled.
-2. Lines meet in buckets, one per pigeonhole mask of their fingerprints.
+1. Lines are normalised to their words. Equal lines collapse into their first occurrence. Only
+   numbers are shuffled.
+2. Lines meet in buckets, one for each of their rarest word shingles. An edit spoils only the
+   shingles that it touches, and a line enters one bucket more than all allowed edits can spoil,
+   so every two similar lines meet (prefix filtering, Chaudhuri et al., 2006).
 3. Lines that meet are linked if their word-level edit similarity is high enough. The members of a
    crowded bucket are first compared with one leader only, and then only with members that this
    has not already connected them to, so a large family of variants costs one comparison each.
@@ -17,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import Store, document_key, keyed_texts, settle, unused_name, working_tables
-from starmart.llm.pigeonhole import pigeonhole_masks
-from starmart.llm.word_simhash import WORD_PATTERN, Lanes, normalised_words
+from starmart.llm.word_simhash import WORD_PATTERN, normalised_words
 from starmart.operators.components import connected_components
 from starmart.operators.joins import skew_join
+from starmart.runtime import union_all
 
 _LINES = r"split(coalesce(text, ''), '\n')"
-_LANES = Lanes.holding(2_000_000)
+
+# All shingles together outweigh the texts, so they are counted in this many slices, one after another.
+_SLICES = 4
 
 # Edit distance takes quadratic time, so long lines are first compared in pieces of this many words.
 _PIECE = 512
@@ -33,24 +37,26 @@ _PIECE = 512
 class LineMatching:
     """When two different lines count as the same.
 
-    They are compared if their fingerprints differ in at most ``radius`` of ``blocks`` blocks and in
-    at most ``max_bits`` bits. That is certain for fingerprints within ``radius`` bits, and likely a
-    little beyond. They are linked if one becomes the other by inserting, deleting or replacing at
-    most ``1 - min_similarity`` of the longer one's words.
-
-    Each further block makes buckets more selective but more numerous: 5 suit up to a billion distinct
-    lines, 6 some tens of billions and 8 a trillion. ``crowded`` doesn't change the result.
+    They are linked if, and only if, one becomes the other by inserting, deleting or replacing at
+    most ``1 - min_similarity`` of the longer one's words. ``crowded`` doesn't change the result.
     """
 
     min_similarity: float = 0.8
-    radius: int = 3
-    blocks: int = 5
-    max_bits: int = 10
     crowded: int = 8
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_similarity <= 1 or self.max_bits < self.radius:
-            raise ValueError("Need 0 < min_similarity <= 1 and max_bits >= radius.")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("Need 0 < min_similarity <= 1.")
+
+    @property
+    def shingle_words(self) -> int:
+        """The longest shingles, up to three words, of which linked lines are bound to share one."""
+        return max(length for length in (1, 2, 3) if length * (1 - self.min_similarity) <= 1)
+
+    @property
+    def spoilable(self) -> str:
+        """SQL for the most shingles of ``line`` that a linked line, shorter or longer, can lack."""
+        return f"int({self.shingle_words} * (1 - {self.min_similarity:f}) * line.size)"
 
     @property
     def edits_allowed(self) -> str:
@@ -59,9 +65,9 @@ class LineMatching:
 
     @property
     def comparable(self) -> str:
-        """SQL that rules a pair out by its fingerprints and sizes, before any words are fetched."""
-        near = f"bit_count(one.fingerprint ^ other.fingerprint) <= {self.max_bits}"
-        return f"{near} AND abs(one.size - other.size) <= {self.edits_allowed}"
+        """SQL that rules a pair out by lower bounds of its distance, before any words are fetched."""
+        by_parity = "(bit_count(one.parity ^ other.parity) + 1) DIV 2"
+        return f"greatest(1, abs(one.size - other.size), {by_parity}) <= {self.edits_allowed}"
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), with_counts: bool = True) -> DataFrame:
@@ -76,10 +82,13 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), with_c
     """
     key, kept, lines = (unused_name(docs, name) for name in ("doc", "kept", "lines"))
     with working_tables(docs.sparkSession) as store:
-        texts = keyed_texts(docs)
-        distinct = store(_distinct_lines(texts))
-        variants = connected_components(_links(distinct, texts, matching, store)).selectExpr("node AS place")
-        survivors = distinct.join(variants, "place", "anti").groupBy(F.col("place.doc").alias(key))
+        with working_tables(docs.sparkSession) as store_briefly:
+            distinct = store_briefly(_distinct_lines(keyed_texts(docs)))
+            places = store(distinct.select("place"))
+            loners = _loners(distinct, matching, store_briefly)
+            suspects = store(_with_parity(distinct.join(loners, F.expr("line.id = id"), "anti")))
+        variants = connected_components(_links(suspects, matching, store)).selectExpr("node AS place")
+        survivors = places.join(variants, "place", "anti").groupBy(F.col("place.doc").alias(key))
         keep_lists = settle(survivors.agg(F.collect_list("place.number").alias(kept)))
 
     wordless = f"filter(sequence(0, size({lines}) - 1), n -> {lines}[n] NOT RLIKE {WORD_PATTERN})"
@@ -93,53 +102,82 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), with_c
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Per normalised line, the ``place`` of its first occurrence and ``line``: an id, fingerprint and size."""
-    lines = texts.selectExpr("doc.*", f"posexplode_outer({_LINES}) AS (number, text)")
-    worded = lines.selectExpr("id", "version", "number", f"{normalised_words('text')} AS words")
-    described = worded.selectExpr("*", "xxhash64(words) AS digest", "size(words) AS size")
-    voters = described.selectExpr("*", "explode(array_distinct(words)) AS word").withColumn("hash", F.xxhash64("word"))
-    sums = [f"sum({vote})" for vote in _LANES.votes("hash")]
-    occurrences = voters.groupBy("id", "version", "number", "digest", "size").agg(
-        F.expr(f"{_LANES.fingerprint(sums, 'count(*)')} AS fingerprint")
-    )
-    first = F.expr("min(struct(struct(id, version) AS doc, number)) AS place")
-    distinct = occurrences.groupBy("digest", "fingerprint", "size").agg(first)
-    return distinct.selectExpr("place", "struct(monotonically_increasing_id() AS id, fingerprint, size) AS line")
-
-
-def _links(distinct: DataFrame, texts: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
+    """Per normalised line, the ``place`` of its first occurrence, its hashed ``words`` and ``line``: an id and size."""
+    lines = texts.selectExpr("doc", f"posexplode_outer({_LINES}) AS (number, text)").where(f"text RLIKE {WORD_PATTERN}")
+    worded = lines.selectExpr("struct(doc, number) AS place", f"{normalised_words('text')} AS words")
+    hashed = worded.selectExpr("place", "xxhash64(words) AS digest", "transform(words, word -> hash(word)) AS words")
+    distinct = hashed.groupBy("digest", "words").agg(F.min("place").alias("place"))
+    line = "struct(monotonically_increasing_id() AS id, size(words) AS size) AS line"
+    return distinct.selectExpr("place", "words", line)
+
+
+def _links(suspects: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
     """Pairs of places that connect exactly what all linked lines connect."""
-    keys = ", ".join(f"line.fingerprint & {mask}L" for mask in pigeonhole_masks(matching.blocks, matching.radius))
-    entries = distinct.selectExpr("line", f"posexplode(array({keys})) AS (mask, bits)")
-    bucket = ["bits", "mask"]
+    entries = store(_rarest_shingles(suspects, matching))
+    bucket = ["shingle"]
     crowded = store(entries.groupBy(bucket).count().where(F.col("count") > matching.crowded).select(bucket))
     members = store(skew_join(entries, crowded, bucket, "semi"))
 
     sparse = skew_join(entries, crowded, bucket, "anti")
     meetings = sparse.withColumnRenamed("line", "one").join(sparse.withColumnRenamed("line", "other"), bucket)
-    pairs = store(meetings.where(f"one.id < other.id AND {matching.comparable}").select("one", "other").distinct())
+    pairs = store(_pairs(meetings.where("one.id < other.id"), matching))
 
     wanted = pairs.selectExpr("explode(array(one, other)) AS line").union(members.select("line")).distinct()
-    spelled = store(_spelled(distinct.join(wanted, "line", "semi"), texts))
+    spelled = store(_spelled(suspects.join(wanted, "line", "semi")))
 
     leaders = members.groupBy(bucket).agg(F.expr("min(struct(xxhash64(line), line)).line AS other"))
     led = skew_join(members.withColumnRenamed("line", "one"), leaders, bucket)
-    stars = connected_components(_verified(led, spelled, matching))
-    across = _across_families(members, spelled, stars, bucket, store)
-    return _verified(pairs.union(across.select("one", "other")), spelled, matching).union(stars)
+    stars = connected_components(_verified(_pairs(led, matching), spelled, matching))
+    across = _pairs(_across_families(members, spelled, stars, bucket, store), matching)
+    return _verified(pairs.union(across).distinct(), spelled, matching).union(stars)
+
+
+def _shingles(lines: DataFrame, length: int) -> DataFrame:
+    """``line`` and ``shingle``. Shingles overhang both ends of a line, so every word is in ``length`` of them."""
+    ends = lines.selectExpr("line", "words", f"explode(sequence(0, line.size + {length - 2})) AS last")
+    parts = ", ".join(f"coalesce(get(words, last - {back}), 0)" for back in range(length))
+    return ends.selectExpr("line", f"xxhash64({parts}) AS shingle")
+
+
+def _loners(lines: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
+    """The ``id`` of each line that has too many shingles all to itself to be linked with any other."""
+    shingles = _shingles(lines, matching.shingle_words)
+    tallies = [lines.selectExpr("line.id", f"-{matching.spoilable} AS count")]
+    for part in range(_SLICES):
+        grouped = shingles.where(f"pmod(shingle, {_SLICES}) = {part}").groupBy("shingle")
+        unique = grouped.agg(F.count("*").alias("uses"), F.min("line.id").alias("id")).where("uses = 1")
+        tallies.append(store(unique.groupBy("id").count()))
+    return union_all(tallies).groupBy("id").agg(F.sum("count").alias("excess")).where("excess > 0").select("id")
+
+
+def _with_parity(lines: DataFrame) -> DataFrame:
+    """Add a ``parity`` to ``line``. Each word flips one of its bits, so an edit changes two at most."""
+    parity = "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, shiftrightunsigned(word, 26)))"
+    return lines.withColumn("line", F.expr(f"struct(line.id, line.size, {parity} AS parity)"))
+
+
+def _rarest_shingles(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``line`` with its rarest shingles, one more than can be spoilt, less those that occur only once.
+
+    All lines rank shingles alike, so the rarest one that two linked lines share is listed for both.
+    """
+    surely_shared = f"line.size + {matching.shingle_words - 1} - {matching.spoilable} AS surely_shared"
+    shingles = _shingles(lines, matching.shingle_words).selectExpr("line.id", surely_shared, "shingle")
+    repeated = skew_join(shingles, shingles.groupBy("shingle").count().where("count > 1"), "shingle")
+    ranked = repeated.selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY count DESC, shingle) AS rank")
+    rarest = ranked.where("rank >= surely_shared").select("id", "shingle").distinct()
+    return rarest.join(lines.select("line", "line.id"), "id").select("line", "shingle")
+
+
+def _pairs(meetings: DataFrame, matching: LineMatching) -> DataFrame:
+    """The comparable lines ``one`` and ``other``, once however many buckets they meet in."""
+    return meetings.where(f"one.id != other.id AND {matching.comparable}").select("one", "other").distinct()
 
 
-def _spelled(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def _spelled(lines: DataFrame) -> DataFrame:
     """``line``, ``place`` and ``spelling``: a string with one character, out of a million, for each word."""
-    requests = lines.groupBy("place.doc").agg(F.expr("collect_list(struct(line, place)) AS requests"))
-    fetched = (
-        texts.join(requests, "doc")
-        .selectExpr("requests", f"{_LINES} AS lines")
-        .selectExpr("inline_outer(transform(requests, r -> struct(r.line, r.place, lines[r.place.number] AS text)))")
-    )
-    code_points = f"transform({normalised_words('text')}, w -> lpad(hex(65536 + pmod(xxhash64(w), 1048576)), 8, '0'))"
-    spelling = f"decode(unhex(array_join({code_points}, '')), 'UTF-32') AS spelling"
-    return fetched.selectExpr("line", "place", spelling).distinct()
+    code_points = "transform(words, word -> lpad(hex(65536 + pmod(word, 1048576)), 8, '0'))"
+    return lines.selectExpr("line", "place", f"decode(unhex(array_join({code_points}, '')), 'UTF-32') AS spelling")
 
 
 def _across_families(members: DataFrame, spelled: DataFrame, stars: DataFrame, bucket: list, store: Store) -> DataFrame:
@@ -151,9 +189,8 @@ def _across_families(members: DataFrame, spelled: DataFrame, stars: DataFrame, b
     return skew_join(challenges, labelled.selectExpr(*bucket, "family AS rival", "line AS other"), [*bucket, "rival"])
 
 
-def _verified(meetings: DataFrame, spelled: DataFrame, matching: LineMatching) -> DataFrame:
+def _verified(pairs: DataFrame, spelled: DataFrame, matching: LineMatching) -> DataFrame:
     """The places of those lines ``one`` and ``other`` that are similar enough."""
-    pairs = meetings.where(f"one.id != other.id AND {matching.comparable}").select("one", "other").distinct()
     for side, spelling in (("one", "a"), ("other", "b")):
         named = spelled.selectExpr(f"line AS {side}", f"place AS {side}_place", f"spelling AS {spelling}")
         pairs = skew_join(pairs, named, side)

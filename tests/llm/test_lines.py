@@ -1,24 +1,20 @@
 from __future__ import annotations
 
 import re
+from fractions import Fraction
+from functools import cache
 from itertools import combinations
 from random import Random
 
 import pytest
 import regex
-from xxhash import xxh64_intdigest
 
 from starmart.llm import lines
 from starmart.llm.lines import LineMatching, dedup_lines
-from starmart.llm.pigeonhole import pigeonhole_masks
 from tests.llm.corpora import CLASHING, corpus, edited, groups_of, in_order, prose, words
 
 
-def fingerprint(line: tuple[str, ...]) -> int:
-    hashes = [xxh64_intdigest(word.encode(), 42) for word in set(line)]
-    return sum(1 << bit for bit in range(63) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
+@cache
 def edit_distance(one: tuple, other: tuple) -> int:
     row = list(range(len(other) + 1))
     for done, word in enumerate(one, 1):
@@ -33,12 +29,11 @@ def by_brute_force(rows: list[tuple], matching: LineMatching) -> list[tuple]:
         return tuple(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.upper()))
 
     distinct = list(dict.fromkeys(normalised(line) for _, text in rows for line in text.split("\n")))
-    prints, masks = list(map(fingerprint, distinct)), pigeonhole_masks(matching.blocks, matching.radius)
+    share = 1 - Fraction(str(matching.min_similarity))
 
     def linked(one: int, other: int) -> bool:
-        differing, a, b = prints[one] ^ prints[other], distinct[one], distinct[other]
-        meet = differing.bit_count() <= matching.max_bits and any(not differing & mask for mask in masks)
-        return meet and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        a, b = distinct[one], distinct[other]
+        return edit_distance(a, b) <= share * max(len(a), len(b))
 
     pairs = (pair for pair in combinations(range(len(distinct)), 2) if linked(*pair))
     group_of, seen, results = dict(zip(distinct, groups_of(len(distinct), pairs))), set(), []
@@ -53,7 +48,7 @@ def by_brute_force(rows: list[tuple], matching: LineMatching) -> list[tuple]:
 
 
 def families() -> list[tuple]:
-    """Variants of a few lines. Two families have the same words in another order, and so the same fingerprints."""
+    """Variants of a few lines. Two families have the same words in another order, and so the same parities."""
     random = Random(3)
     bases = [words(1, 30), words(1, 30)[::-1], words(2, 12), words(3, 40)]
     variants = [" ".join(edited(random.choice(bases), random, random.choice([0, 1, 1, 2, 4]))) for _ in range(240)]
@@ -62,13 +57,35 @@ def families() -> list[tuple]:
     return [(number, "\n".join(variants[3 * number : 3 * number + 3])) for number in range(len(variants) // 3)]
 
 
-@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(blocks=4, crowded=1)])
+@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(crowded=1)])
 def test_kept_lines_match_brute_force_without_python(spark, stored_plans, matching):
     cleaned = dedup_lines(corpus(spark, families()), matching)
     assert in_order(cleaned.select("doc_id", "text").collect()) == by_brute_force(families(), matching)
     assert stored_plans and not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(stored_plans))
 
 
+def test_lines_go_at_the_greatest_distance_allowed_and_stay_beyond_it(spark):
+    rows = []
+    for size in [*range(4, 42), 97]:
+        line, spread = words(size, size), range(2, size // 5 * 5, 5)
+        replaced = ["changed" if n in spread else word for n, word in enumerate(line)]
+        shortened = [word for n, word in enumerate(line) if n not in spread]
+        lengthened = [f"added {word}" if n % 4 == 3 else word for n, word in enumerate(line)]
+        too_far = ["other" if n <= size // 5 else word for n, word in enumerate(line)]
+        rows.append((size, [" ".join(variant) for variant in (line, too_far, replaced, shortened, lengthened)]))
+    cleaned = dedup_lines(corpus(spark, [(doc_id, "\n".join(text)) for doc_id, text in rows]))
+    expected = [(doc_id, "\n".join(text[:2])) for doc_id, text in rows]
+    assert in_order(cleaned.select("doc_id", "text").collect()) == in_order(expected)
+
+
+@pytest.mark.parametrize(("min_similarity", "vocabulary"), [(0.4, 60), (0.5, 16), (0.7, 4), (0.8, 3), (1, 2)])
+def test_lines_of_few_different_words_match_brute_force(spark, min_similarity, vocabulary):
+    random, matching = Random(5), LineMatching(min_similarity)
+    rows = [(n, " ".join(random.choices(words(7, vocabulary), k=random.randint(1, 12)))) for n in range(150)]
+    cleaned = dedup_lines(corpus(spark, rows), matching)
+    assert in_order(cleaned.select("doc_id", "text").collect()) == by_brute_force(rows, matching)
+
+
 def test_odd_rows_and_a_large_family(spark, monkeypatch):
     compared, verified = [], lines._verified
 
