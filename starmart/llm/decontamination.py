@@ -1,33 +1,27 @@
-"""Benchmark decontamination by SimHash windows, in DataFrame and SQL functions alone.
+"""Benchmark decontamination by weighted word shingles, in DataFrame and SQL functions alone.
 
-1. Each item gets a window size that follows its length. Documents are read in windows of those
-   sizes, at strides so short that every copy of an item contains a whole window.
-2. All windows of the items go into a multi-index of Hamming blocks (Norouzi et al., 2012), which
-   finds every document window whose fingerprint lies within a radius of one of theirs.
+1. Each item is indexed under its heaviest shingles, so many that the others together weigh too
+   little to make a copy (prefix filtering, Chaudhuri et al., 2006).
+2. The shingle at every word of every document is looked up in that index.
 3. A hit says where the item would start in the document. That passage is then compared with the
    whole item, exactly, by weighted word shingles.
 
-A verbatim copy is always found, whatever its case, spacing and punctuation. An edited one is found
-if one of its windows stays within the radius. Windows are fingerprinted and probed in the scan, so
-only hits are shuffled unless the benchmark is too large to broadcast.
+So every copy that is similar enough has a hit, wherever it was edited and whatever its case,
+spacing and punctuation. Shingles are hashed and probed in the scan, so only hits are shuffled
+unless the benchmark is too large to broadcast.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import document_key, keyed_texts, settle, unused_name, working_tables
-from starmart.llm.pigeonhole import pigeonhole_masks
-from starmart.llm.word_simhash import Lanes, normalised_words
+from starmart.llm.words import normalised_words
 from starmart.operators.joins import skew_join
 
-# A window is this many strides long. Strides are powers of two, which gives sizes 4, 6, 8, 12, 16, 24, 32, ...
-_SPANS = (3, 4)
-
 _MAX_BROADCAST_BYTES = 64 << 20
 
 
@@ -37,17 +31,14 @@ class LeakMatching:
 
     Its similarity is the share of the item's shingle weight that it contains. A shingle weighs
     ``ln(1 + items / items that have it)``, so the phrases of a shared template count for little.
-    ``radius`` is in bits of 63. ``blocks`` trades index size against probes and doesn't change the result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
-    blocks: int = 4
 
     def __post_init__(self) -> None:
-        if self.shingle_words < min(_SPANS) or not 0 < self.min_similarity <= 1 or self.radius < 0:
-            raise ValueError(f"Need shingle_words >= {min(_SPANS)}, 0 < min_similarity <= 1 and radius >= 0.")
+        if self.shingle_words < 3 or not 0 < self.min_similarity <= 1:
+            raise ValueError("Need shingle_words >= 3 and 0 < min_similarity <= 1.")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: LeakMatching = LeakMatching()) -> DataFrame:
@@ -80,113 +71,48 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: LeakMatching) -> Dat
     with working_tables(docs.sparkSession) as store:
         worded = benchmark.selectExpr("item_id", f"{normalised_words('text')} AS words")
         named = worded.where(F.size("words") >= matching.shingle_words).withColumn("item", F.xxhash64("words"))
-        items = store(_with_window_size(named.select("item", "words").distinct()))
-        strides, longest = items.selectExpr("collect_set(stride)", "coalesce(max(size), 0)").first()
-        lanes = Lanes.holding(longest)
-
-        index = _broadcast_if_small(store(_index(items, lanes, matching)), row_bytes="64")
-        probes = _with_block_keys(_windows(texts, strides, lanes), [(mask, 0) for mask in _blocks(matching)])
-        near = skew_join(probes, index, "key").where(f"bit_count(fingerprint ^ item_fingerprint) <= {matching.radius}")
-        hits = near.selectExpr("doc", "struct(item, start - offset AS start, length) AS hit")
+        items = store(named.select("item", "words").distinct())
+        weights = store(_weights(items, matching))
+
+        index = _broadcast_if_small(store(_index(items, weights, matching)), row_bytes="64")
+        found = skew_join(_probes(texts, matching), index, "key")
+        hits = found.selectExpr("doc", "struct(item, start - offset AS start, length) AS hit")
         candidates = store(hits.groupBy("doc").agg(F.collect_set("hit").alias("hits")))
 
-        weights = _broadcast_if_small(store(_weights(items, matching)), row_bytes="2 * octet_length(to_json(weights))")
+        weights = _broadcast_if_small(weights, row_bytes="2 * octet_length(to_json(weights))")
         scored = _scored(texts.join(candidates, "doc"), weights, matching)
         copies = skew_join(scored, named.select("item", "item_id"), "item").groupBy("doc")
         item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
         return settle(copies.agg(F.max("similarity").alias("similarity"), item_ids))
 
 
-def _with_window_size(items: DataFrame) -> DataFrame:
-    """Add the longest window that fits into the item wherever the document's strides happen to fall."""
-    strided = items.selectExpr("*", f"shiftleft(1, length(bin((size(words) + 1) DIV {min(_SPANS) + 1})) - 1) AS stride")
-    return strided.selectExpr("*", f"int(least((size(words) + 1) DIV stride - 1, {max(_SPANS)}) * stride) AS size")
-
-
 def _part(array: str, start: str, end: str) -> str:
     """SQL for a half-open range of an array. Inside a lambda, ``slice`` would copy the whole array each time."""
     return f"transform(sequence({start}, {end} - 1), place -> {array}[place])"
 
 
-def _summed(array: str, terms: list[str]) -> str:
-    """SQL for a struct ``col1``, ``col2``, ... with the sum of each term of ``x`` over an array."""
-    zeros = ", ".join(["0L"] * len(terms))
-    added = ", ".join(f"sums.col{lane} + {term}" for lane, term in enumerate(terms, 1))
-    return f"aggregate({array}, struct({zeros}), (sums, x) -> struct({added}))"
-
-
-def _summed_in_runs(array: str, length: str, terms: list[str]) -> str:
-    """SQL for the ``_summed`` of every whole run of ``length`` elements; null if there is none."""
-    sums = _summed(_part(array, "first", f"first + {length}"), terms)
-    runs = f"transform(sequence(0, size({array}) - {length}, {length}), first -> {sums})"
-    return f"if(size({array}) >= {length}, {runs}, NULL)"
-
-
-def _fingerprint(lane_sum: str, size: str, lanes: Lanes) -> str:
-    """SQL for a window's fingerprint. ``{0}`` in ``lane_sum`` stands for a lane's field in ``_summed``."""
-    return lanes.fingerprint([lane_sum.format(f"col{lane + 1}") for lane in range(lanes.width)], size)
-
+def _with_keys(worded: DataFrame, length: int) -> DataFrame:
+    """A row with the ``start`` and the ``key`` of each shingle of ``words``."""
+    starts = f"explode(if(size(words) >= {length}, sequence(0, size(words) - {length}), NULL)) AS start"
+    key = f"xxhash64({', '.join(f'words[start + {ahead}]' for ahead in range(length))}) AS key"
+    return worded.selectExpr("*", starts).selectExpr("*", key)
 
-def _steps(texts: DataFrame, strides: list[int], lanes: Lanes) -> DataFrame:
-    """Per ``doc`` and ``stride``, the lane sums of its ``steps``. Words vote once, at the shortest stride."""
-    unit = min(strides, default=1)
-    hashed = texts.selectExpr("doc", f"transform({normalised_words('text')}, word -> xxhash64(word)) AS hashes")
-    units = hashed.selectExpr("doc", f"{_summed_in_runs('hashes', str(unit), lanes.votes('x'))} AS units")
-    fitting = f"filter(CAST(array({', '.join(map(str, strides))}) AS array<int>), n -> n <= size(units) * {unit})"
-    merged = _summed_in_runs("units", f"int(stride / {unit})", [f"x.col{lane + 1}" for lane in range(lanes.width)])
-    strided = units.selectExpr("*", f"explode({fitting}) AS stride")
-    return strided.selectExpr("doc", "stride", f"if(stride = {unit}, units, {merged}) AS steps")
 
+def _probes(texts: DataFrame, matching: LeakMatching) -> DataFrame:
+    """``doc``, ``start`` and ``key`` of every shingle of every text."""
+    worded = texts.selectExpr("doc", f"{normalised_words('text')} AS words")
+    return _with_keys(worded, matching.shingle_words).select("doc", "start", "key")
 
-def _windows(texts: DataFrame, strides: list[int], lanes: Lanes) -> DataFrame:
-    """``doc``, ``start``, ``size`` and ``fingerprint``. Overlapping windows share the sums of their steps."""
-    steps = _steps(texts, strides, lanes)
-    parts = [f"part{ahead}" for ahead in range(max(_SPANS))]
-    following = ", ".join(f"slice(steps, {ahead + 1}, size(steps))" for ahead in range(len(parts)))
-    zipped = f"inline(arrays_zip(sequence(0, size(steps) - 1), {following})) AS (step, {', '.join(parts)})"
-    # What a filter or join reads is made non-null, or Spark would compute it a second time to test for null.
-    spans = (
-        steps.selectExpr("doc", "stride", "coalesce(size(steps), 0) AS n_steps", zipped)
-        .selectExpr("*", f"explode(array{_SPANS}) AS span")
-        .where("step + span <= n_steps")
-    )
-    # One expression serves all spans. With one each, the generated method outgrows what the JVM will compile.
-    terms = [f"{part}.{{0}}" if n < min(_SPANS) else f"if(span > {n}, {part}.{{0}}, 0)" for n, part in enumerate(parts)]
-    fingerprint = f"coalesce({_fingerprint(' + '.join(terms), 'span * stride', lanes)}, 0) AS fingerprint"
-    return spans.selectExpr("doc", "step * stride AS start", "span * stride AS size", fingerprint)
-
-
-def _blocks(matching: LeakMatching) -> list[int]:
-    return pigeonhole_masks(matching.blocks, matching.blocks - 1)
-
-
-def _with_block_keys(windows: DataFrame, variants: list[tuple[int, int]]) -> DataFrame:
-    """A row with a ``key`` for each given block mask and bits to flip in that block."""
-    listed = ", ".join(f"struct({mask}L AS mask, {flips}L AS flips)" for mask, flips in variants)
-    varied = windows.selectExpr("*", f"inline(array({listed}))")
-    return varied.selectExpr(*windows.columns, "xxhash64(size, mask, (fingerprint & mask) ^ flips) AS key")
 
-
-def _index(items: DataFrame, lanes: Lanes, matching: LeakMatching) -> DataFrame:
-    """Every window of every item under all its keys.
-
-    Fingerprints within the radius differ by at most ``radius // blocks`` bits in some block. The
-    index holds each block with all such changes, so a document window probes once per block.
-    """
-    sums = _summed("transform(slice(words, offset + 1, size), word -> xxhash64(word))", lanes.votes("x"))
-    windows = (
-        items.selectExpr("*", "size(words) AS length", "explode(sequence(0, size(words) - size)) AS offset")
-        .selectExpr("*", f"{sums} AS totals")
-        .selectExpr("item", "length", "offset", "size", _fingerprint("totals.{0}", "size", lanes) + " AS fingerprint")
-    )
-    variants = [
-        (mask, sum(flipped))
-        for mask in _blocks(matching)
-        for flips in range(matching.radius // matching.blocks + 1)
-        for flipped in combinations([1 << bit for bit in range(63) if mask >> bit & 1], flips)
-    ]
-    keyed = _with_block_keys(windows, variants)
-    return keyed.selectExpr("key", "item", "length", "offset", "fingerprint AS item_fingerprint")
+def _index(items: DataFrame, weights: DataFrame, matching: LeakMatching) -> DataFrame:
+    """Every ``offset`` of an item's shingles, less the lightest ones that together fall short of a copy."""
+    shingles = weights.selectExpr("item", "total", "explode(weights) AS (shingle, weight)")
+    share = "sum(weight) OVER (PARTITION BY item ORDER BY weight, xxhash64(shingle)) / total AS share"
+    telling = shingles.selectExpr("item", "shingle", share).where(F.col("share") >= matching.min_similarity)
+    shingle = f"array_join({_part('words', 'start', f'start + {matching.shingle_words}')}, ' ') AS shingle"
+    keyed = _with_keys(items, matching.shingle_words)
+    placed = keyed.selectExpr("key", "item", "size(words) AS length", "start AS offset", shingle)
+    return placed.join(telling, ["item", "shingle"], "semi").drop("shingle")
 
 
 def _shingles(words: str, length: int) -> str:

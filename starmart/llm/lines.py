@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import Store, document_key, keyed_texts, settle, unused_name, working_tables
-from starmart.llm.word_simhash import WORD_PATTERN, normalised_words
+from starmart.llm.words import WORD_PATTERN, normalised_words
 from starmart.operators.components import connected_components
 from starmart.operators.joins import skew_join
 from starmart.runtime import union_all

@@ -25,9 +25,23 @@ def test_copies_of_every_length_are_found_at_every_offset_without_python(spark,
     ]
     assert leaks_of(spark, docs, items) == {doc_id: ([doc_id // 100], 1.0) for doc_id, _ in docs}
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(stored_plans))
-    (scan,) = (plan for plan in stored_plans if "arrays_zip" in plan)
-    # One sum of the words' votes and one of the steps, with neither repeated in a filter.
-    assert len(re.findall(r"\baggregate\(", scan)) == 2
+    (scan,) = (plan for plan in stored_plans if "collect_set(hit" in plan)
+    # The documents are split into words once, and not a second time in a filter.
+    assert len(re.findall(r"\bregexp_extract_all\(", scan)) == 1
+
+
+def test_copies_with_any_one_word_replaced_are_all_found(spark):
+    items = [(length, words(length, length)) for length in [*range(31, 41), 54]]
+    copies = [
+        (length, [*words(-1000 - offset, offset), *item[:place], f"changed{offset}", *item[place + 1 :]])
+        for length, item in items
+        for place in range(length)
+        for offset in range(8)
+    ]
+    docs = [(doc_id, " ".join(text)) for doc_id, (_, text) in enumerate(copies)]
+    found = leaks_of(spark, docs, [(length, " ".join(item)) for length, item in items])
+    assert len(found) == len(copies)
+    assert all(item_ids == [copies[doc_id][0]] for doc_id, (item_ids, _) in found.items())
 
 
 def test_edited_copies_are_weighed_and_lookalikes_left_alone(spark, monkeypatch, configure):
