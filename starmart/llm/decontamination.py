@@ -1,7 +1,7 @@
 """Benchmark decontamination by weighted word shingles, in DataFrame and SQL functions alone.
 
 1. Each item is indexed under its heaviest shingles, so many that the others together weigh too
-   little to make a copy (prefix filtering, Chaudhuri et al., 2006).
+   little to make a copy (prefix filtering, Chaudhuri et al., 2006). Its long lines are items too.
 2. The shingle at every word of every document is looked up in that index.
 3. A hit says where the item would start in the document. That passage is then compared with the
    whole item, exactly, by weighted word shingles.
@@ -31,10 +31,12 @@ class LeakMatching:
 
     Its similarity is the share of the item's shingle weight that it contains. A shingle weighs
     ``ln(1 + items / items that have it)``, so the phrases of a shared template count for little.
+    A line of ``min_line_words`` or more is also compared on its own, and a copy of it counts for its item.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
+    min_line_words: int = 13
 
     def __post_init__(self) -> None:
         if self.shingle_words < 3 or not 0 < self.min_similarity <= 1:
@@ -69,9 +71,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: LeakMatching) -> Dat
     """``doc``, ``similarity`` and ``item_ids`` of the contaminated documents."""
     texts = keyed_texts(docs)
     with working_tables(docs.sparkSession) as store:
-        worded = benchmark.selectExpr("item_id", f"{normalised_words('text')} AS words")
-        named = worded.where(F.size("words") >= matching.shingle_words).withColumn("item", F.xxhash64("words"))
-        items = store(named.select("item", "words").distinct())
+        named = store(_items_and_lines(benchmark, matching))
+        items = store(named.groupBy("item", "words").agg(F.bool_or("whole").alias("whole")))
         weights = store(_weights(items, matching))
 
         index = _broadcast_if_small(store(_index(items, weights, matching)), row_bytes="64")
@@ -86,6 +87,15 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: LeakMatching) -> Dat
         return settle(copies.agg(F.max("similarity").alias("similarity"), item_ids))
 
 
+def _items_and_lines(benchmark: DataFrame, matching: LeakMatching) -> DataFrame:
+    """``item_id``, ``words`` and their hash ``item``, for each ``whole`` item and for each of its long lines."""
+    lines = benchmark.selectExpr("item_id", r"explode(split(text, '\n')) AS text", "false AS whole")
+    texts = benchmark.selectExpr("item_id", "text", "true AS whole").union(lines)
+    worded = texts.selectExpr("item_id", "whole", f"{normalised_words('text')} AS words")
+    long_enough = f"size(words) >= {matching.shingle_words} AND (whole OR size(words) >= {matching.min_line_words})"
+    return worded.where(long_enough).withColumn("item", F.xxhash64("words"))
+
+
 def _part(array: str, start: str, end: str) -> str:
     """SQL for a half-open range of an array. Inside a lambda, ``slice`` would copy the whole array each time."""
     return f"transform(sequence({start}, {end} - 1), place -> {array}[place])"
@@ -123,8 +133,10 @@ def _shingles(words: str, length: int) -> str:
 
 def _weights(items: DataFrame, matching: LeakMatching) -> DataFrame:
     """Per item, the ``weights`` of its shingles and their ``total``, in millionths so that sums are exact."""
-    shingles = items.selectExpr("item", f"explode({_shingles('words', matching.shingle_words)}) AS shingle")
-    rarity = shingles.groupBy("shingle").agg(F.expr(f"bigint(1e6 * log1p({items.count()} / count(*))) AS weight"))
+    shingles = items.selectExpr("item", "whole", f"explode({_shingles('words', matching.shingle_words)}) AS shingle")
+    # Only whole items count towards rarity, or a line would make its own shingles look common.
+    weight = F.expr(f"bigint(1e6 * log1p({items.where('whole').count()} / count(*))) AS weight")
+    rarity = shingles.where("whole").groupBy("shingle").agg(weight)
     weights = F.expr("map_from_entries(collect_list(struct(shingle, weight))) AS weights")
     return skew_join(shingles, rarity, "shingle").groupBy("item").agg(weights, F.sum("weight").alias("total"))
 

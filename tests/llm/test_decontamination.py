@@ -67,6 +67,29 @@ def test_edited_copies_are_weighed_and_lookalikes_left_alone(spark, monkeypatch,
     assert found == {1: ([1, 2], 1.0), 2: ([3], 1.0), 6: ([10], pytest.approx((shared + 5 * own) / (shared + 6 * own)))}
 
 
+def test_a_long_line_counts_for_its_items_and_leaves_their_weights_alone(spark):
+    first, second, short, shared = words(1, 38), prose(2, 13), prose(3, 12), prose(4, 14)
+    tail = [prose(n, 12) for n in range(10, 14)]
+    items = [(1, f"{' '.join(first)}\r\n{second}\n\n{short}"), (2, "\n".join([shared, *tail])), (3, f"why\n{shared}")]
+    docs = [
+        (1, f"{prose(5, 7)} {' '.join(first)} {prose(6, 7)}"),
+        (2, " ".join([*first[:20], "changed", *first[21:]])),
+        (3, second),
+        (4, short),
+        (5, " ".join(first[:25])),
+        (6, shared),
+        (7, " ".join([*shared.split()[:7], "changed", *shared.split()[8:], *tail])),
+    ]
+    common, own = math.log1p(3 / 2), math.log1p(3)
+    assert leaks_of(spark, docs, items) == {
+        1: ([1], 1.0),
+        2: ([1], pytest.approx(29 / 34)),
+        3: ([1], 1.0),
+        6: ([2, 3], 1.0),
+        7: ([2], pytest.approx((5 * common + 48 * own) / (10 * common + 48 * own))),
+    }
+
+
 def test_clean_rows_stay_unchanged(spark):
     docs = corpus(spark, [*ODD_ROWS, (903, prose(1, 20)), (None, prose(1, 30))])
     kept = decontaminate(docs, corpus(spark, [(None, prose(1, 20))], "item_id"))
