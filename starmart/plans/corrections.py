@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.dedup import absent_from
+from starmart.operators.bitmaps import without_ids
 from starmart.operators.joins import lookup, skew_join
 from starmart.plans.calendar import cover_date_keys
 from starmart.plans.facts import FactLoad, date_key_extremes, parent_keys, validate_facts
@@ -128,7 +128,7 @@ def _rewrite(warehouse: Warehouse, table: StoredTable, corrected: DataFrame) ->
     touched = corrected.selectExpr("explode(array(stored_month, order_month)) AS month").distinct()
     months = {row.month for row in touched.collect()}
     if months:
-        rows = absent_from(table.read(months), corrected, SALES.key).unionByName(corrected.select(*SALES.columns))
+        rows = without_ids(table.read(months), corrected, SALES.key).unionByName(corrected.select(*SALES.columns))
         batch = table.stage(rows.hint("rebalance", "order_month"))
         cover_date_keys(warehouse, *corrected.selectExpr(*date_key_extremes(SALES)).first())
         validate_facts(table.read_batch(batch), SALES, parent_keys(warehouse, SALES), fan_out=table.marks["fan_out"])

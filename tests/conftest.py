@@ -7,7 +7,7 @@ from functools import partial
 from itertools import count
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from starmart.session import build_session
 from starmart.sources.extracts import Sources
@@ -79,6 +79,19 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def write_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """The physical plan of the latest write to each table or scratch folder, by its name."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str, **options) -> None:
+        plans[path.split("/")[-2]] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def stop_before_publishing() -> Callable:
     """A block in which the job must die when it is about to publish the given table."""
