@@ -7,6 +7,7 @@ a best-selling product or a dominant customer meets its dimension as a few rows.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_date
 from starmart.functions.money import MONEY_TOTAL
-from starmart.operators.joins import lookup, skew_join
+from starmart.operators.joins import lookup, shuffled, skew_join
 from starmart.operators.scd import merge_members
 from starmart.runtime import no_rows, union_all
 from starmart.sources.extracts import Sources
 from starmart.staging import purchases, sales, stock
 from starmart.staging.members import members
+from starmart.warehouse import schema
 from starmart.warehouse.catalog import Warehouse
 from starmart.warehouse.schema import INVENTORY, PURCHASES, SALES, Dimension, Fact
 
@@ -37,6 +39,13 @@ class Star(ABC):
         """Rows whose quantity, net amount, total due and margin add up to the facts' per product and order month."""
         return self.sales("gross_margin_amount")
 
+    def described_sales(self, columns: Mapping[Dimension, Sequence[str]]) -> DataFrame:
+        """The sales fact with all its extras, and with ``columns`` of each dimension as ``describe`` adds them."""
+        rows = self.sales(*SALES_EXTRAS)
+        for dimension, wanted in columns.items():
+            rows = self.describe(rows, dimension, *wanted)
+        return rows
+
     @abstractmethod
     def purchases(self, *extras: str) -> DataFrame:
         """The purchases fact's keys and measures. ``location_key`` may cost a join, so name it if it is needed."""
@@ -127,6 +136,25 @@ class SourceStar(Star):
         margin = F.expr(f"line_subtotal - CAST(order_qty * coalesce(standard_cost, 0) AS {MONEY_TOTAL})")
         return _ids_as_keys(costed.withColumn("gross_margin_amount", margin), SALES)
 
+    def described_sales(self, columns: Mapping[Dimension, Sequence[str]]) -> DataFrame:
+        """Customers, orders and products are described first, so the lines go through two joins instead of eleven."""
+
+        def described(rows: DataFrame, *dimensions: Dimension) -> DataFrame:
+            for dimension in filter(columns.get, dimensions):
+                rows = lookup(rows, self.members(dimension), dimension.natural_key, *columns[dimension])
+            return rows
+
+        extract = self._extract
+        customers = described(sales.customers(extract), schema.STORE, schema.CUSTOMER)
+        orders = described(sales.orders(extract), schema.CREDIT_CARD, schema.EMPLOYEE)
+        orders = described(skew_join(orders, customers, "customer_nk"), schema.TERRITORY, schema.SHIP_METHOD)
+        offers = described(sales.first_offers(extract), schema.PROMOTION)
+        products = described(sales.unit_costs(extract), schema.PRODUCT).join(offers, "product_nk", "full")
+        lines = skew_join(sales.distinct_lines(extract), products, "product_nk", "left")
+        facts = skew_join(lines, shuffled(orders), sales.ORDER_ID).where(sales.IS_COMPLETE)
+        added = [name for each in columns for name in self.members(each).selectExpr(*columns[each]).columns]
+        return _ids_as_keys(sales.with_margin(sales.with_amounts(facts)), SALES, *added)
+
     def purchases(self, *extras: str) -> DataFrame:
         lines = purchases.priced_lines(self._extract)
         if "location_key" in extras:
@@ -151,6 +179,6 @@ class SourceStar(Star):
         return rows.withColumn(dimension.natural_key, F.col(dimension.key))
 
 
-def _ids_as_keys(lines: DataFrame, fact: Fact) -> DataFrame:
+def _ids_as_keys(lines: DataFrame, fact: Fact, *others: str) -> DataFrame:
     keyed = lines.withColumnsRenamed({dimension.natural_key: dimension.key for dimension in fact.dimensions})
-    return keyed.selectExpr(*(name for name in fact.columns if name in keyed.columns))
+    return keyed.selectExpr(*(name for name in fact.columns if name in keyed.columns), *others)
