@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 IdRanges = list[tuple[int, int]]
 
+# A filter on many more ranges makes a scan's generated code too long for the JVM to compile.
+_FEW_RANGES = 8
+# More ranges pay for that only where they cover this many times fewer ids.
+_WORTHWHILE = 64
+
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, where rows with equal keys are equal throughout.
@@ -28,6 +33,7 @@ def id_ranges(rows: DataFrame, *columns: str, most: int = 128) -> dict[str, IdRa
     A batch's ids lie close together, but for a few stragglers. They are put into buckets that widen
     with the distance from their median, of which there are at most a few thousand, and the widest
     gaps between buckets are left out. So one old id adds one narrow range, not all history since.
+    Ids that lie all over their span leave little to skip, and get only a few ranges.
     """
     medians = rows.selectExpr(*(f"approx_percentile(double({name}), 0.5, 100)" for name in columns)).first()
     offsets = {name: f"{name} - {median}D" for name, median in zip(columns, medians) if median is not None}
@@ -41,7 +47,7 @@ def id_ranges(rows: DataFrame, *columns: str, most: int = 128) -> dict[str, IdRa
     buckets: dict[str, IdRanges] = {}
     for name, _, lowest, highest in sorted(ids.groupBy("name", "bucket").agg(F.min("id"), F.max("id")).collect()):
         buckets.setdefault(name, []).append((lowest, highest))
-    return {name: _merged(ranges, most) for name, ranges in buckets.items()}
+    return {name: _worth_testing(_merged(ranges, most)) for name, ranges in buckets.items()}
 
 
 def in_range(stored: DataFrame, key: str, ranges: IdRanges | None) -> DataFrame:
@@ -49,7 +55,25 @@ def in_range(stored: DataFrame, key: str, ranges: IdRanges | None) -> DataFrame:
 
     Ids rise over time, so Parquet statistics let a small batch skip most row groups of a large table.
     """
-    return stored.where(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in ranges or ()) or "false")
+    return stored.where(_bisection(key, ranges) if ranges else "false")
+
+
+def _bisection(key: str, ranges: IdRanges) -> str:
+    """SQL that finds an id among ascending ranges by halving them, in comparisons that Parquet understands."""
+    if len(ranges) <= _FEW_RANGES:
+        return " OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in ranges)
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    below = f"{key} <= {max(high for _, high in lower)} AND ({_bisection(key, lower)})"
+    return f"{below} OR {key} >= {min(low for low, _ in upper)} AND ({_bisection(key, upper)})"
+
+
+def _worth_testing(ranges: IdRanges) -> IdRanges:
+    few = _merged(ranges, _FEW_RANGES)
+    return ranges if _width(ranges) * _WORTHWHILE <= _width(few) else few
+
+
+def _width(ranges: IdRanges) -> int:
+    return sum(high - low + 1 for low, high in ranges)
 
 
 def _merged(ranges: IdRanges, most: int) -> IdRanges:
