@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from starmart.operators.dedup import id_ranges, in_range
 from starmart.operators.joins import skew_join
+from starmart.runtime import temporary_spool
 from starmart.sources.extracts import Sources
 from starmart.sources.schemas import SOURCE_COLUMNS
 from starmart.warehouse.catalog import Warehouse
@@ -52,8 +53,13 @@ class Feed:
         headers = in_range(sources.table(self.headers), self.order_id, orders)
         yield sources.with_table(self.lines, lines).with_table(self.headers, headers)
         if orders:
-            unmatched = skew_join(lines, self.usable(headers, sources), self.order_id, "left_anti")
-            waiting.replace(waiting.stage(unmatched.distinct()))
+            with temporary_spool(sources.spark) as spool:
+                # Once the missing orders are known to be few, their lines are picked out without a shuffle.
+                wanted = lines.select(self.order_id).distinct()
+                missing = spool(wanted.join(self.usable(headers, sources), self.order_id, "left_anti"))
+                unmatched = skew_join(lines, missing, self.order_id, "left_semi")
+                orderless = lines.where(f"{self.order_id} IS NULL")
+                waiting.replace(waiting.stage(unmatched.unionByName(orderless).distinct()))
         if latest:
             store_watermark(warehouse, self.name, latest)
 
