@@ -89,23 +89,28 @@ def repair_late_members(sources: Sources, warehouse: Warehouse) -> DataFrame:
 
 
 def _differences(facts: DataFrame, extract: Sources, warehouse: Warehouse) -> DataFrame:
-    """The source lines that would load differently today, each with its ``stored`` fact, or null if it has none."""
-    fresh = with_measures(resolve_lines(sales.distinct_lines(extract), extract, warehouse))
-    for dimension in (CUSTOMER, PRODUCT):
-        key = dimension.key
-        current_key = f"max(if(is_current, {key}, NULL)) OVER (PARTITION BY {dimension.natural_key}) AS current_{key}"
-        facts = lookup(facts, warehouse.read(dimension), key, current_key)
+    """The source lines that would load differently today, each with its ``stored`` fact, or null if it has none.
+
+    Lines that equal their fact, keys included, leave right after the one join that compares them. Only
+    the rest lose their copies and have their stored versions traced to the current ones.
+    """
     follows = [name for name in SALES.columns if name not in (*_BOUND_AT_LOAD, *_BOUND_WHILE, *_AT_BOUND_COST)]
-    unchanged = " AND ".join(["same_customer", "same_product", *(f"{name} <=> stored.{name}" for name in follows)])
-    return (
-        fresh.join(facts.selectExpr(LINE_ID, "struct(*) AS stored"), LINE_ID, "left")
-        .selectExpr(
-            "*",
-            "customer_key <=> stored.current_customer_key AS same_customer",
-            "product_key <=> stored.current_product_key AS same_product",
-        )
-        .where(f"stored IS NULL OR ({sales.IS_COMPLETE}) AND NOT ({unchanged})")
-    )
+
+    def differs(*same_members: str) -> str:
+        unchanged = " AND ".join([*same_members, *(f"{name} <=> stored.{name}" for name in follows)])
+        return f"stored IS NULL OR ({sales.IS_COMPLETE}) AND NOT ({unchanged})"
+
+    fresh = with_measures(resolve_lines(sales.delivered_lines(extract), extract, warehouse))
+    compared = skew_join(fresh, facts.selectExpr(LINE_ID, "struct(*) AS stored"), LINE_ID, "left")
+    suspects = compared.where(differs("customer_key <=> stored.customer_key", "product_key <=> stored.product_key"))
+    for dimension, same in ((CUSTOMER, "same_customer"), (PRODUCT, "same_product")):
+        key = dimension.key
+        current_key = f"max(if(is_current, {key}, NULL)) OVER (PARTITION BY {dimension.natural_key}) AS current_key"
+        versions = warehouse.read(dimension).selectExpr(f"{key} AS stored_key", current_key)
+        traced = skew_join(suspects.withColumn("stored_key", F.col(f"stored.{key}")), versions, "stored_key", "left")
+        suspects = traced.withColumn(same, F.expr(f"{key} <=> current_key")).drop("stored_key", "current_key")
+    copy = F.expr(f"row_number() OVER (PARTITION BY {LINE_ID} ORDER BY {LINE_ID})")
+    return suspects.where(differs("same_customer", "same_product")).withColumn("_n", copy).where("_n = 1").drop("_n")
 
 
 def _updated_facts(changed: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -167,3 +167,15 @@ def test_an_export_shows_the_bound_versions_and_replaces_the_earlier_one(load_ja
         exported = export_sales(StoredStar(warehouse), warehouse)
     assert Counter(row.customer_name for row in exported.collect()) == {"Old": 4}
     assert sorted(warehouse.table(SALES_EXPORT).partitions()) == [201011, 201012, 201101]
+
+
+def test_an_upsert_compares_before_it_traces_versions_and_counts_copies_once(
+    load_january, make_sources, warehouse, configure, write_plans
+):
+    load_january()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    delivered = [line(10, 1, orderqty=5), *LINES[1:], line(50, 4)] * 2
+    sources = make_sources(**MEMBERS, salesorderheader=ORDERS, salesorderdetail=delivered)
+    assert rows_of(upsert_sales(sources, warehouse, FEBRUARY)) == [(1, "updated"), (5, "inserted")]
+    (comparison,) = (plan for plan in write_plans.values() if "SortMergeJoin [sales_order_line_id" in plan)
+    assert "hashpartitioning(customer_key" not in comparison and "hashpartitioning(product_key" not in comparison
