@@ -7,6 +7,9 @@ A small basket costs at most ``block_size`` rows per item. Three things contain
   largest baskets. A frequent pair still meets in the smallest basket it shares, so only pairs that
   met elsewhere are looked up in the baskets set aside. One giant basket produces no pairs at all.
 * What remains of a large basket is cut into blocks, which are compared by separate tasks.
+
+Items carry the number of baskets that they set aside, so the many pairs that can't reach
+``min_support`` are dropped where they are counted, and never enter a join.
 """
 
 from __future__ import annotations
@@ -28,26 +31,28 @@ def frequent_pairs(baskets: DataFrame, min_support: int, block_size: int = 128)
     frequent = skew_join(baskets, supports, "item", "left_semi")
     blocks = frequent.groupBy("basket").agg(F.expr(f"ceil(count(*) / {block_size:d}) AS blocks"))
     sized = spool(lookup(frequent, blocks, "basket", "blocks"))
-    large = sized.where("blocks > 1")
+    small, large = sized.where("blocks = 1"), sized.where("blocks > 1")
 
     largest_first = Window.partitionBy("item").orderBy(F.desc("blocks"), "basket")
     aside = large.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_support)
     items = supports.join(aside.groupBy("item").agg(F.collect_list("basket").alias("aside")), "item", "left")
     remaining = large.join(aside, ["basket", "item"], "left_anti")
 
-    met = _pairs_in_blocks(sized.where("blocks = 1"), remaining).groupBy("item_a", "item_b").count()
+    spares = aside.groupBy("item").agg(F.expr("int(count(*)) AS spare"))
+    paired = _pairs_in_blocks(*(lookup(rows, spares, "item", "spare") for rows in (small, remaining)))
+    counted = paired.groupBy("item_a", "item_b", "spare").count()
+    met = counted.where(f"count + spare >= {min_support:d}")
     for side in "ab":
         described = items.selectExpr(
             f"item AS item_{side}", f"support AS support_{side}", f"coalesce(aside, array()) AS aside_{side}"
         )
         met = skew_join(met, described, f"item_{side}")
-    candidates = met.where(f"count + least(size(aside_a), size(aside_b)) >= {min_support:d}")
-    return _add_baskets_set_aside(candidates, large).where(F.col("support") >= min_support)
+    return _add_baskets_set_aside(met, large).where(F.col("support") >= min_support)
 
 
 def _pairs_in_blocks(small: DataFrame, large: DataFrame) -> DataFrame:
-    """One row per basket and pair, from lists of about one block's size each."""
-    items = F.collect_list("item").alias("items")
+    """One row per basket and pair, with its items' lower ``spare``, from lists of about one block's size each."""
+    items = F.expr("collect_list(struct(item, coalesce(spare, 0) AS spare)) AS items")
     whole = small.groupBy("basket").agg(items).selectExpr("items AS items_a", "items AS items_b")
     parts = large.groupBy("basket", F.expr("pmod(xxhash64(item), blocks) AS block")).agg(items)
     tiles = (
@@ -61,9 +66,10 @@ def _pairs_in_blocks(small: DataFrame, large: DataFrame) -> DataFrame:
     )
     return (
         whole.unionByName(tiles)
-        .selectExpr("explode(items_a) AS item_a", "items_b")
-        .selectExpr("item_a", "explode(items_b) AS item_b")
+        .selectExpr("inline(items_a) AS (item_a, spare_a)", "items_b")
+        .selectExpr("item_a", "spare_a", "inline(items_b) AS (item_b, spare_b)")
         .where("item_a < item_b")
+        .selectExpr("item_a", "item_b", "least(spare_a, spare_b) AS spare")
     )
 
 

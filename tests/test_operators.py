@@ -200,3 +200,18 @@ def test_enforce_names_every_broken_rule(spark):
 def test_history_shape(spark, periods, rules):
     versions = frame(spark, "k int, valid_from date, valid_to date, is_current boolean", *((1, *p) for p in periods))
     assert [row.rule for row in history_violations(versions, "k").collect()] == rules
+
+
+def test_pairs_that_cannot_be_frequent_enter_no_join(spark, monkeypatch):
+    joined = []
+
+    def counting(rows, other, on, how="inner"):
+        if on == "item_a":
+            joined.append(rows.count())
+        return skew_join(rows, other, on, how)
+
+    monkeypatch.setattr("starmart.operators.cooccurrence.skew_join", counting)
+    baskets = [*combinations(range(12), 2), (0, 1), (0, 1)]
+    rows = frame(spark, "basket int, item int", *((b, item) for b, basket in enumerate(baskets) for item in basket))
+    assert rows_of(frequent_pairs(rows, min_support=3), "item_a", "item_b", "support") == [(0, 1, 3)]
+    assert joined == [1]
