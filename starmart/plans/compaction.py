@@ -11,14 +11,19 @@ from starmart.functions.money import MONEY
 from starmart.operators.constraints import ConstraintViolation
 from starmart.warehouse.storage import MAX_ROWS_PER_FILE, Batch, StoredTable
 
+# One task sorts each file. This many facts take about 400 MB there; many more would be spilled.
+_ROWS_PER_SORT = 1_500_000
+
 
 def compact(table: StoredTable, rows_per_file: int = MAX_ROWS_PER_FILE) -> int:
     """Rewrite the partitions that lie in several folders or many small files, and count the folders replaced.
 
     Each becomes one folder of files that hold at most ``rows_per_file`` rows, in the table's sort
     order; for sales, an order month laid out by order date. Readers are switched over only if the
-    row count, all money totals and a checksum of all values are unchanged.
+    row count, all money totals and a checksum of all values are unchanged. A file never holds more
+    than a task can sort in memory.
     """
+    rows_per_file = min(rows_per_file, _ROWS_PER_SORT)
     fragmented = _fragmented(table, rows_per_file)
     if not fragmented:
         return 0

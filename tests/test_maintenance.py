@@ -179,3 +179,12 @@ def test_an_upsert_compares_before_it_traces_versions_and_counts_copies_once(
     assert rows_of(upsert_sales(sources, warehouse, FEBRUARY)) == [(1, "updated"), (5, "inserted")]
     (comparison,) = (plan for plan in write_plans.values() if "SortMergeJoin [sales_order_line_id" in plan)
     assert "hashpartitioning(customer_key" not in comparison and "hashpartitioning(product_key" not in comparison
+
+
+def test_compaction_gives_a_task_no_more_rows_than_it_can_sort(fragmented, warehouse, monkeypatch):
+    monkeypatch.setattr("starmart.plans.compaction._ROWS_PER_SORT", 4)
+    table = warehouse.table(SALES)
+    assert compact(table) == 2
+    (november,) = table.partitions()[201011]
+    assert [pq.read_metadata(file).num_rows for file in Path(table.path, november).glob("*.parquet")] == [4, 4]
+    assert compact(table) == 0
