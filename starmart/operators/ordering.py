@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import skew_join
 from starmart.runtime import checkpoint
 
+# A running total is taken over at most 2 ** _RUN_BITS rows at a time.
+_RUN_BITS = 15
+
 
 @dataclass(frozen=True)
 class FixedRanges:
@@ -112,14 +115,18 @@ def running_totals(
     order_by: Sequence[str | Column],
     amounts: Mapping[str, str],
     within: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """For each named SQL expression in ``amounts``, add ``<name>_before`` and ``<name>_total``.
 
     They are its sums over all earlier rows and over all rows of the same ``within`` group. The order
     must tell a group's rows apart. ``within`` columns may not be null; a group may have any size.
+    Slices are short runs of the sorted rows, so a large group loads all tasks evenly. A caller that
+    knows the number of rows may fix the number of ``tasks``, which otherwise follows the session.
     """
-    ranged = rows.repartitionByRange(*within, *order_by)
-    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    order, count = (*within, *order_by), [tasks] if tasks else []
+    ranged = rows.repartitionByRange(*count, *order).sortWithinPartitions(*order)
+    sliced = checkpoint(ranged.withColumn("_slice", F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)))
     group, own_slice = Window.partitionBy(*within), Window.partitionBy("_slice", *within)
     carried = (
         sliced.groupBy("_slice", *within)
@@ -132,7 +139,7 @@ def running_totals(
         )
     )
     local = {f"_{name}_local": _sum_before(amount, own_slice.orderBy(*order_by)) for name, amount in amounts.items()}
-    joined = sliced.withColumns(local).join(carried, ["_slice", *within])
+    joined = sliced.repartition(*count, "_slice", *within).withColumns(local).join(carried, ["_slice", *within])
     return joined.selectExpr(
         *rows.columns,
         *(f"_{name}_carried + _{name}_local AS {name}_before" for name in amounts),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from starmart.staging import purchases, sales
 # Wide enough for any price times any position, and narrow enough to add up without losing places.
 _WIDE = "decimal(36,4)"
 
+# The sweep's rows are many times larger in a sort than in a shuffle, so its tasks are sized by rows.
+_LINES_PER_TASK = 200_000
+
 
 def fifo_costs(sources: Sources, run_date: date) -> DataFrame:
     """Per sales fact: its costed and uncosted units, the lots that it draws on, their cost, and the margin.
@@ -36,9 +40,11 @@ def fifo_costs(sources: Sources, run_date: date) -> DataFrame:
     sold = spool(sales.priced_lines(extract).selectExpr(f"{sales.LINE_ID} AS line", *order, "line_subtotal"))
     bought = purchases.priced_lines(extract).selectExpr(f"{purchases.LINE_ID} AS line", *order, "unit_price")
     moves_units = F.expr("order_qty > 0 AND product_nk IS NOT NULL")
-    ends = concurrently(sources.spark, *(partial(_ends, lines.where(moves_units)) for lines in (sold, bought)))
+    line_count = sold.count() + extract.table("purchaseorderdetail").count()
+    tasks = max(ceil(line_count / _LINES_PER_TASK), sources.spark.sparkContext.defaultParallelism)
+    ends = concurrently(sources.spark, *(partial(_ends, lines.where(moves_units), tasks) for lines in (sold, bought)))
     idle = sold.where(~moves_units).selectExpr("line", "0 AS order_qty", "0L AS units", "0L AS lots", "0 AS cost")
-    return union_all([_costed(*ends), idle]).selectExpr(
+    return union_all([_costed(*ends, tasks), idle]).selectExpr(
         f"line AS {sales.LINE_ID}",
         "units AS costed_units",
         "order_qty - units AS uncosted_units",
@@ -48,14 +54,14 @@ def fifo_costs(sources: Sources, run_date: date) -> DataFrame:
     )
 
 
-def _ends(lines: DataFrame) -> DataFrame:
+def _ends(lines: DataFrame, tasks: int) -> DataFrame:
     """Each line twice, with the ``position`` at which its units start (``side`` 1) and end (``side`` -1)."""
-    laid_out = running_totals(lines, ["ordered_at", "line"], {"units": "order_qty"}, ["product_nk"])
+    laid_out = running_totals(lines, ["ordered_at", "line"], {"units": "order_qty"}, ["product_nk"], tasks)
     both = laid_out.selectExpr("*", "stack(2, units_before, 1, units_before + order_qty, -1) AS (position, side)")
     return both.drop("ordered_at", "units_before", "units_total")
 
 
-def _costed(sale_ends: DataFrame, lot_ends: DataFrame) -> DataFrame:
+def _costed(sale_ends: DataFrame, lot_ends: DataFrame, tasks: int) -> DataFrame:
     """Per sale, the ``units`` that lots cover, their ``cost`` and the number of those ``lots``."""
     # At one position, lots end before a sale looks and start after it.
     events = union_all([lot_ends.selectExpr("*", "side AS kink"), sale_ends.selectExpr("*", "0 AS kink")])
@@ -66,10 +72,14 @@ def _costed(sale_ends: DataFrame, lot_ends: DataFrame) -> DataFrame:
         "open_offset": "kink * position",
         "started": "int(kink = 1)",
     }
-    swept = running_totals(events, ["position", "kink", "line"], amounts, ["product_nk"]).where("kink = 0")
+    swept = running_totals(events, ["position", "kink", "line"], amounts, ["product_nk"], tasks).where("kink = 0")
     cost_so_far = f"CAST(position * CAST(price_before AS {MONEY}) AS {_WIDE}) - CAST(price_offset_before AS {_WIDE})"
-    return swept.groupBy("line", "order_qty", "line_subtotal").agg(
-        F.expr("sum(-side * (position * open_before - open_offset_before)) AS units"),
-        F.expr(f"CAST(sum(if(side = 1, -({cost_so_far}), {cost_so_far})) AS {MONEY_TOTAL}) AS cost"),
-        F.expr("sum(if(side = 1, open_before - started_before, started_before)) AS lots"),
+    sale = ("line", "order_qty", "line_subtotal")
+    signed = swept.selectExpr(
+        *sale,
+        "-side * (position * open_before - open_offset_before) AS units",
+        f"if(side = 1, -({cost_so_far}), {cost_so_far}) AS cost",
+        "if(side = 1, open_before - started_before, started_before) AS lots",
     )
+    sums = ("sum(units) AS units", f"CAST(sum(cost) AS {MONEY_TOTAL}) AS cost", "sum(lots) AS lots")
+    return signed.repartition(tasks, "line").groupBy(*sale).agg(*map(F.expr, sums))

@@ -215,3 +215,10 @@ def test_pairs_that_cannot_be_frequent_enter_no_join(spark, monkeypatch):
     rows = frame(spark, "basket int, item int", *((b, item) for b, basket in enumerate(baskets) for item in basket))
     assert rows_of(frequent_pairs(rows, min_support=3), "item_a", "item_b", "support") == [(0, 1, 3)]
     assert joined == [1]
+
+
+def test_running_totals_of_one_large_group_are_spread_over_the_tasks_asked_for(spark):
+    totals = running_totals(spark.range(400_000).selectExpr("0 AS g", "id"), ["id"], {"v": "id"}, ["g"], tasks=5)
+    right = "v_before = id * (id - 1) div 2 AND v_total = 400000L * 399999 div 2"
+    by_task = rows_of(totals.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr(right))))
+    assert sum(count for _, count in by_task) == 400_000 and max(count for _, count in by_task) < 200_000
