@@ -4,7 +4,9 @@
    numbers are shuffled.
 2. Lines meet in buckets, one for each of their rarest word shingles. An edit spoils only the
    shingles that it touches, and a line enters one bucket more than all allowed edits can spoil,
-   so every two similar lines meet (prefix filtering, Chaudhuri et al., 2006).
+   so every two similar lines meet (prefix filtering, Chaudhuri et al., 2006). They share nothing
+   rarer than the first shingle that they meet on, so a meeting counts only if both have enough
+   commoner ones left (positional filtering, Xiao et al., 2008).
 3. Lines that meet are linked if their word-level edit similarity is high enough. The members of a
    crowded bucket are first compared with one leader only, and then only with members that this
    has not already connected them to, so a large family of variants costs one comparison each.
@@ -32,6 +34,9 @@ _SLICES = 4
 # Edit distance takes quadratic time, so long lines are first compared in pieces of this many words.
 _PIECE = 512
 
+# Holds for two linked lines in the bucket of the rarest shingle that they share.
+_ENOUGH_LEFT = "one_rank >= other_needs AND other_rank >= one_needs"
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -119,8 +124,8 @@ def _links(suspects: DataFrame, matching: LineMatching, store: Store) -> DataFra
     members = store(skew_join(entries, crowded, bucket, "semi"))
 
     sparse = skew_join(entries, crowded, bucket, "anti")
-    meetings = sparse.withColumnRenamed("line", "one").join(sparse.withColumnRenamed("line", "other"), bucket)
-    pairs = store(_pairs(meetings.where("one.id < other.id"), matching))
+    meetings = _as_side(sparse, "one").join(_as_side(sparse, "other"), bucket)
+    pairs = store(_pairs(meetings.where(f"one.id < other.id AND {_ENOUGH_LEFT}"), matching))
 
     wanted = pairs.selectExpr("explode(array(one, other)) AS line").union(members.select("line")).distinct()
     spelled = store(_spelled(suspects.join(wanted, "line", "semi")))
@@ -160,13 +165,18 @@ def _rarest_shingles(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each ``line`` with its rarest shingles, one more than can be spoilt, less those that occur only once.
 
     All lines rank shingles alike, so the rarest one that two linked lines share is listed for both.
+    ``rank`` counts the line's shingles that are no rarer, and ``needs`` those that a linked line must share.
     """
-    surely_shared = f"line.size + {matching.shingle_words - 1} - {matching.spoilable} AS surely_shared"
-    shingles = _shingles(lines, matching.shingle_words).selectExpr("line.id", surely_shared, "shingle")
+    needs = f"line.size + {matching.shingle_words - 1} - {matching.spoilable} AS needs"
+    shingles = _shingles(lines, matching.shingle_words).selectExpr("line.id", needs, "shingle")
     repeated = skew_join(shingles, shingles.groupBy("shingle").count().where("count > 1"), "shingle")
     ranked = repeated.selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY count DESC, shingle) AS rank")
-    rarest = ranked.where("rank >= surely_shared").select("id", "shingle").distinct()
-    return rarest.join(lines.select("line", "line.id"), "id").select("line", "shingle")
+    rarest = ranked.where("rank >= needs").groupBy("id", "shingle", "needs").agg(F.max("rank").alias("rank"))
+    return rarest.join(lines.select("line", "line.id"), "id").select("line", "shingle", "rank", "needs")
+
+
+def _as_side(entries: DataFrame, side: str) -> DataFrame:
+    return entries.withColumnsRenamed({"line": side, "rank": f"{side}_rank", "needs": f"{side}_needs"})
 
 
 def _pairs(meetings: DataFrame, matching: LineMatching) -> DataFrame:
@@ -181,12 +191,24 @@ def _spelled(lines: DataFrame) -> DataFrame:
 
 
 def _across_families(members: DataFrame, spelled: DataFrame, stars: DataFrame, bucket: list, store: Store) -> DataFrame:
-    """The pairs in a crowded bucket that its leader hasn't connected. Pairs within a family are never made."""
+    """The pairs in a crowded bucket that its leader hasn't connected. Pairs within a family are never made.
+
+    Lines challenge only the families that are larger in their bucket, so the largest is never multiplied.
+    """
     families = spelled.join(stars, F.expr("place = node"), "left").selectExpr("line", "coalesce(root, place) AS family")
     labelled = store(members.join(families, "line"))
-    rivals = labelled.selectExpr(*bucket, "family AS rival").distinct()
-    challenges = skew_join(labelled, rivals, bucket).where("family < rival").selectExpr(*bucket, "rival", "line AS one")
-    return skew_join(challenges, labelled.selectExpr(*bucket, "family AS rival", "line AS other"), [*bucket, "rival"])
+    sizes = labelled.groupBy(*bucket, "family").agg(
+        F.count("*").alias("kin"), F.max("rank").alias("rank"), F.min("needs").alias("needs")
+    )
+    challengers = skew_join(labelled, sizes.drop("rank", "needs"), [*bucket, "family"])
+    rivals = _as_side(sizes, "other").withColumnsRenamed({"family": "rival", "kin": "rival_kin"})
+    challenges = (
+        skew_join(_as_side(challengers, "one"), rivals, bucket)
+        .where(f"(kin < rival_kin OR kin = rival_kin AND family < rival) AND {_ENOUGH_LEFT}")
+        .select(*bucket, "rival", "one", "one_rank", "one_needs")
+    )
+    defenders = _as_side(labelled, "other").withColumnRenamed("family", "rival")
+    return skew_join(challenges, defenders, [*bucket, "rival"]).where(_ENOUGH_LEFT)
 
 
 def _verified(pairs: DataFrame, spelled: DataFrame, matching: LineMatching) -> DataFrame:

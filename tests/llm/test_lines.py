@@ -131,3 +131,20 @@ def test_odd_rows_and_a_large_family(spark, monkeypatch):
 
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(corpus(spark, [])).collect() == []
+
+
+def test_a_large_family_is_not_multiplied_by_its_small_rivals(spark, monkeypatch):
+    challenges, join = [], lines.skew_join
+
+    def counting(rows, other, on, how="inner"):
+        if on == ["shingle", "rival"]:
+            challenges.append(rows.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(lines, "skew_join", counting)
+    spelled = spark.range(1004).selectExpr("struct(id) AS line", "id AS place")
+    members = spelled.selectExpr("line", "7L AS shingle", "9 AS rank", "if(place = 1003, 10, 9) AS needs")
+    stars = spark.range(1, 1000).selectExpr("id AS node", "0L AS root")
+    meetings = lines._across_families(members, spelled, stars, ["shingle"], lambda rows: rows)
+    assert meetings.count() == 3 * 1000 + 3
+    assert challenges == [6]
