@@ -6,15 +6,18 @@
    shingles that it touches, and a line enters one bucket more than all allowed edits can spoil,
    so every two similar lines meet (prefix filtering, Chaudhuri et al., 2006). They share nothing
    rarer than the first shingle that they meet on, so a meeting counts only if both have enough
-   commoner ones left (positional filtering, Xiao et al., 2008).
+   commoner ones left (positional filtering, Xiao et al., 2008). Lines that come from the same
+   bucket don't meet again in the next, and a bitmap of their words keeps apart those that only
+   quote the same passage (bitmap filtering, Sandes et al., 2017).
 3. Lines that meet are linked if their word-level edit similarity is high enough. The members of a
-   crowded bucket are first compared with one leader only, and then only with members that this
-   has not already connected them to, so a large family of variants costs one comparison each.
+   crowded bucket are first compared with its leaders only, and then only with members that these
+   have not already connected them to, so a large family of variants costs a few comparisons each.
 4. Each connected group keeps its first occurrence, and the documents are rebuilt without the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,8 +37,21 @@ _SLICES = 4
 # Edit distance takes quadratic time, so long lines are first compared in pieces of this many words.
 _PIECE = 512
 
-# Holds for two linked lines in the bucket of the rarest shingle that they share.
+# Both hold for two linked lines in the bucket of the rarest shingle that they share.
 _ENOUGH_LEFT = "one_rank >= other_needs AND other_rank >= one_needs"
+_NOT_JUST_MET = "coalesce(one_previous != other_previous, true)"
+
+# The fields of a line's bitmap, of 64 bits each.
+_PARITIES = [f"parity{part}" for part in range(8)]
+
+# What all lines of a family have in common, so that another line can be ruled out for all of them at once.
+_OUTLINE = (
+    "if(count(previous) = count(*) AND min(previous) = max(previous), min(previous), NULL) AS previous",
+    "min(line.size) AS shortest",
+    "max(line.size) AS longest",
+    *(f"bit_and(line.{name}) AS {name}_all" for name in _PARITIES),
+    *(f"bit_or(line.{name}) AS {name}_any" for name in _PARITIES),
+)
 
 
 @dataclass(frozen=True)
@@ -71,8 +87,20 @@ class LineMatching:
     @property
     def comparable(self) -> str:
         """SQL that rules a pair out by lower bounds of its distance, before any words are fetched."""
-        by_parity = "(bit_count(one.parity ^ other.parity) + 1) DIV 2"
-        return f"greatest(1, abs(one.size - other.size), {by_parity}) <= {self.edits_allowed}"
+        flipped = [f"one.{name} ^ other.{name}" for name in _PARITIES]
+        return self._may_link(flipped, "abs(one.size - other.size)", "other.size")
+
+    @property
+    def within_reach(self) -> str:
+        """SQL that fails only if the line ``one`` is comparable with no line of an outlined family."""
+        flipped = [f"(one.{name} & ~{name}_any) | (~one.{name} & {name}_all)" for name in _PARITIES]
+        return self._may_link(flipped, "greatest(0, shortest - one.size, one.size - longest)", "longest")
+
+    def _may_link(self, flipped: Sequence[str], size_gap: str, other_size: str) -> str:
+        """Replacing a word flips two bits at most. Inserting or deleting one flips one and changes the size by one."""
+        changes = " + ".join([size_gap, *(f"bit_count({bits})" for bits in flipped)])
+        allowed = f"int((1 - {self.min_similarity:f}) * greatest(one.size, {other_size}))"
+        return f"greatest(1, {size_gap}, ({changes} + 1) DIV 2) <= {allowed}"
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), with_counts: bool = True) -> DataFrame:
@@ -91,7 +119,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), with_c
             distinct = store_briefly(_distinct_lines(keyed_texts(docs)))
             places = store(distinct.select("place"))
             loners = _loners(distinct, matching, store_briefly)
-            suspects = store(_with_parity(distinct.join(loners, F.expr("line.id = id"), "anti")))
+            suspects = store(distinct.join(loners, F.expr("line.id = id"), "anti"))
         variants = connected_components(_links(suspects, matching, store)).selectExpr("node AS place")
         survivors = places.join(variants, "place", "anti").groupBy(F.col("place.doc").alias(key))
         keep_lists = settle(survivors.agg(F.collect_list("place.number").alias(kept)))
@@ -118,23 +146,21 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 def _links(suspects: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
     """Pairs of places that connect exactly what all linked lines connect."""
-    entries = store(_rarest_shingles(suspects, matching))
     bucket = ["shingle"]
-    crowded = store(entries.groupBy(bucket).count().where(F.col("count") > matching.crowded).select(bucket))
-    members = store(skew_join(entries, crowded, bucket, "semi"))
+    rarest = store(_rarest_shingles(suspects, matching))
+    entries = store(skew_join(rarest, _meeting_places(rarest), bucket).join(_with_bitmaps(suspects), "id"))
+    spelled = store(_spelled(suspects.join(entries.select("id"), F.expr("line.id = id"), "semi")))
 
-    sparse = skew_join(entries, crowded, bucket, "anti")
+    sparse = entries.where(f"crowd <= {matching.crowded}").drop("id", "crowd")
     meetings = _as_side(sparse, "one").join(_as_side(sparse, "other"), bucket)
-    pairs = store(_pairs(meetings.where(f"one.id < other.id AND {_ENOUGH_LEFT}"), matching))
-
-    wanted = pairs.selectExpr("explode(array(one, other)) AS line").union(members.select("line")).distinct()
-    spelled = store(_spelled(suspects.join(wanted, "line", "semi")))
+    few = meetings.where(f"one.id < other.id AND {_ENOUGH_LEFT} AND {_NOT_JUST_MET}").select("one", "other")
 
-    leaders = members.groupBy(bucket).agg(F.expr("min(struct(xxhash64(line), line)).line AS other"))
-    led = skew_join(members.withColumnRenamed("line", "one"), leaders, bucket)
-    stars = connected_components(_verified(_pairs(led, matching), spelled, matching))
-    across = _pairs(_across_families(members, spelled, stars, bucket, store), matching)
-    return _verified(pairs.union(across).distinct(), spelled, matching).union(stars)
+    members = entries.where(f"crowd > {matching.crowded}").drop("id")
+    stars = connected_components(_verified(_pairs(_with_leaders(members, bucket), matching), spelled, matching))
+    within_reach = f"{_NOT_JUST_MET} AND {matching.within_reach}"
+    across = _across_families(members.drop("crowd"), spelled, stars, bucket, store, _OUTLINE, within_reach)
+    pairs = _pairs(few.union(across.where(_NOT_JUST_MET).select("one", "other")), matching)
+    return _verified(pairs, spelled, matching).union(stars)
 
 
 def _shingles(lines: DataFrame, length: int) -> DataFrame:
@@ -155,33 +181,61 @@ def _loners(lines: DataFrame, matching: LineMatching, store: Store) -> DataFrame
     return union_all(tallies).groupBy("id").agg(F.sum("count").alias("excess")).where("excess > 0").select("id")
 
 
-def _with_parity(lines: DataFrame) -> DataFrame:
-    """Add a ``parity`` to ``line``. Each word flips one of its bits, so an edit changes two at most."""
-    parity = "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, shiftrightunsigned(word, 26)))"
-    return lines.withColumn("line", F.expr(f"struct(line.id, line.size, {parity} AS parity)"))
+def _with_bitmaps(lines: DataFrame) -> DataFrame:
+    """``id`` and ``line``, which gains a bitmap in which each of its words flips one bit."""
+    words = lines.selectExpr("line.id", "explode(words) AS word")
+    field, bit = f"pmod(shiftright(word, 6), {len(_PARITIES)})", "shiftleft(1L, word & 63)"
+    bitmap = ", ".join(f"bit_xor(if({field} = {part}, {bit}, 0)) AS {name}" for part, name in enumerate(_PARITIES))
+    return words.groupBy("id").agg(F.expr(f"struct(id, int(count(*)) AS size, {bitmap}) AS line"))
 
 
 def _rarest_shingles(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``line`` with its rarest shingles, one more than can be spoilt, less those that occur only once.
+    """Each line's ``id`` with its rarest shingles, one more than can be spoilt, less those that occur only once.
 
     All lines rank shingles alike, so the rarest one that two linked lines share is listed for both.
     ``rank`` counts the line's shingles that are no rarer, and ``needs`` those that a linked line must share.
+    ``previous`` is the line's next rarer shingle, if it has one.
     """
     needs = f"line.size + {matching.shingle_words - 1} - {matching.spoilable} AS needs"
     shingles = _shingles(lines, matching.shingle_words).selectExpr("line.id", needs, "shingle")
     repeated = skew_join(shingles, shingles.groupBy("shingle").count().where("count > 1"), "shingle")
-    ranked = repeated.selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY count DESC, shingle) AS rank")
-    rarest = ranked.where("rank >= needs").groupBy("id", "shingle", "needs").agg(F.max("rank").alias("rank"))
-    return rarest.join(lines.select("line", "line.id"), "id").select("line", "shingle", "rank", "needs")
+    order = "OVER (PARTITION BY id ORDER BY count DESC, shingle)"
+    ranked = repeated.selectExpr("*", f"row_number() {order} AS rank", f"lead(shingle) {order} AS previous")
+    return ranked.where("rank >= needs AND previous IS DISTINCT FROM shingle").drop("count")
+
+
+def _meeting_places(entries: DataFrame) -> DataFrame:
+    """Each ``shingle`` with the ``crowd`` in its bucket, unless that is one line or all have come from one bucket."""
+    buckets = entries.groupBy("shingle").agg(
+        F.expr("count(*) AS crowd"), F.expr("count(previous) < count(*) OR min(previous) < max(previous) AS mixed")
+    )
+    return buckets.where("crowd > 1 AND mixed").drop("mixed")
+
+
+def _with_leaders(members: DataFrame, bucket: list) -> DataFrame:
+    """Each line as ``one``, with a random leader of each of its buckets and the plainest line of its largest.
+
+    The plainest has the fewest rarer shingles for its size. Of lines that quote a passage, most links go to that one.
+    """
+    leaders = members.groupBy(bucket).agg(
+        F.expr("min(struct(xxhash64(line.id), line)).line AS other"),
+        F.expr("min(struct(needs - rank, line)).line AS plainest"),
+    )
+    led = skew_join(members.selectExpr(*bucket, "line AS one", "crowd"), leaders, bucket)
+    chosen = "array_append(collect_set(other), max(struct(crowd, plainest)).plainest) AS others"
+    return led.groupBy("one").agg(F.expr(chosen)).selectExpr("one", "explode(others) AS other")
 
 
 def _as_side(entries: DataFrame, side: str) -> DataFrame:
-    return entries.withColumnsRenamed({"line": side, "rank": f"{side}_rank", "needs": f"{side}_needs"})
+    names = {name: f"{side}_{name}" for name in ("rank", "needs", "previous")}
+    return entries.withColumnsRenamed({"line": side, **names})
 
 
 def _pairs(meetings: DataFrame, matching: LineMatching) -> DataFrame:
-    """The comparable lines ``one`` and ``other``, once however many buckets they meet in."""
-    return meetings.where(f"one.id != other.id AND {matching.comparable}").select("one", "other").distinct()
+    """The comparable lines ``one`` and ``other``, without their bitmaps, once however many buckets they meet in."""
+    both = "struct(one.id, one.size), struct(other.id, other.size)"
+    comparable = meetings.where(f"one.id != other.id AND {matching.comparable}")
+    return comparable.selectExpr(f"least({both}) AS one", f"greatest({both}) AS other").distinct()
 
 
 def _spelled(lines: DataFrame) -> DataFrame:
@@ -190,22 +244,29 @@ def _spelled(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("line", "place", f"decode(unhex(array_join({code_points}, '')), 'UTF-32') AS spelling")
 
 
-def _across_families(members: DataFrame, spelled: DataFrame, stars: DataFrame, bucket: list, store: Store) -> DataFrame:
-    """The pairs in a crowded bucket that its leader hasn't connected. Pairs within a family are never made.
+def _across_families(
+    members: DataFrame,
+    spelled: DataFrame,
+    stars: DataFrame,
+    bucket: list,
+    store: Store,
+    outline: Sequence[str] = (),
+    within_reach: str = "true",
+) -> DataFrame:
+    """The pairs in a crowded bucket that its leaders haven't connected. Pairs within a family are never made.
 
     Lines challenge only the families that are larger in their bucket, so the largest is never multiplied.
+    The aggregates in ``outline`` describe a family, and a line challenges it only if it is ``within_reach`` of them.
     """
-    families = spelled.join(stars, F.expr("place = node"), "left").selectExpr("line", "coalesce(root, place) AS family")
-    labelled = store(members.join(families, "line"))
-    sizes = labelled.groupBy(*bucket, "family").agg(
-        F.count("*").alias("kin"), F.max("rank").alias("rank"), F.min("needs").alias("needs")
-    )
-    challengers = skew_join(labelled, sizes.drop("rank", "needs"), [*bucket, "family"])
-    rivals = _as_side(sizes, "other").withColumnsRenamed({"family": "rival", "kin": "rival_kin"})
+    families = spelled.join(stars, F.expr("place = node"), "left").selectExpr("line.id", "nvl(root, place) AS family")
+    labelled = store(members.join(families, F.expr("line.id = id")).drop("id"))
+    kin = labelled.groupBy(*bucket, "family")
+    challengers = skew_join(labelled, kin.agg(F.expr("count(*) AS kin")), [*bucket, "family"])
+    rivals = kin.agg(*map(F.expr, ["count(*) AS rival_kin", "max(rank) AS rank", "min(needs) AS needs", *outline]))
     challenges = (
-        skew_join(_as_side(challengers, "one"), rivals, bucket)
-        .where(f"(kin < rival_kin OR kin = rival_kin AND family < rival) AND {_ENOUGH_LEFT}")
-        .select(*bucket, "rival", "one", "one_rank", "one_needs")
+        skew_join(_as_side(challengers, "one"), _as_side(rivals, "other").withColumnRenamed("family", "rival"), bucket)
+        .where(f"{_ENOUGH_LEFT} AND (kin < rival_kin OR kin = rival_kin AND family < rival) AND {within_reach}")
+        .select("rival", *_as_side(members, "one").columns)
     )
     defenders = _as_side(labelled, "other").withColumnRenamed("family", "rival")
     return skew_join(challenges, defenders, [*bucket, "rival"]).where(_ENOUGH_LEFT)

@@ -148,3 +148,34 @@ def test_a_large_family_is_not_multiplied_by_its_small_rivals(spark, monkeypatch
     meetings = lines._across_families(members, spelled, stars, ["shingle"], lambda rows: rows)
     assert meetings.count() == 3 * 1000 + 3
     assert challenges == [6]
+
+
+def quoting_lines(count: int, own_words: range) -> list[tuple]:
+    """Lines that quote one passage of 40 words, somewhere among words of their own."""
+    random, rows = Random(8), []
+    for number in range(count):
+        own = [f"own{number}x{place}" for place in range(random.choice(own_words))]
+        cut = random.randint(0, len(own))
+        rows.append((number, " ".join([*own[:cut], *words(8, 40), *own[cut:]])))
+    return rows
+
+
+def test_lines_that_only_quote_the_same_passage_are_not_paired(spark, monkeypatch):
+    made, across = [], lines._across_families
+
+    def counting(*arguments):
+        meetings = across(*arguments)
+        made.append(meetings.count())
+        return meetings
+
+    monkeypatch.setattr(lines, "_across_families", counting)
+    rows = quoting_lines(200, range(20, 30))
+    assert in_order(dedup_lines(corpus(spark, rows)).select("doc_id", "text").collect()) == in_order(rows)
+    assert made == [0]
+
+
+def test_quoting_lines_on_both_sides_of_the_threshold_match_brute_force(spark):
+    rows = quoting_lines(70, range(6, 14))
+    expected = by_brute_force(rows, LineMatching())
+    assert 10 < sum(text == "" for _, text in expected) < 60
+    assert in_order(dedup_lines(corpus(spark, rows)).select("doc_id", "text").collect()) == expected
