@@ -34,8 +34,8 @@ _LINES = r"split(coalesce(text, ''), '\n')"
 # All shingles together outweigh the texts, so they are counted in this many slices, one after another.
 _SLICES = 4
 
-# Edit distance takes quadratic time, so long lines are first compared in pieces of this many words.
-_PIECE = 512
+# Edit distance takes quadratic time, so lines are first compared in pieces of this many words.
+_SHORT_PIECE, _LONG_PIECE = 16, 512
 
 # Both hold for two linked lines in the bucket of the rarest shingle that they share.
 _ENOUGH_LEFT = "one_rank >= other_needs AND other_rank >= one_needs"
@@ -77,12 +77,12 @@ class LineMatching:
     @property
     def spoilable(self) -> str:
         """SQL for the most shingles of ``line`` that a linked line, shorter or longer, can lack."""
-        return f"int({self.shingle_words} * (1 - {self.min_similarity:f}) * line.size)"
+        return self._editable(f"{self.shingle_words}L * line.size")
 
     @property
     def edits_allowed(self) -> str:
         """SQL for the greatest distance at which the lines ``one`` and ``other`` are linked."""
-        return f"int((1 - {self.min_similarity:f}) * greatest(one.size, other.size))"
+        return self._editable("greatest(one.size, other.size)")
 
     @property
     def comparable(self) -> str:
@@ -99,9 +99,13 @@ class LineMatching:
     def _may_link(self, flipped: Sequence[str], size_gap: str, other_size: str) -> str:
         """Replacing a word flips two bits at most. Inserting or deleting one flips one and changes the size by one."""
         changes = " + ".join([size_gap, *(f"bit_count({bits})" for bits in flipped)])
-        allowed = f"int((1 - {self.min_similarity:f}) * greatest(one.size, {other_size}))"
+        allowed = self._editable(f"greatest(one.size, {other_size})")
         return f"greatest(1, {size_gap}, ({changes} + 1) DIV 2) <= {allowed}"
 
+    def _editable(self, words: str) -> str:
+        """SQL for ``1 - min_similarity`` of a count, rounded down, in integers: decimals are slow inside joins."""
+        return f"int({words} * {round(1_000_000 * (1 - round(self.min_similarity, 6)))}L DIV 1000000)"
+
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), with_counts: bool = True) -> DataFrame:
     """Every row with its repeated lines taken out of ``text``, and the counts ``n_lines`` and ``n_lines_removed``.
@@ -239,9 +243,10 @@ def _pairs(meetings: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _spelled(lines: DataFrame) -> DataFrame:
-    """``line``, ``place`` and ``spelling``: a string with one character, out of a million, for each word."""
+    """``line``, ``place`` and ``spelling``: UTF-8 with one four-byte character, out of a million, for each word."""
     code_points = "transform(words, word -> lpad(hex(65536 + pmod(word, 1048576)), 8, '0'))"
-    return lines.selectExpr("line", "place", f"decode(unhex(array_join({code_points}, '')), 'UTF-32') AS spelling")
+    spelling = f"binary(decode(unhex(array_join({code_points}, '')), 'UTF-32'))"
+    return lines.selectExpr("line", "place", f"{spelling} AS spelling")
 
 
 def _across_families(
@@ -273,12 +278,26 @@ def _across_families(
 
 
 def _verified(pairs: DataFrame, spelled: DataFrame, matching: LineMatching) -> DataFrame:
-    """The places of those lines ``one`` and ``other`` that are similar enough."""
+    """The places of those lines ``one`` and ``other`` that are similar enough.
+
+    Bounds that take linear time decide most pairs: the distance in pieces from above, and from below
+    the words of one line that are nowhere in the other.
+    """
     for side, spelling in (("one", "a"), ("other", "b")):
         named = spelled.selectExpr(f"line AS {side}", f"place AS {side}_place", f"spelling AS {spelling}")
         pairs = skew_join(pairs, named, side)
-    piece = f"levenshtein(substr(a, start, {_PIECE}), substr(b, start, {_PIECE}))"
-    upper_bound = f"aggregate(sequence(1, greatest(one.size, other.size), {_PIECE}), 0, (sum, start) -> sum + {piece})"
     allowed = matching.edits_allowed
-    similar = pairs.where(f"{upper_bound} <= {allowed} OR levenshtein(a, b, {allowed}) >= 0")
-    return similar.select("one_place", "other_place")
+    foreign = "greatest(length(translate(string(a), string(b), '')), length(translate(string(b), string(a), '')))"
+    similar = f"""CASE WHEN {_distance_in_pieces(_SHORT_PIECE)} <= {allowed} THEN true
+                       WHEN {foreign} > {allowed} THEN false
+                       WHEN {_distance_in_pieces(_LONG_PIECE)} <= {allowed} THEN true
+                       WHEN greatest(one.size, other.size) <= {_LONG_PIECE} THEN false
+                       ELSE levenshtein(string(a), string(b), {allowed}) >= 0 END"""
+    return pairs.where(similar).select("one_place", "other_place")
+
+
+def _distance_in_pieces(words: int) -> str:
+    """SQL for the edits that turn the spelling ``a`` into ``b`` if each run of so many words is edited by itself."""
+    a, b = (f"string(substr({spelling}, 4 * start + 1, {4 * words}))" for spelling in "ab")
+    starts = f"sequence(0, greatest(one.size, other.size) - 1, {words})"
+    return f"aggregate({starts}, 0, (sum, start) -> sum + levenshtein({a}, {b}))"

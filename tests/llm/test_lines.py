@@ -179,3 +179,19 @@ def test_quoting_lines_on_both_sides_of_the_threshold_match_brute_force(spark):
     expected = by_brute_force(rows, LineMatching())
     assert 10 < sum(text == "" for _, text in expected) < 60
     assert in_order(dedup_lines(corpus(spark, rows)).select("doc_id", "text").collect()) == expected
+
+
+def test_long_lines_with_too_many_foreign_words_are_told_apart_without_their_distance(spark, monkeypatch):
+    in_pieces = lines._distance_in_pieces
+
+    def only_short_pieces(size):
+        return in_pieces(size) if size == lines._SHORT_PIECE else "int(raise_error(string(one.id)))"
+
+    monkeypatch.setattr(lines, "_distance_in_pieces", only_short_pieces)
+    worded = spark.range(2).selectExpr(
+        "struct(id, 4000 AS size) AS line",
+        "id AS place",
+        "concat(array_repeat(7, 3000), array_repeat(int(id), 1000)) AS words",
+    )
+    pairs = spark.range(1).selectExpr("struct(id, 4000 AS size) AS one", "struct(id + 1 AS id, 4000 AS size) AS other")
+    assert lines._verified(pairs, lines._spelled(worded), LineMatching()).collect() == []
