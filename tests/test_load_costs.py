@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starmart.operators.constraints import columns_with_repeats
 from starmart.plans.dimensions import refresh_dimensions
 from starmart.plans.sales import append_sales
-from starmart.warehouse.schema import CUSTOMER
+from starmart.warehouse.schema import CREDIT_CARD, CUSTOMER, SALES
 from tests.builders import JANUARY, extract, line, order
-from tests.comparison import frame
+from tests.comparison import frame, rows_of
 
 
 @pytest.mark.parametrize(("order_ids", "picked_out"), [([1, 2, 2, 3], False), ([*range(1, 60, 3)], True)])
@@ -28,3 +30,19 @@ def test_repeats_are_found_among_neighbouring_negative_and_extreme_ids(spark):
     ids = [None, None, -(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
     rows = frame(spark, "once bigint, low bigint, high bigint", *zip(ids, ids, ids), (5, -1, 2**63 - 1))
     assert columns_with_repeats(rows, ["once", "low", "high"]) == ["low", "high"]
+
+
+def test_orders_move_once_for_their_customer_and_card(make_sources, warehouse, write_plans):
+    cards = [None, 0, 7, 8, 7]
+    sources = make_sources(
+        salescustomer=extract(JANUARY, {"customerid": 1}),
+        creditcard=extract(JANUARY, {"creditcardid": 0}, {"creditcardid": 7}),
+        salesorderheader=[*(order(n, creditcardid=card) for n, card in enumerate(cards)), order(5, customerid=2)],
+        salesorderdetail=[line(number, number) for number in range(6)],
+    )
+    refresh_dimensions(sources, warehouse, JANUARY, [CUSTOMER, CREDIT_CARD])
+    append_sales(sources, warehouse, JANUARY)
+    stored = warehouse.read(SALES).select("sales_order_line_id", "customer_key", "credit_card_key")
+    assert rows_of(stored) == [(0, 1, None), (1, 1, 1), (2, 1, 2), (3, 1, None), (4, 1, 2)]
+    assert re.search(r"Join \[customer_nk\S+ _card", write_plans["fact_sales"])
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
