@@ -10,7 +10,7 @@ from starmart.operators.constraints import columns_with_repeats
 from starmart.plans.dimensions import refresh_dimensions
 from starmart.plans.sales import append_sales
 from starmart.warehouse.schema import CREDIT_CARD, CUSTOMER, SALES
-from tests.builders import JANUARY, extract, line, order
+from tests.builders import JANUARY, entity, extract, line, order
 from tests.comparison import frame, rows_of
 
 
@@ -35,7 +35,8 @@ def test_repeats_are_found_among_neighbouring_negative_and_extreme_ids(spark):
 def test_orders_move_once_for_their_customer_and_card(make_sources, warehouse, write_plans):
     cards = [None, 0, 7, 8, 7]
     sources = make_sources(
-        salescustomer=extract(JANUARY, {"customerid": 1}),
+        salescustomer=extract(JANUARY, {"customerid": 1, "personid": 1}),
+        businessentity=extract(JANUARY, entity("person", 1)),
         creditcard=extract(JANUARY, {"creditcardid": 0}, {"creditcardid": 7}),
         salesorderheader=[*(order(n, creditcardid=card) for n, card in enumerate(cards)), order(5, customerid=2)],
         salesorderdetail=[line(number, number) for number in range(6)],
