@@ -11,7 +11,8 @@
    quote the same passage (bitmap filtering, Sandes et al., 2017).
 3. Lines that meet are linked if their word-level edit similarity is high enough. The members of a
    crowded bucket are first compared with its leaders only, and then only with members that these
-   have not already connected them to, so a large family of variants costs a few comparisons each.
+   have not already connected them to, so a large family of variants costs a few comparisons each,
+   even among many unrelated lines.
 4. Each connected group keeps its first occurrence, and the documents are rebuilt without the rest.
 """
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import Store, document_key, keyed_texts, settle, unused_name, working_tables
@@ -37,6 +38,10 @@ _SLICES = 4
 # Edit distance takes quadratic time, so lines are first compared in pieces of this many words.
 _SHORT_PIECE, _LONG_PIECE = 16, 512
 
+# A bucket of more lines than this has a panel of about this many random lines, and one line of each size class.
+_PANEL = 16
+_SIZE_CLASS = "int(log(1.05, line.size))"
+
 # Both hold for two linked lines in the bucket of the rarest shingle that they share.
 _ENOUGH_LEFT = "one_rank >= other_needs AND other_rank >= one_needs"
 _NOT_JUST_MET = "coalesce(one_previous != other_previous, true)"
@@ -160,7 +165,8 @@ def _links(suspects: DataFrame, matching: LineMatching, store: Store) -> DataFra
     few = meetings.where(f"one.id < other.id AND {_ENOUGH_LEFT} AND {_NOT_JUST_MET}").select("one", "other")
 
     members = entries.where(f"crowd > {matching.crowded}").drop("id")
-    stars = connected_components(_verified(_pairs(_with_leaders(members, bucket), matching), spelled, matching))
+    led = _with_leaders(members, _leaders(members)).drop(*bucket).union(_with_likely_partners(members, matching))
+    stars = connected_components(_verified(_pairs(led, matching), spelled, matching))
     within_reach = f"{_NOT_JUST_MET} AND {matching.within_reach}"
     across = _across_families(members.drop("crowd"), spelled, stars, bucket, store, _OUTLINE, within_reach)
     pairs = _pairs(few.union(across.where(_NOT_JUST_MET).select("one", "other")), matching)
@@ -216,18 +222,36 @@ def _meeting_places(entries: DataFrame) -> DataFrame:
     return buckets.where("crowd > 1 AND mixed").drop("mixed")
 
 
-def _with_leaders(members: DataFrame, bucket: list) -> DataFrame:
-    """Each line as ``one``, with a random leader of each of its buckets and the plainest line of its largest.
+def _leaders(members: DataFrame, *within: Column) -> DataFrame:
+    """``shingle`` and a random ``line`` of each bucket, or of each group ``within`` it."""
+    leaders = members.groupBy("shingle", *within).agg(F.expr("min(struct(xxhash64(line.id), line)).line AS line"))
+    return leaders.select("shingle", "line")
+
+
+def _with_leaders(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """``shingle``, each member of that bucket as ``one``, and each of its leaders as ``other``."""
+    return skew_join(members.selectExpr("shingle", "line AS one"), _as_side(leaders, "other"), "shingle")
 
-    The plainest has the fewest rarer shingles for its size. Of lines that quote a passage, most links go to that one.
+
+def _with_likely_partners(members: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line that isn't close to the leader of its largest bucket as ``one``, with up to three as ``other``.
+
+    A single leader seldom belongs to a family that is a minority in its bucket, so such lines choose among the
+    comparable lines of a panel: the nearest by its bitmap; the shortest, which lines that quote a passage are
+    likeliest to be linked with; and a random one, which ties the followers of different leaders together.
     """
-    leaders = members.groupBy(bucket).agg(
-        F.expr("min(struct(xxhash64(line.id), line)).line AS other"),
-        F.expr("min(struct(needs - rank, line)).line AS plainest"),
-    )
-    led = skew_join(members.selectExpr(*bucket, "line AS one", "crowd"), leaders, bucket)
-    chosen = "array_append(collect_set(other), max(struct(crowd, plainest)).plainest) AS others"
-    return led.groupBy("one").agg(F.expr(chosen)).selectExpr("one", "explode(others) AS other")
+    flipped = (f"bit_count(one.{name} ^ other.{name})" for name in _PARITIES)
+    changes = " + ".join(["abs(one.size - other.size)", *flipped])
+    large = members.where(f"crowd > {_PANEL}")
+    by_size = _leaders(large, F.expr(_SIZE_CLASS))
+    panel = by_size.union(large.where(f"pmod(xxhash64(line.id), crowd) < {_PANEL}").select("shingle", "line"))
+    largest = large.groupBy("line").agg(F.expr("max(struct(crowd, shingle)).shingle AS shingle"))
+    distant = _with_leaders(largest, _leaders(by_size)).where(f"{changes} > {matching.edits_allowed}")
+    met = _with_leaders(distant.selectExpr("shingle", "one AS line"), panel)
+    comparable = met.where(f"one.id != other.id AND {matching.comparable}")
+    orders = (changes, "other.size", "xxhash64(one.id, other.id)")
+    chosen = F.array(*(F.expr(f"min(struct({order}, other)).other") for order in orders))
+    return comparable.groupBy("one").agg(chosen.alias("others")).selectExpr("one", "explode(others) AS other")
 
 
 def _as_side(entries: DataFrame, side: str) -> DataFrame:

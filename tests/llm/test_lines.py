@@ -181,6 +181,25 @@ def test_quoting_lines_on_both_sides_of_the_threshold_match_brute_force(spark):
     assert in_order(dedup_lines(corpus(spark, rows)).select("doc_id", "text").collect()) == expected
 
 
+def test_a_family_that_is_a_minority_in_its_bucket_costs_a_few_comparisons_a_line(spark, monkeypatch):
+    compared, verified = [], lines._verified
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    def quoting(number: int, own_words: int, quotes: int = 1) -> tuple:
+        return number, " ".join([*(f"own{number}x{place}" for place in range(own_words)), *words(8, 40) * quotes])
+
+    monkeypatch.setattr(lines, "_verified", counting)
+    family = [quoting(number, 1 + number % 10) for number in range(150)]
+    unrelated = [*(quoting(number, 20 + number % 20) for number in range(150, 1500)), quoting(1500, 1, quotes=2)]
+    cleaned = dedup_lines(corpus(spark, [*family, *unrelated]))
+    expected = [family[0], *((doc_id, "") for doc_id, _ in family[1:]), *unrelated]
+    assert in_order(cleaned.select("doc_id", "text").collect()) == in_order(expected)
+    assert sum(compared) < 5 * len(family)
+
+
 def test_long_lines_with_too_many_foreign_words_are_told_apart_without_their_distance(spark, monkeypatch):
     in_pieces = lines._distance_in_pieces
 
