@@ -41,6 +41,9 @@ _WORDS = r"split(replace(text, '\n', ' '), ' ')"
 _RUN = 8
 _BATCHES_AT_ONCE = 4
 
+# Without generated code, Spark copies an array into each row made from it, so long lists are cut into sections first.
+_SECTION = 256 * _RUN
+
 # A rarer word takes more room in one copy of the broadcast table than all its occurrences take in a shuffle.
 _WORTH_BROADCASTING = 8
 
@@ -83,7 +86,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 64 <<
     change the result.
     """
     texts = keyed_texts(docs)
-    words = texts.selectExpr("doc", f"posexplode({_WORDS}) AS (position, word)")
+    words = texts.selectExpr("doc.*", f"posexplode({_WORDS}) AS (position, word)")
     with working_tables(docs.sparkSession) as store:
         counted = words.groupBy("word").count()
         table = store(counted.mapInArrow(partial(_encode_words, vocabulary), "word string, count bigint, ids binary"))
@@ -91,15 +94,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 64 <<
         frequent = F.broadcast(settle(table.where(is_frequent).drop("count")))
 
         rare_words = words.join(frequent, "word", "anti")
-        rare = store(skew_join(rare_words, table.where(f"NOT {is_frequent}"), "word").select("doc", "position", "ids"))
-        fillings = settle(rare.groupBy("doc").agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS ids")))
+        rare = store(skew_join(rare_words, table.where(f"NOT {is_frequent}"), "word").drop("word", "count"))
+        # This aggregate sorts its rows, which is far quicker by plain columns than by a struct.
+        in_order = F.expr("sort_array(collect_set(struct(position, ids))).ids AS ids")
+        fillings = settle(rare.groupBy("version", "id").agg(in_order).selectExpr("struct(id, version) AS doc", "ids"))
 
     # Spark frees the anti-join's broadcast only after a collection. Without one it would hold both copies.
     docs.sparkSession._jvm.System.gc()
     runs = _joined_in_runs(texts.selectExpr("doc AS head", f"{_WORDS} AS keys"), frequent)
     gap = vocabulary.id_type.type(vocabulary.gap)
     ids = ", ".join(f"coalesce(value{n}, if(key{n} IS NULL, X'', X'{gap.tobytes().hex()}'))" for n in range(_RUN))
-    known = runs.selectExpr("head", "position", f"concat({ids}) AS item")
+    known = runs.selectExpr("head.*", "position", f"concat({ids}) AS item")
     drafts = known.mapInArrow(_drafts, f"{DOC}, draft binary")
     return drafts.join(fillings, "doc", "left").mapInArrow(partial(_fill_gaps, gap), "doc_id bigint, ids array<int>")
 
@@ -113,12 +118,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     one_task = encoded.sparkSession.range(0, 1, numPartitions=1)
     pieces = F.broadcast(settle(one_task.mapInArrow(partial(_pieces, vocabulary.definition), "id int, item string")))
     others = encoded.drop("ids", "text").schema
-    head = F.struct(*(f"`{name}`" for name in others.names), F.lit("").alias("text")).alias("head")
+    head = F.struct(*(F.col(f"`{name}`").alias(f"head{n}") for n, name in enumerate(others.names))).alias("head")
     runs = _joined_in_runs(encoded.select(head, F.col("ids").alias("keys")), pieces)
     found = ", ".join(f"value{n}" for n in range(_RUN))
     text = f"if(coalesce({found}) IS NULL, NULL, concat_ws(' ', {found}))"
-    spelled = runs.selectExpr("head", "position", f"{text} AS item")
-    return spelled.mapInArrow(_join_pieces, StructType(list(others)).add("text", "string"))
+    spelled = runs.selectExpr("head.*", "position", f"{text} AS item")
+    return spelled.mapInArrow(partial(_join_pieces, others.names), StructType(list(others)).add("text", "string"))
 
 
 def _encodes_white_space(settings: dict) -> bool:
@@ -141,10 +146,16 @@ def _joined_in_runs(lists: DataFrame, table: DataFrame) -> DataFrame:
     A list gives at least one row. The row at ``position`` p holds ``key<n>`` and ``value<n>`` for the
     nth element of its pth run, or nulls beyond the list's end. Only the first row repeats its ``head``.
     """
-    elements = ", ".join(f"get(keys, first + {n}) AS key{n}" for n in range(_RUN))
-    starts = f"sequence(0, greatest(size(keys) - 1, 0), {_RUN})"
-    runs = lists.selectExpr("head", f"posexplode(transform({starts}, first -> struct({elements}))) AS (position, run)")
-    joined = runs.selectExpr("if(position = 0, head, NULL) AS head", "position", "run.*")
+    cuts = f"transform(sequence(1, size(keys), {_SECTION}), first -> slice(keys, first, {_SECTION}))"
+    cut_if_long = f"if(size(keys) > {_SECTION}, {cuts}, array(keys))"
+    sections = lists.selectExpr("head", f"posexplode({cut_if_long}) AS (section, keys)")
+    # Spark interprets lambdas, so the step that touches every element does without one.
+    runs = sections.selectExpr("*", f"explode(sequence(0, greatest(size(keys) - 1, 0), {_RUN})) AS first")
+    joined = runs.selectExpr(
+        "if(section = 0 AND first = 0, head, NULL) AS head",
+        f"int((section * {_SECTION} + first) DIV {_RUN}) AS position",
+        *(f"get(keys, first + {n}) AS key{n}" for n in range(_RUN)),
+    )
     for n in range(_RUN):
         joined = joined.join(table.toDF(f"key{n}", f"value{n}"), f"key{n}", "left")
     return joined
@@ -172,10 +183,11 @@ def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Iterator[pa.Recor
         yield words.append_column("ids", pa.array(packed, pa.binary()))
 
 
-def _whole_lists(batches: Batches) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
-    """Undo an explode: the ``head`` of each list, all its items, and the offsets at which lists start.
+def _whole_lists(batches: Batches) -> Iterator[tuple[list[pa.Array], pa.Array, np.ndarray]]:
+    """Undo an explode: the fields of each list's head, all its items, and the offsets at which lists start.
 
     A broadcast join leaves each list's rows together and in order, so this needs no shuffle or sort.
+    The fields come as columns of their own, since a struct is slow to hand to Python even where it is null.
     """
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
@@ -187,13 +199,14 @@ def _whole_lists(batches: Batches) -> Iterator[tuple[pa.Array, pa.Array, np.ndar
         yield _lists(waiting)
 
 
-def _lists(batches: list[pa.RecordBatch]) -> tuple[pa.Array, pa.Array, np.ndarray]:
+def _lists(batches: list[pa.RecordBatch]) -> tuple[list[pa.Array], pa.Array, np.ndarray]:
     rows = pa.concat_batches(batches)
     position = rows["position"].to_numpy()
     offsets = np.append(np.flatnonzero(position == 0), len(position))
     if not np.array_equal(position, ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets))):
         raise RuntimeError("The rows of a list arrived out of order.")
-    return rows["head"].take(offsets[:-1]), rows["item"], offsets
+    heads = [field.take(offsets[:-1]) for field in rows.drop_columns(["position", "item"]).columns]
+    return heads, rows["item"], offsets
 
 
 def _concatenated(items: pa.Array, offsets: np.ndarray) -> list[bytes]:
@@ -204,7 +217,8 @@ def _concatenated(items: pa.Array, offsets: np.ndarray) -> list[bytes]:
 @frees_memory
 def _drafts(batches: Batches) -> Iterator[pa.RecordBatch]:
     compressor = ZstdCompressor()
-    for docs, run_ids, offsets in _whole_lists(batches):
+    for heads, run_ids, offsets in _whole_lists(batches):
+        docs = pa.StructArray.from_arrays(heads, ["id", "version"])
         drafts = [compressor.compress(ids) for ids in _concatenated(run_ids, offsets)]
         yield pa.record_batch([docs, pa.array(drafts, pa.binary())], names=["doc", "draft"])
 
@@ -226,8 +240,7 @@ def _fill_gaps(gap: np.unsignedinteger, batches: Batches) -> Iterator[pa.RecordB
 
 
 @frees_memory
-def _join_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _join_pieces(names: list[str], batches: Batches) -> Iterator[pa.RecordBatch]:
     for heads, pieces, offsets in _whole_lists(batches):
         known_before = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        others = pa.RecordBatch.from_struct_array(heads).drop_columns("text")
-        yield others.append_column("text", join_words(pieces.drop_null(), known_before))
+        yield pa.record_batch([*heads, join_words(pieces.drop_null(), known_before)], names=[*names, "text"])

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import replace
 from hashlib import sha256
 from pathlib import Path
@@ -53,6 +54,26 @@ def test_only_words_that_recur_often_are_broadcast(spark, path, monkeypatch):
     assert [row.word for table in tables for row in table.collect()] == ["often"]
 
 
+def test_ids_reach_their_pieces_in_generated_code_and_python_as_plain_columns(spark, path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    decoded = decode(spark.range(3).selectExpr("id", "sequence(0, int(id)) AS ids"), Vocabulary.load(path))
+    execution = decoded._jdf.queryExecution()
+    assert re.search(r"\*\(\d+\) Generate", execution.executedPlan().toString())
+    assert "STRUCT" not in execution.analyzed().child().schema().toDDL()
+
+
+def test_lists_of_any_length_decode_in_order(spark, path, library):
+    sizes = [1, 7, 8, 9, 2047, 2048, 2049, 4096, 4097]
+    lists = frame(spark, "size int", *zip(sizes)).selectExpr("size", "sequence(1, size) AS ids")
+    expected = [(size, library.decode(list(range(1, size + 1)), skip_special_tokens=False)) for size in sizes]
+    assert in_order(decode(lists, Vocabulary.load(path)).collect()) == in_order(expected)
+
+
+def test_ids_decode_without_any_other_column(spark, path):
+    decoded = decode(frame(spark, "ids array<int>", ([0] * 9,), ([],), (None,)), Vocabulary.load(path))
+    assert in_order(decoded.collect()) == in_order([(" ".join("!" * 9),), ("",), ("",)])
+
+
 def test_ids_that_need_four_bytes_are_packed_alike(spark, path, library):
     encoded = encode(corpus(spark, ROWS), replace(Vocabulary.load(path), gap=1 << 16))
     assert in_order(encoded.collect()) == in_order((doc_id, ids_of(library, text)) for doc_id, text in ROWS)
